@@ -1,0 +1,59 @@
+"""The few file operations that jobs need, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder last changed, in milliseconds; None if there is none."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that begin with `prefix`; none if the folder doesn't exist."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if name.startswith(prefix)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"Could not create {path}.")
