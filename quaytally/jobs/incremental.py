@@ -7,15 +7,16 @@ runs read nothing but new deliveries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import month_index, readable_date
 from quaytally.functions.numbers import reported_tonnes, total
 from quaytally.functions.text import clean_name
 from quaytally.operators.frames import (
+    broadcast_if_small,
     drop_incomplete,
     sums,
     with_clean_names,
@@ -24,13 +25,15 @@ from quaytally.operators.frames import (
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, Agent
 from quaytally.sinks.merge_table import MergeTable
-from quaytally.sources.lineups import raw_lineups, type_lineups
+from quaytally.sources.lineups import agent_schema, raw_lineups, type_lineups
 from quaytally.sources.official import OFFICIAL_TABLE, series_lots, type_lots
+from quaytally.sources.spans import Span, received_spans
 from quaytally.sources.tables import read_table
 
 BATCHES = 3
 
 _SLOT = ["agent", "position_date", "port"]
+_DELIVERY = [*_SLOT, "received_at"]
 _MONTHLY_KEY = ["month_start", "port", "product"]
 
 
@@ -47,14 +50,28 @@ class LineupHistory:
 
     def load(self, raw: DataFrame, batch_id: str | None) -> None:
         """Merge one batch of `raw_lineups` rows. Batches may come in any order, or twice."""
+        if batch_id in self.rows.applied_batches():
+            return
         slotless = raw.where(readable_date("position_date").isNull() | clean_name("port").isNull())
         self.quarantine.append(slotless, batch_id)
-        typed = with_clean_names(type_lineups(raw), "port")
-        self.rows.merge(drop_incomplete(typed, *_SLOT), _latest_deliveries, batch_id)
+
+        # Which deliveries are superseded is settled on one narrow row per delivery. The wide rows
+        # are then shuffled only to be written, and no slot is ever sorted in one task.
+        rows = drop_incomplete(with_clean_names(type_lineups(raw), "port"), "position_date", "port")
+        deliveries = materialize(rows.select(*_DELIVERY).distinct())
+        touched = self.rows.touched_by(deliveries)
+        if touched:
+            stored = self.rows.read(touched)
+            rows = rows.unionByName(stored)
+            deliveries = deliveries.unionByName(stored.select(*_DELIVERY).distinct())
+        latest = F.max("received_at").over(Window.partitionBy(*_SLOT))
+        superseded = deliveries.withColumn("latest", latest).where("received_at < latest")
+        kept = rows.join(broadcast_if_small(superseded.drop("latest")), _DELIVERY, "left_anti")
+        self.rows.replace_partitions(kept, touched, batch_id)
 
     def slots(self) -> DataFrame:
         """Each slot's time of delivery, number of rows and tonnes."""
-        deliveries = self.rows.read().groupBy(*_SLOT, "received_at")
+        deliveries = self.rows.read().groupBy(*_DELIVERY)
         return deliveries.agg(
             F.count("*").alias("row_count"), reported_tonnes(F.sum("tonnes")).alias("tonnes")
         )
@@ -99,9 +116,9 @@ def lineup_delivery_upsert(
 ) -> DataFrame:
     """Load the new line-up deliveries into the `LineupHistory`, and return its slots."""
     history = LineupHistory(spark, output_folder(spark, output_dir))
-    raw = raw_lineups(spark, data_dir, agents)
-    for batch_id, batch in pending_batches(raw, history.rows, batches):
-        history.load(batch, batch_id)
+    tables = [read_table(spark, data_dir, agent.table, agent_schema(agent)) for agent in agents]
+    for span in _pending_spans(tables, history.rows, batches):
+        history.load(raw_lineups(spark, data_dir, agents, span.read), span.until)
     return history.slots()
 
 
@@ -110,41 +127,15 @@ def official_monthly_merge(
 ) -> DataFrame:
     """Fold the new official deliveries into the `MonthlyTotals`, and return those."""
     monthly = MonthlyTotals(spark, output_folder(spark, output_dir))
-    raw = read_table(spark, data_dir, OFFICIAL_TABLE)
-    for batch_id, batch in pending_batches(raw, monthly.rows, batches):
-        monthly.load(batch, batch_id)
+    for span in _pending_spans([read_table(spark, data_dir, OFFICIAL_TABLE)], monthly.rows, batches):
+        monthly.load(span.read(spark, data_dir, OFFICIAL_TABLE), span.until)
     return monthly.totals()
 
 
-def pending_batches(
-    raw: DataFrame, table: MergeTable, batches: int
-) -> Iterator[tuple[str | None, DataFrame]]:
-    """The rows received after the table's last batch, in up to `batches` equal spans of time.
-
-    If there are none and the table is new, one empty batch without an id creates it.
-    """
-    after = max(table.applied_batches(), default=None)
-    pending = raw.where(_received_after(after))
-    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        if not table.exists():
-            yield None, pending
-        return
-    ends = {first + (last - first) * step / batches for step in range(1, batches + 1)}
-    for end in sorted(ends):
-        until = end.isoformat(sep=" ", timespec="microseconds")
-        yield until, raw.where(_received_after(after) & ~_received_after(until))
-        after = until
-
-
-def _received_after(moment: str | None) -> Column:
-    return F.expr(f"received_at > TIMESTAMP_NTZ '{moment}'") if moment else F.lit(True)
-
-
-def _latest_deliveries(rows: DataFrame) -> DataFrame:
-    """Each slot's rows with its latest `received_at`, found without sorting a slot in one task."""
-    latest = rows.groupBy(*_SLOT).agg(F.max("received_at").alias("received_at"))
-    return rows.join(latest, [*_SLOT, "received_at"], "left_semi")
+def _pending_spans(sources: Sequence[DataFrame], target: MergeTable, batches: int) -> list[Span]:
+    """The spans after the target's last batch. An empty one creates a target that has no input."""
+    spans = received_spans(sources, max(target.applied_batches(), default=None), batches)
+    return spans if spans or target.exists() else [Span()]
 
 
 def _added_totals(rows: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def _fit(years: np.ndarray, actual: np.ndarray, market: np.ndarray) -> dict:
     known = ~np.isnan(actual)
     level, size = actual[known].mean(), np.abs(actual[known]).mean()
     target = (actual[known] - level) / (size or 1.0)
-    design = np.hstack([_curve_terms(years, known), REGRESSOR_EFFECT * _standardised(market, known)])
+    scores = _standardised(market, known)
+    design = np.hstack([REGRESSOR_EFFECT * scores, _curve_terms(years, known)])
     design -= design[known].mean(axis=0)
 
     left, strengths, right = np.linalg.svd(design[known], full_matrices=False)
@@ -114,10 +115,11 @@ def _fit(years: np.ndarray, actual: np.ndarray, market: np.ndarray) -> dict:
     ahead = np.maximum(years - years[known].max(), 0.0)
     doubt = (design**2).sum(axis=1) - learned + noise / len(target)
     doubt += SLOPE_DRIFT_PER_YEAR**2 * ahead**3 / 3
+    effects = size * REGRESSOR_EFFECT * coefficients[: scores.shape[1]]
     return {
         "predicted": level + size * design @ coefficients,
         "margin": INTERVAL_80 * size * np.sqrt(noise + np.where(known, 0.0, doubt)),
-        "effects": size * REGRESSOR_EFFECT * coefficients[design.shape[1] - market.shape[1] :],
+        "effects": np.where(scores.any(axis=0), effects, 0.0),
     }
 
 

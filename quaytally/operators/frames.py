@@ -11,18 +11,27 @@ from pyspark.sql.types import StructType
 
 from quaytally.functions.numbers import reported_tonnes
 from quaytally.functions.text import clean_name, quoted
+from quaytally.session import materialize
 
+BROADCAST_BYTES = 64 * 1024 * 1024
 
-def drop_incomplete(df: DataFrame, *columns: str) -> DataFrame:
-    """Drop the rows in which any of `columns` is null; those columns move to the front.
 
-    A filter would be pushed below the projection that parses these columns from text, and so
-    parse every cell twice. A generator that yields one row or none stays above it.
+def computed_once(df: DataFrame, *columns: str, keep: str = "true") -> DataFrame:
+    """Keep filters on `columns` from computing them again; they move to the front.
+
+    Spark pushes a filter below the projection that feeds it by repeating that projection's
+    expressions, so a cell that was parsed from text is parsed once more for every test. A filter
+    can't pass a generator, so one is put in between, yielding the rows for which `keep` holds.
     """
-    names = [quoted(column) for column in columns]
-    present = " AND ".join(f"{name} IS NOT NULL" for name in names)
+    names = ", ".join(map(quoted, columns))
     others = [quoted(column) for column in df.columns if column not in columns]
-    return df.selectExpr(f"inline(IF({present}, array(struct({', '.join(names)})), NULL))", *others)
+    return df.selectExpr(f"inline(IF({keep}, array(struct({names})), NULL))", *others)
+
+
+def drop_incomplete(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop the rows in which any of `columns` is null, computing each of them only once."""
+    present = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
+    return computed_once(df, *columns, keep=present)
 
 
 def with_clean_names(df: DataFrame, *columns: str) -> DataFrame:
@@ -71,6 +80,16 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute `df`, and mark it for broadcast if its rows, as text, take at most `max_bytes`.
+
+    Adaptive execution would find that out too, but only after shuffling the join's large side.
+    """
+    stored = materialize(df)
+    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of settings or model results as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -173,8 +173,10 @@ def recursive_lag_forecast(spark: SparkSession, data_dir: str, *, horizon: int =
 def _simple_forecasts(months: DataFrame) -> DataFrame:
     """One row per tested month and simple model, with that model's `forecast`."""
     forecasts = with_simple_forecasts(months, SERIES, "month_start", "tonnes", "fold_no")
-    return forecasts.where("fold_no > 0").unpivot(
-        [*SERIES, "fold_no", "month_start", "tonnes"], list(SIMPLE_MODELS), "model", "forecast"
+    # Unlike `unpivot`, a generator leaves the rows known to be partitioned by series.
+    models = ", ".join(f"struct('{name}' AS model, `{name}` AS forecast)" for name in SIMPLE_MODELS)
+    return forecasts.where("fold_no > 0").selectExpr(
+        *SERIES, "fold_no", "month_start", "tonnes", f"inline(array({models}))"
     )
 
 

@@ -48,21 +48,36 @@ def lineup_reconciliation(
 
 
 def top_discrepancies(
-    spark: SparkSession, data_dir: str, *, count: int = SUMMARY_LINES, **comparison
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = SUMMARY_LINES,
+    position: date = POSITION,
+    month: int = ARRIVAL_MONTH,
+    year: int = OFFICIAL_YEAR,
+    agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
-    """The largest gaps between any agent's schedule and the official imports.
-
-    Takes the settings of `lineup_reconciliation`.
-    """
-    return largest_discrepancies(lineup_reconciliation(spark, data_dir, **comparison), count)
-
+    """The largest gaps between any agent's schedule and the official imports."""
+    reconciled = lineup_reconciliation(
+        spark, data_dir, position=position, month=month, year=year, agents=agents
+    )
+    return largest_discrepancies(reconciled, count)
 
-def agent_reliability_ranking(spark: SparkSession, data_dir: str, **comparison) -> DataFrame:
-    """The agents by weighted absolute error, with the official total and the sources compared.
 
-    Takes the settings of `lineup_reconciliation`.
-    """
-    return rank_agents(lineup_reconciliation(spark, data_dir, **comparison))
+def agent_reliability_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    position: date = POSITION,
+    month: int = ARRIVAL_MONTH,
+    year: int = OFFICIAL_YEAR,
+    agents: Sequence[Agent] = AGENTS,
+) -> DataFrame:
+    """The agents by weighted absolute error, with the official total and the sources compared."""
+    reconciled = lineup_reconciliation(
+        spark, data_dir, position=position, month=month, year=year, agents=agents
+    )
+    return rank_agents(reconciled)
 
 
 def port_reconciliation(

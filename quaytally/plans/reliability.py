@@ -23,7 +23,7 @@ from quaytally.operators.least_squares import best_mixture, product_sums
 from quaytally.operators.reconcile import discrepancy, score_positions, share_of_official
 from quaytally.session import materialize
 from quaytally.settings import AGENTS, Agent, names_of
-from quaytally.sources.lineups import position_calendar, read_lineups
+from quaytally.sources.lineups import position_calendar, read_lineups, read_positions
 from quaytally.sources.official import OFFICIAL, official_months, read_lots, series_lots
 
 _CELL = ["month_start", "port", "product"]
@@ -88,7 +88,7 @@ def schedule_revisions(
     Tonnes are compared by arrival month, clean port and clean product. Months before that of the
     later position are left out, since cargoes leave the lists as they age.
     """
-    rows = _complete_lineups(spark, data_dir, agents).join(
+    rows = _in_cells(read_lineups(spark, data_dir, agents)).join(
         F.broadcast(position_calendar(spark, data_dir, agents)), ["agent", "position_date"]
     )
     # A row is the "after" of its own position and the "before" of the next one, so one grouping
@@ -144,19 +144,18 @@ def agent_blend_weights(
 
 def _outlook_errors(spark: SparkSession, data_dir: str, agents: Sequence[Agent]) -> DataFrame:
     """Per month, port and product, a column for each agent: its outlook minus official tonnes."""
-    month_ahead = F.add_months(F.trunc("position_date", "month"), 1).alias("month_start")
+    month_ahead = F.add_months(F.trunc("position_date", "month"), 1)
     # One row per agent and month, so it is safe to broadcast.
     outlooks = materialize(
         position_calendar(spark, data_dir, agents)
-        .groupBy("agent", month_ahead)
+        .groupBy("agent", month_ahead.alias("month_start"))
         .agg(F.max("position_date").alias("position_date"))
         .withColumn("agents", F.count("*").over(Window.partitionBy("month_start")))
         .where(F.col("agents") == len(agents))
         .join(F.broadcast(official_months(spark, data_dir)), "month_start", "left_semi")
     )
-    announced = _complete_lineups(spark, data_dir, agents).join(
-        F.broadcast(outlooks), ["agent", "position_date", "month_start"], "left_semi"
-    )
+    listed = _in_cells(read_positions(spark, data_dir, outlooks, agents))
+    announced = listed.where(F.col("month_start") == month_ahead)
     cleared = series_lots(
         read_lots(spark, data_dir).join(F.broadcast(outlooks), "month_start", "left_semi")
     )
@@ -172,6 +171,6 @@ def _outlook_errors(spark: SparkSession, data_dir: str, agents: Sequence[Agent])
     return union_all(sides).groupBy(*_CELL).agg(*errors)
 
 
-def _complete_lineups(spark: SparkSession, data_dir: str, agents: Sequence[Agent]) -> DataFrame:
-    lineups = with_clean_names(read_lineups(spark, data_dir, agents), "port", "product")
-    return drop_incomplete(lineups, "position_date", *_CELL)
+def _in_cells(lineups: DataFrame) -> DataFrame:
+    """The rows that have a position, an arrival month, a clean port and a clean product."""
+    return drop_incomplete(with_clean_names(lineups, "port", "product"), "position_date", *_CELL)

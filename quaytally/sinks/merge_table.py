@@ -49,6 +49,11 @@ class MergeTable:
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return {row[0] for row in values.collect()}
 
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The stored partitions into which `rows` fall; an empty table needn't look at them."""
+        stored = set(self.partitions())
+        return stored and stored & self.partitions_of(rows)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows of the given partitions, or of all."""
         state = self._output.current().details
@@ -72,13 +77,12 @@ class MergeTable:
         `resolve` gets them together with the stored rows of the partitions that they touch, and
         gives the new content of those partitions. `changes` may be computed twice.
         """
-        state = self._state()
-        if batch_id in state["batches"]:
+        if batch_id in self.applied_batches():
             return
-        stored = set(state["partitions"])
-        touched = stored and stored & self.partitions_of(changes)
-        rows = changes.unionByName(self.read(touched).select(changes.columns)) if touched else changes
-        self.replace_partitions(resolve(rows), touched, batch_id)
+        touched = self.touched_by(changes)
+        if touched:
+            changes = changes.unionByName(self.read(touched).select(changes.columns))
+        self.replace_partitions(resolve(changes), touched, batch_id)
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Add `rows` as a new partition, numbered in order, unless their batch is in already."""

@@ -51,13 +51,18 @@ def statistics_cells(statistics: DataFrame) -> DataFrame:
 
 def statistics_table(statistics: DataFrame, figure_type: str = "DOUBLE") -> DataFrame:
     """The named rows of `statistics_rows`, with each figure in a column of its own."""
+    # The first column holds the names, whatever its header says.
+    figures = [
+        F.when(F.get("header", 0) != header, cell_under(header)).alias(figure)
+        for figure, header in FIGURE_HEADERS.items()
+    ]
     texts = statistics.select(
         *_ROW,
         "report_kind",
         "port",
         "report_month",
         F.get("cells", 0).alias("row_label"),
-        *(cell_under(header).alias(figure) for figure, header in FIGURE_HEADERS.items()),
+        *figures,
         cell_under(SHARE_HEADER).alias("share_text"),
     )
     named = texts.where("upper(row_label) NOT IN ('', 'TOTAL')")

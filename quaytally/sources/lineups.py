@@ -87,6 +87,16 @@ def read_lineups(
     return _with_arrival_month(type_lineups(raw))
 
 
+def read_positions(
+    spark: SparkSession, data_dir: str, positions: DataFrame, agents: Sequence[Agent] = AGENTS
+) -> DataFrame:
+    """The rows of `read_lineups` at some rows of the `position_calendar`; others aren't parsed."""
+    raw = raw_lineups(spark, data_dir, agents).withColumn("day", readable_date("position_date"))
+    wanted = F.broadcast(positions.select("agent", F.col("position_date").alias("day")))
+    chosen = drop_incomplete(raw, "day").join(wanted, ["agent", "day"], "left_semi")
+    return _with_arrival_month(type_lineups(chosen.drop("day")))
+
+
 def stream_lineups(
     spark: SparkSession,
     data_dir: str,

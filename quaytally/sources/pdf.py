@@ -1,0 +1,163 @@
+"""The marks on the pages of PDF files: pieces of text and ruling lines, with their places.
+
+This only unpacks. It reads what report generators write: unencrypted files, plain or deflated, in
+fonts with a Western encoding or a Unicode map. Finding tables among the marks is left to Spark.
+"""
+
+from __future__ import annotations
+
+import codecs
+import re
+import zlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from quaytally.functions.python import expand_rows
+
+_MARK = """doc_id bigint, page_no int, left double, right double, bottom double, top double,
+    text string, problem string"""
+_TOKEN = re.compile(
+    rb"""(?P<link>\d+)\s+\d+\s+R\b | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+))
+    | \((?P<string>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\) | (?P<open><<|\[) | (?P<close>>>|\])
+    | <(?P<hex>[0-9A-Fa-f\s]*)> | %[^\r\n]* | (?P<word>/?[^\s()<>\[\]/%]+)""",
+    re.DOTALL | re.VERBOSE,
+)
+_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+# A glyph's width, in thousandths of the font size, where the font doesn't list it.
+_USUAL_WIDTH = 500
+
+
+def page_marks(files: DataFrame) -> DataFrame:
+    """The boxes, in points, of what the files (`doc_id`, `content`) show; a line has no `text`.
+
+    A file that can't be read ends with a row that has its `problem`.
+    """
+    return expand_rows(files.select("doc_id", "content"), _marks, _MARK)
+
+
+def _marks(doc_id: int, content: bytes) -> Iterator[tuple]:
+    try:
+        for page_no, (program, fonts) in enumerate(_pages(content)):
+            for (x0, y0, _), (x1, y1, _), text in _drawn(program, fonts):
+                yield doc_id, page_no, *sorted((x0, x1)), *sorted((y0, y1)), text, None
+    except (LookupError, ValueError, TypeError, AttributeError, RecursionError, zlib.error) as error:
+        yield doc_id, None, None, None, None, None, None, f"{type(error).__name__}: {error}"
+
+
+def _values(source: bytes) -> list:
+    """Numbers as float, links to objects as int, strings as bytes, names and operators as str."""
+    levels = [[]]
+    for token in _TOKEN.finditer(source):
+        kind, text = token.lastgroup, token[token.lastgroup or 0]
+        if kind == "open":
+            levels.append([])
+        elif kind == "close":
+            items = levels.pop()
+            levels[-1].append(items if text == b"]" else dict(zip(items[::2], items[1::2])))
+        elif kind == "string":
+            levels[-1].append(codecs.escape_decode(re.sub(rb"(\\[\\nrtbf0-7\n])|\\", rb"\1", text))[0])
+        elif kind:
+            convert = {"link": int, "number": float, "hex": bytes.fromhex, "word": str}[kind]
+            levels[-1].append(convert(text.decode("latin-1")))
+    return levels[0]
+
+
+def _pages(content: bytes) -> Iterator[tuple[list, dict]]:
+    """Each page's drawing program, and its fonts by name."""
+    objects, streams = {}, {}
+
+    def get(value):
+        return objects[value] if isinstance(value, int) else value
+
+    def unpacked(link: int) -> bytes:
+        return zlib.decompress(streams[link]) if "/Filter" in objects[link] else streams[link]
+
+    def walk(node: dict, resources: dict) -> Iterator[tuple[list, dict]]:
+        resources = get(node.get("/Resources", resources))
+        for kid in get(node.get("/Kids", [])):
+            yield from walk(get(kid), resources)
+        if node["/Type"] == "/Page":
+            parts = node.get("/Contents", [])
+            parts = get(parts) if isinstance(get(parts), list) else [parts]
+            fonts = {name: _font(get(font), get, unpacked) for name, font in get(resources.get("/Font", {})).items()}
+            yield _values(b"\n".join(map(unpacked, parts))), fonts
+
+    if b"/Encrypt" in content or not (roots := re.findall(rb"/Root\s+(\d+)", content)):
+        raise ValueError("not a complete, unencrypted PDF file")
+    for found in _OBJECT.finditer(content):
+        link = int(found[1])
+        objects[link], streams[link] = _values(found[2])[0], found[3]
+        if found[3] and objects[link].get("/Type") == "/ObjStm":
+            packed, count = _values(unpacked(link)), int(objects[link]["/N"])
+            objects.update(zip(map(int, packed[: 2 * count : 2]), packed[2 * count :]))
+    return walk(get(objects[int(roots[-1])]["/Pages"]), {})
+
+
+def _font(font: dict, get: Callable, unpacked: Callable) -> Callable[[bytes], tuple[str, float]]:
+    """A function from a string's bytes to its text and its width as a share of the font size."""
+    letters = dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
+    mapping = unpacked(font["/ToUnicode"]) if "/ToUnicode" in font else b""
+    for kind, entries in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", mapping):
+        items, step = _values(entries), 2 if kind == b"char" else 3
+        for *ends, target in zip(*[iter(items)] * step):
+            for at, code in enumerate(range(int.from_bytes(ends[0]), int.from_bytes(ends[-1]) + 1)):
+                text, shift = (target[at], 0) if isinstance(target, list) else (target, at)
+                letters[code] = (int.from_bytes(text) + shift).to_bytes(len(text)).decode("utf-16-be")
+    widths = dict(enumerate(get(font.get("/Widths", [])), int(font.get("/FirstChar", 0))))
+
+    def decode(string: bytes) -> tuple[str, float]:
+        codes = np.frombuffer(string, ">u2").tolist() if font["/Subtype"] == "/Type0" else string
+        width = sum(widths.get(code, _USUAL_WIDTH) for code in codes) / 1000
+        return "".join(letters.get(code, "\ufffd") for code in codes), width
+
+    return decode
+
+
+def _drawn(program: list, fonts: dict) -> Iterator[tuple]:
+    """Two opposite corners and the text, if any, of each string shown and each segment painted."""
+    page, line, saved, path, operands = np.eye(3), np.eye(3), [], [], []
+    font, size, leading, advance, pen = None, 0.0, 0.0, 0.0, None
+    for value in program:
+        if not isinstance(value, str) or value.startswith("/"):
+            operands.append(value)
+            continue
+        if value in ("T*", "'", '"', "Td", "TD"):
+            dx, dy = operands if value in ("Td", "TD") else (0, -leading)
+            line, advance = _matrix(1, 0, 0, 1, dx, dy) @ line, 0.0
+        match value, operands:
+            case "q", _:
+                saved.append((page, font, size, leading))
+            case "Q", _:
+                page, font, size, leading = saved.pop()
+            case "cm", _:
+                page = _matrix(*operands) @ page
+            case "BT" | "Tm", _:
+                line, advance = _matrix(*operands) if operands else np.eye(3), 0.0
+            case "Tf", [name, size]:
+                font = fonts[name]
+            case "TL" | "TD", [*_, step]:
+                leading = step if value == "TL" else -step
+            case "Tj" | "TJ" | "'" | '"', [*_, shown]:
+                for piece in shown if isinstance(shown, list) else [shown]:
+                    text, width = font(piece) if isinstance(piece, bytes) else ("", -piece / 1000)
+                    start, advance = advance, advance + width * size
+                    if text.strip():
+                        yield *([[start, 0, 1], [advance, size, 1]] @ line @ page).tolist(), text
+            case "m" | "l", [x, y]:
+                path += [[pen, [x, y, 1]]] if value == "l" else []
+                pen = [x, y, 1]
+            case "re", [x, y, width, height]:
+                corners = [[x, y, 1], [x + width, y, 1], [x + width, y + height, 1], [x, y + height, 1]]
+                path += [[corners[at - 1], corners[at]] for at in range(4)]
+            case "S" | "s" | "f" | "F" | "f*" | "B" | "B*" | "b" | "b*", _:
+                yield from ((*(ends @ page).tolist(), None) for ends in path)
+                path = []
+            case "n", _:
+                path = []
+        operands = []
+
+
+def _matrix(a: float, b: float, c: float, d: float, e: float, f: float) -> np.ndarray:
+    return np.array([[a, b, 0.0], [c, d, 0.0], [e, f, 1.0]])

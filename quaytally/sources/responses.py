@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.functions.text import quoted
+from quaytally.operators.frames import computed_once
 
 # Of two records for the same thing, the later one by these columns revises the other.
 FETCH_ORDER = ("fetched_at", "response_id", "record_no")
@@ -37,9 +38,9 @@ def unpack_responses(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     envelope = F.concat(F.lit('{"records":'), "payload", F.lit(',"complete":true}'))
     body = F.from_json(envelope, f"records array<struct<{record}>>, complete boolean", _STRICT_JSON)
     kept = [column for column in responses.columns if column != "payload"]
+    judged = responses.withColumn("body", body).withColumn("problem", F.expr(_PROBLEM))
     return (
-        responses.withColumn("body", body)
-        .withColumn("problem", F.expr(_PROBLEM))
+        computed_once(judged, "problem")
         .withColumn("excerpt", F.expr(f"IF(problem IS NULL, NULL, left(payload, {EXCERPT_LENGTH}))"))
         .selectExpr(
             *kept,

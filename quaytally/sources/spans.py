@@ -1,0 +1,61 @@
+"""Reading only the rows that were received in a span of time.
+
+Parquet filters don't reach timestamps without a zone, so `received_at` alone would skip nothing.
+One look at that column finds when the files that hold a span were written, and Spark then skips
+all other files without opening them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quaytally.operators.frames import union_all
+from quaytally.sources.tables import read_table
+
+_FILE_HOUR = "unix_seconds(_metadata.file_modification_time) DIV 3600"
+
+
+@dataclass(frozen=True)
+class Span:
+    """The time after `after` and up to `until`, and the hours in which its files were written."""
+
+    after: str | None = None
+    until: str | None = None
+    file_hours: tuple[int, ...] = ()
+
+    def read(
+        self, spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+    ) -> DataFrame:
+        """Like `read_table`, for the rows of this span."""
+        table = read_table(spark, data_dir, name, schema)
+        in_files = table.where(F.expr(_FILE_HOUR).isin(*self.file_hours))
+        return in_files.where(f"{_received_after(self.after)} AND NOT {_received_after(self.until)}")
+
+
+def received_spans(tables: Sequence[DataFrame], after: str | None, count: int) -> list[Span]:
+    """Cut what raw tables received after a moment into up to `count` equal spans, oldest first."""
+    arrivals = [
+        table.where(_received_after(after)).selectExpr(f"{_FILE_HOUR} AS hour", "received_at")
+        for table in tables
+    ]
+    ranges = (F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    # One row per hour in which files were written.
+    hours = union_all(arrivals).groupBy("hour").agg(*ranges).collect()
+    if not hours:
+        return []
+    first, last = min(row.first for row in hours), max(row.last for row in hours)
+    spans, start = [], first
+    for end in sorted({first + (last - first) * step / count for step in range(1, count + 1)}):
+        until = end.isoformat(sep=" ", timespec="microseconds")
+        written = tuple(row.hour for row in hours if row.first <= end and row.last >= start)
+        spans.append(Span(after, until, written))
+        after, start = until, end
+    return spans
+
+
+def _received_after(moment: str | None) -> str:
+    return f"received_at > TIMESTAMP_NTZ '{moment}'" if moment else "true"

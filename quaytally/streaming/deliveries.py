@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import reported_tonnes, rounded
-from quaytally.operators.frames import drop_incomplete, with_clean_names
+from quaytally.operators.frames import drop_incomplete, sums, with_clean_names
 from quaytally.operators.nutrients import average_formula, nutrient_sums
 from quaytally.operators.reconcile import comparison_columns
-from quaytally.session import materialize, output_folder
+from quaytally.session import output_folder
 from quaytally.settings import AGENTS, MAIN_AGENT, Agent
 from quaytally.sinks.merge_table import MergeTable
+from quaytally.sinks.outputs import publish_table
 from quaytally.sources.lineups import stream_lineups
 from quaytally.sources.official import OFFICIAL_TABLE, read_lots, type_lots
 from quaytally.sources.tables import stream_table
@@ -33,27 +34,27 @@ def stream_lineup_reconciliation(
 ) -> DataFrame:
     """Keep each position's tonnes for the month before it beside that month's official tonnes.
 
-    There is one row per agent, position and product that the agent lists. The official base is
-    summed once when the job starts.
+    There is one row per agent, position and product that the agent lists. The stream upserts the
+    scheduled tonnes that each delivery changes. They are compared with the official base as it
+    stands at the end of the run, since a month often lands after the positions that it judges.
     """
-    official = materialize(
-        read_lots(spark, data_dir)
-        .groupBy("month_start", "product")
-        .agg(F.sum("tonnes").alias("volume_official"))
-    )
+    output_dir = output_folder(spark, output_dir)
     rows = stream_lineups(spark, data_dir, agents, files_per_batch).where("product IS NOT NULL")
     keys = ["agent", "position_date", "product"]
-    compared = (
+    totals = (
         drop_incomplete(rows, "position_date", "month_start")
         .where("add_months(month_start, 1) = trunc(position_date, 'month')")
         .groupBy(*keys, "month_start")
         .agg(F.sum("tonnes").alias("volume_lineup"))
-        .join(official, ["month_start", "product"], "left")
-        .withColumn("volume_official", F.expr("coalesce(volume_official, 0)"))
+    )
+    scheduled = upsert_totals(totals, f"{output_dir}/live_schedule", keys, "position_date")
+    official = read_lots(spark, data_dir).groupBy("month_start", "product").agg(*sums("tonnes"))
+    compared = (
+        scheduled.join(official, ["month_start", "product"], "left")
+        .withColumn("volume_official", F.expr("coalesce(tonnes, 0)"))
         .select(*keys, *comparison_columns())
     )
-    path = f"{output_folder(spark, output_dir)}/live_reconciliation"
-    return upsert_totals(compared, path, keys, "position_date")
+    return publish_table(compared, f"{output_dir}/live_reconciliation")
 
 
 def stream_nutrient_formula(
