@@ -10,9 +10,11 @@ from quaytally.jobs import feeds, incremental, ingest, landing, payloads, report
 from quaytally.jobs import forecasts as forecast_jobs
 from quaytally.jobs import publications as publication_jobs
 from quaytally.plans import (
+    backtests,
     calls,
     crops,
     forecasts,
+    lag_models,
     market,
     market_model,
     nutrients,
@@ -31,6 +33,7 @@ QUERIES = (
     reconciliation.lineup_reconciliation,
     reconciliation.top_discrepancies,
     reconciliation.agent_reliability_ranking,
+    reconciliation.official_product_totals,
     reconciliation.port_reconciliation,
     reliability.reliability_by_lead_time,
     reliability.schedule_revisions,
@@ -57,6 +60,7 @@ QUERIES = (
     sketches.approx_major_importers,
     market.driver_monthly_means,
     market.aligned_market_drivers,
+    market.weekly_market_drivers,
     market.market_feature_table,
     market_model.market_model_holdout,
     market_model.driver_importance,
@@ -68,10 +72,12 @@ QUERIES = (
     series.expanding_folds,
     series.series_driver_correlation,
     forecasts.trend_season_forecast,
-    forecasts.forecast_backtest,
-    forecasts.best_model_per_series,
-    forecasts.pooled_lag_model,
-    forecasts.recursive_lag_forecast,
+    forecasts.port_market_forecast,
+    backtests.forecast_backtest,
+    backtests.additive_backtest,
+    backtests.best_model_per_series,
+    lag_models.pooled_lag_model,
+    lag_models.recursive_lag_forecast,
     publications.report_link_harvest,
     publications.port_statistics_wide,
     publications.report_extraction_audit,
@@ -94,6 +100,7 @@ JOBS = (
     forecast_jobs.forecast_chart_job,
     ingest.workbook_folder_job,
     ingest.pdf_folder_job,
+    ingest.market_folder_job,
     landing.official_imports_landing,
     landing.lineups_landing,
     incremental.lineup_delivery_upsert,

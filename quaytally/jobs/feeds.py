@@ -18,7 +18,9 @@ from quaytally.sources.tables import SourceError, read_table
 log = logging.getLogger(__name__)
 
 
-def freight_series_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def freight_series_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the freight index's closing prices by local wall time."""
     series = market.freight_series(read_table(spark, data_dir, "freight_quotes"))
     return publish_table(series, f"{output_folder(spark, output_dir)}/freight")
@@ -53,11 +55,13 @@ def fertilizer_prices_load(
 ) -> DataFrame:
     """Write the four fertilizer prices of the commodity price sheet by month."""
     prices = market.fertilizer_prices(read_table(spark, data_dir, "market_lines"))
-    in_order = prices.sortWithinPartitions("month_start", "line_no")
-    return publish_table(in_order, f"{output_folder(spark, output_dir)}/prices")
+    path = f"{output_folder(spark, output_dir)}/prices"
+    return publish_table(prices, path, sort_by=["month_start", "line_no"])
 
 
-def port_rain_daily_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def port_rain_daily_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each station's daily rain, from the last usable answer to each request.
 
     Every skipped answer is logged to a table, with the reason and the start of its body. The job
@@ -65,7 +69,8 @@ def port_rain_daily_job(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     output_dir = output_folder(spark, output_dir)
     days = materialize(rain.response_days(read_table(spark, data_dir, rain.RAIN_TABLE)))
-    set_aside(rain.skipped_responses(days), f"{output_dir}/rain_skipped", "unusable weather answers")
+    skipped = rain.skipped_responses(days)
+    set_aside(skipped, f"{output_dir}/rain_skipped", "unusable weather answers")
     if days.where("problem IS NULL").isEmpty():
         raise SourceError(f"No response in {rain.RAIN_TABLE} is usable.")
     daily = (
@@ -76,7 +81,9 @@ def port_rain_daily_job(spark: SparkSession, data_dir: str, output_dir: str | No
     return publish_table(daily, f"{output_dir}/rain_daily")
 
 
-def crop_estimates_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crop_estimates_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a full copy of the crop estimates, and a table of the latest one for each season.
 
     A load adds the rows that the copy doesn't have yet, and then redoes the seasons that it

@@ -7,21 +7,26 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes
+from quaytally.functions.numbers import dotted_text, percent_text, reported_tonnes
 from quaytally.operators.additive import fit_additive, fit_problems, fitted_points
 from quaytally.operators.frames import spread, sums, union_all
 from quaytally.operators.resample import extend_calendar
 from quaytally.plans.forecasts import FORECAST_MONTHS, forecast_lines
 from quaytally.plans.market import ALIGNED_DRIVERS, TARGET, aligned_market_drivers
-from quaytally.plans.market_model import MODEL_NAME, MarketModel, train_market_model
+from quaytally.plans.market_model import (
+    LEADING_DRIVERS,
+    MODEL_NAME,
+    MarketModel,
+    train_market_model,
+)
 from quaytally.plans.series import SERIES, observed_months
 from quaytally.session import materialize, output_folder
 from quaytally.settings import TRAIN_SHARE
 from quaytally.sinks import files, formats
-from quaytally.sinks.outputs import MissingOutputError, Output, publish_table
+from quaytally.sinks.outputs import MissingOutputError, Output, publish_table, read_published
 from quaytally.sources.official import read_lots
 from quaytally.sources.tables import SourceError
 
@@ -78,8 +83,18 @@ def product_forecast_job(
     return publish_table(lines, f"{output_folder(spark, output_dir)}/{FORECAST}", "series")
 
 
+def read_product_forecast(spark: SparkSession, output_dir: str, series: str = OVERALL) -> DataFrame:
+    """One series of the stored product forecast, read from its own folder only."""
+    forecast = read_published(spark, f"{output_dir}/{FORECAST}")
+    return forecast.where(F.col("series") == series.upper())
+
+
 def series_additive_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, horizon: int = FORECAST_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: int = FORECAST_MONTHS,
 ) -> DataFrame:
     """Fit the additive model to every port and product, on the months in which it had imports.
 
@@ -121,16 +136,19 @@ def market_forecast_job(
     )
 
 
-def forecast_chart_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_chart_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the market forecast as two chart series that meet at the last actual month.
 
-    The forecast is made first if the output folder has none.
+    A card beside the chart names the best model and the leading drivers. The forecast is made
+    first if the output folder has none.
     """
     output_dir = output_folder(spark, output_dir)
     if Output(spark, f"{output_dir}/{MARKET_FORECAST}").last_run() is None:
         market_forecast_job(spark, data_dir, output_dir)
     aligned, forecast, results = read_market_forecast(spark, output_dir)
-    log.info("Charting the forecast made at %s.", results.first().run_time)
+    publish_table(_chart_card(results), f"{output_dir}/chart_card")
 
     in_order = Window.orderBy("month_start")
     actual, predicted = F.col(TARGET), F.col("volume_forecast")
@@ -179,3 +197,30 @@ def _results_document(model: MarketModel) -> dict:
         "forecast": [month.asDict() for month in forecast],
         "driver_weights": dict(model.importance().select("driver", "weight").collect()),
     }
+
+
+def _chart_card(results: DataFrame) -> DataFrame:
+    """The stored results as one row of texts: models by their MAPE, and drivers by their weight."""
+
+    def model_line(entry: Column) -> Column:
+        errors = percent_text(entry["mape"]).alias("mape"), dotted_text(entry["rmse"]).alias("rmse")
+        return F.struct(entry["model"].alias("model"), *errors)
+
+    def driver_line(entry: Column) -> Column:
+        weight = percent_text(-entry["rank"], places=1)
+        return F.struct(entry["driver"].alias("driver"), weight.alias("weight"))
+
+    models = F.expr(
+        """sort_array(transform(map_entries(metrics),
+               entry -> struct(entry.value.mape, entry.key AS model, entry.value.rmse)))"""
+    )
+    drivers = F.expr(
+        """sort_array(transform(map_entries(driver_weights),
+               entry -> struct(-entry.value AS rank, entry.key AS driver)))"""
+    )
+    return results.select(
+        "run_time",
+        F.get(models, 0)["model"].alias("best_model"),
+        F.transform(models, model_line).alias("models"),
+        F.transform(F.slice(drivers, 1, LEADING_DRIVERS), driver_line).alias("leading_drivers"),
+    )

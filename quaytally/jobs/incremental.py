@@ -18,6 +18,7 @@ from quaytally.functions.text import clean_name
 from quaytally.operators.frames import (
     broadcast_if_small,
     drop_incomplete,
+    require_clean_names,
     sums,
     with_clean_names,
     with_reported_tonnes,
@@ -26,7 +27,7 @@ from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, Agent
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sources.lineups import agent_schema, raw_lineups, type_lineups
-from quaytally.sources.official import OFFICIAL_TABLE, series_lots, type_lots
+from quaytally.sources.official import OFFICIAL_TABLE, type_lots
 from quaytally.sources.spans import Span, received_spans
 from quaytally.sources.tables import read_table
 
@@ -89,7 +90,7 @@ class MonthlyTotals:
             return
         months_late = month_index(F.to_date("received_at")) - month_index("month_start")
         batch = (
-            series_lots(type_lots(raw))
+            require_clean_names(type_lots(raw), "port", "product")
             .groupBy(*_MONTHLY_KEY)
             .agg(
                 F.count("*").alias("lots"),
@@ -127,7 +128,8 @@ def official_monthly_merge(
 ) -> DataFrame:
     """Fold the new official deliveries into the `MonthlyTotals`, and return those."""
     monthly = MonthlyTotals(spark, output_folder(spark, output_dir))
-    for span in _pending_spans([read_table(spark, data_dir, OFFICIAL_TABLE)], monthly.rows, batches):
+    official = read_table(spark, data_dir, OFFICIAL_TABLE)
+    for span in _pending_spans([official], monthly.rows, batches):
         monthly.load(span.read(spark, data_dir, OFFICIAL_TABLE), span.until)
     return monthly.totals()
 

@@ -1,20 +1,24 @@
-"""Turning folders of workbooks and PDF files into the raw tables that all other jobs read.
+"""Turning folders of workbooks, PDF files and text files into the raw tables.
 
-A run's folder holds the tables as `<name>.parquet`, so it can be given to any job as `data_dir`.
+A run's folder holds its tables as `<name>.parquet`, so it can be given to any job as `data_dir`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaytally.operators.frames import broadcast_if_small, literal_frame
+from quaytally.functions.markup import decode_utf8
+from quaytally.functions.text import quoted
+from quaytally.operators.frames import broadcast_if_small, literal_frame, union_all
 from quaytally.operators.page_layout import table_rows
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, Agent
+from quaytally.sinks.files import exists
 from quaytally.sinks.outputs import Output, set_aside
 from quaytally.sources.documents import ROWS_TABLE
 from quaytally.sources.lineups import agent_schema
@@ -23,15 +27,26 @@ from quaytally.sources.pdf import page_marks
 from quaytally.sources.tables import SCHEMAS, read_table
 from quaytally.sources.workbooks import sheet_rows
 
-WORKBOOK_TABLES = "workbook_tables"
-PDF_TABLES = "pdf_tables"
+log = logging.getLogger(__name__)
+
+_WORKBOOK = "table_name string, path string, row_count bigint, problem string"
 
 
 def workbook_folder_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, agents: Sequence[Agent] = AGENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
     """Read the workbooks `<data_dir>/<table name>/*.xlsx` into the official and line-up tables."""
-    return ingest_workbooks(_files(spark, data_dir, "*.[xX][lL][sS][xX]"), output_dir, agents)
+    workbooks = {}
+    for table in _workbook_schemas(agents):
+        if exists(spark, f"{data_dir}/{table}"):
+            workbooks[table] = _files(spark, f"{data_dir}/{table}", "*.[xX][lL][sS][xX]")
+        else:
+            log.warning("There is no folder of workbooks for %s.", table)
+    return ingest_workbooks(spark, workbooks, output_dir, agents)
 
 
 def pdf_folder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,46 +54,59 @@ def pdf_folder_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A month like 2026-05 in a file's name is its report month.
     """
+    month = F.regexp_extract("path", r"(\d{4}-\d\d)[^/]*$", 1)
     files = _files(spark, data_dir, "*.[pP][dD][fF]").select(
         F.xxhash64("path").alias("doc_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("path").alias("url"),
         F.expr("split_part(path, '/', -2) AS port"),
-        F.regexp_extract("path", r"(\d{4}-\d\d)[^/]*$", 1).try_cast("date").alias("report_month"),
+        month.try_cast("date").alias("report_month"),
         "content",
     )
     return extract_pdf_tables(files, output_dir)
 
 
+def market_folder_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read downloaded text and CSV files, such as the price sheet, into numbered lines."""
+    text = F.regexp_replace(decode_utf8("content"), r"^\ufeff|\r?\n\z", "")
+    lines = (
+        _files(spark, data_dir, "*.{txt,csv}")
+        .select("path", F.posexplode(F.split(text, r"\r?\n")).alias("at", "line_text"))
+        .selectExpr("substring_index(path, '/', -1) AS file_name", "at + 1 AS line_no", "line_text")
+    )
+    return _publish_raw(lines, f"{output_folder(spark, output_dir)}/text_tables", "market_lines")
+
+
 def ingest_workbooks(
-    files: DataFrame, output_dir: str | None = None, agents: Sequence[Agent] = AGENTS
+    spark: SparkSession,
+    workbooks: Mapping[str, DataFrame],
+    output_dir: str | None = None,
+    agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
     """Write the rows of workbooks as raw tables, and return each workbook's `row_count`.
 
-    `files` has the columns of Spark's binary file source; a file's folder names its table. Columns
-    are found by header. Rows without `received_at` get the file's time. A workbook that is damaged
-    or short of a column is set aside whole, and the others go on.
+    `workbooks` has each table's files as Spark's binary file source gives them. Columns are found
+    by header, and rows without `received_at` get their file's time. A workbook that is damaged or
+    short of a column is set aside whole, and the others go on.
     """
-    spark = files.sparkSession
     output_dir = output_folder(spark, output_dir)
-    declared = {OFFICIAL_TABLE: SCHEMAS[OFFICIAL_TABLE]} | {a.table: agent_schema(a) for a in agents}
-    schemas = {table: StructType.fromDDL(ddl) for table, ddl in declared.items()}
-    layouts = [(table, schema.names) for table, schema in schemas.items()]
-    table_name = F.expr("split_part(path, '/', -2)")
-    filed = files.withColumn("table_name", table_name).join(
-        F.broadcast(literal_frame(spark, layouts, "table_name string, wanted array<string>")),
-        "table_name",
-    )
-    rows = materialize(sheet_rows(filed, optional=["received_at"]))
-    rejected = broadcast_if_small(rows.where("problem IS NOT NULL").select("path", "problem"))
-    set_aside(rejected, f"{output_dir}/rejected_workbooks", "unreadable workbooks")
-    accepted = rows.join(rejected, "path", "left_anti").withColumn("table_name", table_name)
-
-    with Output(spark, f"{output_dir}/{WORKBOOK_TABLES}").new_run() as run:
-        for table, schema in schemas.items():
-            own = accepted.where((F.col("table_name") == table) & F.col("cells").isNotNull())
-            _typed_cells(own, schema).write.parquet(f"{run.folder}/{table}.parquet")
-    return accepted.groupBy("table_name", "path").agg(F.count("cells").alias("row_count"))
+    schemas = _workbook_schemas(agents)
+    outcomes = [literal_frame(spark, [], _WORKBOOK)]
+    with Output(spark, f"{output_dir}/workbook_tables").new_run() as run:
+        for table, files in workbooks.items():
+            rows = materialize(sheet_rows(files, schemas[table].names, optional=["received_at"]))
+            ends = materialize(rows.where("cells IS NULL").select("path", "row_count", "problem"))
+            outcomes.append(ends.withColumn("table_name", F.lit(table)))
+            rejected = ends.where("problem IS NOT NULL")
+            if not rejected.isEmpty():
+                rows = rows.join(broadcast_if_small(rejected), "path", "left_anti")
+            _typed_cells(rows, schemas[table]).write.parquet(f"{run.folder}/{table}.parquet")
+    read = union_all(outcomes)
+    rejects = read.where("problem IS NOT NULL").select("path", "problem")
+    set_aside(rejects, f"{output_dir}/rejected_workbooks", "unreadable workbooks")
+    return read.where("problem IS NULL").drop("problem")
 
 
 def extract_pdf_tables(files: DataFrame, output_dir: str | None = None) -> DataFrame:
@@ -87,16 +115,19 @@ def extract_pdf_tables(files: DataFrame, output_dir: str | None = None) -> DataF
     `files` has a `doc_id`, `file_name`, `url`, `port`, `report_month` and binary `content`. A file
     that can't be read is set aside whole.
     """
-    spark = files.sparkSession
-    output_dir = output_folder(spark, output_dir)
+    output_dir = output_folder(files.sparkSession, output_dir)
     documents = files.drop("content")
     marks = materialize(page_marks(files))
     rejected = broadcast_if_small(marks.where("problem IS NOT NULL").select("doc_id", "problem"))
     set_aside(documents.join(rejected, "doc_id"), f"{output_dir}/rejected_pdfs", "unreadable PDFs")
     rows = table_rows(marks.join(rejected, "doc_id", "left_anti")).join(documents, "doc_id")
-    with Output(spark, f"{output_dir}/{PDF_TABLES}").new_run() as run:
-        rows.write.parquet(f"{run.folder}/{ROWS_TABLE}.parquet")
-    return read_table(spark, run.folder, ROWS_TABLE)
+    return _publish_raw(rows, f"{output_dir}/pdf_tables", ROWS_TABLE)
+
+
+def _workbook_schemas(agents: Sequence[Agent]) -> dict[str, StructType]:
+    declared = {agent.table: agent_schema(agent) for agent in agents}
+    declared[OFFICIAL_TABLE] = SCHEMAS[OFFICIAL_TABLE]
+    return {table: StructType.fromDDL(schema) for table, schema in declared.items()}
 
 
 def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -105,7 +136,13 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def _typed_cells(rows: DataFrame, schema: StructType) -> DataFrame:
-    columns = {field.name: F.col("cells")[at].try_cast(field.dataType) for at, field in enumerate(schema)}
-    file_time = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    columns["received_at"] = F.coalesce(columns["received_at"], file_time)
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    cells = F.col("cells")
+    columns = {field.name: cells[at].try_cast(field.dataType) for at, field in enumerate(schema)}
+    columns["received_at"] = F.coalesce(columns["received_at"], F.to_timestamp_ntz("file_time"))
+    return rows.where(cells.isNotNull()).withColumns(columns).select(*map(quoted, columns))
+
+
+def _publish_raw(rows: DataFrame, path: str, table: str) -> DataFrame:
+    with Output(rows.sparkSession, path).new_run() as run:
+        rows.write.parquet(f"{run.folder}/{table}.parquet")
+    return read_table(rows.sparkSession, run.folder, table)

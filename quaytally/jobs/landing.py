@@ -46,7 +46,11 @@ def official_imports_landing(
 
 
 def lineups_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, agents: Sequence[Agent] = AGENTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
     """Write all agents' line-ups as one typed table, in one folder per agent; no row is dropped."""
     typed = type_lineups(raw_lineups(spark, data_dir, agents), tonnes_type="DOUBLE")

@@ -107,18 +107,19 @@ def payload_summary(
 ) -> DataFrame:
     """Per stored dataset and agent: its records, those without a product, and their tonnes."""
     quantities = ["volume_lineup", "volume", *(agent.quantity for agent in agents)]
-    records = read_payload(spark, output_dir, "agent", "product", "volume_official", *quantities)
+    products = ["product", *(agent.product for agent in agents)]
+    records = read_payload(spark, output_dir, "agent", "volume_official", *quantities, *products)
     dataset = F.col("dataset")
     quantity = F.when(dataset == OFFICIAL_BASE, F.col("volume_official")).otherwise(
         F.coalesce(*map(quoted, quantities))
     )
     agent = F.when(dataset.isin(OFFICIAL_BASE, OFFICIAL_RAW), OFFICIAL).otherwise(F.col("agent"))
     return (
-        records.select("dataset", agent.alias("agent"), "product", quantity.alias("tonnes"))
+        records.withColumns({"agent": agent, "tonnes": quantity})
         .groupBy("dataset", "agent")
         .agg(
             F.count("*").alias("records"),
-            F.expr("count_if(product = '0') AS zero_products"),
+            F.count_if(F.coalesce(*map(quoted, products)) == "0").alias("zero_products"),
             reported_tonnes(F.sum(number_or_zero("tonnes"))).alias("tonnes"),
         )
     )

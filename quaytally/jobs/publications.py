@@ -18,7 +18,9 @@ LINEUP_DOCUMENTS = "lineup_documents"
 _NAME_BUCKETS = 16
 
 
-def port_statistics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def port_statistics_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the cells of the ports' statistics, in one table for each kind of report."""
     path = f"{output_folder(spark, output_dir)}/port_statistics"
     rows = documents.statistics_rows(read_table(spark, data_dir, documents.ROWS_TABLE))
@@ -41,14 +43,13 @@ def port_lineup_reports_job(
     links = materialize(pages.harvest_links(read_table(spark, data_dir, pages.PAGES_TABLE)))
     rows = documents.linked_rows(links, read_table(spark, data_dir, documents.ROWS_TABLE))
     # Names are free text and without number, so they are bucketed rather than made into folders.
-    arranged = rows.withColumn("bucket", _name_bucket(F.col("safe_name"))).sortWithinPartitions(
-        "bucket", "safe_name"
-    )
-    stored = publish_table(arranged, f"{output_dir}/{LINEUP_DOCUMENTS}", "bucket").drop("bucket")
+    filed = rows.withColumn("bucket", _name_bucket(F.col("safe_name"))).hint("rebalance", "bucket")
+    path = f"{output_dir}/{LINEUP_DOCUMENTS}"
+    stored = publish_table(filed, path, "bucket", sort_by=["safe_name"])
     followed = stored.select("page_id", "target").distinct()
     dead = links.join(followed, ["page_id", "target"], "left_anti")
     set_aside(dead, f"{output_dir}/links_without_rows", "links whose document has no table rows")
-    return stored
+    return stored.drop("bucket")
 
 
 def find_lineup_document(spark: SparkSession, output_dir: str, safe_name: str) -> DataFrame:
@@ -59,7 +60,9 @@ def find_lineup_document(spark: SparkSession, output_dir: str, safe_name: str) -
     return found.drop("bucket")
 
 
-def pilot_manoeuvres_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pilot_manoeuvres_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the cells of every pilotage page's planned moves as a new numbered run.
 
     Earlier runs stay as they are. Pages without the table are set aside.

@@ -8,16 +8,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes
 from quaytally.operators.frames import union_all
 from quaytally.operators.reconcile import largest_discrepancies
-from quaytally.plans.reconciliation import SUMMARY_LINES, lineup_reconciliation
+from quaytally.plans.reconciliation import (
+    SUMMARY_LINES,
+    lineup_reconciliation,
+    official_product_totals,
+)
 from quaytally.plans.reliability import position_reliability
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, ARRIVAL_MONTH, OFFICIAL_YEAR, POSITION, Agent
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sinks.outputs import publish_table, read_published
-from quaytally.sources.official import read_lots
 
 REPORTS = "reports"
 SUMMARY = "summary"
@@ -50,12 +52,7 @@ def reconciliation_report_job(
             spark, data_dir, position=position, month=month, year=year, agents=agents
         )
     )
-    official_base = (
-        read_lots(spark, data_dir, [date(year, month, 1)])
-        .where("product IS NOT NULL")
-        .groupBy("product")
-        .agg(reported_tonnes(F.sum("tonnes")).alias("volume_official"))
-    )
+    official_base = official_product_totals(spark, data_dir, month=month, year=year)
     reports = [
         largest_discrepancies(reconciled, SUMMARY_LINES).withColumn("report", F.lit(SUMMARY)),
         reconciled.withColumn("report", F.concat(F.lit(_COMPARISON), F.lower("agent"))),

@@ -4,8 +4,8 @@ SELECT make_date(fields[2]::INT, month_no, 1) AS month_start, fields[1] AS seaso
             THEN fields[4]::DOUBLE END AS enso
 FROM (
     SELECT line_no, regexp_split_to_array(trim(line_text, E' \t'), '[ \t]+') AS fields,
-           list_position(['DJF', 'JFM', 'FMA', 'MAM', 'AMJ', 'MJJ', 'JJA', 'JAS', 'ASO', 'SON', 'OND',
-                          'NDJ'], fields[1]) AS month_no
+           list_position(['DJF', 'JFM', 'FMA', 'MAM', 'AMJ', 'MJJ',
+                          'JJA', 'JAS', 'ASO', 'SON', 'OND', 'NDJ'], fields[1]) AS month_no
     FROM market_lines
     WHERE file_name = 'enso.txt'
 )

@@ -1,5 +1,5 @@
 -- The lines of the six reports.
--- uses: lineup_reconciliation, official_lots, top_discrepancies
+-- uses: lineup_reconciliation, official_product_totals, top_discrepancies
 SELECT 'summary' AS report, * RENAME (place AS line_no), false AS is_total
 FROM top_discrepancies
 UNION ALL BY NAME
@@ -10,7 +10,4 @@ FROM lineup_reconciliation
 UNION ALL BY NAME
 SELECT 'official_base' AS report, *, false AS is_total,
        row_number() OVER (ORDER BY volume_official DESC, product)::INT AS line_no
-FROM (SELECT product, round_even(sum(tonnes), 2)::DOUBLE AS volume_official
-      FROM official_lots
-      WHERE month_start = DATE '2026-05-01' AND product IS NOT NULL
-      GROUP BY product)
+FROM official_product_totals

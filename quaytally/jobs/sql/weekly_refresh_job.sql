@@ -1,8 +1,8 @@
 -- The number of records in each report, dataset and forecast series of the week of 2026-06-13.
 -- uses: dashboard_payload_job, product_months, reconciliation_report_job
 WITH reports AS (
-    SELECT unnest(['summary', 'comp_atol', 'comp_brisa', 'comp_coral', 'comp_duna', 'official_base'])
-               AS dataset
+    SELECT unnest(['summary', 'comp_atol', 'comp_brisa', 'comp_coral', 'comp_duna',
+                   'official_base']) AS dataset
 ), expected AS (
     SELECT unnest(['reports', 'payload']) AS stage, dataset FROM reports
     UNION ALL SELECT 'payload', unnest(['official_raw', 'lineup_raw'])

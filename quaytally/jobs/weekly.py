@@ -49,7 +49,7 @@ def refresh_week(
         FORECAST: product_forecast_job,
     }
     wanted = STAGES[: STAGES.index(stop_after) + 1]
-    unfinished = [stage for stage in wanted if Output(spark, f"{folder}/{stage}").last_run() is None]
+    unfinished = [stage for stage in wanted if not Output(spark, f"{folder}/{stage}").last_run()]
     for stage in unfinished:
         jobs[stage](spark, data_dir, folder)
         log.info("Published %s for week %s.", stage, week_stamp(run_date))
@@ -64,10 +64,11 @@ def week_folder(output_dir: str, run_date: date) -> str:
 def week_inventory(spark: SparkSession, output_dir: str, run_date: date) -> DataFrame:
     """How many records each report, dataset and forecast series of a finished week holds."""
     folder = week_folder(output_dir, run_date)
+    series_names = [OVERALL, *MAIN_PRODUCTS]
     stages = {
         REPORTS: (report_names(), read_published(spark, f"{folder}/{REPORTS}"), "report"),
         PAYLOAD: (dataset_names(), read_payload(spark, folder), "dataset"),
-        FORECAST: ([OVERALL, *MAIN_PRODUCTS], read_published(spark, f"{folder}/{FORECAST}"), "series"),
+        FORECAST: (series_names, read_published(spark, f"{folder}/{FORECAST}"), "series"),
     }
     expected = [(stage, name) for stage, (names, _, _) in stages.items() for name in names]
     stored = [

@@ -67,7 +67,7 @@ def fit_additive(
 
 
 def fitted_points(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows given to `fit_additive` with `predicted` and `margin`, for series that have a fit."""
+    """The rows given to `fit_additive` with `predicted` and `margin`, where there is a fit."""
     zipped = F.arrays_zip("points", "predicted", "margin")
     rows = fits.select(*keys, F.inline(zipped)).select(*keys, "points.*", "predicted", "margin")
     return rows.drop("_month", "_value", "_regressors")

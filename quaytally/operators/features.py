@@ -81,9 +81,8 @@ def with_high_season(
     """
     known = F.col(value) if fit_until is None else F.when(F.col(time) <= fit_until, F.col(value))
     same_month = Window.partitionBy(*keys, F.month(time))
-    means = df.withColumns(
-        {"_mean": F.avg(known).over(same_month).cast("double"), "_first": F.min(time).over(same_month)}
-    )
+    mean, first = F.avg(known).over(same_month).cast("double"), F.min(time).over(same_month)
+    means = df.withColumns({"_mean": mean, "_first": first})
     once_per_month = F.when(F.col(time) == F.col("_first"), F.col("_mean"))
     is_high = F.col("_mean") >= F.median(once_per_month).over(Window.partitionBy(*keys))
-    return means.select(*map(quoted, df.columns), F.when(is_high, 1).otherwise(0).alias("high_season"))
+    return means.withColumn("high_season", F.when(is_high, 1).otherwise(0)).drop("_mean", "_first")

@@ -39,6 +39,11 @@ def with_clean_names(df: DataFrame, *columns: str) -> DataFrame:
     return df.withColumns({column: clean_name(column) for column in columns})
 
 
+def require_clean_names(df: DataFrame, *columns: str) -> DataFrame:
+    """`with_clean_names`, without the rows that then lack one of the names."""
+    return drop_incomplete(with_clean_names(df, *columns), *columns)
+
+
 def with_reported_tonnes(df: DataFrame, *columns: str) -> DataFrame:
     """Turn the exact amounts in `columns` into doubles with 2 decimals."""
     return df.withColumns({column: reported_tonnes(column) for column in columns})

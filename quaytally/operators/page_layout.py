@@ -32,15 +32,13 @@ def table_rows(marks: DataFrame) -> DataFrame:
     """
     cells = _cell_texts(_with_columns(_texts_by_row(_page_layouts(marks))))
     texts = F.map_from_entries(F.collect_list(F.expr("IF(text = '', NULL, struct(col_no, text))")))
+    row_no = F.row_number().over(Window.partitionBy(*_PAGE).orderBy("band_no")) - 1
+    in_order = F.expr("transform(sequence(1, columns), at -> try_element_at(texts, at))")
     return (
         cells.groupBy(*_PAGE, "band_no")
         .agg(texts.alias("texts"), F.max("columns").alias("columns"))
         .where("columns > 0")
-        .select(
-            *_PAGE,
-            (F.row_number().over(Window.partitionBy(*_PAGE).orderBy("band_no")) - 1).alias("row_no"),
-            F.expr("transform(sequence(1, columns), at -> try_element_at(texts, at)) AS cells"),
-        )
+        .select(*_PAGE, row_no.alias("row_no"), in_order.alias("cells"))
     )
 
 
@@ -49,7 +47,7 @@ def _page_layouts(marks: DataFrame) -> DataFrame:
     is_line, width, height = F.col("text").isNull(), F.expr("right - left"), F.expr("top - bottom")
     level = is_line & (height <= SNAP) & (width > SNAP)
     upright = is_line & (width <= SNAP) & (height > SNAP)
-    text = F.struct(F.expr("(top + bottom) / 2 AS middle"), height.alias("size"), "left", "right", "text")
+    text = F.expr("struct((top + bottom) / 2 AS middle, top - bottom AS size, left, right, text)")
     pages = (
         spread(marks, _PAGE)
         .groupBy(*_PAGE)
@@ -58,49 +56,39 @@ def _page_layouts(marks: DataFrame) -> DataFrame:
             F.collect_set(F.when(upright, F.struct("left", "bottom", "top"))).alias("verticals"),
             F.sort_array(F.collect_list(F.when(~is_line, text))).alias("texts"),
         )
-        .withColumns({"rules": _snapped("rules"), "lines": _snapped("texts.middle")})
-    )
-    between_rules = F.expr(
-        "transform(slice(rules, 2, size(rules)), (top, at) -> struct(rules[at] AS bottom, top))"
-    )
-    along_lines = F.expr(
-        """transform(lines, (bottom, at) ->
-                     struct(bottom, coalesce(get(lines, at + 1), double('Infinity')) AS top))"""
+        .withColumn("lines", F.array_distinct("texts.middle"))
+        .withColumns({"rules": _snapped("rules"), "lines": _snapped("lines")})
     )
-    is_ruled = F.size("rules") >= 3
     has_grid = (F.size("rules") >= 2) & (F.size("verticals") >= 2)
-    return pages.select(
-        *_PAGE,
-        "texts",
-        "verticals",
-        has_grid.alias("has_grid"),
-        (is_ruled | has_grid).alias("is_ruled"),
-        F.reverse(F.when(is_ruled | has_grid, between_rules).otherwise(along_lines)).alias("bands"),
-    )
+    is_ruled = has_grid | (F.size("rules") >= 3)
+    limits = F.when(is_ruled, F.col("rules")).otherwise(F.array_append("lines", float("inf")))
+    bands = """reverse(transform(slice(limits, 2, size(limits)),
+                                 (top, at) -> struct(limits[at] AS bottom, top)))"""
+    layouts = pages.withColumns({"has_grid": has_grid, "is_ruled": is_ruled, "limits": limits})
+    return layouts.withColumn("bands", F.expr(bands))
 
 
 def _texts_by_row(pages: DataFrame) -> DataFrame:
     """One row per text in a table row, and one without text for an empty row, with its `edges`."""
-    content = F.expr(
-        """transform(bands, band -> struct(
-               filter(texts, text -> text.middle >= band.bottom AND text.middle < band.top) AS texts,
-               sort_array(filter(verticals, line ->
-                   (band.bottom + band.top) / 2 BETWEEN line.bottom AND line.top).left) AS edges))"""
-    )
+    content = """transform(bands, band -> struct(
+        filter(texts, text -> text.middle >= band.bottom AND text.middle < band.top) AS texts,
+        sort_array(filter(verticals, line ->
+            (band.bottom + band.top) / 2 BETWEEN line.bottom AND line.top).left) AS edges))"""
+    kept = [*_PAGE, "has_grid", "is_ruled"]
     bands = (
-        pages.select(*_PAGE, "has_grid", "is_ruled", F.posexplode(content).alias("band_no", "band"))
-        .select(*_PAGE, "has_grid", "is_ruled", "band_no", "band.*")
+        pages.selectExpr(*kept, f"posexplode({content}) AS (band_no, band)")
+        .select(*kept, "band_no", "band.*")
         .withColumn("edges", _snapped("edges"))
     )
     # Without lines, the table runs from the first to the last line of text that has a gutter.
     has_gutter = f"""exists(texts, text -> text.left > array_min(texts.left) AND NOT exists(texts,
         other -> other.left < text.left AND other.right + {GUTTER} * text.size > text.left))"""
-    split_band, page = F.expr(f"IF({has_gutter}, band_no, NULL)"), Window.partitionBy(*_PAGE)
-    split_band = F.when(~F.col("is_ruled"), split_band)
+    split_band = F.expr(f"IF(NOT is_ruled AND {has_gutter}, band_no, NULL)")
+    first, last = (end(split_band).over(Window.partitionBy(*_PAGE)) for end in (F.min, F.max))
     in_table = (
         F.when(F.col("has_grid"), F.size("edges") >= 2)
         .when(F.col("is_ruled"), True)
-        .otherwise(F.col("band_no").between(F.min(split_band).over(page), F.max(split_band).over(page)))
+        .otherwise(F.col("band_no").between(first, last))
     )
     rows = bands.withColumn("in_table", in_table).where("in_table")
     return rows.select(*_PAGE, "has_grid", "band_no", "edges", F.inline_outer("texts"))
@@ -108,18 +96,17 @@ def _texts_by_row(pages: DataFrame) -> DataFrame:
 
 def _with_columns(texts: DataFrame) -> DataFrame:
     """Add each text's `col_no`, from 1, and the number of `columns` in its row."""
-    leftwards = Window.partitionBy(*_PAGE).orderBy("left")
-    reach = F.max("right").over(leftwards.rowsBetween(Window.unboundedPreceding, -1))
-    after_gutter = F.coalesce(F.col("left") - reach > GUTTER * F.col("size"), F.col("text").isNotNull())
-    opens_column = F.count_if("after_gutter")
-    edges_before = F.expr("size(filter(edges, edge -> edge < least(left + size, (left + right) / 2)))")
+    page = Window.partitionBy(*_PAGE)
+    from_left = page.orderBy("left")
+    reach = F.max("right").over(from_left.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.col("left") - F.coalesce(reach, F.lit(float("-inf")))
+    gutters = F.count_if("after_gutter")
+    edges_passed = F.expr("size(filter(edges, x -> x < least(left + size, (left + right) / 2)))")
     has_grid = F.col("has_grid")
-    return texts.withColumn("after_gutter", after_gutter).withColumns(
+    return texts.withColumn("after_gutter", gap > GUTTER * F.col("size")).withColumns(
         {
-            "col_no": F.when(has_grid, edges_before).otherwise(opens_column.over(leftwards)),
-            "columns": F.when(has_grid, F.size("edges") - 1).otherwise(
-                opens_column.over(Window.partitionBy(*_PAGE))
-            ),
+            "col_no": F.when(has_grid, edges_passed).otherwise(gutters.over(from_left)),
+            "columns": F.when(has_grid, F.size("edges") - 1).otherwise(gutters.over(page)),
         }
     )
 
@@ -148,4 +135,6 @@ def _cell_texts(texts: DataFrame) -> DataFrame:
 
 def _snapped(places: str) -> Column:
     """An ascending array of places, without those that lie right after the one before."""
-    return F.expr(f"filter({places}, (place, at) -> at = 0 OR place - get({places}, at - 1) > {SNAP})")
+    return F.expr(
+        f"filter({places}, (place, at) -> at = 0 OR place - get({places}, at - 1) > {SNAP})"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import ratio
-from quaytally.operators.frames import spread
+from quaytally.operators.frames import drop_incomplete, spread
 
 
 @dataclass(frozen=True)
@@ -77,10 +77,10 @@ def fill_gaps(
     if end_together:
         # This subquery shares its shuffles with the main plan, so the source is scanned once.
         last = series.select(F.max(last)).scalar()
-    next_starts = F.array_append(F.slice(starts, 2, F.size(starts)), frequency.shift(last, F.lit(1)))
-    spans = series.select(*keys, F.col("points").alias("point"), next_starts.alias("until")).select(
-        *keys, F.inline(F.arrays_zip("point", "until"))
-    )
+    # Each point stands for the periods from its own until that of the next point.
+    until = F.array_append(F.slice(starts, 2, F.size(starts)), frequency.shift(last, F.lit(1)))
+    paired = series.select(*keys, F.col("points").alias("point"), until.alias("until"))
+    spans = paired.select(*keys, F.inline(F.arrays_zip("point", "until")))
     start, step = F.col("point")[time], F.col("step")
     steps = F.sequence(F.lit(0), frequency.between(start, F.col("until")) - 1)
     values = [
@@ -104,7 +104,7 @@ def resample(
 
     Name sums and counts in `zero`: an empty period has 0 there, but no mean.
     """
-    periods = df.where(F.col(time).isNotNull()).groupBy(*keys, frequency.start(time).alias(time))
+    periods = drop_incomplete(df, time).groupBy(*keys, frequency.start(time).alias(time))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return fill_gaps(periods.agg(*named), keys, time, zero, frequency)
 
@@ -135,11 +135,11 @@ def align(
 ) -> DataFrame:
     """Set the period means of market series of any frequency beside one gapless base series.
 
-    `readings` has the columns `driver`, `time` and `value`; each driver in `names` becomes a
+    `readings` has the columns `day`, `driver` and `value`; each driver in `names` becomes a
     column. `ratios` adds quotients of two of them, taken before any filling. The base alone
     decides which periods there are, and the gaps are filled from those periods only.
     """
-    means = readings.groupBy(frequency.start(time).alias(time)).agg(
+    means = readings.groupBy(frequency.start("day").alias(time)).agg(
         *(F.avg(F.when(F.col("driver") == name, F.col("value"))).alias(name) for name in names)
     )
     quotients = {name: ratio(F.col(a), F.col(b)) for name, (a, b) in (ratios or {}).items()}

@@ -14,7 +14,9 @@ from quaytally.settings import AGENTS, MAIN_AGENT, Agent, names_of
 from quaytally.sources.lineups import position_calendar, read_lineups
 
 
-def port_waiting_time(spark: SparkSession, data_dir: str, *, agent: Agent = MAIN_AGENT) -> DataFrame:
+def port_waiting_time(
+    spark: SparkSession, data_dir: str, *, agent: Agent = MAIN_AGENT
+) -> DataFrame:
     """Port congestion: the days from arrival to berthing, by port and month of berthing.
 
     Each call that has berthed counts once, as it was last listed. A negative wait is a typing
@@ -30,7 +32,7 @@ def port_waiting_time(spark: SparkSession, data_dir: str, *, agent: Agent = MAIN
         drop_incomplete(berthed, "port", "position_date", "eta", "etb")
         .withColumn("rank", F.row_number().over(newest_first))
         .where("rank = 1")
-        .select("port", F.trunc("etb", "month").alias("month_start"), F.datediff("etb", "eta").alias("wait"))
+        .selectExpr("port", "trunc(etb, 'month') AS month_start", "datediff(etb, eta) AS wait")
         .where("wait >= 0")
     )
     # The median's state is one count per distinct number of days, not one entry per call.
@@ -42,7 +44,9 @@ def port_waiting_time(spark: SparkSession, data_dir: str, *, agent: Agent = MAIN
     )
 
 
-def tonnes_in_transit(spark: SparkSession, data_dir: str, *, agent: Agent = MAIN_AGENT) -> DataFrame:
+def tonnes_in_transit(
+    spark: SparkSession, data_dir: str, *, agent: Agent = MAIN_AGENT
+) -> DataFrame:
     """Tonnes at sea and waiting off the ports, by position and product.
 
     `tonnes_change` compares both together with the agent's previous position, where a product that
@@ -79,10 +83,9 @@ def cross_agent_call_linking(
     """
     names = sorted(names_of(agents))
     rows = with_clean_names(read_lineups(spark, data_dir, agents), "port")
-    agent_bit = F.coalesce(*(F.when(F.col("agent") == name, 1 << at) for at, name in enumerate(names)))
-    listings = drop_incomplete(rows.where("vessel_id IS NOT NULL"), "port", "etb").withColumn(
-        "listed_by", agent_bit
-    )
+    bits = [F.when(F.col("agent") == name, 1 << at) for at, name in enumerate(names)]
+    flagged = rows.where("vessel_id IS NOT NULL").withColumn("listed_by", F.coalesce(*bits))
+    listings = drop_incomplete(flagged, "port", "etb")
     calls = link_events(listings, ["vessel_id", "port"], "etb", "call_id", "listed_by", max_days)
     return calls.select(
         "vessel_id",

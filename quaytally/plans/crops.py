@@ -20,7 +20,7 @@ def planted_area_change(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*SEASON_KEY)
         .agg(F.max_by("planted_area", "survey_no").alias("planted_area"))
     )
-    year_before = Window.partitionBy("region_id", "crop").orderBy("season_year").rangeBetween(-1, -1)
-    return seasons.withColumn("previous_area", F.max("planted_area").over(year_before)).withColumn(
-        "area_change", ratio(F.col("planted_area"), F.col("previous_area")) - 1
-    )
+    by_year = Window.partitionBy("region_id", "crop").orderBy("season_year")
+    previous = F.max("planted_area").over(by_year.rangeBetween(-1, -1))
+    change = ratio(F.col("planted_area"), F.col("previous_area")) - 1
+    return seasons.withColumn("previous_area", previous).withColumn("area_change", change)

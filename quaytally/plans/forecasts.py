@@ -1,4 +1,4 @@
-"""Forecasts for every port and product, and backtests that say how good they are."""
+"""Forecasts of many series at once, each fitted on its own."""
 
 from __future__ import annotations
 
@@ -7,29 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import rounded
-from quaytally.operators.baselines import (
-    SIMPLE_MODELS,
-    nonzero_mape,
-    rmse,
-    trend_and_season,
-    with_simple_forecasts,
-)
-from quaytally.operators.features import LAGS, lag_feature_names
-from quaytally.operators.frames import spread
-from quaytally.operators.least_squares import product_sums, regression_coefficients
-from quaytally.operators.resample import extend_calendar, histories
-from quaytally.operators.splits import FOLDS, exact_share, with_test_fold
-from quaytally.plans.series import SERIES, observed_months, series_lag_features, series_tonnes
-from quaytally.session import materialize
-from quaytally.settings import TRAIN_SHARE
+from quaytally.functions.numbers import reported_tonnes, rounded
+from quaytally.operators.additive import fit_additive, fitted_points
+from quaytally.operators.baselines import trend_and_season
+from quaytally.operators.frames import require_clean_names, spread
+from quaytally.operators.resample import extend_calendar, fill_gaps
+from quaytally.plans.market import ALIGNED_DRIVERS, aligned_market_drivers
+from quaytally.plans.series import SERIES, observed_months
+from quaytally.sources.official import read_lots
 
 FORECAST_MONTHS = 7
 
-# In the pooled model, each calendar month's rows are mixed with this many rows' worth of all
-# months, so that a month with little data borrows from the others.
-_BORROWED_ROWS = 1000
-
 
 def forecast_lines(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fitted months as they are reported: actual, prediction and its bounds, to 2 decimals."""
@@ -52,133 +40,25 @@ def trend_season_forecast(
     It is fitted to the months that had imports, and needs two of them.
     """
     months = spread(observed_months(spark, data_dir).drop("lots"), SERIES)
-    return forecast_lines(trend_and_season(months, SERIES, "month_start", "tonnes", horizon), SERIES)
-
-
-def forecast_backtest(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
-    """The errors of three simple forecasts on every series and fold: the bar for a fitted model."""
-    months = with_test_fold(series_tonnes(spark, data_dir), SERIES, "month_start", folds)
-    return score_folds(_simple_forecasts(months)).drop("forecast")
-
-
-def best_model_per_series(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
-    """Each series' simple model with the lowest backtest MAPE, and its forecast for next month."""
-    months = with_test_fold(series_tonnes(spark, data_dir), SERIES, "month_start", folds)
-    # Next month is one more fold, without an actual, so the same pass scores and forecasts.
-    ahead = folds + 1
-    months = extend_calendar(months, SERIES, "month_start", 1).na.fill(ahead, "fold_no")
-    is_ahead = F.col("fold_no") == ahead
-    models = (
-        score_folds(_simple_forecasts(months), F.max("month_start").alias("month_start"))
-        .groupBy(*SERIES, "model")
-        .agg(
-            F.count("mape").alias("folds"),
-            F.avg("mape").alias("mean_mape"),
-            F.max("month_start").alias("month_start"),
-            rounded(F.max(F.when(is_ahead, F.col("forecast")).otherwise(0.0)), 6).alias(
-                "forecast_tonnes"
-            ),
-        )
-        .where("folds > 0")
-    )
-    details = F.struct("model", "folds", "mean_mape", "month_start", "forecast_tonnes")
-    best = F.min_by(details, F.struct(rounded(F.col("mean_mape"), 9), "model"))
-    return models.groupBy(*SERIES).agg(best.alias("best")).select(*SERIES, "best.*")
-
-
-def score_folds(forecasts: DataFrame, *more) -> DataFrame:
-    """The errors of each `model`'s `forecast` of `tonnes`, by series and fold."""
-    actual, forecast = F.col("tonnes"), F.col("forecast")
-    return forecasts.groupBy(*SERIES, "fold_no", "model").agg(
-        F.count_if(actual != 0).alias("scored_months"),
-        rounded(nonzero_mape(actual, forecast), 6).alias("mape"),
-        rounded(rmse(actual, forecast), 6).alias("rmse"),
-        F.max(forecast).alias("forecast"),
-        *more,
-    )
-
-
-def pooled_lag_model(
-    spark: SparkSession, data_dir: str, *, train_share: float = TRAIN_SHARE
-) -> DataFrame:
-    """One regression for all series on their lag features, tested one month ahead.
-
-    The coefficients vary with the calendar month, which makes the season scale with the size of a
-    series. The first share of the months is for training, in all series alike; the result holds
-    the later months, with last month's tonnes as the `naive` forecast to beat.
-    """
-    features = lag_feature_names()
-    rows = materialize(series_lag_features(spark, data_dir).na.drop("any"))
-    by_month = product_sums(rows, [*features, "tonnes"], by=["month_start"])
-    training = sorted(by_month)[: int(len(by_month) * exact_share(train_share))]
-
-    predicted = F.col("lag_1")
-    if training:
-        pooled = sum(by_month[month] for month in training)
-        borrowed = pooled * _BORROWED_ROWS / pooled[0, 0]
-        seasons = [
-            sum((by_month[key] for key in training if key[0].month == month_no), borrowed)
-            for month_no in range(1, 13)
-        ]
-        formulas = [_linear_sql(regression_coefficients(season), features) for season in seasons]
-        cases = " ".join(f"WHEN {no} THEN {sql}" for no, sql in enumerate(formulas, start=1))
-        predicted = F.expr(f"CASE month(month_start) {cases} END")
-        rows = rows.where(F.col("month_start") > training[-1][0])
-    return rows.select(
-        *SERIES,
-        "month_start",
-        F.col("tonnes").alias("actual"),
-        F.col("lag_1").alias("naive"),
-        rounded(F.greatest(predicted, F.lit(0.0)), 2).alias("predicted"),
-    )
+    fitted = trend_and_season(months, SERIES, "month_start", "tonnes", horizon)
+    return forecast_lines(fitted, SERIES)
 
 
-def recursive_lag_forecast(spark: SparkSession, data_dir: str, *, horizon: int = 6) -> DataFrame:
-    """Forecast every series with one least-squares model on its tonnes 1, 2 and 12 months earlier.
+def port_market_forecast(spark: SparkSession, data_dir: str, *, horizon: int = 6) -> DataFrame:
+    """The multivariate model for each clean port: its trend, its season and the market drivers.
 
-    Each month's forecast, raised to 0 if negative, is a lag of the months after it. A series needs
-    twelve months.
+    A port's series runs to the last month of any port, with 0 for empty months, and needs two
+    months. The drivers are held at their last values in the `horizon` months after it.
     """
-    lags = lag_feature_names(spans=())
-    series = materialize(histories(series_tonnes(spark, data_dir), SERIES, "month_start"))
-    rows = series.selectExpr("points.tonnes AS history", "posexplode(points.tonnes) AS (at, tonnes)")
-    lagged = rows.where(F.col("at") >= max(LAGS)).selectExpr(
-        *(f"history[at - {lag}] AS {name}" for lag, name in zip(LAGS, lags)), "tonnes"
+    ports = (
+        require_clean_names(read_lots(spark, data_dir), "port")
+        .groupBy("port", "month_start")
+        .agg(reported_tonnes(F.sum("tonnes")).alias("tonnes"))
     )
-    products = product_sums(lagged, [*lags, "tonnes"]).get(())
-    step = "0D"
-    if products is None:
-        series = series.limit(0)
-    else:
-        earlier = [f"element_at(known, -{lag})" for lag in LAGS]
-        step = _linear_sql(regression_coefficients(products), earlier)
-    path = f"""aggregate(sequence(1, {horizon}), slice(points.tonnes, -{max(LAGS)}, {max(LAGS)}),
-                         (known, ahead) -> array_append(known, greatest({step}, 0D)))"""
-    return (
-        series.where(F.size("points") >= max(LAGS))
-        .selectExpr(
-            *SERIES,
-            "array_max(points.month_start) AS last_month",
-            f"posexplode(slice({path}, -{horizon}, {horizon})) AS (at, forecast)",
-        )
-        .select(
-            *SERIES,
-            F.expr("at + 1 AS horizon"),
-            F.expr("add_months(last_month, at + 1) AS month_start"),
-            rounded(F.col("forecast"), 4).alias("forecast_tonnes"),
-        )
-    )
-
-
-def _simple_forecasts(months: DataFrame) -> DataFrame:
-    """One row per tested month and simple model, with that model's `forecast`."""
-    forecasts = with_simple_forecasts(months, SERIES, "month_start", "tonnes", "fold_no")
-    # Unlike `unpivot`, a generator leaves the rows known to be partitioned by series.
-    models = ", ".join(f"struct('{name}' AS model, `{name}` AS forecast)" for name in SIMPLE_MODELS)
-    return forecasts.where("fold_no > 0").selectExpr(
-        *SERIES, "fold_no", "month_start", "tonnes", f"inline(array({models}))"
-    )
-
-
-def _linear_sql(coefficients: Sequence[float], terms: Sequence[str]) -> str:
-    return " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(coefficients, ["1", *terms]))
+    series = fill_gaps(ports, ["port"], "month_start", zero=["tonnes"], end_together=True)
+    # The broadcast side has one row per month.
+    market = aligned_market_drivers(spark, data_dir).select("month_start", *ALIGNED_DRIVERS)
+    known = series.join(F.broadcast(market), "month_start")
+    months = extend_calendar(known, ["port"], "month_start", horizon, hold=ALIGNED_DRIVERS)
+    fits = fit_additive(months, ["port"], "month_start", "tonnes", ALIGNED_DRIVERS)
+    return forecast_lines(fitted_points(fits, ["port"]), ["port"])

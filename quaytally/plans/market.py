@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaytally.functions.dates import readable_date
 from quaytally.functions.numbers import rounded
 from quaytally.operators.features import (
     lag_feature_names,
@@ -14,7 +15,7 @@ from quaytally.operators.features import (
     with_high_season,
     with_lag_features,
 )
-from quaytally.operators.resample import align, resample
+from quaytally.operators.resample import MONTHLY, WEEKLY, Frequency, align, resample
 from quaytally.sources.market import MARKET_DRIVERS, PRICE_HEADERS, market_readings
 from quaytally.sources.official import read_lots
 
@@ -29,7 +30,7 @@ LAGGED_COLUMNS = (TARGET, "fx_rate", "freight", "enso")
 def driver_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market series at monthly frequency; a month without values has no mean."""
     means = {"observations": F.count("value"), "mean_value": F.avg("value")}
-    readings = market_readings(spark, data_dir)
+    readings = market_readings(spark, data_dir).withColumnRenamed("day", "month_start")
     return resample(readings, ["driver"], "month_start", means, zero=["observations"])
 
 
@@ -39,10 +40,17 @@ def aligned_market_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     The official base decides the months. A market series that ends early keeps its last value,
     and one that starts late takes its first, so that no month is lost to the models.
     """
-    volume = {TARGET: F.sum("tonnes").cast("double")}
-    base = resample(read_lots(spark, data_dir), [], "month_start", volume, zero=[TARGET])
-    readings = market_readings(spark, data_dir)
-    return align(base, readings, "month_start", MARKET_DRIVERS, RELATIVE_PRICES)
+    lots, readings = read_lots(spark, data_dir), market_readings(spark, data_dir)
+    return _aligned(lots, readings, "month_start", MONTHLY)
+
+
+def weekly_market_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`aligned_market_drivers` by Monday-to-Sunday week, the rhythm in which agents report.
+
+    A monthly series enters in the week that holds the first of its month, and is carried on.
+    """
+    lots = read_lots(spark, data_dir).withColumn("week_start", readable_date("period_date"))
+    return _aligned(lots, market_readings(spark, data_dir), "week_start", WEEKLY)
 
 
 def market_feature_table(
@@ -66,3 +74,9 @@ def market_feature_names() -> list[str]:
     """The columns of `market_feature_table` to train on; the month enters as sine and cosine."""
     lagged = [name for column in LAGGED_COLUMNS for name in lag_feature_names(f"{column}_")]
     return [*lagged, "year_no", "quarter_no", "month_sin", "month_cos", "high_season"]
+
+
+def _aligned(lots: DataFrame, readings: DataFrame, time: str, frequency: Frequency) -> DataFrame:
+    volume = {TARGET: F.sum("tonnes").cast("double")}
+    base = resample(lots, [], time, volume, [TARGET], frequency)
+    return align(base, readings, time, MARKET_DRIVERS, RELATIVE_PRICES, frequency)

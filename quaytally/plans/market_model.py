@@ -105,6 +105,8 @@ def train_market_model(
     months = extend_calendar(months, [], "month_start", horizon, hold=ALIGNED_DRIVERS)
     months = months.withColumn("seen", F.when(F.col("split_name") == "train", F.col(TARGET)))
     fit = materialize(fit_additive(months, [], "month_start", "seen", ALIGNED_DRIVERS))
+    # The fit is a single row; saying so spares everything derived from it a shuffle.
+    fit = fit.coalesce(1)
 
     unseen = F.when(F.col("split_name") == "test", F.col(TARGET))
     summary = (

@@ -93,7 +93,7 @@ def agent_volume_cards(
         with_clean_names(rows, "port", "product")
         .groupingSets([["agent"], *(["agent", member] for member in members)], "agent", *members)
         .agg(
-            (F.grouping_id() == 0b0111).alias("is_card"),
+            (sum(map(F.grouping, members)) == len(members)).alias("is_card"),
             F.count("*").alias("row_count"),
             reported_tonnes(F.sum("tonnes")).alias("tonnes"),
         )
@@ -148,7 +148,8 @@ def search_breakdowns(
 
     Every `breakdown` adds up to the total row, of whose tonnes `tonnes_share` is the share.
     """
-    matches = with_clean_names(search.apply(read_lineups(spark, data_dir, agents)), "port", "product")
+    rows = search.apply(read_lineups(spark, data_dir, agents))
+    matches = with_clean_names(rows, "port", "product")
     # A cargo recurs under many positions, so the rows shrink before they fan out five ways.
     cargoes = matches.groupBy("port", "product", "month_start", "agent", "vessel_id").agg(
         F.count("*").alias("row_count"), *sums("tonnes")

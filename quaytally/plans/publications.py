@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from quaytally.functions.numbers import TONNES
 from quaytally.functions.text import clean_name
 from quaytally.operators.cell_tables import audit_documents
-from quaytally.operators.frames import drop_incomplete
+from quaytally.operators.frames import drop_incomplete, require_clean_names
 from quaytally.operators.reconcile import comparison_columns, side_by_side
 from quaytally.sources.documents import ROWS_TABLE, statistics_rows, statistics_table
-from quaytally.sources.official import read_lots, series_lots
+from quaytally.sources.official import read_lots
 from quaytally.sources.pages import LINEUP_TARGETS, PAGES_TABLE, harvest_links
 from quaytally.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def port_statistics_vs_official(spark: SparkSession, data_dir: str) -> DataFrame
         "tonnes",
     )
     keys = ["port", "month_start", "product"]
-    lots = series_lots(read_lots(spark, data_dir))
+    lots = require_clean_names(read_lots(spark, data_dir), "port", "product")
     cells = side_by_side(drop_incomplete(published, *keys), lots, keys)
     covered = F.bool_or("is_announced").over(Window.partitionBy("port", "month_start"))
     compared = cells.withColumn("covered", covered).where("covered")

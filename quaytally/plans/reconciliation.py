@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.operators.frames import drop_incomplete, with_clean_names, with_reported_tonnes
+from quaytally.functions.numbers import reported_tonnes
+from quaytally.operators.frames import require_clean_names, with_reported_tonnes
 from quaytally.operators.reconcile import (
     compare_agents,
     discrepancy,
@@ -20,7 +21,7 @@ from quaytally.operators.reconcile import (
 )
 from quaytally.settings import AGENTS, ARRIVAL_MONTH, OFFICIAL_YEAR, POSITION, Agent, names_of
 from quaytally.sources.lineups import read_lineups
-from quaytally.sources.official import read_lots, series_lots
+from quaytally.sources.official import read_lots
 
 SUMMARY_LINES = 20
 
@@ -80,6 +81,18 @@ def agent_reliability_ranking(
     return rank_agents(reconciled)
 
 
+def official_product_totals(
+    spark: SparkSession, data_dir: str, *, month: int = ARRIVAL_MONTH, year: int = OFFICIAL_YEAR
+) -> DataFrame:
+    """One month's official tonnes by product as written: what every agent is held against."""
+    return (
+        read_lots(spark, data_dir, [date(year, month, 1)])
+        .where("product IS NOT NULL")
+        .groupBy("product")
+        .agg(reported_tonnes(F.sum("tonnes")).alias("volume_official"))
+    )
+
+
 def port_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -93,10 +106,10 @@ def port_reconciliation(
     official_month = date(year, month, 1)
     keys = ["port", "product"]
     lineups = read_lineups(spark, data_dir, agents, position)
-    lineups = with_clean_names(lineups.where(F.col("month_start") == official_month), *keys)
-    lots = series_lots(read_lots(spark, data_dir, [official_month]))
+    lineups = require_clean_names(lineups.where(F.col("month_start") == official_month), *keys)
+    lots = require_clean_names(read_lots(spark, data_dir, [official_month]), *keys)
     ports = (
-        compare_agents(drop_incomplete(lineups, *keys), lots, names_of(agents), keys)
+        compare_agents(lineups, lots, names_of(agents), keys)
         .groupBy("agent", "port")
         .agg(*volume_totals(), F.sum(F.abs(discrepancy())).alias("abs_error"))
         .withColumn("wape", share_of_official(F.col("abs_error")))

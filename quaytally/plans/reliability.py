@@ -14,17 +14,22 @@ from quaytally.functions.numbers import reported_tonnes, total
 from quaytally.operators.frames import (
     drop_incomplete,
     literal_frame,
+    require_clean_names,
     sums,
     union_all,
     with_clean_names,
-    with_reported_tonnes,
 )
 from quaytally.operators.least_squares import best_mixture, product_sums
-from quaytally.operators.reconcile import discrepancy, score_positions, share_of_official
+from quaytally.operators.reconcile import (
+    discrepancy,
+    score_positions,
+    share_of_official,
+    volume_totals,
+)
 from quaytally.session import materialize
 from quaytally.settings import AGENTS, Agent, names_of
 from quaytally.sources.lineups import position_calendar, read_lineups, read_positions
-from quaytally.sources.official import OFFICIAL, official_months, read_lots, series_lots
+from quaytally.sources.official import OFFICIAL, official_months, read_lots
 
 _CELL = ["month_start", "port", "product"]
 
@@ -67,7 +72,7 @@ def reliability_by_lead_time(
     return (
         score_positions(lineups, lots, leads)
         .groupBy("agent", "lead_months")
-        .agg(F.count("*").alias("positions"), *sums("volume_lineup", "volume_official", "abs_error"))
+        .agg(F.count("*").alias("positions"), *volume_totals(), *sums("abs_error"))
         .select(
             "agent",
             "lead_months",
@@ -88,32 +93,38 @@ def schedule_revisions(
     Tonnes are compared by arrival month, clean port and clean product. Months before that of the
     later position are left out, since cargoes leave the lists as they age.
     """
-    rows = _in_cells(read_lineups(spark, data_dir, agents)).join(
-        F.broadcast(position_calendar(spark, data_dir, agents)), ["agent", "position_date"]
+    dated = drop_incomplete(read_lineups(spark, data_dir, agents), "position_date", "month_start")
+    upcoming = "month_start >= trunc(position_date, 'month')"
+    groups = (
+        require_clean_names(dated.where(upcoming), "port", "product")
+        .groupBy("agent", "position_date", *_CELL)
+        .agg(F.bround(F.sum("tonnes"), 2).alias("tonnes"))
+        .join(F.broadcast(position_calendar(spark, data_dir, agents)), ["agent", "position_date"])
     )
-    # A row is the "after" of its own position and the "before" of the next one, so one grouping
-    # lines up all neighbouring positions.
-    roles = rows.selectExpr(
+    # A group is the "after" of its own position and the "before" of the next one, so one more
+    # grouping lines up all neighbouring positions.
+    roles = groups.selectExpr(
         "agent",
         *_CELL,
         """stack(2, previous_position, position_date, NULL, tonnes,
                     position_date, next_position, tonnes, NULL)
            AS (previous_position, position_date, before, after)""",
-    ).where("previous_position IS NOT NULL AND month_start >= trunc(position_date, 'month')")
+    )
     keys = ["agent", "position_date", *_CELL, "previous_position"]
-    change_kind = """CASE WHEN sum(before) IS NULL THEN 'added'
-                          WHEN sum(after) IS NULL THEN 'dropped' ELSE 'changed' END"""
-    changes = (
-        roles.groupBy(*keys)
-        .agg(
-            F.bround(total("before"), 2).alias("tonnes_before"),
-            F.bround(total("after"), 2).alias("tonnes_after"),
-            (F.bround(total("after"), 2) - F.bround(total("before"), 2)).alias("tonnes_change"),
-            F.expr(change_kind).alias("change_kind"),
+    return (
+        roles.where(f"previous_position IS NOT NULL AND {upcoming}")
+        .groupBy(*keys)
+        .agg(*sums("before", "after"))
+        .selectExpr(
+            *keys,
+            "double(coalesce(before, 0)) AS tonnes_before",
+            "double(coalesce(after, 0)) AS tonnes_after",
+            "double(coalesce(after, 0) - coalesce(before, 0)) AS tonnes_change",
+            """CASE WHEN before IS NULL THEN 'added'
+                    WHEN after IS NULL THEN 'dropped' ELSE 'changed' END AS change_kind""",
         )
         .where("tonnes_change <> 0")
     )
-    return with_reported_tonnes(changes, "tonnes_before", "tonnes_after", "tonnes_change")
 
 
 def agent_blend_weights(
@@ -154,11 +165,10 @@ def _outlook_errors(spark: SparkSession, data_dir: str, agents: Sequence[Agent])
         .where(F.col("agents") == len(agents))
         .join(F.broadcast(official_months(spark, data_dir)), "month_start", "left_semi")
     )
-    listed = _in_cells(read_positions(spark, data_dir, outlooks, agents))
-    announced = listed.where(F.col("month_start") == month_ahead)
-    cleared = series_lots(
-        read_lots(spark, data_dir).join(F.broadcast(outlooks), "month_start", "left_semi")
-    )
+    listed = read_positions(spark, data_dir, outlooks, agents)
+    dated = drop_incomplete(listed, "position_date", "month_start")
+    announced = dated.where(F.col("month_start") == month_ahead)
+    cleared = read_lots(spark, data_dir).join(F.broadcast(outlooks), "month_start", "left_semi")
     sides = [
         announced.select(*_CELL, "tonnes", "agent"),
         cleared.select(*_CELL, "tonnes", F.lit(OFFICIAL).alias("agent")),
@@ -168,9 +178,4 @@ def _outlook_errors(spark: SparkSession, data_dir: str, agents: Sequence[Agent])
         (total("tonnes", where=F.col("agent") == name) - official).alias(name)
         for name in names_of(agents)
     ]
-    return union_all(sides).groupBy(*_CELL).agg(*errors)
-
-
-def _in_cells(lineups: DataFrame) -> DataFrame:
-    """The rows that have a position, an arrival month, a clean port and a clean product."""
-    return drop_incomplete(with_clean_names(lineups, "port", "product"), "position_date", *_CELL)
+    return require_clean_names(union_all(sides), "port", "product").groupBy(*_CELL).agg(*errors)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import reported_tonnes, rounded
 from quaytally.operators.features import MEAN_SPANS, seasonal_profile, with_lag_features
+from quaytally.operators.frames import require_clean_names
 from quaytally.operators.resample import fill_gaps
 from quaytally.operators.splits import FOLDS, fold_bounds, with_split
 from quaytally.plans.market import aligned_market_drivers
 from quaytally.settings import TRAIN_SHARE
-from quaytally.sources.official import read_lots, series_lots
+from quaytally.sources.official import read_lots
 
 SERIES = ("port", "product")
 
@@ -25,7 +26,7 @@ SERIES = ("port", "product")
 def observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of `lots` and their `tonnes`, for each series and month that has any."""
     return (
-        series_lots(read_lots(spark, data_dir))
+        require_clean_names(read_lots(spark, data_dir), *SERIES)
         .groupBy(*SERIES, "month_start")
         .agg(F.count("*").alias("lots"), reported_tonnes(F.sum("tonnes")).alias("tonnes"))
     )
@@ -103,8 +104,9 @@ def series_driver_correlation(
         .join(F.broadcast(market), "month_start")
         .withColumn("tonnes", F.expr("IF(value IS NULL, NULL, tonnes)"))
     )
-    # The built-in `corr` raises on a constant side in ANSI mode; its deviation is exactly 0.
-    pearson = "try_divide(covar_pop(tonnes, value), stddev_pop(tonnes) * stddev_pop(value))"
+    # The built-in `corr` raises on a constant side in ANSI mode, even behind a condition.
+    pearson = """IF(min(tonnes) < max(tonnes) AND min(value) < max(value),
+        try_divide(covar_pop(tonnes, value), stddev_pop(tonnes) * stddev_pop(value)), NULL)"""
     return (
         paired.groupBy(*SERIES, "driver", "lag_months")
         .agg(F.count("*").alias("months"), F.count("value").alias("pairs"), F.expr(f"{pearson} r"))

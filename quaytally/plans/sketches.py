@@ -41,7 +41,8 @@ def approx_distinct_vessels(
     grains = months.rollup("port", "month_start").agg(
         *sums("row_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels")
     )
-    grain = "CASE WHEN port IS NULL THEN 'all' WHEN month_start IS NULL THEN 'port' ELSE 'port_month' END"
+    grain = """CASE WHEN port IS NULL THEN 'all'
+                    WHEN month_start IS NULL THEN 'port' ELSE 'port_month' END"""
     return grains.select(
         F.expr(grain).alias("grain"),
         F.coalesce("port", F.lit("ALL")).alias("port"),

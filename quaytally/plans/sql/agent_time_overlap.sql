@@ -7,7 +7,8 @@ WITH ranges AS (
     GROUP BY agent
 ), pairs AS (
     SELECT a.agent AS agent_a, b.agent AS agent_b,
-           a.first_day AS first_a, a.last_day AS last_a, b.first_day AS first_b, b.last_day AS last_b,
+           a.first_day AS first_a, a.last_day AS last_a,
+           b.first_day AS first_b, b.last_day AS last_b,
            if(first_a <= last_b AND first_b <= last_a, greatest(first_a, first_b), NULL)
                AS overlap_start,
            if(first_a <= last_b AND first_b <= last_a, least(last_a, last_b), NULL) AS overlap_end

@@ -1,13 +1,7 @@
 -- Each market series' monthly mean, without skipping a month.
--- uses: enso_index_load, fertilizer_prices_load, freight_series_load, fx_series_load
+-- uses: market_readings
 WITH readings AS (
-    SELECT 'freight' AS driver, date_trunc('month', quoted_at)::DATE AS month_start, freight AS value
-    FROM freight_series_load
-    UNION ALL SELECT 'fx_rate', date_trunc('month', rate_date)::DATE, fx_rate FROM fx_series_load
-    UNION ALL SELECT 'enso', month_start, enso FROM enso_index_load
-    UNION ALL
-    SELECT unnest(['urea', 'dap', 'tsp', 'potash']), month_start, unnest([urea, dap, tsp, potash])
-    FROM fertilizer_prices_load
+    SELECT *, date_trunc('month', read_on)::DATE AS month_start FROM market_readings
 ), months AS (
     SELECT driver,
            unnest(generate_series(min(r.month_start), max(r.month_start), INTERVAL 1 MONTH))::DATE

@@ -10,8 +10,8 @@ WITH sums AS (
 )
 SELECT grain, coalesce(sums.port, 'ALL') AS port, coalesce(product, 'ALL') AS product,
        weight::DOUBLE AS tonnes,
-       weight / nullif(sum(weight) OVER (PARTITION BY grain, if(grain = 'product', sums.port, '')), 0)
-           AS tonnes_share,
+       weight / nullif(sum(weight) OVER (PARTITION BY grain, if(grain = 'product', sums.port, '')),
+                       0) AS tonnes_share,
        n / nullif(weight, 0) AS avg_n,
        p / nullif(weight, 0) AS avg_p,
        k / nullif(weight, 0) AS avg_k

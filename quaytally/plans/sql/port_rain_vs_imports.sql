@@ -3,7 +3,8 @@
 SELECT clean_port AS port, month_start, stations, rain_mm, rainy_days,
        round_even(coalesce(weight, 0), 2)::DOUBLE AS tonnes
 FROM (
-    SELECT upper(trim(port, ' ')) AS clean_port, date_trunc('month', rain_date)::DATE AS month_start,
+    SELECT upper(trim(port, ' ')) AS clean_port,
+           date_trunc('month', rain_date)::DATE AS month_start,
            count(DISTINCT station) AS stations, sum(rain) / count(DISTINCT station) AS rain_mm,
            count(DISTINCT rain_date) FILTER (rain > 0) AS rainy_days
     FROM rain_records

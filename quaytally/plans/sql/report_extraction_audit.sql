@@ -5,7 +5,8 @@ WITH headed AS (
     WINDOW document AS (PARTITION BY doc_id ORDER BY page_no, row_no)
 ), gaps AS (
     SELECT doc_id, list(page_no ORDER BY page_no) AS pages
-    FROM (SELECT doc_id, unnest(range(max(h.page_no)))::INT AS page_no FROM headed h GROUP BY doc_id)
+    FROM (SELECT doc_id, unnest(range(max(h.page_no)))::INT AS page_no
+          FROM headed h GROUP BY doc_id)
     ANTI JOIN headed USING (doc_id, page_no)
     GROUP BY doc_id
 )

@@ -1,7 +1,8 @@
 -- The groups whose tonnes differ between an agent's neighbouring positions.
 -- uses: lineup_rows
 WITH steps AS (
-    SELECT *, lag(position_date) OVER (PARTITION BY agent ORDER BY position_date) AS previous_position
+    SELECT *,
+           lag(position_date) OVER (PARTITION BY agent ORDER BY position_date) AS previous_position
     FROM (SELECT DISTINCT agent, position_date FROM lineup_rows WHERE position_date IS NOT NULL)
     QUALIFY previous_position IS NOT NULL
 ), sums AS (

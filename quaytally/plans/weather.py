@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.dates import date_pieces
 from quaytally.functions.numbers import ratio, reported_tonnes
-from quaytally.operators.frames import drop_incomplete, sums, with_clean_names
+from quaytally.operators.frames import require_clean_names, sums
 from quaytally.sources.official import read_lots
 from quaytally.sources.rain import DAY_FIELD, RAIN_TABLE, counted_days, response_days
 from quaytally.sources.responses import unpack_responses
@@ -62,7 +62,7 @@ def port_rain_vs_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each port's monthly rain, averaged over its stations, beside the tonnes it discharged."""
     keys = ["port", "month_start"]
     days = counted_days(response_days(read_table(spark, data_dir, RAIN_TABLE)))
-    located = drop_incomplete(with_clean_names(days, "port"), "port")
+    located = require_clean_names(days, "port")
     # A month's rainy days are the bits of one number, which spares a second distinct count.
     rainy_days = "bit_count(bit_or(IF(peak_mm > 0, shiftleft(1L, day(rain_date)), 0L)))"
     rain = located.groupBy("port", F.trunc("rain_date", "month").alias("month_start")).agg(
@@ -70,7 +70,7 @@ def port_rain_vs_imports(spark: SparkSession, data_dir: str) -> DataFrame:
         *sums("rain_mm"),
         F.expr(f"bigint({rainy_days}) AS rainy_days"),
     )
-    lots = drop_incomplete(with_clean_names(read_lots(spark, data_dir), "port"), "port")
+    lots = require_clean_names(read_lots(spark, data_dir), "port")
     return rain.join(lots.groupBy(*keys).agg(*sums("tonnes")), keys, "left").withColumns(
         {
             "rain_mm": ratio(F.col("rain_mm"), F.col("stations")),

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,14 @@ class Output:
             raise MissingOutputError(f"Nothing has been published at {self.path} yet.")
         return run
 
+    def superseded_folders(self) -> list[str]:
+        """The earlier runs that the current content doesn't use, for a retention policy to take."""
+        current = self.current()
+        in_use = set(current.details.get("partitions", {}).values())
+        runs = map(self._run, sorted(self._run_numbers()))
+        earlier = takewhile(lambda run: run.name != current.name, runs)
+        return [run.folder for run in earlier if run.name not in in_use]
+
     @contextmanager
     def new_run(self) -> Iterator[Run]:
         """Give a new run to write into, and publish it unless the block raises."""
@@ -81,16 +90,21 @@ class Output:
         return Run(name, f"{self.path}/{name}")
 
 
-def publish_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table at `path` by `df`, log its size, and return it as read back."""
-    run = _publish(df, path, partition_by)
+def publish_table(
+    df: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the Parquet table at `path` by `df`, log its size, and return it as read back.
+
+    It gets a folder for each value of `partition_by`, and `sort_by` orders the rows of each file.
+    """
+    run = _publish(df, path, partition_by, sort_by)
     log.info("Wrote %d rows to %s.", run.details["rows"], run.folder)
     return read_run(df.sparkSession, run)
 
 
 def set_aside(df: DataFrame, path: str, what: str) -> None:
     """Publish the rows that a job could not use, and warn if there are any."""
-    run = _publish(df, path, ())
+    run = _publish(df, path)
     if run.details["rows"]:
         log.warning("Set aside %d %s in %s.", run.details["rows"], what, run.folder)
 
@@ -112,10 +126,14 @@ def read_run(spark: SparkSession, run: Run) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{run.folder}/table").select(*schema.names)
 
 
-def _publish(df: DataFrame, path: str, partition_by: Sequence[str]) -> Run:
+def _publish(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> Run:
     written = Observation()
     with Output(df.sparkSession, path).new_run() as run:
-        counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(f"{run.folder}/table")
+        rows = df.observe(written, F.count("*").alias("rows"))
+        if sort_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        rows.write.partitionBy(*partition_by).parquet(f"{run.folder}/table")
         run.details = {"schema": df.schema.jsonValue(), "rows": written.get["rows"]}
     return run

@@ -26,10 +26,10 @@ def statistics_rows(rows: DataFrame, kind: str | None = None) -> DataFrame:
     Rows extracted twice count once, and the header that tops every later page is dropped.
     """
     name = F.upper("file_name")
-    report_kind = F.coalesce(*(F.when(name.contains(word), of) for of, word in REPORT_KINDS.items()))
+    matches = [F.when(name.contains(word), marked) for marked, word in REPORT_KINDS.items()]
     statistics = (
         rows.where(name.endswith(".PDF") & F.expr("NOT (page_no > 0 AND row_no = 0)"))
-        .select(*_ROW, report_kind.alias("report_kind"), "port", "report_month", "cells")
+        .select(*_ROW, F.coalesce(*matches).alias("report_kind"), "port", "report_month", "cells")
         .where(F.col("report_kind").isin([kind] if kind else list(REPORT_KINDS)))
     )
     data = under_header(statistics.distinct())
@@ -37,7 +37,7 @@ def statistics_rows(rows: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def statistics_cells(statistics: DataFrame) -> DataFrame:
-    """One row per cell of `statistics_rows`; all but a row's name are also read as local numbers."""
+    """One row per cell of `statistics_rows`; all but the first are also read as local numbers."""
     cells = statistics.selectExpr("*", "posexplode_outer(cells) AS (col_no, cell_text)")
     return cells.where("col_no IS NOT NULL").select(
         *_ROW,

@@ -149,17 +149,17 @@ MARKET_DRIVERS = tuple(name for feed in MARKET_FEEDS for name in feed.drivers)
 
 
 def market_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All market series in one long table of `driver`, `month_start` and `value`.
+    """All market series in one long table of `day`, `driver` and `value`.
 
     No market series is essential: a feed that is missing or unreadable is left out with a warning.
     """
-    readings = [literal_frame(spark, [], "month_start date, driver string, value double")]
+    readings = [literal_frame(spark, [], "day date, driver string, value double")]
     for feed in MARKET_FEEDS:
         try:
             series = feed.load(read_table(spark, data_dir, feed.table))
         except SourceError as error:
             log.warning("Going on without %s: %s", ", ".join(feed.drivers), error)
             continue
-        month = F.trunc(F.to_date(feed.time), "month").alias("month_start")
-        readings.append(series.unpivot([month], list(feed.drivers), "driver", "value"))
+        day = F.to_date(feed.time).alias("day")
+        readings.append(series.unpivot([day], list(feed.drivers), "driver", "value"))
     return union_all(readings)

@@ -6,7 +6,6 @@ fonts with a Western encoding or a Unicode map. Finding tables among the marks i
 
 from __future__ import annotations
 
-import codecs
 import re
 import zlib
 from collections.abc import Callable, Iterator
@@ -24,7 +23,11 @@ _TOKEN = re.compile(
     | <(?P<hex>[0-9A-Fa-f\s]*)> | %[^\r\n]* | (?P<word>/?[^\s()<>\[\]/%]+)""",
     re.DOTALL | re.VERBOSE,
 )
-_OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_OBJECT = re.compile(
+    rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL
+)
+# What a damaged or unsupported file raises while it is read.
+_DAMAGE = (LookupError, ValueError, TypeError, AttributeError, RecursionError, zlib.error)
 # A glyph's width, in thousandths of the font size, where the font doesn't list it.
 _USUAL_WIDTH = 500
 
@@ -42,7 +45,7 @@ def _marks(doc_id: int, content: bytes) -> Iterator[tuple]:
         for page_no, (program, fonts) in enumerate(_pages(content)):
             for (x0, y0, _), (x1, y1, _), text in _drawn(program, fonts):
                 yield doc_id, page_no, *sorted((x0, x1)), *sorted((y0, y1)), text, None
-    except (LookupError, ValueError, TypeError, AttributeError, RecursionError, zlib.error) as error:
+    except _DAMAGE as error:
         yield doc_id, None, None, None, None, None, None, f"{type(error).__name__}: {error}"
 
 
@@ -57,7 +60,8 @@ def _values(source: bytes) -> list:
             items = levels.pop()
             levels[-1].append(items if text == b"]" else dict(zip(items[::2], items[1::2])))
         elif kind == "string":
-            levels[-1].append(codecs.escape_decode(re.sub(rb"(\\[\\nrtbf0-7\n])|\\", rb"\1", text))[0])
+            shared_escapes = re.sub(rb"(\\[\\nrtbf0-7\n])|\\", rb"\1", text)
+            levels[-1].append(shared_escapes.decode("unicode_escape").encode("latin-1"))
         elif kind:
             convert = {"link": int, "number": float, "hex": bytes.fromhex, "word": str}[kind]
             levels[-1].append(convert(text.decode("latin-1")))
@@ -81,7 +85,8 @@ def _pages(content: bytes) -> Iterator[tuple[list, dict]]:
         if node["/Type"] == "/Page":
             parts = node.get("/Contents", [])
             parts = get(parts) if isinstance(get(parts), list) else [parts]
-            fonts = {name: _font(get(font), get, unpacked) for name, font in get(resources.get("/Font", {})).items()}
+            named = get(resources.get("/Font", {})).items()
+            fonts = {name: _font(get(font), get, unpacked) for name, font in named}
             yield _values(b"\n".join(map(unpacked, parts))), fonts
 
     if b"/Encrypt" in content or not (roots := re.findall(rb"/Root\s+(\d+)", content)):
@@ -104,7 +109,8 @@ def _font(font: dict, get: Callable, unpacked: Callable) -> Callable[[bytes], tu
         for *ends, target in zip(*[iter(items)] * step):
             for at, code in enumerate(range(int.from_bytes(ends[0]), int.from_bytes(ends[-1]) + 1)):
                 text, shift = (target[at], 0) if isinstance(target, list) else (target, at)
-                letters[code] = (int.from_bytes(text) + shift).to_bytes(len(text)).decode("utf-16-be")
+                first = text.decode("utf-16-be")
+                letters[code] = first[:-1] + chr(ord(first[-1]) + shift)
     widths = dict(enumerate(get(font.get("/Widths", [])), int(font.get("/FirstChar", 0))))
 
     def decode(string: bytes) -> tuple[str, float]:
@@ -149,7 +155,8 @@ def _drawn(program: list, fonts: dict) -> Iterator[tuple]:
                 path += [[pen, [x, y, 1]]] if value == "l" else []
                 pen = [x, y, 1]
             case "re", [x, y, width, height]:
-                corners = [[x, y, 1], [x + width, y, 1], [x + width, y + height, 1], [x, y + height, 1]]
+                right, top = x + width, y + height
+                corners = [[x, y, 1], [right, y, 1], [right, top, 1], [x, top, 1]]
                 path += [[corners[at - 1], corners[at]] for at in range(4)]
             case "S" | "s" | "f" | "F" | "f*" | "B" | "B*" | "b" | "b*", _:
                 yield from ((*(ends @ page).tolist(), None) for ends in path)

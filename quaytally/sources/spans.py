@@ -32,8 +32,8 @@ class Span:
     ) -> DataFrame:
         """Like `read_table`, for the rows of this span."""
         table = read_table(spark, data_dir, name, schema)
-        in_files = table.where(F.expr(_FILE_HOUR).isin(*self.file_hours))
-        return in_files.where(f"{_received_after(self.after)} AND NOT {_received_after(self.until)}")
+        inside = f"{_received_after(self.after)} AND NOT {_received_after(self.until)}"
+        return table.where(F.expr(_FILE_HOUR).isin(*self.file_hours)).where(inside)
 
 
 def received_spans(tables: Sequence[DataFrame], after: str | None, count: int) -> list[Span]:

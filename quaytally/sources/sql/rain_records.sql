@@ -6,7 +6,8 @@ FROM (
            trim(record ->> 'DT_MEDICAO', ' ') AS day_text,
            record ->> 'HR_MEDICAO' AS hour_text,
            trim(record ->> 'CHUVA', ' ') AS rain_text,
-           CASE WHEN regexp_full_match(day_text, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+           CASE WHEN regexp_full_match(day_text,
+                                       '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
                 THEN try_cast(left(day_text, 10) AS DATE) END AS rain_date,
            CASE WHEN regexp_full_match(hour_text, '([01]\d|2[0-3])00')
                 THEN left(hour_text, 2)::INT END AS hour_no,

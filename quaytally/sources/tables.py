@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quaytally.sinks.files import modified_at
@@ -72,4 +74,7 @@ def stream_table(
 @lru_cache(maxsize=64)
 def _stored_columns(spark: SparkSession, path: str, version: int) -> frozenset[str]:
     """The column names in a table's footer, looked up again whenever `version` changes."""
-    return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+    try:
+        return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+    except (AnalysisException, Py4JJavaError) as error:
+        raise SourceError(f"{path} holds no readable Parquet files.") from error

@@ -10,9 +10,11 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timedelta
+from string import digits
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,57 +24,91 @@ from quaytally.functions.python import expand_rows
 # The ids of the built-in number formats that show a date or a time.
 _DATE_FORMATS = {*range(14, 23), *range(45, 48)}
 # What a damaged archive, or one that is no workbook, raises while it is read.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, OverflowError)
-
-
-def sheet_rows(files: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+    OverflowError,
+)
+_SHEET_ROW = "path string, file_time string, cells array<string>, row_count bigint, problem string"
+
+
+def sheet_rows(files: DataFrame, wanted: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The rows under the header of each workbook's first sheet, as text `cells`.
 
-    `files` has a `path` and a `modificationTime`, which are kept, the binary `content`, and the
-    header names `wanted`, in whose order the cells come. A date is 'yyyy-MM-dd HH:mm:ss' and an
-    empty cell null. Each workbook ends with one row without cells, whose `problem` tells if it is
-    damaged or lacks a column that isn't optional.
+    `files` has the columns of Spark's binary file source. The cells are those under the `wanted`
+    headers; a date is 'yyyy-MM-dd HH:mm:ss' and an empty cell null. Each row has its file's `path`
+    and `file_time` in UTC. A workbook ends with a row without cells, which has its `row_count`, or
+    its `problem` if it is damaged or lacks a column that isn't optional.
     """
-    required = F.array_except("wanted", F.lit(list(optional)).cast("array<string>"))
-    inputs = files.select("path", "modificationTime", "content", "wanted", required.alias("required"))
-    schema = "path string, modificationTime timestamp, cells array<string>, problem string"
-    return expand_rows(inputs, _wanted_cells, schema)
+    local_time = F.col("modificationTime").cast("timestamp_ntz")
+    inputs = files.select(
+        "path",
+        F.convert_timezone(None, F.lit("UTC"), local_time).cast("string").alias("file_time"),
+        "content",
+        F.lit(list(wanted)).alias("wanted"),
+        F.lit(list(optional)).cast("array<string>").alias("optional"),
+    )
+    return expand_rows(inputs, _wanted_cells, _SHEET_ROW)
 
 
 def _wanted_cells(
-    path: str, written: datetime, content: bytes, wanted: list[str], required: list[str]
+    path: str, file_time: str, content: bytes, wanted: list[str], optional: list[str]
 ) -> Iterator[tuple]:
+    count = 0
     try:
         rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
         places = {name.strip(): place for place, name in reversed(next(rows, {}).items())}
-        if missing := [name for name in required if name not in places]:
+        if missing := [name for name in wanted if name not in places and name not in optional]:
             raise LookupError(f"no columns {missing}")
-        for row in rows:
-            yield path, written, [row.get(places.get(name)) for name in wanted], None
+        columns = [places.get(name) for name in wanted]
+        for count, row in enumerate(rows, start=1):
+            yield path, file_time, list(map(row.get, columns)), None, None
     except _DAMAGE as error:
-        yield path, written, None, f"{type(error).__name__}: {error}"
+        yield path, file_time, None, None, f"{type(error).__name__}: {error}"
     else:
-        yield path, written, None, None
+        yield path, file_time, None, count, None
 
 
 def _first_sheet(book: zipfile.ZipFile) -> Iterator[dict[int, str]]:
     """The rows that have any value, each as its texts by column number."""
+    first = _elements(book, "workbook.xml", "{*}sheets/*")[0]
+    link = {name.rpartition("}")[2]: value for name, value in first.items()}["id"]
+    target = _elements(book, "_rels/workbook.xml.rels", f"*[@Id='{link}']")[0].attrib["Target"]
+    cell_text = _cell_reader(book)
+    with book.open(posixpath.join("/xl", target).lstrip("/")) as sheet:
+        for _, element in ElementTree.iterparse(sheet):
+            if element.tag.endswith("}row"):
+                row, column = {}, 0
+                for cell in element:
+                    column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
+                    if (text := cell_text(cell)) is not None:
+                        row[column] = text
+                element.clear()
+                if row:
+                    yield row
 
-    def elements(part: str, path: str) -> list[ElementTree.Element]:
-        name = f"xl/{part}"
-        return ElementTree.fromstring(book.read(name)).findall(path) if name in book.namelist() else []
 
-    shared = [_rich_text(item) for item in elements("sharedStrings.xml", "{*}si")]
+def _cell_reader(book: zipfile.ZipFile) -> Callable[[Element], str | None]:
+    """A function from a cell to its text. Only a cell's style tells that its number is a date."""
+    shared = [_rich_text(item) for item in _elements(book, "sharedStrings.xml", "{*}si")]
     date_formats = _DATE_FORMATS | {
         int(custom.attrib["numFmtId"])
-        for custom in elements("styles.xml", "{*}numFmts/*")
-        if re.search("[ydhs]", re.sub(r'"[^"]*"|\[.*?]|\\.', "", custom.attrib["formatCode"].lower()))
+        for custom in _elements(book, "styles.xml", "{*}numFmts/*")
+        if re.search("(?i)[ydhs]", re.sub(r'"[^"]*"|\[.*?]|\\.', "", custom.attrib["formatCode"]))
+    }
+    date_styles = {
+        str(number)
+        for number, style in enumerate(_elements(book, "styles.xml", "{*}cellXfs/*"))
+        if int(style.get("numFmtId", 0)) in date_formats
     }
-    is_date = [int(style.get("numFmtId", 0)) in date_formats for style in elements("styles.xml", "{*}cellXfs/*")]
-    since_1904 = any(p.get("date1904") in ("1", "true") for p in elements("workbook.xml", "{*}workbookPr"))
+    options = _elements(book, "workbook.xml", "{*}workbookPr")
+    since_1904 = any(option.get("date1904") in ("1", "true") for option in options)
     day_zero = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
 
-    def cell_text(cell: ElementTree.Element) -> str | None:
+    def cell_text(cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return _rich_text(cell[-1]) if len(cell) else None
@@ -81,34 +117,28 @@ def _first_sheet(book: zipfile.ZipFile) -> Iterator[dict[int, str]]:
             return None
         if kind == "s":
             return shared[int(value)]
-        if kind == "n" and is_date and is_date[int(cell.get("s", 0))]:
+        if kind == "n" and cell.get("s", "0") in date_styles:
             return str(day_zero + timedelta(seconds=round(float(value) * 86400)))
         return value
 
-    first = elements("workbook.xml", "{*}sheets/*")[0]
-    link = {name.rpartition("}")[2]: value for name, value in first.items()}["id"]
-    target = elements("_rels/workbook.xml.rels", f"*[@Id='{link}']")[0].attrib["Target"]
-    with book.open(posixpath.join("/xl", target).lstrip("/")) as sheet:
-        for _, element in ElementTree.iterparse(sheet):
-            if element.tag.endswith("}row"):
-                row, column = {}, 0
-                for cell in element:
-                    column = _column_number(cell.get("r", "")) or column + 1
-                    if (text := cell_text(cell)) is not None:
-                        row[column] = text
-                element.clear()
-                if row:
-                    yield row
+    return cell_text
+
+
+def _elements(book: zipfile.ZipFile, part: str, path: str) -> list[Element]:
+    if f"xl/{part}" not in book.namelist():
+        return []
+    return ElementTree.fromstring(book.read(f"xl/{part}")).findall(path)
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: Element) -> str:
+    """The text of all runs of a string, with escapes like _x000D_ undone."""
     text = "".join(piece.text or "" for piece in item.iter(item.tag[:-2] + "t"))
     if "_x" not in text:
         return text

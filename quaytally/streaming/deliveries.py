@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import reported_tonnes, rounded
-from quaytally.operators.frames import drop_incomplete, sums, with_clean_names
+from quaytally.operators.frames import drop_incomplete, require_clean_names, sums
 from quaytally.operators.nutrients import average_formula, nutrient_sums
 from quaytally.operators.reconcile import comparison_columns
 from quaytally.session import output_folder
@@ -21,7 +21,7 @@ from quaytally.sources.tables import stream_table
 from quaytally.streaming.runner import run_batches, upsert_totals
 
 # Calls are numbered in order, so a week's calls share a few blocks and leave most buckets alone.
-_CALL_BUCKET = "int(pmod(call_id DIV 4096, 1024))"
+_CALL_BUCKET = "int(pmod(call_id DIV 4096, 128))"
 
 
 def stream_lineup_reconciliation(
@@ -66,7 +66,7 @@ def stream_nutrient_formula(
 ) -> DataFrame:
     """Keep each clean port's monthly tonnes and volume-weighted formula, however late lots come."""
     raw = stream_table(spark, data_dir, OFFICIAL_TABLE, files_per_batch=files_per_batch)
-    lots = drop_incomplete(with_clean_names(type_lots(raw), "port"), "port")
+    lots = require_clean_names(type_lots(raw), "port")
     keys = ["month_start", "port"]
     formula = nutrient_sums(lots, keys).select(
         *keys,
@@ -86,14 +86,13 @@ def stream_late_deliveries(
     files_per_batch: int | None = None,
     agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
-    """Count each agent's rows by the week they came in, and those that came after their position."""
+    """Count each agent's rows by the week they came in; a row after its position day is late."""
     received = F.to_date("received_at")
     keys = ["agent", "week_start"]
     weeks = (
         stream_lineups(spark, data_dir, agents, files_per_batch)
-        .withColumns(
-            {"week_start": F.trunc(received, "week"), "delay": F.datediff(received, "position_date")}
-        )
+        .withColumn("week_start", F.trunc(received, "week"))
+        .withColumn("delay", F.datediff(received, "position_date"))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),

@@ -17,7 +17,15 @@ QUANTITIES = [
     *("1.000,50", "1,5", "NaN", "Infinity", "7 MT", "1d", "\t3", "0x10", "", None),
 ]
 CONTENTS = ["0.48", "0.2", "0", " 0.6", "0,2", "-", None]
-BAD_DATES = ["2026-02-30", "2026-5-1", "2026-05-01 24:00:00", "2026-05-01T00:00:00", "s/d", "", None]
+BAD_DATES = [
+    "2026-02-30",
+    "2026-5-1",
+    "2026-05-01 24:00:00",
+    "2026-05-01T00:00:00",
+    "s/d",
+    "",
+    None,
+]
 POSITIONS = [
     *("2026-06-11", "2026-06-11", " 2026-06-11 10:00:00", "2026-06-04", "2026-05-28", "2026-04-16"),
     *("2026-04-16", "2026-01-08", "2025-06-26", "06/11/2026", "2026-06-11x", None),
@@ -29,7 +37,7 @@ BERTHINGS = [
 ]
 STAGES = ["EXPECTED", "waiting ", "BERTHED", " Sailed", "", None]
 UNUSABLE_BODIES = ["[]", "{}", '[{"a": 1}, 2]', "[null]", '[{"a": "1"}, {"a', "[{}] x", "<p>", None]
-CELLS = ["1.000,50", " 7 ", "12,5%", "MOP", "urea", "total", "a \n b", " ", "", None]
+CELLS = ["1.000,50", " 7 ", "12,5%", "MOP", "urea", "total", "a\u00a0\n b", "\u2003", "", None]
 HEADERS = ["PRODUTO", "NAVIOS", "TONELADAS", "TONELADAS", "DIAS\nATRACADO", "PARTICIPAÇÃO", None]
 
 
@@ -55,7 +63,9 @@ def _repeated(chance, rows):
 
 
 def _moment(chance):
-    return datetime(2026, chance.choice([4, 6, 7]), chance.choice([11, 14, 15]), chance.choice([0, 23]))
+    return datetime(
+        2026, chance.choice([4, 6, 7]), chance.choice([11, 14, 15]), chance.choice([0, 23])
+    )
 
 
 def _lots(chance):
@@ -116,7 +126,14 @@ def _fx_responses(chance):
 def _market_lines():
     enso = ["SEAS YR TOTAL ANOM", " DJF 2023 26.1 -0.7", "AMJ\t2024\t27\t0.4 ", "DJF 2023 26 9", ""]
     enso += ["SON 2024 27 n/a", "son 2025 27 1", "NDJ 25 27 1", "OND 2025 27", "JFM 2022 27 1.5"]
-    prices = ["Bulletin", "2024M01,1,1,1,1", "", "", ',"Crude, blend", Urea ,TSP,"DAP",Urea', ",$,$"]
+    prices = [
+        "Bulletin",
+        "2024M01,1,1,1,1",
+        "",
+        "",
+        ',"Crude, blend", Urea ,TSP,"DAP",Urea',
+        ",$,$",
+    ]
     prices += ["2024M01,80,300,...,500,1", "2024M01,80,320,410,,1", "2024M02,80,...,...,...,1"]
     prices += ["2024M10,80,350", '2025M05,"8,0",360,420,"520",1,9', "2024M13,1,1,1,1,1", "** note"]
     return file_lines("enso.txt", *enso) + file_lines("prices.csv", *prices)

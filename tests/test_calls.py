@@ -19,7 +19,8 @@ def brute_force_calls(data_dir):
     for vessel, port, etb, call, agent in defined_rows(data_dir, "lineup_rows", columns, complete):
         joined, apart = [(etb, call, agent)], []
         for group in visits[vessel, port]:
-            if any(abs((etb - day).days) <= 3 or call is not None and call == other for day, other, _ in group):
+            days, calls, _ = zip(*group)
+            if min(abs((etb - day).days) for day in days) <= 3 or call in set(calls) - {None}:
                 joined += group
             else:
                 apart.append(group)
@@ -36,7 +37,8 @@ def on_day(number, **more):
 @pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
 def test_linked_calls_equal_brute_force(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert rows_of(cross_agent_call_linking(spark, data_dir)) == in_order(brute_force_calls(data_dir))
+    found = rows_of(cross_agent_call_linking(spark, data_dir))
+    assert found == in_order(brute_force_calls(data_dir))
 
 
 def test_links_chain_without_limit_and_may_interleave(spark, tables):
@@ -60,10 +62,14 @@ def test_links_chain_without_limit_and_may_interleave(spark, tables):
 
 def test_distinct_vessels_are_within_five_percent(spark, tables):
     rows = [
-        listing(etb=f"2026-0{number % 3 + 1}-01", port="ab"[number % 50 == 0], vessel_id=number // 2)
+        listing(
+            etb=f"2026-0{number % 3 + 1}-01", port="ab"[number % 50 == 0], vessel_id=number // 2
+        )
         for number in range(120_000)
     ]
-    data_dir = tables(lineup_atol=rows, lineup_coral=[*rows[:9], listing(), listing(port=" ", vessel_id=1)])
+    data_dir = tables(
+        lineup_atol=rows, lineup_coral=[*rows[:9], listing(), listing(port=" ", vessel_id=1)]
+    )
     exact = defaultdict(list)
     for row in rows + rows[:9]:
         port, month = row["port"].upper(), row["etb"][:7]
@@ -78,8 +84,11 @@ def test_distinct_vessels_are_within_five_percent(spark, tables):
 def test_lot_size_quantiles_are_lots_of_about_the_right_rank(spark, tables):
     sizes = random.Random(5).sample(range(1, 60_001), 60_000)
     ignored = [lot(volume=0), lot(volume=-5), lot(volume="TBC"), lot(None), lot(day="s/d")]
-    data_dir = tables(official_imports=[*(lot(" mop", size) for size in sizes), lot("SAM", 7), *ignored])
+    data_dir = tables(
+        official_imports=[*(lot(" mop", size) for size in sizes), lot("SAM", 7), *ignored]
+    )
     quantiles = approx_lot_size_quantiles(spark, data_dir)
     ranks = [pytest.approx(rank, abs=61) for rank in (30_000, 54_000, 59_400)]
-    assert rows_of(quantiles) == [("MOP", 2026, 60_000, 1, 60_000, *ranks), ("SAM", 2026, 1, 7, 7, 7, 7, 7)]
+    found = rows_of(quantiles)
+    assert found == [("MOP", 2026, 60_000, 1, 60_000, *ranks), ("SAM", 2026, 1, 7, 7, 7, 7, 7)]
     assert quantiles.where(F.col("p90") % 1 != 0).isEmpty()

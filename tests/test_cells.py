@@ -56,7 +56,15 @@ def test_number_formats(check):
 
 def test_readable_date(check):
     good = dict.fromkeys(["2026-05-01", " 2026-05-01 23:59:59 "], date(2026, 5, 1))
-    bad = ["2026-02-30", "2026-5-1", "2026-05-01 24:00:00", "05/01/2026", "0000-01-01", "2026", None]
+    bad = [
+        "2026-02-30",
+        "2026-5-1",
+        "2026-05-01 24:00:00",
+        "05/01/2026",
+        "0000-01-01",
+        "2026",
+        None,
+    ]
     check(dates.readable_date, good | dict.fromkeys(bad))
 
 
@@ -71,7 +79,9 @@ def test_mixed_date_is_month_first_unless_that_is_no_day(check):
 
 
 def test_other_date_forms(check):
-    check(dates.day_first_date, {"01/02/2024": date(2024, 2, 1), "30/02/2024": None, "1/2/24": None})
+    check(
+        dates.day_first_date, {"01/02/2024": date(2024, 2, 1), "30/02/2024": None, "1/2/24": None}
+    )
     check(dates.period_code_month, {"1960M01": date(1960, 1, 1), "2025M13": None, "2025": None})
 
 
@@ -82,8 +92,8 @@ def test_wall_time_drops_the_offset(check):
 
 def test_names_and_text(check):
     check(text.clean_name, {" são brás ": "SÃO BRÁS", " ": None, "\ta": "\tA", None: None})
-    check(on_column(text.tidy), {" a \r\n b ": "a b", "\n": ""})
-    check(on_column(text.stripped), {"\n a  b ": "a  b", " ": ""})
+    check(on_column(text.tidy), {" a\u00a0\r\n b\u2003": "a b", "\n": ""})
+    check(on_column(text.stripped), {"\n a  b\u00a0": "a  b", " ": ""})
     check(on_column(text.safe_file_name), {"GRANÉIS (31.05/26) - _ ": "GRANÉIS 310526 - _"})
 
 

@@ -39,7 +39,9 @@ def stop_after_next_write(monkeypatch):
 
 
 @pytest.mark.parametrize("stream", [each for each in STREAMS if has_sql_definition(each.__name__)])
-def test_a_stopped_stream_loses_and_doubles_nothing(spark, tmp_path, out, stream, stop_after_next_write):
+def test_a_stopped_stream_loses_and_doubles_nothing(
+    spark, tmp_path, out, stream, stop_after_next_write
+):
     def land_third(number):
         return land(tmp_path, **{table: rows[number::3] for table, rows in awkward_rows().items()})
 
@@ -48,7 +50,9 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, tmp_path, out, stream
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stream(spark, land_third(1), out)
     data_dir = land_third(2)
-    assert_matches_definition(stream(spark, data_dir, out, files_per_batch=1), data_dir, stream.__name__)
+    assert_matches_definition(
+        stream(spark, data_dir, out, files_per_batch=1), data_dir, stream.__name__
+    )
 
 
 @pytest.mark.parametrize("job", [official_monthly_merge, lineup_delivery_upsert])
@@ -95,7 +99,10 @@ def test_the_board_keeps_each_move_as_last_fetched(spark, tmp_path, out, stop_af
     stop_after_next_write()
     with pytest.raises(StreamingQueryException):
         stream_manoeuvre_board(spark, data_dir, out)
-    land(tmp_path, port_pages=[board(2, 4, ("A", "Velha"), ("B", "Prevista")), board(3, 4, ("B", ""))])
+    land(
+        tmp_path,
+        port_pages=[board(2, 4, ("A", "Velha"), ("B", "Prevista")), board(3, 4, ("B", ""))],
+    )
     moves = stream_manoeuvre_board(spark, data_dir, out)
     assert rows_of(moves, "ship", "berth", "move_state", "last_seen", "page_count") == [
         ("A", None, "Confirmada", datetime(2026, 6, 5), 2),
@@ -107,7 +114,10 @@ def test_deliveries_may_be_split_reordered_and_repeated(spark, tables, out):
     first, second = datetime(2026, 6, 11, 9), datetime(2026, 6, 12, 9)
     batches = {
         "half of the correction": [listing(tonnes=1, received_at=second), listing(position="s/d")],
-        "original": [listing(tonnes=50, received_at=first), listing(tonnes=7, position="2026-06-04")],
+        "original": [
+            listing(tonnes=50, received_at=first),
+            listing(tonnes=7, position="2026-06-04"),
+        ],
         "other half": [listing(tonnes=1, port=" a", received_at=second)],
     }
     history = LineupHistory(spark, out)

@@ -5,7 +5,7 @@ import zipfile
 import zlib
 from datetime import date, datetime
 
-from quaytally.jobs.ingest import pdf_folder_job, workbook_folder_job
+from quaytally.jobs.ingest import market_folder_job, pdf_folder_job, workbook_folder_job
 from quaytally.plans.publications import port_statistics_wide
 from quaytally.plans.reconciliation import lineup_reconciliation
 from quaytally.settings import Agent
@@ -18,9 +18,9 @@ SPACE = 'xmlns="urn:sheet" xmlns:r="urn:links"'
 
 def write_workbook(path, *rows):
     parts = {
-        "workbook.xml": f'<workbook {SPACE}><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
-        "_rels/workbook.xml.rels": '<r><l Id="a" Target="none.xml"/><l Id="b" Target="/xl/s.xml"/></r>',
-        "sharedStrings.xml": f"<sst {SPACE}><si><r><t>São</t></r><r><t>_x000D_ B</t></r></si></sst>",
+        "workbook.xml": f'<w {SPACE}><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></w>',
+        "_rels/workbook.xml.rels": '<r><l Id="a" Target="x.xml"/><l Id="b" Target="s.xml"/></r>',
+        "sharedStrings.xml": f"<s {SPACE}><si><r><t>São</t></r><r><t>_x000D_ B</t></r></si></s>",
         "styles.xml": f"""<styleSheet {SPACE}>
             <numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>
                      <numFmt numFmtId="165" formatCode="[Red]0.0&quot; tons&quot;"/></numFmts>
@@ -40,7 +40,7 @@ def texts(*values):
 
 
 def write_pdf(path, *programs):
-    unicode_map = b"1 beginbfchar <0001> <00C7> endbfchar 1 beginbfrange <0002> <0003> <0041> endbfrange"
+    unicode_map = b"beginbfchar <0001> <00C7> endbfchar beginbfrange <0002><0003><0041> endbfrange"
     pages = b" ".join(b"%d 0 R" % (4 + 2 * at) for at in range(len(programs)))
     fonts = b"/F<</Subtype/Type1>>/U<</Subtype/Type0/ToUnicode 3 0 R>>"
     objects = [
@@ -57,42 +57,63 @@ def write_pdf(path, *programs):
     path.write_bytes(b"%PDF-1.4\n" + body + b"trailer<</Root 1 0 R>>")
 
 
-def shown(y, **by_x):
-    return " ".join(f"BT {x[1:]} {y} Td ({text}) Tj ET" for x, text in by_x.items()) + " "
+def shown(*placed):
+    return "".join(f"BT {x} {y} Td ({text}) Tj ET " for x, y, text in placed)
 
 
 def test_workbooks_become_raw_tables(spark, tmp_path, out):
     folder = tmp_path / "in" / AGENT.table
     header = texts("product", "unused", " Qtd. (t) ", "port", "etb", "position_date")
-    typed = '<c r="C3" s="3"><v>12.5</v></c><c t="s"><v>0</v></c><c s="1"><v>46152</v></c><c s="2"><v>46184.5</v></c>'
-    write_workbook(folder / "good.XLSX", header, "", texts("MOP") + typed, '<c t="e"><v>#N/A</v></c>' + texts("x"))
+    typed = """<c r="C3" s="3"><v>12.5</v></c><c t="s"><v>0</v></c>
+               <c s="1"><v>46152</v></c><c s="2"><v>46184.5</v></c>"""
+    faulty = '<c t="e"><v>#N/A</v></c>' + texts("x")
+    write_workbook(folder / "good.XLSX", header, "", texts("MOP") + typed, faulty)
     write_workbook(folder / "short.xlsx", texts("product"), texts("LOST"))
     write_workbook(folder / "cut.xlsx", header, *[texts("LOST")] * 2000, "<c>")
     (folder / "text.xlsx").write_text("not a workbook")
+    write_workbook(
+        tmp_path / "in" / "official_imports" / "may.xlsx",
+        texts(*"period_date product volume port n p2o5 k2o importer_id origin".split()),
+        texts("2026-05-20", "MOP", "10"),
+    )
 
     ingested = workbook_folder_job(spark, str(tmp_path / "in"), out, agents=[AGENT])
-    assert rows_of(ingested, "table_name", "row_count") == [(AGENT.table, 2)]
+    assert rows_of(ingested, "table_name", "row_count") == [(AGENT.table, 2), ("official_imports", 1)]
     rejected = rows_of(read_published(spark, f"{out}/rejected_workbooks"))
-    assert [problem.split(":")[0] for _, problem in rejected] == ["ParseError", "LookupError", "BadZipFile"]
+    found = [problem.split(":")[0] for _, problem in rejected]
+    assert found == ["ParseError", "LookupError", "BadZipFile"]
 
     data_dir = Output(spark, f"{out}/workbook_tables").current().folder
     assert rows_of(spark.read.parquet(f"{data_dir}/{AGENT.table}.parquet")) == [
         (None, None, None, None, None, datetime(1970, 1, 2)),
-        ("São\r B", "2026-06-11 12:00:00", "2026-05-10 00:00:00", "MOP", "12.5", datetime(1970, 1, 2)),
+        (
+            "São\r B",
+            "2026-06-11 12:00:00",
+            "2026-05-10 00:00:00",
+            "MOP",
+            "12.5",
+            datetime(1970, 1, 2),
+        ),
     ]
-    assert lineup_reconciliation(spark, data_dir, agents=[AGENT]).first().volume_lineup == 12.5
+    reconciled = lineup_reconciliation(spark, data_dir, agents=[AGENT])
+    assert rows_of(reconciled)[0] == ("NEW", "MOP", False, 12.5, 10.0, 2.5, 0.25)
 
 
 def test_tables_are_found_with_a_grid_with_rules_and_without_lines(spark, tmp_path, out):
     grid = "".join(f"{x} {y} 100 30 re " for x in (0, 100) for y in (200, 170, 140, 50)) + "S "
     gridded = (
-        f"{grid} 0 0 500 500 re W n {shown(260, x0='Title')} {shown(110, x5='between the tables')}"
-        f"{shown(210, x5='NAVIO', x105='CARGA')} BT 12 TL 5 186 Td (two) Tj (lines \\(\\351\\)) ' ET "
-        "q 1 0 0 1 100 50 cm BT /U 10 Tf 5 10 Td [<0001> 20 <0002> -400 <0003>] TJ ET Q"
+        f"{grid} 0 0 500 500 re W n "
+        + shown((0, 260, "Title"), (5, 210, "NAVIO"), (105, 210, "CARGA"), (5, 110, "between"))
+        + r"BT 12 TL 5 186 Td (two) Tj (lines \(\351\)) ' ET "
+        + "q 1 0 0 1 100 50 cm BT /U 10 Tf 5 10 Td [<0001> 20 <0002> -400 <0003>] TJ ET Q"
+    )
+    ruled = (
+        "".join(f"0 {y} m 300 {y} l S " for y in (100, 70, 50))
+        + shown((0, 120, "Title"), (0, 86, "PRODUTO"), (150, 86, "DIAS"), (150, 74, "ATRACADO"))
+        + shown((0, 55, "MOP"), (175, 55, "1,5"))
     )
-    rules = "".join(f"0 {y} m 300 {y} l S " for y in (100, 70, 50))
-    ruled = rules + shown(120, x0="Title") + shown(86, x0="PRODUTO", x150="DIAS") + shown(74, x150="ATRACADO") + shown(55, x0="MOP", x175="1,5")
-    bare = shown(90, x0="A title that spans both columns") + shown(70, x0="A", x100="B") + shown(55, x100="2") + shown(40, x0="x", x8="y", x100="3") + shown(9, x0="page 3")
+    bare = shown((0, 90, "A title that spans both columns"), (0, 70, "A"), (100, 70, "B"))
+    bare += shown((100, 55, "2"), (0, 40, "x"), (8, 40, "y"), (100, 40, "3"), (0, 9, "page 3"))
     folder = tmp_path / "in" / "PORTO SUL"
     write_pdf(folder / "lineup.pdf", gridded, "", bare)
     write_pdf(folder / "por produto 2026-05.PDF", ruled)
@@ -113,3 +134,12 @@ def test_tables_are_found_with_a_grid_with_rules_and_without_lines(spark, tmp_pa
     assert rows_of(statistics, "port", "report_month", "row_label", "berth_days") == [
         ("PORTO SUL", date(2026, 5, 1), "MOP", 1.5)
     ]
+
+
+def test_text_files_become_numbered_lines(spark, tmp_path, out):
+    (tmp_path / "prices.csv").write_bytes("a,é\r\n\r\nb\r\n".encode("utf-8-sig"))
+    assert rows_of(market_folder_job(spark, str(tmp_path), out)) == [
+        ("prices.csv", 1, "a,é"),
+        ("prices.csv", 2, ""),
+        ("prices.csv", 3, "b"),
+    ]

@@ -25,7 +25,11 @@ def current(spark, path):
 
 
 def json_records(folder):
-    return [json.loads(line) for path in folder.glob("*.json") for line in path.read_bytes().splitlines()]
+    return [
+        json.loads(line)
+        for path in folder.glob("*.json")
+        for line in path.read_bytes().splitlines()
+    ]
 
 
 def snapshot(folder):
@@ -73,7 +77,8 @@ def test_the_nutrient_payload_replaces_its_own_week_only(spark, tables, out, cap
     earlier = snapshot(f"{out}/week=04-06-2026")
     nutrient_payload_job(spark, first, out, run_date=date(2026, 6, 8))
     stored = nutrient_payload_job(spark, second, out, run_date=date(2026, 6, 14))
-    assert rows_of(stored.where("section = 'official'"), "week_stamp", "port") == [("11-06-2026", " São ")]
+    found = rows_of(stored.where("section = 'official'"), "week_stamp", "port")
+    assert found == [("11-06-2026", " São ")]
     assert earlier and snapshot(f"{out}/week=04-06-2026") == earlier
     [meta] = json_records(current(spark, f"{out}/week=11-06-2026/nutrients") / "meta")
     assert (meta["official_ports"], meta["default_position"]) == ([" São "], None)
@@ -82,7 +87,9 @@ def test_the_nutrient_payload_replaces_its_own_week_only(spark, tables, out, cap
 
 def test_a_week_resumes_at_the_stage_that_failed(spark, tables, out):
     monday, sunday = date(2026, 1, 5), date(2026, 1, 11)
-    lots, lineup = [lot(day="2025-12-01")], [listing("SAM", etb="2025-12-02", position="2026-01-08")]
+    lots, lineup = [lot(day="2025-12-01")], [
+        listing("SAM", etb="2025-12-02", position="2026-01-08")
+    ]
     with pytest.raises(SourceError, match="no overall forecast"):
         refresh_week(spark, tables(official_imports=lots, lineup_atol=lineup), out, run_date=monday)
     finished = snapshot(f"{out}/week=08-01-2026/reports")
@@ -104,12 +111,14 @@ def test_one_position_of_the_history_can_be_recomputed_alone(spark, tables, out)
 
     reliability_backfill(spark, data(90), out)
     history = reliability_backfill(spark, data(50), out, position=date(2026, 6, 11))
-    assert rows_of(history, "position_date", "wape") == [(date(2026, 6, 4), 0.1), (date(2026, 6, 11), 0.5)]
+    found = rows_of(history, "position_date", "wape")
+    assert found == [(date(2026, 6, 4), 0.1), (date(2026, 6, 11), 0.5)]
 
 
 def test_landing_files_rows_by_month_and_agent_and_quarantines_the_undated(spark, tables, out):
     data_dir = tables(
-        official_imports=[lot(), lot(volume="1,5", day="s/d"), lot(day=None)], lineup_duna=[listing()]
+        official_imports=[lot(), lot(volume="1,5", day="s/d"), lot(day=None)],
+        lineup_duna=[listing()],
     )
     for _ in range(2):
         assert official_imports_landing(spark, data_dir, out).count() == 1
@@ -123,7 +132,12 @@ def test_landing_files_rows_by_month_and_agent_and_quarantines_the_undated(spark
 def test_an_older_exchange_rate_never_replaces_a_newer(spark, tables, out):
     def answer(number, *rates):
         payload = json.dumps([{"data": day, "valor": rate} for day, rate in rates])
-        return {"response_id": number, "fetched_at": datetime(2026, 1, number), "http_status": 200, "payload": payload}
+        return {
+            "response_id": number,
+            "fetched_at": datetime(2026, 1, number),
+            "http_status": 200,
+            "payload": payload,
+        }
 
     newer = answer(2, ("02/01/2026", "5"), ("31/12/2025", "n/d"))
     older = answer(1, ("02/01/2026", "4"), ("31/12/2025", "3"))
@@ -136,7 +150,13 @@ def test_an_older_exchange_rate_never_replaces_a_newer(spark, tables, out):
 
 def test_crop_estimates_may_be_loaded_in_any_order_or_twice(spark, tables, out):
     for number, area in ((2, None), (1, 10.0), (1, 10.0)):
-        row = {"region_id": 1, "crop": "SOJA", "season_year": 2025, "survey_no": number, "planted_area": area}
+        row = {
+            "region_id": 1,
+            "crop": "SOJA",
+            "season_year": 2025,
+            "survey_no": number,
+            "planted_area": area,
+        }
         latest = feeds.crop_estimates_load(spark, tables(crop_estimates=[row, row]), out)
     assert rows_of(latest, "survey_no", "surveys", "planted_area") == [(2, 2, None)]
     assert spark.read.parquet(str(current(spark, f"{out}/crop_estimates"))).count() == 4
@@ -145,10 +165,13 @@ def test_crop_estimates_may_be_loaded_in_any_order_or_twice(spark, tables, out):
 def test_skipped_input_is_reported(spark, tables, out, caplog):
     caplog.set_level(logging.INFO, "quaytally")
     answers = [rain_answer(1, [("2026-01-01", "0000", "2")]), rain_answer(2, [], payload="<" * 300)]
-    data_dir = tables(rain_responses=answers, market_lines=file_lines("enso.txt", "SEAS", "", "DJF 2020 1 1"))
+    data_dir = tables(
+        rain_responses=answers, market_lines=file_lines("enso.txt", "SEAS", "", "DJF 2020 1 1")
+    )
     assert rows_of(feeds.port_rain_daily_job(spark, data_dir, out), "rain_mm") == [(2.0,)]
     skipped = read_published(spark, f"{out}/rain_skipped")
-    assert rows_of(skipped, "response_id", "reason", "excerpt") == [(2, "not valid JSON", "<" * 200)]
+    found = rows_of(skipped, "response_id", "reason", "excerpt")
+    assert found == [(2, "not valid JSON", "<" * 200)]
     feeds.enso_index_load(spark, data_dir, out)
     assert "Set aside 1 unusable weather" in caplog.text and "Skipped 2 lines" in caplog.text
 
@@ -168,7 +191,8 @@ def test_the_command_line_passes_settings_on(spark, tables, out, capsys, monkeyp
     folders = ["--data", tables(lineup_atol=rows, lineup_duna=rows), "--output", out]
 
     main(["top_discrepancies", *folders, "--position", "2026-06-04", "--agents", "duna"])
-    assert rows_of(read_published(spark, f"{out}/top_discrepancies"), "agent", "product") == [("DUNA", "SAM")]
+    found = rows_of(read_published(spark, f"{out}/top_discrepancies"), "agent", "product")
+    assert found == [("DUNA", "SAM")]
     main(["search_export", *folders, "--search-products", "tsp"])
     assert capsys.readouterr().out.count("TSP") == 2
     with pytest.raises(SystemExit, match="was not found"):

@@ -13,7 +13,7 @@ from quaytally.jobs.forecasts import forecast_chart_job, market_forecast_job, re
 from quaytally.plans.market import ALIGNED_DRIVERS, aligned_market_drivers
 from quaytally.plans.market_model import model_comparison_card, train_market_model
 from quaytally.session import materialize
-from quaytally.sinks.outputs import MissingOutputError, Output
+from quaytally.sinks.outputs import MissingOutputError, Output, read_published
 from quaytally.sources.market import fertilizer_prices
 from quaytally.sources.tables import SourceError, read_table
 from tests.support import assert_same_rows, file_lines, land, monthly_lots, rows_of
@@ -66,8 +66,12 @@ def test_the_card_scores_three_models_on_the_held_out_months(spark, sample_dir,
 
 
 def test_test_months_do_not_reach_the_fit(aligned, model):
-    changed = aligned.withColumn("volume_total", F.expr("IF(year(month_start) > 2024, 1, volume_total)"))
-    predictions = [rows_of(m.holdout().drop("actual")) for m in (model, train_market_model(changed))]
+    changed = aligned.withColumn(
+        "volume_total", F.expr("IF(year(month_start) > 2024, 1, volume_total)")
+    )
+    predictions = [
+        rows_of(m.holdout().drop("actual")) for m in (model, train_market_model(changed))
+    ]
     assert predictions[0] == predictions[1]
 
 
@@ -109,6 +113,10 @@ def test_the_forecast_and_its_chart(spark, sample_dir, out, aligned, caplog):
     assert document.run_time and sum(document.driver_weights.values()) == pytest.approx(1)
 
     chart = rows_of(forecast_chart_job(spark, sample_dir, out))
+    card = read_published(spark, f"{out}/chart_card").first()
+    leading = sorted(document.driver_weights.items(), key=lambda item: -item[1])[:5]
+    assert (card.best_model, card.models[0].mape) == ("market", f"{forecast[0][6]:.2%}")
+    assert card.leading_drivers == [(name, f"{weight:.1%}") for name, weight in leading]
     assert [row[1] for row in chart] == list(range(1, len(history) + 7))
     assert [row[2:] for row in chart] == [
         *(("history", month[1], None) for month in history[:-1]),

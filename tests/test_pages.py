@@ -67,23 +67,24 @@ def document(doc_id, url, *rows, file_name="lineup.pdf"):
 
 
 def test_harvested_links_equal_brute_force(spark, sample_dir):
-    assert rows_of(report_link_harvest(spark, sample_dir)) == in_order(brute_force_links(sample_dir))
+    found = rows_of(report_link_harvest(spark, sample_dir))
+    assert found == in_order(brute_force_links(sample_dir))
 
 
 def test_links_in_sloppy_markup(spark, tables):
     label = "Line up de carga geral"
     found = {
-        f"<!-- <a href=old>{label}</a> --><a name=top>{label}</a><A\nHREF = /x.pdf>{label}</A>": "/x.pdf",
-        f"<a title='a > href=no' data-href=no href='../y?a=1&amp;b=2'>{label}</a>": "/y?a=1&b=2",
-        f'<a href="z 1.pdf">&nbsp;<b>Line up</b> de carga g&#101;ral\n<a href=older>{label}': "/ops/z 1.pdf",
-        f"<script>'<a href=no>{label}</a>'</script><abbr href=no>{label}</abbr><a href>{label}": "/ops/notices",
+        "/x.pdf": f"<!--<a href=old>{label}</a>--><a name=top>{label}</a><A\nHREF = /x.pdf>{label}",
+        "/y?a=1&b=2": f"<a title='a > href=no' data-href=no href='../y?a=1&amp;b=2'>{label}</A>",
+        "/ops/z 1": f'<a href="z 1">&nbsp;<b>Line up</b> de carga g&#101;ral\n<a href=old>{label}',
+        "/ops/notices": f"<script><a href=no>{label}</script><abbr href=no>{label}<a href>{label}",
     }
-    pages = [page(at, "notices", html) for at, html in enumerate(found)]
+    pages = [page(at, "notices", html) for at, html in enumerate(found.values())]
     pages.append(page(8, "notices", "<a href=x>LINE UP DE GRANEIS SOLIDOS DE IMPORTACAO</a>"))
     pages.append(page(9, "notices", "") | {"html_bytes": b"\xff\xfe<a href=x>other</a>"})
     assert rows_of(report_link_harvest(spark, tables(port_pages=pages))) == [
         (at, GENERAL, GENERAL, f"https://port.example{path}", GENERAL)
-        for at, path in enumerate(found.values())
+        for at, path in enumerate(found)
     ]
 
 
@@ -138,7 +139,11 @@ def test_moves_in_sloppy_markup(spark, tables, out):
         <tr><td colspan=2> <b>“A”</b>&amp;lt;&nbsp;\n B</td> stray <td></td>
             <td><table><tr><td>1 <td>< 2</table>!
         <tr><td>short</TABLE><table><tr><td>footer"""
-    pages = [page(1, "pilotage", BANNER + moves), page(2, "pilotage", BANNER), page(3, "pilotage", None)]
+    pages = [
+        page(1, "pilotage", BANNER + moves),
+        page(2, "pilotage", BANNER),
+        page(3, "pilotage", None),
+    ]
     assert rows_of(pilot_manoeuvres_job(spark, tables(port_pages=pages), out)) == [
         (1, 2, 0, "Navio", "“A”&lt; B"),
         (1, 2, 2, None, "1 < 2!"),
@@ -151,7 +156,10 @@ def test_moves_in_sloppy_markup(spark, tables, out):
 def test_a_very_long_page_is_read_whole(spark, tables):
     filler = "<i>x</i>" * 20_000
     moves = "<table><tr><th>N" + "<tr><td>a</td></tr>" * 20_000 + f"<tr><td>{filler}</table>"
-    pages = [page(1, "pilotage", BANNER + moves), page(2, "notices", f"<a href=x>{filler}{GENERAL}</a>")]
+    pages = [
+        page(1, "pilotage", BANNER + moves),
+        page(2, "notices", f"<a href=x>{filler}{GENERAL}</a>"),
+    ]
     data_dir = tables(port_pages=pages)
     assert rows_of(pilot_manoeuvres_job(spark, data_dir))[-1] == (1, 20_001, 0, "N", "x" * 20_000)
     assert rows_of(report_link_harvest(spark, data_dir), "target") == [(GENERAL,)]

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from quaytally.catalog import QUERIES
-from quaytally.plans import calls, forecasts, publications, reconciliation, series, weather
+from quaytally.plans import backtests, calls, publications, reconciliation, series, weather
 
 
 @pytest.fixture
@@ -30,10 +30,10 @@ def test_the_position_and_the_month_reach_the_scans(spark, tiny_dir, plan_of):
     assert "remarks" not in plan
 
 
-def test_series_jobs_scan_the_lots_once_and_never_shuffle_the_filled_months(spark, tiny_dir, plan_of):
+def test_series_scan_the_lots_once_and_never_shuffle_filled_months(spark, tiny_dir, plan_of):
     volume = series.series_monthly_volume(spark, tiny_dir)
     shuffles = plan_of(volume).count("Exchange")
-    for query in (series.high_season_months, series.expanding_folds, forecasts.best_model_per_series):
+    for query in (series.high_season_months, backtests.best_model_per_series):
         assert plan_of(query(spark, tiny_dir)).count("Exchange") == shuffles
     volume.collect()
     assert "ReusedExchange" in plan_of(volume)

@@ -55,7 +55,8 @@ def test_ties_are_broken_by_name_and_silent_agents_are_ranked(spark, tables):
         (3, "ATOL", "A"),
     ]
     ranking = agent_reliability_ranking(spark, data_dir, agents=[BRISA, ATOL])
-    assert rows_of(ranking, "place", "agent", "reliability") == [(1, "ATOL", 0.5), (2, "BRISA", 0.0)]
+    found = rows_of(ranking, "place", "agent", "reliability")
+    assert found == [(1, "ATOL", 0.5), (2, "BRISA", 0.0)]
 
 
 def test_an_agent_may_name_its_columns_freely(spark, tables):

@@ -13,7 +13,7 @@ from quaytally.operators.frames import broadcast_if_small, literal_frame, sums
 from quaytally.session import shared_folder
 from quaytally.sinks import formats
 from quaytally.sinks.merge_table import MergeTable
-from quaytally.sinks.outputs import MissingOutputError, publish_table, read_published
+from quaytally.sinks.outputs import MissingOutputError, Output, publish_table, read_published
 from tests.support import rows_of
 
 
@@ -54,6 +54,7 @@ def test_a_merge_is_applied_once_and_rewrites_only_what_it_touches(spark, counts
 
     table.replace_partitions(counts(), replaced=["2"])
     assert rows_of(table.read()) == [(1, 1), (3, 3)]
+    assert Output(spark, out).superseded_folders() == [f"{out}/run=000002"]
 
 
 def test_csv_text_survives_the_round_trip(spark, out):
@@ -68,7 +69,9 @@ def test_csv_text_survives_the_round_trip(spark, out):
 
 def test_dashboard_records_have_no_nulls(spark):
     rows = [(datetime(2026, 6, 11, 12), "a", 1), (None, None, None)]
-    records = formats.without_nulls(literal_frame(spark, rows, "at timestamp_ntz, name string, n int"))
+    records = formats.without_nulls(
+        literal_frame(spark, rows, "at timestamp_ntz, name string, n int")
+    )
     assert rows_of(records) == [("0", "0", 0), ("2026-06-11 12:00:00", "a", 1)]
 
 

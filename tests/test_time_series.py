@@ -36,7 +36,12 @@ def column(df, name):
     ],
 )
 def test_an_empty_period_sums_to_zero_and_has_no_mean(spark, frequency, periods, first):
-    rows = [(date(2023, 9, 30), 1.0), (date(2023, 9, 30), 3.0), (date(2024, 4, 3), 5.0), (None, 9.0)]
+    rows = [
+        (date(2023, 9, 30), 1.0),
+        (date(2023, 9, 30), 3.0),
+        (date(2024, 4, 3), 5.0),
+        (None, 9.0),
+    ]
     days = literal_frame(spark, rows, "day date, y double")
     aggregates = {"sum": F.sum("y"), "mean": F.avg("y")}
     result = rows_of(resample.resample(days, [], "day", aggregates, ["sum"], frequency))
@@ -74,7 +79,10 @@ def test_no_feature_sees_its_own_month_or_a_later_one(series):
 
 def test_the_high_season_can_be_learned_from_the_past_only(series):
     months = series(*[9] * 6, *[1] * 6, *[0] * 6, *[99] * 6)
-    for fit_until, first_year in ((None, [0] * 6 + [1] * 6), (date(2020, 12, 1), [1] * 6 + [0] * 6)):
+    for fit_until, first_year in (
+        (None, [0] * 6 + [1] * 6),
+        (date(2020, 12, 1), [1] * 6 + [0] * 6),
+    ):
         flagged = features.with_high_season(months, ["key"], "month", "y", fit_until)
         assert column(flagged, "high_season") == first_year * 2
 
