@@ -16,6 +16,7 @@ from quaytally.catalog import CATALOG
 from quaytally.operators.search import Search
 from quaytally.session import build_session
 from quaytally.settings import AGENTS, Agent, names_of
+from quaytally.sinks.formats import write_csv
 from quaytally.sinks.outputs import MissingOutputError, publish_table
 from quaytally.sources.tables import SourceError
 
@@ -23,7 +24,8 @@ from quaytally.sources.tables import SourceError
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run what the command line names, and show the first rows of its result."""
     settings = vars(_parser().parse_args(arguments))
-    name, data_dir, output_dir, shown = map(settings.pop, ("name", "data", "output", "show"))
+    name, data_dir, output_dir = map(settings.pop, ("name", "data", "output"))
+    csv_dir, shown = settings.pop("csv"), settings.pop("show")
     entry = CATALOG[name]
     if "search" in inspect.signature(entry).parameters:
         chosen = {field.name: settings.pop(f"search_{field.name}") for field in fields(Search)}
@@ -40,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result = publish_table(result, f"{output_dir}/{name}") if output_dir else result
     except (SourceError, MissingOutputError) as error:
         raise SystemExit(f"{name}: {error}") from error
+    if csv_dir:
+        write_csv(result, csv_dir)
     if shown:
         result.show(shown)
 
@@ -53,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--data", required=True, help="the folder with the raw tables")
         command.add_argument("--output", required=_writes(entry), help="the folder to write to")
+        command.add_argument("--csv", help="a new folder for the result as CSV files")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         for parameter in inspect.signature(entry).parameters.values():
             if parameter.annotation == "Search":
@@ -60,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
                 for field in fields(Search):
                     _add_option(command, f"search_{field.name}", field.type, defaults[field.name])
             elif parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+                default = date.today() if parameter.name == "run_date" else parameter.default
+                _add_option(command, parameter.name, parameter.annotation, default)
     return parser
 
 

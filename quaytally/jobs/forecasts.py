@@ -101,7 +101,8 @@ def series_additive_forecast(
     Series that were skipped or failed go to a table of their own, with the reason.
     """
     output_dir = output_folder(spark, output_dir)
-    fits = _fit_ahead(observed_months(spark, data_dir).drop("lots"), SERIES, horizon)
+    months = spread(observed_months(spark, data_dir).drop("lots"), SERIES)
+    fits = _fit_ahead(months, SERIES, horizon)
     publish_table(fit_problems(fits, SERIES), f"{output_dir}/series_without_forecast")
     lines = forecast_lines(fitted_points(fits, SERIES), SERIES)
     return publish_table(lines, f"{output_dir}/series_forecast")
@@ -182,7 +183,7 @@ def read_market_forecast(
 
 
 def _fit_ahead(months: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    extended = extend_calendar(spread(months, keys), keys, "month_start", horizon)
+    extended = extend_calendar(months, keys, "month_start", horizon)
     return materialize(fit_additive(extended, keys, "month_start", "tonnes"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import month_index, readable_date
@@ -65,9 +65,9 @@ class LineupHistory:
             stored = self.rows.read(touched)
             rows = rows.unionByName(stored)
             deliveries = deliveries.unionByName(stored.select(*_DELIVERY).distinct())
-        latest = F.max("received_at").over(Window.partitionBy(*_SLOT))
-        superseded = deliveries.withColumn("latest", latest).where("received_at < latest")
-        kept = rows.join(broadcast_if_small(superseded.drop("latest")), _DELIVERY, "left_anti")
+        latest = deliveries.groupBy(*_SLOT).agg(F.max("received_at").alias("received_at"))
+        superseded = deliveries.join(latest, _DELIVERY, "left_anti")
+        kept = rows.join(broadcast_if_small(superseded), _DELIVERY, "left_anti")
         self.rows.replace_partitions(kept, touched, batch_id)
 
     def slots(self) -> DataFrame:

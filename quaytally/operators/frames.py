@@ -7,11 +7,11 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from quaytally.functions.numbers import reported_tonnes
 from quaytally.functions.text import clean_name, quoted
-from quaytally.session import materialize
+from quaytally.session import materialize, task_count
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -54,6 +54,11 @@ def sums(*columns: str) -> list[Column]:
     return [F.expr(f"sum({quoted(column)}) AS {quoted(column)}") for column in columns]
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers."""
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     stacked = frames[0]
@@ -75,14 +80,12 @@ def latest_per_key(
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by `keys` over all shuffle partitions.
+    """Partition by `keys` into enough tasks to keep every core busy.
 
     Use it where much work follows from few bytes, which adaptive execution would otherwise
     gather into a few slow tasks.
     """
-    if not keys:
-        return df
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(task_count(df.sparkSession), *keys) if keys else df
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from quaytally.functions.numbers import dotted_text, percent_text
 from quaytally.operators.additive import fit_additive, fitted_points
 from quaytally.operators.baselines import mape, rmse, with_simple_forecasts
+from quaytally.operators.frames import numeric_columns
 from quaytally.operators.resample import extend_calendar
 from quaytally.operators.splits import with_split
-from quaytally.plans.market import ALIGNED_DRIVERS, TARGET, aligned_market_drivers
+from quaytally.plans.market import TARGET, aligned_market_drivers
 from quaytally.session import materialize
 from quaytally.settings import TRAIN_SHARE
 from quaytally.sources.tables import SourceError
@@ -27,7 +28,7 @@ LEADING_DRIVERS = 5
 
 @dataclass(frozen=True)
 class MarketModel:
-    """A fitted model, as the one stored row of `fit_additive`, and the drivers that it uses."""
+    """A fitted model, as the one stored row of `fit_additive`, and its driver columns."""
 
     fit: DataFrame
     drivers: tuple[str, ...]
@@ -45,7 +46,7 @@ class MarketModel:
         """The future months, with the drivers as held and `volume_forecast`, never below 0."""
         future = self.months().where("horizon > 0")
         volume = F.greatest("predicted", F.lit(0.0)).alias("volume_forecast")
-        return future.select("month_start", "horizon", *ALIGNED_DRIVERS, volume)
+        return future.select("month_start", "horizon", *self.drivers, volume)
 
     def scores(self) -> DataFrame:
         """The errors over the test months, of this model and of two simple ones."""
@@ -66,16 +67,18 @@ class MarketModel:
 
     def importance(self) -> DataFrame:
         """Each used driver's effect of one standard deviation, as tonnes and as a `weight`."""
-        by_driver = self.fit.select(
-            F.filter("points", lambda point: point["split_name"] == "train").alias("points"),
-            "effects",
-        ).select(F.inline("points"), "effects")
         readings = [
-            f"struct('{name}' AS driver, {name} AS value, effects[{at}] AS effect)"
-            for at, name in enumerate(ALIGNED_DRIVERS)
+            F.struct(
+                F.lit(name).alias("driver"),
+                F.col(name).cast("double").alias("value"),
+                F.col("effects")[at].alias("effect"),
+            )
+            for at, name in enumerate(self.drivers)
         ]
         effects = (
-            by_driver.selectExpr(f"inline(array({', '.join(readings)}))")
+            self.fit.select(F.inline("points"), "effects")
+            .where("split_name = 'train'")
+            .select(F.inline(F.array(*readings)))
             .where("value IS NOT NULL")
             .groupBy("driver")
             .agg(
@@ -98,34 +101,18 @@ def train_market_model(
 ) -> MarketModel:
     """Fit on the first share of the aligned months, and predict those and `horizon` more.
 
-    In the future months every driver is held at its last value. The drivers used and the test
-    errors are logged.
+    Every numeric column but the target is a driver, and is held at its last value in the future
+    months. The drivers used and the test errors are logged.
     """
+    drivers = [name for name in numeric_columns(aligned) if name != TARGET]
     months = with_split(aligned, [], "month_start", train_share)
-    months = extend_calendar(months, [], "month_start", horizon, hold=ALIGNED_DRIVERS)
+    months = extend_calendar(months, [], "month_start", horizon, hold=drivers)
     months = months.withColumn("seen", F.when(F.col("split_name") == "train", F.col(TARGET)))
-    fit = materialize(fit_additive(months, [], "month_start", "seen", ALIGNED_DRIVERS))
     # The fit is a single row; saying so spares everything derived from it a shuffle.
-    fit = fit.coalesce(1)
-
-    unseen = F.when(F.col("split_name") == "test", F.col(TARGET))
-    summary = (
-        fitted_points(fit, [])
-        .agg(
-            F.count("*").alias("months"),
-            mape(unseen, F.col("predicted")).alias("mape"),
-            rmse(unseen, F.col("predicted")).alias("rmse"),
-            *(F.expr(f"count({name}) AS {name}") for name in ALIGNED_DRIVERS),
-        )
-        .first()
-    )
-    if not summary.months:
-        raise SourceError(f"The market model can't be trained: {fit.first().problem}.")
-    used = tuple(name for name in ALIGNED_DRIVERS if summary[name])
-    if unused := [name for name in ALIGNED_DRIVERS if name not in used]:
-        log.warning("Training without %s: no values in the official months.", ", ".join(unused))
-    log.info("Trained on %s; test MAPE %s, RMSE %s.", list(used), summary.mape, summary.rmse)
-    return MarketModel(fit, used)
+    fit = materialize(fit_additive(months, [], "month_start", "seen", drivers)).coalesce(1)
+    model = MarketModel(fit, tuple(drivers))
+    _report_training(model)
+    return model
 
 
 def market_model_holdout(
@@ -157,3 +144,17 @@ def model_comparison_card(
             "is_best": F.row_number().over(Window.orderBy("mape", "model")) == 1,
         }
     )
+
+
+def _report_training(model: MarketModel) -> None:
+    """Log what the model used and how it did, or raise if there is no fit."""
+    unseen, predicted = F.when(F.col("split_name") == "test", F.col(TARGET)), F.col("predicted")
+    measures = [F.count("*"), mape(unseen, predicted), rmse(unseen, predicted)]
+    summary = model.months().agg(*measures, *map(F.count, model.drivers)).first()
+    months, test_mape, test_rmse, *values = summary
+    if not months:
+        raise SourceError(f"The market model can't be trained: {model.fit.first().problem}.")
+    used = [name for name, count in zip(model.drivers, values) if count]
+    if unused := [name for name in model.drivers if name not in used]:
+        log.warning("Training without %s: no values in the official months.", ", ".join(unused))
+    log.info("Trained on %s; test MAPE %s, RMSE %s.", used, test_mape, test_rmse)

@@ -33,15 +33,17 @@ def nutrient_mass_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_tonnes_by_position(
-    spark: SparkSession, data_dir: str, *, agent: Agent = MAIN_AGENT
+    spark: SparkSession, data_dir: str, *, trim_first: bool = False, agent: Agent = MAIN_AGENT
 ) -> DataFrame:
     """An agent's scheduled tonnes at every position, by arrival month, port and product.
 
     Names are grouped as written and the port is unpadded afterwards, so two rows may show the
-    same port.
+    same port. With `trim_first` they are one row.
     """
-    scheduled = scheduled_tonnes(read_lineups(spark, data_dir, [agent]))
-    return as_records(shown_schedule(scheduled), "tonnes")
+    lineups = read_lineups(spark, data_dir, [agent])
+    if trim_first:
+        lineups = lineups.withColumn("port", F.trim("port"))
+    return as_records(shown_schedule(scheduled_tonnes(lineups)), "tonnes")
 
 
 def schedule_nutrient_mass(

@@ -20,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -29,7 +30,16 @@ def build_session(
     builder = SparkSession.builder.appName("quaytally")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
+    return spark
+
+
+def task_count(spark: SparkSession) -> int:
+    """One task per core on a single machine; on a cluster, at least the shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="quaytally-")
     if not in_use:
@@ -58,3 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it survives the loss of an executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType, TimestampType
 
 from quaytally.functions.text import quoted
 from quaytally.sinks import files
@@ -54,8 +55,10 @@ def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write UTF-8 CSV files with a header; null is an empty cell, and '' is a quoted one."""
-    df.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_OPTIONS).csv(folder)
+    """Write UTF-8 CSV files with a header. Null is an empty cell, '' a quoted one, a list JSON."""
+    lists = [column.name for column in df.schema if isinstance(column.dataType, ArrayType)]
+    flat = df.withColumns({name: F.to_json(quoted(name)) for name in lists})
+    flat.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

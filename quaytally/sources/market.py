@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.dates import day_first_date, period_code_month, season_month, wall_time
 from quaytally.functions.numbers import finite, number
-from quaytally.operators.frames import drop_incomplete, latest_per_key, literal_frame, union_all
+from quaytally.functions.text import quoted
+from quaytally.operators.frames import (
+    computed_once,
+    drop_incomplete,
+    latest_per_key,
+    literal_frame,
+    union_all,
+)
 from quaytally.sources.responses import FETCH_ORDER, unpack_responses
 from quaytally.sources.tables import SourceError, read_table
 
@@ -117,7 +124,8 @@ def fertilizer_prices(lines: DataFrame, headers: Mapping[str, str] = PRICE_HEADE
             for price, name in headers.items()
         ),
     )
-    return prices.where(F.col("month_start").isNotNull() & F.coalesce(*headers).isNotNull())
+    priced = f"month_start IS NOT NULL AND coalesce({', '.join(map(quoted, headers))}) IS NOT NULL"
+    return computed_once(prices, *prices.columns, keep=priced)
 
 
 def _date_column(names: list[str]) -> int:

@@ -64,6 +64,7 @@ def stream_rain_spells(
     spells = MergeTable(spark, path, "month_start", sort_by=["station", "first_hour"])
 
     def store(wet: DataFrame, batch_id: str) -> None:
+        # Hours are merged by their maximum, so a batch that comes twice changes nothing.
         affected = _months_in_reach(spells, wet)
         if affected:
             wet = wet.unionByName(spells.read(affected).select("station", F.inline("hours")))
@@ -98,11 +99,9 @@ def _wet_spells(wet: DataFrame) -> DataFrame:
 
 def _months_in_reach(spells: MergeTable, wet: DataFrame) -> set[str]:
     """The months of new wet hours, and those of all stored spells that come close to these."""
-    months = spells.partitions() and spells.partitions_of(
-        wet.select(F.trunc(F.to_date("hour"), "month").alias("month_start"))
-    )
-    if not months:
+    if not spells.partitions():
         return set()
+    months = spells.partitions_of(wet.selectExpr("trunc(date(hour), 'month') AS month_start"))
     near = [
         f"""last_hour >= TIMESTAMP_NTZ '{month}' - INTERVAL {SPELL_GAP}
             AND first_hour < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH + INTERVAL {SPELL_GAP}"""

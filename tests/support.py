@@ -131,8 +131,8 @@ def assert_same_rows(found, expected, tolerance=1e-11):
         assert all(same), f"{ours} != {theirs}"
 
 
-def assert_matches_definition(df, data_dir, name):
-    """A DataFrame has exactly the columns and rows of the SQL definition with this name."""
+def assert_matches_definition(result, data_dir, name):
+    """An Arrow table has exactly the columns and rows of the SQL definition with this name."""
     expected = run_sql(data_dir, sql_definition(name))
-    assert df.columns == expected.column_names
-    assert_same_rows(zip(*df.toArrow().to_pydict().values()), zip(*expected.to_pydict().values()))
+    assert result.column_names == expected.column_names
+    assert_same_rows(zip(*result.to_pydict().values()), zip(*expected.to_pydict().values()))

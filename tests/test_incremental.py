@@ -50,9 +50,8 @@ def test_a_stopped_stream_loses_and_doubles_nothing(
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stream(spark, land_third(1), out)
     data_dir = land_third(2)
-    assert_matches_definition(
-        stream(spark, data_dir, out, files_per_batch=1), data_dir, stream.__name__
-    )
+    result = stream(spark, data_dir, out, files_per_batch=1)
+    assert_matches_definition(result.toArrow(), data_dir, stream.__name__)
 
 
 @pytest.mark.parametrize("job", [official_monthly_merge, lineup_delivery_upsert])
@@ -61,7 +60,7 @@ def test_a_stopped_load_resumes(spark, awkward_dir, out, job, stop_after_next_wr
     with pytest.raises(InterruptedError):
         job(spark, awkward_dir, out)
     job(spark, awkward_dir, out, batches=2)
-    assert_matches_definition(job(spark, awkward_dir, out), awkward_dir, job.__name__)
+    assert_matches_definition(job(spark, awkward_dir, out).toArrow(), awkward_dir, job.__name__)
 
 
 def test_a_late_answer_joins_spells_across_months(spark, tmp_path, out):

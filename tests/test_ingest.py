@@ -78,7 +78,8 @@ def test_workbooks_become_raw_tables(spark, tmp_path, out):
     )
 
     ingested = workbook_folder_job(spark, str(tmp_path / "in"), out, agents=[AGENT])
-    assert rows_of(ingested, "table_name", "row_count") == [(AGENT.table, 2), ("official_imports", 1)]
+    found = rows_of(ingested, "table_name", "row_count")
+    assert found == [(AGENT.table, 2), ("official_imports", 1)]
     rejected = rows_of(read_published(spark, f"{out}/rejected_workbooks"))
     found = [problem.split(":")[0] for _, problem in rejected]
     assert found == ["ParseError", "LookupError", "BadZipFile"]

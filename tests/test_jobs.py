@@ -195,5 +195,8 @@ def test_the_command_line_passes_settings_on(spark, tables, out, capsys, monkeyp
     assert found == [("DUNA", "SAM")]
     main(["search_export", *folders, "--search-products", "tsp"])
     assert capsys.readouterr().out.count("TSP") == 2
+    main(["agent_volume_cards", *folders, "--agents", "atol", "--csv", f"{out}/csv"])
+    cards = spark.read.csv(f"{out}/csv", header=True, escape='"')
+    assert rows_of(cards, "agent", "top_products") == [("ATOL", '["TSP"]')]
     with pytest.raises(SystemExit, match="was not found"):
         main(["nutrient_timeline", "--data", out])

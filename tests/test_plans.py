@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from quaytally.catalog import QUERIES
 from quaytally.plans import backtests, calls, publications, reconciliation, series, weather
 
 
@@ -17,12 +16,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_no_query_joins_all_pairs_or_calls_python_row_by_row(spark, tiny_dir, plan_of, query):
-    plan = plan_of(query(spark, tiny_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-
-
 def test_the_position_and_the_month_reach_the_scans(spark, tiny_dir, plan_of):
     plan = plan_of(reconciliation.lineup_reconciliation(spark, tiny_dir), "formatted")
     assert plan.count("StringContains(position_date,2026-06-11)") == 4

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from quaytally.operators.search import Search
+from quaytally.plans.nutrients import schedule_tonnes_by_position
 from quaytally.plans.panels import agent_volume_cards, search_breakdowns, sop_grid
 from quaytally.plans.reconciliation import (
     agent_reliability_ranking,
@@ -89,6 +90,13 @@ def test_each_planning_period_uses_its_own_agents(spark, tables):
     ]
 
 
+def test_padded_ports_are_merged_only_on_request(spark, tables):
+    data_dir = tables(lineup_atol=[listing(tonnes=1, port="A"), listing(tonnes=2, port="A ")])
+    for trim_first, rows in ((False, [("A", 1.0), ("A", 2.0)]), (True, [("A", 3.0)])):
+        scheduled = schedule_tonnes_by_position(spark, data_dir, trim_first=trim_first)
+        assert rows_of(scheduled, "port", "tonnes") == rows
+
+
 def test_filters_ignore_case_and_padding(spark, tables):
     rows = [listing("mop ", 1, port="a"), listing("MOP", 2, port="B"), listing("SAM", 4, etb="x")]
     data_dir = tables(lineup_atol=rows, lineup_brisa=rows)
