@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import local_number
 from quaytally.operators.cell_tables import cell_under, one_line_cells, tidy_cells, under_header
+from quaytally.operators.frames import computed_once
 
 ROWS_TABLE = "report_rows"
 
@@ -32,14 +33,13 @@ def statistics_rows(rows: DataFrame, kind: str | None = None) -> DataFrame:
         .select(*_ROW, F.coalesce(*matches).alias("report_kind"), "port", "report_month", "cells")
         .where(F.col("report_kind").isin([kind] if kind else list(REPORT_KINDS)))
     )
-    data = under_header(statistics.distinct())
-    return data.withColumns({cells: tidy_cells(cells) for cells in ("header", "cells")})
+    return computed_once(under_header(statistics.distinct(), ["doc_id"], tidy_cells), "cells")
 
 
 def statistics_cells(statistics: DataFrame) -> DataFrame:
     """One row per cell of `statistics_rows`; all but the first are also read as local numbers."""
-    cells = statistics.selectExpr("*", "posexplode_outer(cells) AS (col_no, cell_text)")
-    return cells.where("col_no IS NOT NULL").select(
+    cells = statistics.selectExpr("*", "posexplode(cells) AS (col_no, cell_text)")
+    return cells.select(
         *_ROW,
         "col_no",
         "report_kind",
@@ -76,8 +76,5 @@ def linked_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
     """
     documents = rows.select(F.col("url").alias("pdf_url"), *_ROW, "cells")
     wanted = documents.join(links.select("pdf_url"), "pdf_url", "left_semi").distinct()
-    data = under_header(wanted, ["pdf_url", "doc_id"])
-    one_line = data.withColumns({cells: one_line_cells(cells) for cells in ("header", "cells")})
-    return links.join(one_line, "pdf_url").select(
-        "page_id", "target", *_ROW, "safe_name", "header", "cells"
-    )
+    linked = links.join(under_header(wanted, ["pdf_url", "doc_id"], one_line_cells), "pdf_url")
+    return linked.select("page_id", "target", *_ROW, "safe_name", "header", "cells")
