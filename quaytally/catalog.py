@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from quaytally.jobs import feeds, incremental, ingest, landing, payloads, reports, weekly
 from quaytally.jobs import forecasts as forecast_jobs
+from quaytally.jobs import market as market_jobs
 from quaytally.jobs import publications as publication_jobs
 from quaytally.plans import (
     backtests,
@@ -96,8 +97,8 @@ JOBS = (
     payloads.search_export,
     forecast_jobs.product_forecast_job,
     forecast_jobs.series_additive_forecast,
-    forecast_jobs.market_forecast_job,
-    forecast_jobs.forecast_chart_job,
+    market_jobs.market_forecast_job,
+    market_jobs.forecast_chart_job,
     ingest.workbook_folder_job,
     ingest.pdf_folder_job,
     ingest.market_folder_job,

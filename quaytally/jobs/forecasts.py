@@ -1,52 +1,32 @@
-"""The jobs that fit forecasts and publish them."""
+"""The jobs that fit the additive model to many series and publish the forecasts."""
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import dotted_text, percent_text, reported_tonnes
+from quaytally.functions.numbers import reported_tonnes
 from quaytally.operators.additive import fit_additive, fit_problems, fitted_points
-from quaytally.operators.frames import spread, sums, union_all
+from quaytally.operators.frames import spread, sums
 from quaytally.operators.resample import extend_calendar
 from quaytally.plans.forecasts import FORECAST_MONTHS, forecast_lines
-from quaytally.plans.market import ALIGNED_DRIVERS, TARGET, aligned_market_drivers
-from quaytally.plans.market_model import (
-    LEADING_DRIVERS,
-    MODEL_NAME,
-    MarketModel,
-    train_market_model,
-)
 from quaytally.plans.series import SERIES, observed_months
 from quaytally.session import materialize, output_folder
-from quaytally.settings import TRAIN_SHARE
-from quaytally.sinks import files, formats
-from quaytally.sinks.outputs import MissingOutputError, Output, publish_table, read_published
+from quaytally.sinks.outputs import publish_table, read_published
 from quaytally.sources.official import read_lots
 from quaytally.sources.tables import SourceError
 
 log = logging.getLogger(__name__)
 
 FORECAST = "forecast"
-MARKET_FORECAST = "market_forecast"
 
 # The series of all imports together, and the products that get a forecast of their own.
 OVERALL = "GERAL"
 MAIN_PRODUCTS = ("MOP", "SAM", "UREA", "MAP", "NP", "SSP", "TSP")
 
-_ALIGNED_ROW = ", ".join(["month_start date", *(f"{c} double" for c in (TARGET, *ALIGNED_DRIVERS))])
-_FORECAST_ROW = """month_start date, horizon int, freight double, fx_rate double, enso double,
-    volume_forecast double"""
-_RESULTS = """run_time string, models array<string>,
-    metrics map<string, struct<mape: double, rmse: double>>,
-    forecast array<struct<month_start: date, horizon: int, volume_forecast: double>>,
-    driver_weights map<string, double>"""
-
 
 def product_forecast_job(
     spark: SparkSession,
@@ -108,120 +88,6 @@ def series_additive_forecast(
     return publish_table(lines, f"{output_dir}/series_forecast")
 
 
-def market_forecast_job(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    train_share: float = TRAIN_SHARE,
-    horizon: int = 6,
-) -> DataFrame:
-    """Align the market series with imports, train and test the model, and forecast total tonnes.
-
-    The drivers are held at their last values. Writes the aligned table and the forecast as CSV,
-    and one JSON document with the metrics, the forecast and the drivers' weights.
-    """
-    model = train_market_model(aligned_market_drivers(spark, data_dir), train_share, horizon)
-    aligned = model.months().where("horizon = 0").select("month_start", TARGET, *ALIGNED_DRIVERS)
-    forecast = model.forecast().select(
-        "month_start", "horizon", "freight", "fx_rate", "enso", "volume_forecast"
-    )
-    results = _results_document(model)
-    with Output(spark, f"{output_folder(spark, output_dir)}/{MARKET_FORECAST}").new_run() as run:
-        formats.write_csv(aligned, f"{run.folder}/aligned")
-        formats.write_csv(forecast, f"{run.folder}/forecast")
-        files.create_text(spark, f"{run.folder}/results.json", json.dumps(results, default=str))
-    errors = results["metrics"].get(MODEL_NAME, {})
-    return formats.read_csv(spark, f"{run.folder}/forecast", _FORECAST_ROW).withColumns(
-        {name: F.lit(errors.get(name)).cast("double") for name in ("mape", "rmse")}
-    )
-
-
-def forecast_chart_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write the market forecast as two chart series that meet at the last actual month.
-
-    A card beside the chart names the best model and the leading drivers. The forecast is made
-    first if the output folder has none.
-    """
-    output_dir = output_folder(spark, output_dir)
-    if Output(spark, f"{output_dir}/{MARKET_FORECAST}").last_run() is None:
-        market_forecast_job(spark, data_dir, output_dir)
-    aligned, forecast, results = read_market_forecast(spark, output_dir)
-    publish_table(_chart_card(results), f"{output_dir}/chart_card")
-
-    in_order = Window.orderBy("month_start")
-    actual, predicted = F.col(TARGET), F.col("volume_forecast")
-    is_joint = F.lead(actual).over(in_order).isNull()
-    segment = F.when(actual.isNull(), "forecast").when(is_joint, "joint").otherwise("history")
-    points = union_all([aligned, forecast]).select(
-        "month_start",
-        F.row_number().over(in_order).alias("point_no"),
-        segment.alias("segment"),
-        actual.alias("history_value"),
-        F.coalesce(predicted, F.when(is_joint, actual)).alias("forecast_value"),
-    )
-    return publish_table(points, f"{output_dir}/chart")
-
-
-def read_market_forecast(
-    spark: SparkSession, output_dir: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The aligned table, the forecast and the results that `market_forecast_job` last wrote."""
-    folder = Output(spark, f"{output_dir}/{MARKET_FORECAST}").current().folder
-    aligned, forecast, results = paths = [
-        f"{folder}/{name}" for name in ("aligned", "forecast", "results.json")
-    ]
-    if missing := [path for path in paths if not files.exists(spark, path)]:
-        raise MissingOutputError(f"The market forecast lacks {missing}; run its job again.")
-    return (
-        formats.read_csv(spark, aligned, _ALIGNED_ROW),
-        formats.read_csv(spark, forecast, _FORECAST_ROW),
-        formats.read_json(spark, results, _RESULTS),
-    )
-
-
 def _fit_ahead(months: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     extended = extend_calendar(months, keys, "month_start", horizon)
     return materialize(fit_additive(extended, keys, "month_start", "tonnes"))
-
-
-def _results_document(model: MarketModel) -> dict:
-    """What a run found: a few models, a few months and a few drivers."""
-    scores = model.scores().orderBy("model").collect()
-    forecast = model.forecast().select("month_start", "horizon", "volume_forecast").collect()
-    return {
-        "run_time": datetime.now(UTC).isoformat(timespec="seconds"),
-        "models": [score.model for score in scores],
-        "metrics": {score.model: {"mape": score.mape, "rmse": score.rmse} for score in scores},
-        "forecast": [month.asDict() for month in forecast],
-        "driver_weights": dict(model.importance().select("driver", "weight").collect()),
-    }
-
-
-def _chart_card(results: DataFrame) -> DataFrame:
-    """The stored results as one row of texts: models by their MAPE, and drivers by their weight."""
-
-    def model_line(entry: Column) -> Column:
-        errors = percent_text(entry["mape"]).alias("mape"), dotted_text(entry["rmse"]).alias("rmse")
-        return F.struct(entry["model"].alias("model"), *errors)
-
-    def driver_line(entry: Column) -> Column:
-        weight = percent_text(-entry["rank"], places=1)
-        return F.struct(entry["driver"].alias("driver"), weight.alias("weight"))
-
-    models = F.expr(
-        """sort_array(transform(map_entries(metrics),
-               entry -> struct(entry.value.mape, entry.key AS model, entry.value.rmse)))"""
-    )
-    drivers = F.expr(
-        """sort_array(transform(map_entries(driver_weights),
-               entry -> struct(-entry.value AS rank, entry.key AS driver)))"""
-    )
-    return results.select(
-        "run_time",
-        F.get(models, 0)["model"].alias("best_model"),
-        F.transform(models, model_line).alias("models"),
-        F.transform(F.slice(drivers, 1, LEADING_DRIVERS), driver_line).alias("leading_drivers"),
-    )

@@ -1,15 +1,15 @@
 """Stored tables that are kept current one batch of deliveries at a time.
 
-A batch is what was received in a span of time, and its id is the end of that span. A run loads
-only what was received after the last batch in the table, so it resumes after a stop, and later
-runs read nothing but new deliveries.
+A run takes the files that have landed since the last one, as a file stream finds them, so earlier
+deliveries are never read again and one that lands out of order isn't missed. Their rows are loaded
+in batches by time of receipt. The table records each batch, so a stopped run resumes after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import month_index, readable_date
@@ -26,10 +26,10 @@ from quaytally.operators.frames import (
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, Agent
 from quaytally.sinks.merge_table import MergeTable
-from quaytally.sources.lineups import agent_schema, raw_lineups, type_lineups
+from quaytally.sources.lineups import raw_lineups, type_lineups
 from quaytally.sources.official import OFFICIAL_TABLE, type_lots
-from quaytally.sources.spans import Span, received_spans
-from quaytally.sources.tables import read_table
+from quaytally.sources.tables import stream_table
+from quaytally.streaming.runner import run_batches
 
 BATCHES = 3
 
@@ -49,13 +49,20 @@ class LineupHistory:
         self.rows = MergeTable(spark, f"{output_dir}/lineup_history", "position_date")
         self.quarantine = MergeTable(spark, f"{output_dir}/lineup_quarantine", "batch_no")
 
-    def load(self, raw: DataFrame, batch_id: str | None) -> None:
-        """Merge one batch of `raw_lineups` rows. Batches may come in any order, or twice."""
-        if batch_id in self.rows.applied_batches():
-            return
+    def load(self, raw: DataFrame, batch_id: str) -> None:
+        """Take in one batch of `raw_lineups` rows. Batches may come in any order, or twice."""
+        self.set_aside(raw, batch_id)
+        self.merge(raw, batch_id)
+
+    def set_aside(self, raw: DataFrame, batch_id: str) -> None:
+        """Quarantine a batch's rows that have no readable position or no port."""
         slotless = raw.where(readable_date("position_date").isNull() | clean_name("port").isNull())
         self.quarantine.append(slotless, batch_id)
 
+    def merge(self, raw: DataFrame, batch_id: str | None) -> None:
+        """Merge a batch's other rows into the positions that they belong to."""
+        if batch_id in self.rows.applied_batches():
+            return
         # Which deliveries are superseded is settled on one narrow row per delivery. The wide rows
         # are then shuffled only to be written, and no slot is ever sorted in one task.
         rows = drop_incomplete(with_clean_names(type_lineups(raw), "port"), "position_date", "port")
@@ -117,9 +124,13 @@ def lineup_delivery_upsert(
 ) -> DataFrame:
     """Load the new line-up deliveries into the `LineupHistory`, and return its slots."""
     history = LineupHistory(spark, output_folder(spark, output_dir))
-    tables = [read_table(spark, data_dir, agent.table, agent_schema(agent)) for agent in agents]
-    for span in _pending_spans(tables, history.rows, batches):
-        history.load(raw_lineups(spark, data_dir, agents, span.read), span.until)
+
+    def load_files(raw: DataFrame, files_id: str) -> None:
+        history.set_aside(raw, files_id)
+        for batch_id, batch in _pending_batches(raw, files_id, history.rows, batches):
+            history.merge(batch, batch_id)
+
+    run_batches(raw_lineups(spark, data_dir, agents, stream_table), history.rows.path, load_files)
     return history.slots()
 
 
@@ -128,16 +139,39 @@ def official_monthly_merge(
 ) -> DataFrame:
     """Fold the new official deliveries into the `MonthlyTotals`, and return those."""
     monthly = MonthlyTotals(spark, output_folder(spark, output_dir))
-    official = read_table(spark, data_dir, OFFICIAL_TABLE)
-    for span in _pending_spans([official], monthly.rows, batches):
-        monthly.load(span.read(spark, data_dir, OFFICIAL_TABLE), span.until)
+
+    def load_files(raw: DataFrame, files_id: str) -> None:
+        for batch_id, batch in _pending_batches(raw, files_id, monthly.rows, batches):
+            monthly.load(batch, batch_id)
+
+    run_batches(stream_table(spark, data_dir, OFFICIAL_TABLE), monthly.rows.path, load_files)
     return monthly.totals()
 
 
-def _pending_spans(sources: Sequence[DataFrame], target: MergeTable, batches: int) -> list[Span]:
-    """The spans after the target's last batch. An empty one creates a target that has no input."""
-    spans = received_spans(sources, max(target.applied_batches(), default=None), batches)
-    return spans if spans or target.exists() else [Span()]
+def _pending_batches(
+    raw: DataFrame, files_id: str, table: MergeTable, count: int
+) -> Iterator[tuple[str | None, DataFrame]]:
+    """What `table` still lacks of one set of files, in up to `count` equal spans of time.
+
+    A batch's id names the set of files and the moment of receipt up to which it reaches. Files
+    without rows give a new table one empty batch, which creates it.
+    """
+    applied = (batch_id.partition("/") for batch_id in table.applied_batches())
+    after = max((until for files, _, until in applied if files == files_id), default=None)
+    pending = raw.where(_received_after(after))
+    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        if not table.exists():
+            yield None, pending
+        return
+    for end in sorted({last, *(last - (last - first) * step / count for step in range(count))}):
+        until = end.isoformat(sep=" ", timespec="microseconds")
+        yield f"{files_id}/{until}", raw.where(_received_after(after) & ~_received_after(until))
+        after = until
+
+
+def _received_after(moment: str | None) -> Column:
+    return F.expr(f"received_at > TIMESTAMP_NTZ '{moment}'") if moment else F.lit(True)
 
 
 def _added_totals(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ class MergeTable:
         self, spark: SparkSession, path: str, partition_by: str, sort_by: Sequence[str] = ()
     ) -> None:
         self.spark = spark
+        self.path = path
         self.partition_by = partition_by
         self._sort_by = sort_by
         self._output = Output(spark, path)
@@ -59,11 +60,11 @@ class MergeTable:
         state = self._output.current().details
         schema = StructType.fromJson(state["schema"])
         folders = [
-            f"{self._output.path}/{run}/{self.partition_by}={value}"
+            f"{self.path}/{run}/{self.partition_by}={value}"
             for value, run in state["partitions"].items()
             if partitions is None or value in partitions
         ]
-        reader = self.spark.read.schema(schema).option("basePath", self._output.path)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
     def merge(

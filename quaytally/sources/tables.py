@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from quaytally.session import task_count
 from quaytally.sinks.files import modified_at
 
 SCHEMAS = {
@@ -30,6 +31,7 @@ SCHEMAS = {
     "port_pages": """page_id bigint, url string, page_kind string, fetched_at timestamp_ntz,
         html_bytes binary""",
 }
+_BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
 
 class SourceError(ValueError):
@@ -63,10 +65,16 @@ def stream_table(
     schema: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a raw table as a stream of the files that land in it."""
+    """Read a raw table as a stream of the files that land in it.
+
+    A backlog is cut into micro-batches of `files_per_batch` files, or else of a size that suits
+    the cluster.
+    """
     reader = spark.readStream.schema(read_table(spark, data_dir, name, schema).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
     # A file stream takes a folder or a pattern; the braces make a lone file a pattern too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

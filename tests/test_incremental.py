@@ -1,9 +1,10 @@
 """Stored tables don't depend on how their input was batched, ordered, repeated or interrupted."""
 
-import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +18,6 @@ from quaytally.jobs.incremental import (
 )
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sources.lineups import raw_lineups
-from quaytally.sources.spans import received_spans
 from quaytally.sources.tables import read_table
 from quaytally.streaming.manoeuvres import stream_manoeuvre_board
 from quaytally.streaming.rain import stream_rain_hourly_upsert, stream_rain_spells
@@ -57,7 +57,7 @@ def test_a_stopped_stream_loses_and_doubles_nothing(
 @pytest.mark.parametrize("job", [official_monthly_merge, lineup_delivery_upsert])
 def test_a_stopped_load_resumes(spark, awkward_dir, out, job, stop_after_next_write):
     stop_after_next_write()
-    with pytest.raises(InterruptedError):
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, awkward_dir, out)
     job(spark, awkward_dir, out, batches=2)
     assert_matches_definition(job(spark, awkward_dir, out).toArrow(), awkward_dir, job.__name__)
@@ -138,14 +138,13 @@ def test_an_official_batch_offered_twice_counts_once(spark, tables, out):
     assert rows_of(monthly.totals(), "lots", "tonnes", "late_tonnes") == [(2, 200.0, 200.0)]
 
 
-def test_a_span_does_not_open_the_files_of_earlier_deliveries(spark, tmp_path):
-    land(tmp_path, official_imports=[lot("OLD", received_at=datetime(2026, 5, 1))])
-    [old_file] = Path(tmp_path).glob("*/*.parquet")
-    os.utime(old_file, (0, 0))
-    data_dir = land(tmp_path, official_imports=[lot("NEW", received_at=datetime(2026, 6, 1))])
-    [span] = received_spans([read_table(spark, data_dir, "official_imports")], "2026-05-01", 3)
+def test_earlier_files_are_not_reread_and_stragglers_are_not_missed(spark, tmp_path, out):
+    data_dir = land(tmp_path, official_imports=[lot(volume=100, received_at=datetime(2026, 7, 1))])
+    official_monthly_merge(spark, data_dir, out)
 
-    # Made-up damage: reading this file would now fail.
-    old_file.write_bytes(b"no longer Parquet")
-    os.utime(old_file, (0, 0))
-    assert rows_of(span.read(spark, data_dir, "official_imports"), "product") == [("NEW",)]
+    # The file that is in already is altered, which would show if it were read again.
+    [loaded] = Path(data_dir, "official_imports.parquet").iterdir()
+    pq.write_table(pa.concat_tables([pq.read_table(loaded)] * 5), loaded)
+    land(tmp_path, official_imports=[lot(volume=-30, received_at=datetime(2026, 6, 1))])
+    totals = official_monthly_merge(spark, data_dir, out)
+    assert rows_of(totals, "lots", "tonnes", "late_tonnes") == [(2, 70.0, 100.0)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import add_months
-from quaytally.jobs.forecasts import forecast_chart_job, market_forecast_job, read_market_forecast
+from quaytally.jobs.market import forecast_chart_job, market_forecast_job, read_market_forecast
 from quaytally.plans.market import ALIGNED_DRIVERS, aligned_market_drivers
 from quaytally.plans.market_model import model_comparison_card, train_market_model
 from quaytally.session import materialize

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 from pathlib import Path
 from urllib.parse import urljoin
@@ -15,6 +16,7 @@ from quaytally.jobs.publications import (
 from quaytally.plans.publications import report_link_harvest
 from quaytally.sinks.outputs import Output, read_published, read_run
 from quaytally.sources.pages import LINEUP_TARGETS
+from quaytally.streaming.manoeuvres import stream_manoeuvre_board
 from tests.support import in_order, page, rows_of, run_sql
 
 BULK, GENERAL = LINEUP_TARGETS
@@ -133,6 +135,22 @@ def test_planned_moves_equal_brute_force(spark, sample_dir):
     assert rows_of(pilot_manoeuvres_job(spark, sample_dir)) == in_order(expected)
 
 
+def test_the_board_equals_brute_force(spark, sample_dir):
+    listings = defaultdict(list)
+    for row, parsed in read_pages(sample_dir, "pilotage", "cp1252"):
+        for header, *moves in parsed.tables[1:2]:
+            for row_no, move in enumerate(dict(zip(header, cells)) for cells in moves):
+                shown = [move.get(name) for name in ("Data", "Hora", "Berço", "Situação")]
+                key = row["url"], move["Navio"], move["Manobra"]
+                listings[key].append((row["fetched_at"], row["page_id"], row_no, shown))
+    expected = [
+        (*key, *max(seen)[3], max(seen)[0], len({listing[1] for listing in seen}))
+        for key, seen in listings.items()
+        if all(key)
+    ]
+    assert rows_of(stream_manoeuvre_board(spark, sample_dir)) == in_order(expected)
+
+
 def test_moves_in_sloppy_markup(spark, tables, out):
     moves = """<!-- <table></table> --><TABLE><thead><TR><TH>Navio<TH>Vazia<th title="a>b"> </thead>
         <tr><td>&nbsp;<td><td></td><td>surplus</td>
