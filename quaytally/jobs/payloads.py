@@ -98,6 +98,9 @@ def dashboard_payload_job(
 def read_payload(spark: SparkSession, output_dir: str, *fields: str) -> DataFrame:
     """The `dataset` and the given fields, as text, of every record of the stored payload."""
     folder = Output(spark, f"{output_dir}/{PAYLOAD}").current().folder
+    if not fields:
+        # A record is a line, so telling its dataset needs no parsing.
+        return spark.read.text(f"{folder}/data").select("dataset")
     schema = ", ".join(f"{quoted(field)} string" for field in dict.fromkeys(["dataset", *fields]))
     return formats.read_json(spark, f"{folder}/data", schema)
 

@@ -73,6 +73,7 @@ def recursive_lag_forecast(spark: SparkSession, data_dir: str, *, horizon: int =
     )
     products = product_sums(lagged, lagged.columns).get(())
     if products is None:
+        # With nothing to fit on there is no forecast; the plan below only supplies the columns.
         series, products = series.limit(0), np.eye(len(LAGS) + 2)
 
     earlier = [f"element_at(so_far, -{lag})" for lag in LAGS]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ _TOKEN = re.compile(
 _OBJECT = re.compile(
     rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL
 )
+# The drawing operators that begin a new line of text, that show text, and that paint a path.
+_NEXT_LINE = {"Td", "TD", "T*", "'", '"'}
+_SHOW = {"Tj", "TJ", "'", '"'}
+_PAINT = {"S", "s", "f", "F", "f*", "B", "B*", "b", "b*"}
 # What a damaged or unsupported file raises while it is read.
 _DAMAGE = (LookupError, ValueError, TypeError, AttributeError, RecursionError, zlib.error)
 # A glyph's width, in thousandths of the font size, where the font doesn't list it.
@@ -42,9 +47,11 @@ def page_marks(files: DataFrame) -> DataFrame:
 
 def _marks(doc_id: int, content: bytes) -> Iterator[tuple]:
     try:
-        for page_no, (program, fonts) in enumerate(_pages(content)):
-            for (x0, y0, _), (x1, y1, _), text in _drawn(program, fonts):
-                yield doc_id, page_no, *sorted((x0, x1)), *sorted((y0, y1)), text, None
+        for page_no, (program, fonts) in enumerate(_Document(content).pages()):
+            steps = list(_steps(program))
+            for corners, text in chain(_texts(steps, fonts), _lines(steps)):
+                xs, ys, _ = np.sort(corners.T).tolist()
+                yield doc_id, page_no, *xs, *ys, text, None
     except _DAMAGE as error:
         yield doc_id, None, None, None, None, None, None, f"{type(error).__name__}: {error}"
 
@@ -68,103 +75,139 @@ def _values(source: bytes) -> list:
     return levels[0]
 
 
-def _pages(content: bytes) -> Iterator[tuple[list, dict]]:
-    """Each page's drawing program, and its fonts by name."""
-    objects, streams = {}, {}
-
-    def get(value):
-        return objects[value] if isinstance(value, int) else value
-
-    def unpacked(link: int) -> bytes:
-        return zlib.decompress(streams[link]) if "/Filter" in objects[link] else streams[link]
-
-    def walk(node: dict, resources: dict) -> Iterator[tuple[list, dict]]:
-        resources = get(node.get("/Resources", resources))
-        for kid in get(node.get("/Kids", [])):
-            yield from walk(get(kid), resources)
+class _Document:
+    """A file's numbered objects, found by scanning it, so its index may be missing or wrong."""
+
+    def __init__(self, content: bytes) -> None:
+        roots = re.findall(rb"/Root\s+(\d+)", content)
+        if not roots or b"/Encrypt" in content:
+            raise ValueError("not a complete, unencrypted PDF file")
+        self.root, self.objects, self.streams = int(roots[-1]), {}, {}
+        for number, body, stream in _OBJECT.findall(content):
+            link = int(number)
+            self.objects[link], self.streams[link] = _values(body)[0], stream
+            if stream and self.objects[link].get("/Type") == "/ObjStm":
+                # A packed stream has each object's number and offset, and then the objects.
+                packed, index = _values(self.stream(link)), 2 * int(self.objects[link]["/N"])
+                self.objects.update(zip(map(int, packed[:index:2]), packed[index:]))
+
+    def get(self, node: dict, key: str, default=None):
+        """An entry of a dictionary, following it if it is a link."""
+        value = node.get(key, default)
+        return self.objects[value] if isinstance(value, int) else value
+
+    def stream(self, link: int) -> bytes:
+        """An object's stream, unpacked."""
+        is_packed = "/Filter" in self.objects[link]
+        return zlib.decompress(self.streams[link]) if is_packed else self.streams[link]
+
+    def pages(self, node: dict | None = None, resources: dict | None = None) -> Iterator[tuple]:
+        """Each page's drawing program and its fonts by name; pages inherit their resources."""
+        node = node or self.get(self.objects[self.root], "/Pages")
+        resources = self.get(node, "/Resources", resources or {})
+        for kid in self.get(node, "/Kids", []):
+            yield from self.pages(self.objects[kid], resources)
         if node["/Type"] == "/Page":
-            parts = node.get("/Contents", [])
-            parts = get(parts) if isinstance(get(parts), list) else [parts]
-            named = get(resources.get("/Font", {})).items()
-            fonts = {name: _font(get(font), get, unpacked) for name, font in named}
-            yield _values(b"\n".join(map(unpacked, parts))), fonts
-
-    if b"/Encrypt" in content or not (roots := re.findall(rb"/Root\s+(\d+)", content)):
-        raise ValueError("not a complete, unencrypted PDF file")
-    for found in _OBJECT.finditer(content):
-        link = int(found[1])
-        objects[link], streams[link] = _values(found[2])[0], found[3]
-        if found[3] and objects[link].get("/Type") == "/ObjStm":
-            packed, count = _values(unpacked(link)), int(objects[link]["/N"])
-            objects.update(zip(map(int, packed[: 2 * count : 2]), packed[2 * count :]))
-    return walk(get(objects[int(roots[-1])]["/Pages"]), {})
-
-
-def _font(font: dict, get: Callable, unpacked: Callable) -> Callable[[bytes], tuple[str, float]]:
-    """A function from a string's bytes to its text and its width as a share of the font size."""
-    letters = dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
-    mapping = unpacked(font["/ToUnicode"]) if "/ToUnicode" in font else b""
-    for kind, entries in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", mapping):
-        items, step = _values(entries), 2 if kind == b"char" else 3
-        for *ends, target in zip(*[iter(items)] * step):
-            for at, code in enumerate(range(int.from_bytes(ends[0]), int.from_bytes(ends[-1]) + 1)):
-                text, shift = (target[at], 0) if isinstance(target, list) else (target, at)
-                first = text.decode("utf-16-be")
-                letters[code] = first[:-1] + chr(ord(first[-1]) + shift)
-    widths = dict(enumerate(get(font.get("/Widths", [])), int(font.get("/FirstChar", 0))))
-
-    def decode(string: bytes) -> tuple[str, float]:
-        codes = np.frombuffer(string, ">u2").tolist() if font["/Subtype"] == "/Type0" else string
-        width = sum(widths.get(code, _USUAL_WIDTH) for code in codes) / 1000
-        return "".join(letters.get(code, "\ufffd") for code in codes), width
-
-    return decode
-
-
-def _drawn(program: list, fonts: dict) -> Iterator[tuple]:
-    """Two opposite corners and the text, if any, of each string shown and each segment painted."""
-    page, line, saved, path, operands = np.eye(3), np.eye(3), [], [], []
-    font, size, leading, advance, pen = None, 0.0, 0.0, 0.0, None
+            contents, named = self.get(node, "/Contents", []), self.get(resources, "/Font", {})
+            parts = contents if isinstance(contents, list) else [node["/Contents"]]
+            fonts = {name: self.font(self.get(named, name)) for name in named}
+            yield _values(b"\n".join(map(self.stream, parts))), fonts
+
+    def font(self, font: dict) -> Callable[[bytes], tuple[str, float]]:
+        """A function from a string's bytes to its text, and its width in font sizes."""
+        letters = dict(enumerate(bytes(range(256)).decode("cp1252", "replace")))
+        if "/ToUnicode" in font:
+            letters.update(_unicode_map(self.stream(font["/ToUnicode"])))
+        widths = dict(enumerate(self.get(font, "/Widths", []), int(font.get("/FirstChar", 0))))
+
+        def decode(string: bytes) -> tuple[str, float]:
+            two_bytes = font["/Subtype"] == "/Type0"
+            codes = np.frombuffer(string, ">u2").tolist() if two_bytes else string
+            width = sum(widths.get(code, _USUAL_WIDTH) for code in codes) / 1000
+            return "".join(letters.get(code, "\ufffd") for code in codes), width
+
+        return decode
+
+
+def _unicode_map(source: bytes) -> Iterator[tuple[int, str]]:
+    """The text of each character code, which a font lists one by one or as ranges."""
+    for kind, entries in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", source):
+        items, length = _values(entries), 2 if kind == b"char" else 3
+        for start in range(0, len(items), length):
+            *codes, target = items[start : start + length]
+            first, last = int.from_bytes(codes[0]), int.from_bytes(codes[-1])
+            for at in range(last - first + 1):
+                encoded, shift = (target[at], 0) if isinstance(target, list) else (target, at)
+                text = encoded.decode("utf-16-be")
+                yield first + at, text[:-1] + chr(ord(text[-1]) + shift)
+
+
+def _steps(program: list) -> Iterator[tuple[str, list, np.ndarray]]:
+    """Each operator with its operands, and the matrix that then maps points onto the page."""
+    to_page, operands = [np.eye(3)], []
     for value in program:
         if not isinstance(value, str) or value.startswith("/"):
             operands.append(value)
             continue
-        if value in ("T*", "'", '"', "Td", "TD"):
-            dx, dy = operands if value in ("Td", "TD") else (0, -leading)
-            line, advance = _matrix(1, 0, 0, 1, dx, dy) @ line, 0.0
-        match value, operands:
-            case "q", _:
-                saved.append((page, font, size, leading))
-            case "Q", _:
-                page, font, size, leading = saved.pop()
-            case "cm", _:
-                page = _matrix(*operands) @ page
-            case "BT" | "Tm", _:
-                line, advance = _matrix(*operands) if operands else np.eye(3), 0.0
-            case "Tf", [name, size]:
-                font = fonts[name]
-            case "TL" | "TD", [*_, step]:
-                leading = step if value == "TL" else -step
-            case "Tj" | "TJ" | "'" | '"', [*_, shown]:
-                for piece in shown if isinstance(shown, list) else [shown]:
-                    text, width = font(piece) if isinstance(piece, bytes) else ("", -piece / 1000)
-                    start, advance = advance, advance + width * size
-                    if text.strip():
-                        yield *([[start, 0, 1], [advance, size, 1]] @ line @ page).tolist(), text
-            case "m" | "l", [x, y]:
-                path += [[pen, [x, y, 1]]] if value == "l" else []
-                pen = [x, y, 1]
-            case "re", [x, y, width, height]:
-                right, top = x + width, y + height
-                corners = [[x, y, 1], [right, y, 1], [right, top, 1], [x, top, 1]]
-                path += [[corners[at - 1], corners[at]] for at in range(4)]
-            case "S" | "s" | "f" | "F" | "f*" | "B" | "B*" | "b" | "b*", _:
-                yield from ((*(ends @ page).tolist(), None) for ends in path)
-                path = []
-            case "n", _:
-                path = []
+        if value == "q":
+            to_page.append(to_page[-1])
+        elif value == "Q":
+            to_page.pop()
+        elif value == "cm":
+            to_page[-1] = _matrix(*operands) @ to_page[-1]
+        yield value, operands, to_page[-1]
         operands = []
 
 
+def _texts(steps: list, fonts: dict) -> Iterator[tuple[np.ndarray, str]]:
+    """Two opposite corners, and the text, of each string that is shown."""
+    font, size, leading, saved = None, 0.0, 0.0, []
+    line, advance = np.eye(3), 0.0
+    for operator, operands, to_page in steps:
+        if operator == "q":
+            saved.append((font, size, leading))
+        elif operator == "Q":
+            font, size, leading = saved.pop()
+        elif operator == "Tf":
+            font, size = fonts[operands[0]], operands[1]
+        elif operator in ("TL", "TD"):
+            leading = operands[0] if operator == "TL" else -operands[1]
+
+        if operator in ("BT", "Tm"):
+            line, advance = _matrix(*operands) if operands else np.eye(3), 0.0
+        elif operator in _NEXT_LINE:
+            dx, dy = operands if operator in ("Td", "TD") else (0, -leading)
+            line, advance = _matrix(1, 0, 0, 1, dx, dy) @ line, 0.0
+
+        if operator in _SHOW:
+            # Numbers between the strings move the pen back, in thousandths of the font size.
+            for piece in operands[0] if operator == "TJ" else operands[-1:]:
+                text, width = font(piece) if isinstance(piece, bytes) else ("", -piece / 1000)
+                start, advance = advance, advance + width * size
+                if text.strip():
+                    yield [[start, 0, 1], [advance, size, 1]] @ line @ to_page, text
+
+
+def _lines(steps: list) -> Iterator[tuple[np.ndarray, None]]:
+    """The ends of each straight segment that is painted; a path that only clips is not."""
+    path, pen = [], None
+    for operator, operands, to_page in steps:
+        if operator == "m":
+            pen = [*operands, 1]
+        elif operator == "l":
+            path.append([pen, [*operands, 1]])
+            pen = [*operands, 1]
+        elif operator == "re":
+            left, bottom, width, height = operands
+            right, top = left + width, bottom + height
+            corners = [[left, bottom, 1], [right, bottom, 1], [right, top, 1], [left, top, 1]]
+            path += [[corners[at - 1], corners[at]] for at in range(4)]
+        elif operator in _PAINT:
+            yield from ((ends @ to_page, None) for ends in path)
+            path = []
+        elif operator == "n":
+            path = []
+
+
 def _matrix(a: float, b: float, c: float, d: float, e: float, f: float) -> np.ndarray:
     return np.array([[a, b, 0.0], [c, d, 0.0], [e, f, 1.0]])

@@ -14,11 +14,13 @@ RAIN_TABLE = "rain_responses"
 # The service's names for a record's day, its hour and its rain in millimetres.
 DAY_FIELD, HOUR_FIELD, RAIN_FIELD = "DT_MEDICAO", "HR_MEDICAO", "CHUVA"
 
+MILLIMETRES = "DECIMAL(18,9)"
+
 _RESPONSE = ["response_id", "station", "port", "start_day", "end_day", "fetched_at", "http_status"]
 
 
-def rain_records(responses: DataFrame) -> DataFrame:
-    """Each record's `rain_date` and `hour_no`, null if unreadable, and its exact `rain_mm`, or 0.
+def rain_records(responses: DataFrame, rain_type: str = MILLIMETRES) -> DataFrame:
+    """Each record's `rain_date` and `hour_no`, null if unreadable, and its `rain_mm`, or 0.
 
     An unusable response gives one row, with its `problem`.
     """
@@ -28,7 +30,7 @@ def rain_records(responses: DataFrame) -> DataFrame:
     typed = {
         "rain_date": readable_date(DAY_FIELD),
         "hour_no": F.when(hour.isin(whole_hours), hour.substr(1, 2).try_cast("int")),
-        "rain_mm": number_or_zero(RAIN_FIELD),
+        "rain_mm": number_or_zero(RAIN_FIELD, rain_type),
     }
     return unpack_responses(responses, fields).withColumns(typed).drop(*fields)
 

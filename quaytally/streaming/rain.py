@@ -36,15 +36,16 @@ def stream_rain_hourly_upsert(
     hours = MergeTable(spark, path, "month_start", sort_by=_HOUR)
     unusable = MergeTable(spark, f"{output_dir}/rain_unusable", "batch_no")
 
-    def store(records: DataFrame, batch_id: str) -> None:
+    def store(responses: DataFrame, batch_id: str) -> None:
+        records = rain_records(responses, rain_type="DOUBLE")
         unusable.append(skipped_responses(records), batch_id)
-        readings = records.where("rain_date IS NOT NULL AND hour_no IS NOT NULL").selectExpr(
-            *_HOUR, *FETCH_ORDER, "double(rain_mm)", "trunc(rain_date, 'month') AS month_start"
+        readings = drop_incomplete(records, "rain_date", "hour_no").select(
+            *_HOUR, *FETCH_ORDER, "rain_mm", F.trunc("rain_date", "month").alias("month_start")
         )
         hours.merge(readings, lambda rows: latest_per_key(rows, _HOUR, FETCH_ORDER), batch_id)
 
-    responses = stream_table(spark, data_dir, RAIN_TABLE, files_per_batch=files_per_batch)
-    run_batches(rain_records(responses), path, store)
+    stream = stream_table(spark, data_dir, RAIN_TABLE, files_per_batch=files_per_batch)
+    run_batches(stream, path, store)
     return hours.read().select(*_HOUR, "rain_mm", "response_id")
 
 

@@ -78,6 +78,7 @@ def test_links_in_sloppy_markup(spark, tables):
     found = {
         "/x.pdf": f"<!--<a href=old>{label}</a>--><a name=top>{label}</a><A\nHREF = /x.pdf>{label}",
         "/y?a=1&b=2": f"<a title='a > href=no' data-href=no href='../y?a=1&amp;b=2'>{label}</A>",
+        "/r?a=1&region=2": f"<a href=//port.example/r?a=1&region=2>{label}",
         "/ops/z 1": f'<a href="z 1">&nbsp;<b>Line up</b> de carga g&#101;ral\n<a href=old>{label}',
         "/ops/notices": f"<script><a href=no>{label}</script><abbr href=no>{label}<a href>{label}",
     }
