@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +18,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def mentions_any(column: str, texts: Iterable[str]) -> Column:
+    """Whether a text column contains one of `texts`. Unlike a parse, this test reaches the scan."""
+    return reduce(or_, (F.col(quoted(column)).contains(text) for text in texts), F.lit(False))
+
+
 def clean_name(column: str) -> Column:
     """A name without padding and in upper case, accents kept; null if nothing is left."""
     return F.expr(f"nullif(upper(trim({quoted(column)})), '')")

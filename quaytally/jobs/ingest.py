@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quaytally.files import exists
 from quaytally.functions.markup import decode_utf8
 from quaytally.functions.text import quoted
 from quaytally.operators.frames import broadcast_if_small, literal_frame, union_all
 from quaytally.operators.page_layout import table_rows
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, Agent
-from quaytally.sinks.files import exists
 from quaytally.sinks.outputs import Output, set_aside
 from quaytally.sources.documents import ROWS_TABLE
 from quaytally.sources.lineups import agent_schema

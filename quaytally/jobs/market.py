@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaytally import files
 from quaytally.functions.numbers import dotted_text, percent_text
 from quaytally.operators.frames import union_all
 from quaytally.plans.market import ALIGNED_DRIVERS, TARGET, aligned_market_drivers
@@ -19,7 +20,7 @@ from quaytally.plans.market_model import (
 )
 from quaytally.session import output_folder
 from quaytally.settings import TRAIN_SHARE
-from quaytally.sinks import files, formats
+from quaytally.sinks import formats
 from quaytally.sinks.outputs import MissingOutputError, Output, publish_table
 
 MARKET_FORECAST = "market_forecast"

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quaytally import files
 from quaytally.functions.dates import week_stamp
 from quaytally.functions.numbers import number_or_zero, reported_tonnes
 from quaytally.functions.text import quoted
@@ -27,9 +28,9 @@ from quaytally.plans.nutrients import as_records
 from quaytally.plans.panels import DEFAULT_SEARCH, PLANNING_AGENTS
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, MAIN_AGENT, RUN_DATE, Agent, names_of
-from quaytally.sinks import files, formats
+from quaytally.sinks import formats
 from quaytally.sinks.outputs import Output
-from quaytally.sources.lineups import agent_schema, raw_lineups, read_lineups, type_lineups
+from quaytally.sources.lineups import agent_schema, read_lineups
 from quaytally.sources.official import OFFICIAL, OFFICIAL_TABLE, read_lots
 from quaytally.sources.tables import read_table
 
@@ -175,8 +176,9 @@ def search_export(
     agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
     """Write the line-up rows that match a search as CSV files, their text exactly as it came."""
-    lineups = type_lineups(raw_lineups(spark, data_dir, agents), tonnes_type="DOUBLE")
+    matches = search.apply(read_lineups(spark, data_dir, agents, etb_years=search.etb_years))
+    columns = [F.col(name).cast(data_type) for name, data_type in _EXPORTED_ROW.items()]
     with Output(spark, f"{output_folder(spark, output_dir)}/search").new_run() as run:
-        formats.write_csv(search.apply(lineups).select(*_EXPORTED_ROW), f"{run.folder}/rows")
+        formats.write_csv(matches.select(*columns), f"{run.folder}/rows")
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _EXPORTED_ROW.items())
     return formats.read_csv(spark, f"{run.folder}/rows", schema)

@@ -20,7 +20,8 @@ SELECT agent, position_date, month_start,
        count(product) AS products,
        round_even(coalesce(sum(lineup), 0), 2)::DOUBLE AS volume_lineup,
        round_even(coalesce(sum(official), 0), 2)::DOUBLE AS volume_official,
-       round_even(CASE WHEN sum(official) > 0 THEN sum(abs(lineup - official)) / sum(official)
-                       ELSE 0 END, 4)::DOUBLE AS wape
+       round_even(round(1e4 *
+           CASE WHEN sum(official) > 0 THEN sum(abs(lineup - official)) / sum(official)
+                ELSE 0 END, 6), 0) / 1e4 AS wape
 FROM comparisons LEFT JOIN cells USING (agent, position_date, lead_months)
 GROUP BY ALL

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from quaytally.functions.text import clean_name
 from quaytally.operators.frames import drop_incomplete
 
+# A longer range skips too little to be worth one more text test per year.
+_MAX_PUSHED_YEARS = 10
+
 
 @dataclass(frozen=True)
 class Search:
@@ -26,6 +29,14 @@ class Search:
     ports: Sequence[str] = ()
     agents: Sequence[str] = ()
 
+    @property
+    def etb_years(self) -> Sequence[int]:
+        """The years of a closed range of a few years, by which a scan can skip the others."""
+        if not (self.first_etb and self.last_etb):
+            return ()
+        years = range(self.first_etb.year, self.last_etb.year + 1)
+        return years if len(years) <= _MAX_PUSHED_YEARS else ()
+
     def apply(self, lineups: DataFrame) -> DataFrame:
         """The typed line-up rows that match, unchanged."""
         chosen = {"product": self.products, "port": self.ports, "agent": self.agents}

@@ -47,7 +47,7 @@ def sop_grid(
     """
     months = [add_months(position.replace(day=1), step - 1) for step in range(len(period_agents))]
     agents = list(dict.fromkeys(agent for chosen in period_agents for agent in chosen))
-    lineups = read_lineups(spark, data_dir, agents, position)
+    lineups = read_lineups(spark, data_dir, agents, [position])
     in_period = [
         (F.col("month_start") == month) & F.col("agent").isin(names_of(chosen))
         for month, chosen in zip(months, period_agents)
@@ -85,7 +85,7 @@ def agent_volume_cards(
 ) -> DataFrame:
     """One card per agent for a position: tonnes, distinct counts and its leading products."""
     rows = Search(products=products, ports=ports).apply(
-        read_lineups(spark, data_dir, agents, position)
+        read_lineups(spark, data_dir, agents, [position])
     )
     # One row per agent, and one for each of its vessels, ports and products.
     members = ["vessel_id", "port", "product"]
@@ -148,7 +148,7 @@ def search_breakdowns(
 
     Every `breakdown` adds up to the total row, of whose tonnes `tonnes_share` is the share.
     """
-    rows = search.apply(read_lineups(spark, data_dir, agents))
+    rows = search.apply(read_lineups(spark, data_dir, agents, etb_years=search.etb_years))
     matches = with_clean_names(rows, "port", "product")
     # A cargo recurs under many positions, so the rows shrink before they fan out five ways.
     cargoes = matches.groupBy("port", "product", "month_start", "agent", "vessel_id").agg(

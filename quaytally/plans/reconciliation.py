@@ -44,7 +44,7 @@ def lineup_reconciliation(
     """
     official_month = date(year, month, 1)
     arrives = F.col("month_start") == official_month if match_year else F.month("etb") == month
-    lineups = read_lineups(spark, data_dir, agents, position).where(arrives)
+    lineups = read_lineups(spark, data_dir, agents, [position]).where(arrives)
     return reconcile(lineups, read_lots(spark, data_dir, [official_month]), names_of(agents))
 
 
@@ -105,7 +105,7 @@ def port_reconciliation(
     """Each agent's error port by port, under clean names; `place` 1 knows the port best."""
     official_month = date(year, month, 1)
     keys = ["port", "product"]
-    lineups = read_lineups(spark, data_dir, agents, position)
+    lineups = read_lineups(spark, data_dir, agents, [position])
     lineups = require_clean_names(lineups.where(F.col("month_start") == official_month), *keys)
     lots = require_clean_names(read_lots(spark, data_dir, [official_month]), *keys)
     ports = (

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import add_months
@@ -26,9 +26,8 @@ from quaytally.operators.reconcile import (
     share_of_official,
     volume_totals,
 )
-from quaytally.session import materialize
 from quaytally.settings import AGENTS, Agent, names_of
-from quaytally.sources.lineups import position_calendar, read_lineups, read_positions
+from quaytally.sources.lineups import position_calendar, read_lineups
 from quaytally.sources.official import OFFICIAL, official_months, read_lots
 
 _CELL = ["month_start", "port", "product"]
@@ -42,9 +41,10 @@ def position_reliability(
     agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
     """The error of every position, or of one, against the official month before it."""
-    months = [add_months(position, -1)] if position else []
-    lineups = read_lineups(spark, data_dir, agents, position)
-    return score_positions(lineups, read_lots(spark, data_dir, months), leads=[-1]).select(
+    positions = [position] if position else []
+    lineups = read_lineups(spark, data_dir, agents, positions)
+    lots = read_lots(spark, data_dir, [add_months(day, -1) for day in positions])
+    return score_positions(lineups, lots, leads=[-1]).select(
         "agent",
         "position_date",
         "month_start",
@@ -138,10 +138,11 @@ def agent_blend_weights(
     """
     names = names_of(agents)
     schema = "agent string, weight double, cell_count bigint, agent_rmse double, blend_rmse double"
-    errors = _outlook_errors(spark, data_dir, agents)
-    products = product_sums(errors, names).get(())
-    if products is None:
+    outlooks = _outlooks(spark, data_dir, agents)
+    matrices = outlooks and product_sums(_outlook_errors(spark, data_dir, agents, outlooks), names)
+    if not matrices:
         return literal_frame(spark, [], schema)
+    [products] = matrices.values()
     cells = products[0, 0]
     mean_products = products[1:, 1:] / cells
     weights = best_mixture(mean_products)
@@ -153,22 +154,30 @@ def agent_blend_weights(
     return literal_frame(spark, rows, schema)
 
 
-def _outlook_errors(spark: SparkSession, data_dir: str, agents: Sequence[Agent]) -> DataFrame:
-    """Per month, port and product, a column for each agent: its outlook minus official tonnes."""
+def _outlooks(spark: SparkSession, data_dir: str, agents: Sequence[Agent]) -> list[Row]:
+    """The `position_date` that is each agent's outlook, one row per `agent` and `month_start`."""
     month_ahead = F.add_months(F.trunc("position_date", "month"), 1)
-    # One row per agent and month, so it is safe to broadcast.
-    outlooks = materialize(
+    return (
         position_calendar(spark, data_dir, agents)
         .groupBy("agent", month_ahead.alias("month_start"))
         .agg(F.max("position_date").alias("position_date"))
         .withColumn("agents", F.count("*").over(Window.partitionBy("month_start")))
         .where(F.col("agents") == len(agents))
         .join(F.broadcast(official_months(spark, data_dir)), "month_start", "left_semi")
+        .select("agent", "month_start", "position_date")
+        .collect()
     )
-    listed = read_positions(spark, data_dir, outlooks, agents)
-    dated = drop_incomplete(listed, "position_date", "month_start")
-    announced = dated.where(F.col("month_start") == month_ahead)
-    cleared = read_lots(spark, data_dir).join(F.broadcast(outlooks), "month_start", "left_semi")
+
+
+def _outlook_errors(
+    spark: SparkSession, data_dir: str, agents: Sequence[Agent], outlooks: Sequence[Row]
+) -> DataFrame:
+    """Per month, port and product, a column for each agent: its outlook minus official tonnes."""
+    positions = sorted({outlook.position_date for outlook in outlooks})
+    chosen = literal_frame(spark, outlooks, "agent string, month_start date, position_date date")
+    listed = drop_incomplete(read_lineups(spark, data_dir, agents, positions), "month_start")
+    announced = listed.join(F.broadcast(chosen), chosen.columns, "left_semi")
+    cleared = read_lots(spark, data_dir, sorted({outlook.month_start for outlook in outlooks}))
     sides = [
         announced.select(*_CELL, "tonnes", "agent"),
         cleared.select(*_CELL, "tonnes", F.lit(OFFICIAL).alias("agent")),

@@ -28,5 +28,5 @@ SELECT agent, product, is_total,
        round_even(lineup, 2)::DOUBLE AS volume_lineup,
        round_even(official, 2)::DOUBLE AS volume_official,
        round_even(lineup - official, 2)::DOUBLE AS discrepancy,
-       round_even(share, 4)::DOUBLE AS pct_disc
+       round_even(round(1e4 * share, 6), 0) / 1e4 AS pct_disc
 FROM lines

@@ -24,6 +24,7 @@ SELECT agent, port,
        round_even(lineup, 2)::DOUBLE AS volume_lineup,
        round_even(official, 2)::DOUBLE AS volume_official,
        round_even(miss, 2)::DOUBLE AS abs_error,
-       round_even(CASE WHEN official > 0 THEN miss / official ELSE 0 END, 4)::DOUBLE AS wape,
+       round_even(round(1e4 *
+           CASE WHEN official > 0 THEN miss / official ELSE 0 END, 6), 0) / 1e4 AS wape,
        row_number() OVER (PARTITION BY port ORDER BY round_even(miss, 2), agent)::INT AS place
 FROM ports

@@ -16,8 +16,9 @@ SELECT port, month_start, product,
        round_even(stated, 2)::DOUBLE AS tonnes_port,
        round_even(official, 2)::DOUBLE AS tonnes_official,
        round_even(stated - official, 2)::DOUBLE AS discrepancy,
-       round_even(CASE WHEN official > 0 THEN (stated - official) / official
-                       WHEN stated > 0 THEN 1 ELSE 0 END, 4)::DOUBLE AS pct_disc
+       round_even(round(1e4 *
+           CASE WHEN official > 0 THEN (stated - official) / official
+                WHEN stated > 0 THEN 1 ELSE 0 END, 6), 0) / 1e4 AS pct_disc
 FROM (SELECT port, month_start, product,
              coalesce(p.weight, 0) AS stated, coalesce(c.weight, 0) AS official
       FROM published p FULL JOIN cleared c USING (port, month_start, product))

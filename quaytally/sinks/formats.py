@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StructType, TimestampNTZType, TimestampType
 
+from quaytally import files
 from quaytally.functions.text import quoted
-from quaytally.sinks import files
 
 # RFC 4180 quoting, with padding kept.
 _CSV_OPTIONS = {

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaytally.sinks import files
+from quaytally import files
 from quaytally.sinks.outputs import Output
 
 

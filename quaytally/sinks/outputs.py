@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaytally.sinks import files
+from quaytally import files
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import local_number
 from quaytally.operators.cell_tables import cell_under, one_line_cells, tidy_cells, under_header
-from quaytally.operators.frames import computed_once
+from quaytally.operators.frames import broadcast_if_small, computed_once
 
 ROWS_TABLE = "report_rows"
 
@@ -75,6 +75,7 @@ def linked_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
     Nothing is trimmed or dropped: blank rows and the headers of later pages are data too.
     """
     documents = rows.select(F.col("url").alias("pdf_url"), *_ROW, "cells")
-    wanted = documents.join(links.select("pdf_url"), "pdf_url", "left_semi").distinct()
+    addresses = broadcast_if_small(links.select("pdf_url").distinct())
+    wanted = documents.join(addresses, "pdf_url", "left_semi").distinct()
     linked = links.join(under_header(wanted, ["pdf_url", "doc_id"], one_line_cells), "pdf_url")
     return linked.select("page_id", "target", *_ROW, "safe_name", "header", "cells")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.dates import mixed_date, readable_date
 from quaytally.functions.numbers import TONNES, number_or_zero
-from quaytally.functions.text import quoted
+from quaytally.functions.text import mentions_any, quoted
 from quaytally.operators.frames import drop_incomplete
 from quaytally.settings import AGENTS, Agent
 from quaytally.sources.tables import read_table, stream_table
@@ -76,25 +76,23 @@ def read_lineups(
     spark: SparkSession,
     data_dir: str,
     agents: Sequence[Agent] = AGENTS,
-    position: date | None = None,
+    positions: Sequence[date] = (),
+    etb_years: Sequence[int] = (),
 ) -> DataFrame:
-    """The typed line-up rows of one position, or of all; `month_start` is the month of the ETB."""
-    raw = raw_lineups(spark, data_dir, agents)
-    if position:
-        # The test on the text reaches the scan, and spares other positions' rows the parsing.
-        mentioned = F.col("position_date").contains(position.isoformat())
-        raw = raw.where(mentioned & readable_date("position_date").eqNullSafe(F.lit(position)))
-    return _with_arrival_month(type_lineups(raw))
-
+    """The typed line-up rows; `month_start` is the month of the ETB.
 
-def read_positions(
-    spark: SparkSession, data_dir: str, positions: DataFrame, agents: Sequence[Agent] = AGENTS
-) -> DataFrame:
-    """The rows of `read_lineups` at some rows of the `position_calendar`; others aren't parsed."""
-    raw = raw_lineups(spark, data_dir, agents).withColumn("day", readable_date("position_date"))
-    wanted = F.broadcast(positions.select("agent", F.col("position_date").alias("day")))
-    chosen = drop_incomplete(raw, "day").join(wanted, ["agent", "day"], "left_semi")
-    return _with_arrival_month(type_lineups(chosen.drop("day")))
+    `positions` and `etb_years`, if given, keep only such rows. They are first tested on the raw
+    text, so the scan skips the row groups that don't mention them, and other rows aren't parsed.
+    """
+    raw = raw_lineups(spark, data_dir, agents)
+    if positions:
+        raw = raw.where(mentions_any("position_date", map(date.isoformat, positions)))
+    if etb_years:
+        raw = raw.where(mentions_any("etb", (f"{year:04d}" for year in etb_years)))
+    # A cell that mentions a day or a year, and is readable at all, can mean no other.
+    tested = [name for name, wanted in (("position_date", positions), ("etb", etb_years)) if wanted]
+    typed = type_lineups(raw)
+    return _with_arrival_month(drop_incomplete(typed, *tested) if tested else typed)
 
 
 def stream_lineups(

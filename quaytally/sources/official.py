@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import readable_date
 from quaytally.functions.numbers import FRACTION, number_or_zero
+from quaytally.functions.text import mentions_any
 from quaytally.operators.frames import drop_incomplete
 from quaytally.operators.nutrients import CONTENT_COLUMNS
 from quaytally.sources.tables import read_table
@@ -39,9 +38,8 @@ def read_lots(spark: SparkSession, data_dir: str, months: Sequence[date] = ()) -
     """The typed official lots of the given months, or of all months."""
     raw = read_table(spark, data_dir, OFFICIAL_TABLE)
     if months:
-        # A readable date holds its own month's text and no other, and this test reaches the scan.
-        wanted = [F.col("period_date").contains(month.isoformat()[:8]) for month in months]
-        raw = raw.where(reduce(or_, wanted))
+        # A readable date holds the text of its own month, and of no other.
+        raw = raw.where(mentions_any("period_date", (month.isoformat()[:8] for month in months)))
     return type_lots(raw)
 
 

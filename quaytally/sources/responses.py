@@ -38,10 +38,10 @@ def unpack_responses(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     envelope = F.concat(F.lit('{"records":'), "payload", F.lit(',"complete":true}'))
     body = F.from_json(envelope, f"records array<struct<{record}>>, complete boolean", _STRICT_JSON)
     kept = [column for column in responses.columns if column != "payload"]
-    judged = responses.withColumn("body", body).withColumn("problem", F.expr(_PROBLEM))
+    checked = responses.withColumn("body", body).withColumn("problem", F.expr(_PROBLEM))
     excerpt = F.expr(f"IF(problem IS NULL, NULL, left(payload, {EXCERPT_LENGTH}))")
     return (
-        computed_once(judged, "problem")
+        computed_once(checked, "problem")
         .withColumn("excerpt", excerpt)
         .selectExpr(
             *kept,

@@ -11,8 +11,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from quaytally.files import modified_at
 from quaytally.session import task_count
-from quaytally.sinks.files import modified_at
 
 SCHEMAS = {
     "official_imports": """port string, period_date string, product string, volume string,

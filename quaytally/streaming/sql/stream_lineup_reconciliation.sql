@@ -12,7 +12,8 @@ SELECT agent, position_date, product,
        round_even(lineup, 2)::DOUBLE AS volume_lineup,
        round_even(official, 2)::DOUBLE AS volume_official,
        round_even(lineup - official, 2)::DOUBLE AS discrepancy,
-       round_even(CASE WHEN official > 0 THEN (lineup - official) / official
-                       WHEN lineup > 0 THEN 1 ELSE 0 END, 4)::DOUBLE AS pct_disc
+       round_even(round(1e4 *
+           CASE WHEN official > 0 THEN (lineup - official) / official
+                WHEN lineup > 0 THEN 1 ELSE 0 END, 6), 0) / 1e4 AS pct_disc
 FROM (SELECT *, coalesce(weight, 0) AS official
       FROM scheduled LEFT JOIN cleared USING (month_start, product))

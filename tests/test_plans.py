@@ -1,10 +1,13 @@
 """The properties of the physical plans that let the queries scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from quaytally.operators.search import Search
 from quaytally.plans import backtests, calls, publications, reconciliation, series, weather
+from quaytally.sources.lineups import read_lineups
 
 
 @pytest.fixture
@@ -23,6 +26,14 @@ def test_the_position_and_the_month_reach_the_scans(spark, tiny_dir, plan_of):
     assert "remarks" not in plan
 
 
+def test_a_search_skips_other_years_and_other_agents_tables(spark, tiny_dir, plan_of):
+    search = Search(date(2025, 12, 1), date(2026, 1, 31), agents=["duna"])
+    lineups = read_lineups(spark, tiny_dir, etb_years=search.etb_years)
+    plan = plan_of(search.apply(lineups), "formatted")
+    assert plan.count("Or(StringContains(etb,2025),StringContains(etb,2026))") == 1
+    assert plan.count("PushedFilters") == 1
+
+
 def test_series_scan_the_lots_once_and_never_shuffle_filled_months(spark, tiny_dir, plan_of):
     volume = series.series_monthly_volume(spark, tiny_dir)
     shuffles = plan_of(volume).count("Exchange")
