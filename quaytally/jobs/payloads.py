@@ -25,7 +25,7 @@ from quaytally.operators import nutrients
 from quaytally.operators.frames import literal_frame, union_all
 from quaytally.operators.search import Search
 from quaytally.plans.nutrients import as_records
-from quaytally.plans.panels import DEFAULT_SEARCH, PLANNING_AGENTS
+from quaytally.plans.panels import DEFAULT_SEARCH, PLANNING_AGENTS, planning_periods
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, MAIN_AGENT, RUN_DATE, Agent, names_of
 from quaytally.sinks import formats
@@ -88,7 +88,7 @@ def dashboard_payload_job(
         ),
     ]
     records = union_all([formats.without_nulls(dataset) for dataset in datasets])
-    periods = period_agents or [agents] * len(PLANNING_AGENTS)
+    periods = planning_periods(period_agents, agents)
     planning = {number: names_of(chosen) for number, chosen in enumerate(periods, start=1)}
     with Output(spark, f"{output_dir}/{PAYLOAD}").new_run() as run:
         formats.write_json_datasets(records, f"{run.folder}/data", "dataset", dataset_names(agents))

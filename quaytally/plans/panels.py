@@ -33,6 +33,13 @@ WATCHED_PRODUCTS = ("MOP", "MAP", "UREA")
 DEFAULT_SEARCH = Search(date(2026, 1, 1), date(2026, 6, 30), WATCHED_PRODUCTS)
 
 
+def planning_periods(
+    period_agents: Sequence[Sequence[Agent]], agents: Sequence[Agent] = AGENTS
+) -> Sequence[Sequence[Agent]]:
+    """The agents of each planning period: those given, or else all agents in three periods."""
+    return period_agents or [agents] * len(PLANNING_AGENTS)
+
+
 def sop_grid(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +52,7 @@ def sop_grid(
     Period 1 is the month before the position's, and each further period the next month. A period
     adds up the schedules of its agents. The last row holds the totals.
     """
+    period_agents = planning_periods(period_agents)
     months = [add_months(position.replace(day=1), step - 1) for step in range(len(period_agents))]
     agents = list(dict.fromkeys(agent for chosen in period_agents for agent in chosen))
     lineups = read_lineups(spark, data_dir, agents, [position])

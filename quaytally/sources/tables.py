@@ -71,6 +71,8 @@ def stream_table(
     the cluster.
     """
     reader = spark.readStream.schema(read_table(spark, data_dir, name, schema).schema)
+    # By default, a file that lands with a time stamp over a week old would be ignored.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -36,7 +36,7 @@ def stream_lineup_reconciliation(
 
     There is one row per agent, position and product that the agent lists. The stream upserts the
     scheduled tonnes that each delivery changes. They are compared with the official base as it
-    stands at the end of the run, since a month often lands after the positions that look back on it.
+    stands at the end of the run, since a month often lands after the positions that list it.
     """
     output_dir = output_folder(spark, output_dir)
     rows = stream_lineups(spark, data_dir, agents, files_per_batch).where("product IS NOT NULL")

@@ -103,6 +103,8 @@ def _months_in_reach(spells: MergeTable, wet: DataFrame) -> set[str]:
     if not spells.partitions():
         return set()
     months = spells.partitions_of(wet.selectExpr("trunc(date(hour), 'month') AS month_start"))
+    if not months:
+        return set()
     near = [
         f"""last_hour >= TIMESTAMP_NTZ '{month}' - INTERVAL {SPELL_GAP}
             AND first_hour < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH + INTERVAL {SPELL_GAP}"""

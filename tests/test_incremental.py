@@ -1,5 +1,6 @@
 """Stored tables don't depend on how their input was batched, ordered, repeated or interrupted."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -22,7 +23,16 @@ from quaytally.sources.tables import read_table
 from quaytally.streaming.manoeuvres import stream_manoeuvre_board
 from quaytally.streaming.rain import stream_rain_hourly_upsert, stream_rain_spells
 from tests.awkward import awkward_rows
-from tests.support import assert_matches_definition, land, listing, lot, page, rain_answer, rows_of
+from tests.support import (
+    RAW_SCHEMAS,
+    assert_matches_definition,
+    land,
+    listing,
+    lot,
+    page,
+    rain_answer,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -49,6 +59,7 @@ def test_a_stopped_stream_loses_and_doubles_nothing(
     stop_after_next_write()
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stream(spark, land_third(1), out)
+    land(tmp_path, **dict.fromkeys(RAW_SCHEMAS, []))
     data_dir = land_third(2)
     result = stream(spark, data_dir, out, files_per_batch=1)
     assert_matches_definition(result.toArrow(), data_dir, stream.__name__)
@@ -146,5 +157,8 @@ def test_earlier_files_are_not_reread_and_stragglers_are_not_missed(spark, tmp_p
     [loaded] = Path(data_dir, "official_imports.parquet").iterdir()
     pq.write_table(pa.concat_tables([pq.read_table(loaded)] * 5), loaded)
     land(tmp_path, official_imports=[lot(volume=-30, received_at=datetime(2026, 6, 1))])
+    [straggler] = set(loaded.parent.iterdir()) - {loaded}
+    a_year_before = loaded.stat().st_mtime - 365 * 86_400
+    os.utime(straggler, (a_year_before, a_year_before))
     totals = official_monthly_merge(spark, data_dir, out)
     assert rows_of(totals, "lots", "tonnes", "late_tonnes") == [(2, 70.0, 100.0)]

@@ -88,6 +88,8 @@ def test_each_planning_period_uses_its_own_agents(spark, tables):
         ("MOP", False, 1.0, 4.0, -3.0, 22.0, 0.0, 22.0),
         ("TOTAL", True, 1.0, 4.0, -3.0, 22.0, 0.0, 22.0),
     ]
+    all_agents = sop_grid(spark, data_dir, position=POSITION, period_agents=[]).where("is_total")
+    assert rows_of(all_agents, "lineup_1", "lineup_2", "lineup_3") == [(11.0, 22.0, 0.0)]
 
 
 def test_padded_ports_are_merged_only_on_request(spark, tables):
