@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at `path` is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file or folder last changed, in milliseconds; None if there is none."""
     system, location = _locate(spark, path)

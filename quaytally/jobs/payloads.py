@@ -101,7 +101,8 @@ def read_payload(spark: SparkSession, output_dir: str, *fields: str) -> DataFram
     folder = Output(spark, f"{output_dir}/{PAYLOAD}").current().folder
     if not fields:
         # A record is a line, so telling its dataset needs no parsing.
-        return spark.read.text(f"{folder}/data").select("dataset")
+        lines = spark.read.schema("value string, dataset string").text(f"{folder}/data")
+        return lines.select("dataset")
     schema = ", ".join(f"{quoted(field)} string" for field in dict.fromkeys(["dataset", *fields]))
     return formats.read_json(spark, f"{folder}/data", schema)
 

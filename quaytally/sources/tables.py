@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from quaytally.files import modified_at
+from quaytally.files import is_folder, modified_at
 from quaytally.session import task_count
 
 SCHEMAS = {
@@ -77,8 +77,9 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
-    # A file stream takes a folder or a pattern; the braces make a lone file a pattern too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A file stream takes a folder or a pattern; braces make a lone file a pattern.
+    path = f"{data_dir}/{name}.parquet"
+    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
 
 
 @lru_cache(maxsize=64)

@@ -20,6 +20,7 @@ from quaytally.jobs.incremental import (
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sources.lineups import raw_lineups
 from quaytally.sources.tables import read_table
+from quaytally.streaming.deliveries import stream_nutrient_formula
 from quaytally.streaming.manoeuvres import stream_manoeuvre_board
 from quaytally.streaming.rain import stream_rain_hourly_upsert, stream_rain_spells
 from tests.awkward import awkward_rows
@@ -74,6 +75,13 @@ def test_a_stopped_load_resumes(spark, awkward_dir, out, job, stop_after_next_wr
     assert_matches_definition(job(spark, awkward_dir, out).toArrow(), awkward_dir, job.__name__)
 
 
+def test_a_stream_reads_a_table_that_is_partitioned_into_folders(spark, tables, tmp_path, out):
+    lots = read_table(spark, tables(official_imports=[lot(port="SUL")]), "official_imports")
+    lots.write.partitionBy("port").parquet(f"{tmp_path}/official_imports.parquet")
+    formula = stream_nutrient_formula(spark, str(tmp_path), out)
+    assert rows_of(formula, "port", "tonnes") == [("SUL", 100.0)]
+
+
 def test_a_late_answer_joins_spells_across_months(spark, tmp_path, out):
     def spells_after(number, *hours):
         answer = rain_answer(number, [(day, hour, "1.5") for day, hour in hours])
