@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given as the URI that `DataFrame.inputFiles` has for it."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The names in a folder that begin with `prefix`; none if the folder doesn't exist."""
     system, location = _locate(spark, folder)

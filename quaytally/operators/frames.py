@@ -94,8 +94,12 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataF
     Adaptive execution would find that out too, but only after shuffling the join's large side.
     """
     stored = materialize(df)
-    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(stored) if size_as_text(stored) <= max_bytes else stored
+
+
+def size_as_text(df: DataFrame) -> int:
+    """How many bytes the rows of `df` take as JSON."""
+    return df.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
