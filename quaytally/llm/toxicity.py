@@ -83,7 +83,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
-    """Add each whole text's `score`, its expected number of `toxic_tokens`, and its `spans`.
+    """Add each whole text's `score`, its `spans`, and the expected `toxic_tokens` in those.
 
     `score` estimates the probability of a toxic label from the text's three largest marginals. A
     span is a run of tokens that are each more likely toxic than not: `start` and `end` (code points
@@ -99,7 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "te
         def judge(texts: pa.Array) -> list[tuple]:
             tagged = _tag(model.tagger, reader, texts)
             scores = _logistic(tagged.evidence() @ model.calibration)
-            expected = np.bincount(tagged.tokens.text, tagged.toxic, len(texts))
+            in_spans = np.where(tagged.toxic > 0.5, tagged.toxic, 0.0)
+            expected = np.bincount(tagged.tokens.text, in_spans, len(texts))
             return list(zip(scores, expected, tagged.spans()))
 
         return lambda parts: map(judge, parts)
