@@ -7,7 +7,8 @@ most `capacity` numbers, however large the corpus. Spark then deals the pieces o
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -71,27 +72,43 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Count
 
     The longest piece opens a sequence, and the gap is filled exactly by one, two or three others,
     as often as their counts allow. Pieces that have no exact complement then get the best fit.
-    Pieces over half the capacity go through both steps first: each needs a sequence anyway, so
-    short pieces are better spent on their gaps than on each other.
+
+    Complements of few, even pieces save the short ones for later, and usually reach the fewest
+    sequences that the tokens allow. If not, as after many copies of one text, a second plan takes
+    only complements with the longest piece that fits, and the better one wins.
+    """
+    fewest = -(-sum(length * count for length, count in counts.items()) // capacity)
+    plans = {}
+    for longest_first in (False, True):
+        plan = list(_layouts(_Stock(counts, capacity, longest_first)))
+        plans.setdefault(sum(copies for _, copies in plan), plan)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
+
+
+def _layouts(stock: _Stock) -> Iterator[tuple[Counter, int]]:
+    """Takes both steps for pieces over half the capacity, a third, a quarter, and then the rest.
+
+    Long pieces need their sequences anyway, so short ones are better spent on their gaps than on
+    each other.
     """
-    stock, plan = _Stock(counts, capacity), []
-    for openers in (range(capacity, capacity // 2, -1), range(capacity // 2, 0, -1)):
-        for exact in (True, False):
-            for opener in openers:
-                while stock.counts[opener] and (layout := stock.layout(opener, exact)):
-                    copies = int(min(stock.counts[length] // n for length, n in layout.items()))
-                    for length, n in layout.items():
-                        stock.add(length, -n * copies)
-                    plan.append((layout, copies))
-    return plan
+    for longest, too_short in pairwise([*(stock.capacity // share for share in (1, 2, 3, 4)), 0]):
+        for exact, opener in product((True, False), range(longest, too_short, -1)):
+            while stock.counts[opener] and (layout := stock.layout(opener, exact)):
+                copies = int(min(stock.counts[length] // n for length, n in layout.items()))
+                for length, n in layout.items():
+                    stock.add(length, -n * copies)
+                yield layout, copies
 
 
 class _Stock:
     """The pieces still to place, with an index of the sums that up to three of them can make."""
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
+    def __init__(self, counts: Mapping[int, int], capacity: int, longest_first: bool):
         self.capacity = capacity
         self.counts = np.zeros(capacity + 1, np.int64)
+        self._longest_first = longest_first
         # _ways[k, s]: in how many ways k available pieces add up to s.
         self._ways = np.zeros((_LARGEST_COMBINATION + 1, capacity + 1), np.int64)
         self._ways[0, 0] = 1
@@ -127,25 +144,26 @@ class _Stock:
         fitting = np.flatnonzero(self.counts[: gap + 1])
         if not fitting.size:
             return 0
-        if self._ways[1:, gap].any():
-            return self._part_of(gap)
-        if gap > _LARGEST_COMBINATION * fitting[-1]:
-            return int(fitting[-1])
-        if exact:
-            return 0
-        return self._part_of(np.flatnonzero(self._ways[1:, :gap].any(axis=0))[-1])
-
-    def _part_of(self, total: int) -> int:
-        """A piece of the smallest, most even combination with this sum; that saves short ones."""
-        k = np.flatnonzero(self._ways[:, total])[0]
-        lengths = np.arange(total // k, 0, -1)
-        likely = (self.counts[lengths] > 0) & (self._ways[k - 1, total - lengths] > 0)
-        return next(n for n in lengths[likely].tolist() if self._remains(n, k - 1, total - n))
-
-    def _remains(self, taken: int, k: int, total: int) -> bool:
-        """Whether `k` pieces still add up to `total` once one of length `taken` is gone."""
+        longest = int(fitting[-1])
+        if self._longest_first:
+            if self._completes(longest, _LARGEST_COMBINATION, gap):
+                return longest
+        elif self._ways[1:, gap].any():
+            return self._even_part(gap)
+        is_too_wide = gap > _LARGEST_COMBINATION * longest
+        return longest if is_too_wide or not exact else 0
+
+    def _even_part(self, total: int) -> int:
+        """The shortest piece of the smallest and most even available combination with this sum."""
+        pieces = np.flatnonzero(self._ways[:, total])[0]
+        lengths = np.arange(total // pieces, 0, -1)
+        likely = (self.counts[lengths] > 0) & (self._ways[pieces - 1, total - lengths] > 0)
+        return next(n for n in lengths[likely].tolist() if self._completes(n, pieces, total))
+
+    def _completes(self, taken: int, pieces: int, total: int) -> bool:
+        """Whether one of length `taken` and what is then left make `total` in so many `pieces`."""
         self.add(taken, -1)
-        possible = self._ways[k, total] > 0
+        possible = self._ways[:pieces, total - taken].any()
         self.add(taken, 1)
         return possible
 
