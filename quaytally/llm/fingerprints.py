@@ -87,7 +87,9 @@ class MinHashScheme:
             return F.coalesce(*quick, among(_QUICK_PROBES**2), among(self.bins))
 
         seed = F.shiftrightunsigned(F.xxhash64(number), 16)
-        return F.coalesce(bins[number], bind(seed, first_filled))
+        # Copies are hashed with their bin. Else all copies of a value would agree by chance at
+        # once, and one in 2^bits pairs of very short texts would seem identical.
+        return F.coalesce(bins[number], F.xxhash64(bind(seed, first_filled), number))
 
     def _packed(self, bins: Column) -> Column:
         per_long = 64 // self.bits
