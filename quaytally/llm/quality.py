@@ -21,7 +21,7 @@ from quaytally.llm.columns import (
     words_of,
 )
 from quaytally.llm.skew import salted_join
-from quaytally.operators.frames import BROADCAST_BYTES, size_as_text
+from quaytally.operators.frames import BROADCAST_BYTES, broadcast_if_small, size_as_text
 from quaytally.session import materialize
 
 _SYMBOLS = "[#*$%&|<>]"
@@ -122,6 +122,26 @@ def apply_rules(
     return restore_carried(judged, "failed_rules", "host_rate", "host_rejected", "kept")
 
 
+def drop_rejected(
+    docs: DataFrame,
+    rules: Rules = Rules(),
+    *,
+    id_col: str = "doc_id",
+    host_col: str = "source",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows of `docs` that `apply_rules` keeps, unchanged; their texts are never stored.
+
+    A rejected row is found again by its id and a hash of its host and text, so rows without an id,
+    and different rows with one id, are each judged on their own.
+    """
+    identity = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[host_col], docs[text_col]))
+    rows = docs.select(identity.alias("identity"), named(host_col).alias("source"), named(text_col))
+    judged = apply_rules(measure(rows, text_col=text_col).drop(text_col), rules, id_col="identity")
+    rejected = broadcast_if_small(judged.where("NOT kept").select("identity"))
+    return docs.join(rejected, identity == rejected["identity"], "left_anti")
+
+
 def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
     """From rows of `host` and `failed`: `n_docs`, `n_failed`, `host_rate` and `host_rejected`.
 
