@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quaytally.llm.columns import carried, restore_carried
 from quaytally.llm.jaccard import drop_near_duplicates
 from quaytally.llm.language import identify_language, learn_profiles
-from quaytally.llm.quality import apply_rules, measure
+from quaytally.llm.quality import drop_rejected
 from quaytally.llm.queries import packing_manifest, read_corpus
 from quaytally.session import build_session, materialize_as_table
 
@@ -41,8 +41,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A document without a source is judged by its text alone, and repeated rows share their fate.
     """
-    measured = measure(docs.select(carried(docs.columns), "doc_id", "source", "text"))
-    return restore_carried(apply_rules(measured.drop("text")).where("kept"))
+    return drop_rejected(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
