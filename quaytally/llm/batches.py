@@ -45,6 +45,9 @@ def slice_function(
             work = work or start()
             for results in work(slices(batch)):
                 yield pa.array(results, arrow_type)
+        # The worker outlives its task, and would hold on to its peak memory during later stages.
+        work = batch = results = None
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from repeating the call wherever its result is used.
     return F.arrow_udf(on_slices, spark_type).asNondeterministic()

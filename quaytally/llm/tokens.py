@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -17,6 +18,7 @@ from quaytally.llm.batches import encode_by_word, slice_function
 from quaytally.llm.columns import named, text_of
 
 ID_TYPE = np.dtype("<u4")
+_MARK = " ^ "
 
 
 def token_pieces(
@@ -66,9 +68,12 @@ class _Encoder:
     """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
+        # Spark's tasks already use all cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._mark = self._whole(_MARK)
         probe = " One, two\t3\n\nfour's  (five) \r\x0b\x0c six "
         self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
         if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
@@ -85,10 +90,11 @@ class _Encoder:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _words(self, words: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = _as_bytes(encoded.ids)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+        """One call for many words is much cheaper; their ids are parted again at a mark's."""
+        [encoded] = self._tokenizer.encode_batch_fast([_MARK.join(words)], add_special_tokens=False)
+        parted = _as_bytes(encoded.ids).split(self._mark)
+        is_sound = len(parted) == len(words) and not any(len(x) % ID_TYPE.itemsize for x in parted)
+        return parted if is_sound else list(map(self._whole, words))
 
 
 def _as_bytes(ids: list[int]) -> bytes:
