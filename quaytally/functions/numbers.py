@@ -1,7 +1,9 @@
 """Reading, adding, dividing, rounding and formatting numbers.
 
-Quantities are read as decimals, so their sums are exact: a reversal cancels to 0, and no total
-depends on the order in which partitions are added. They become doubles only when reported.
+An amount is a double that stands for its shortest decimal, so 0.1 means one tenth. Amounts are
+added as decimals: a reversal cancels to exactly 0, and no total depends on the order in which
+partitions are added. What a decimal can't hold is added as a double beside it, so no number is
+too large or too small to count.
 """
 
 from __future__ import annotations
@@ -11,37 +13,35 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.text import quoted
 
-# The product of the two still fits the widest decimal without losing a digit.
-TONNES = "DECIMAL(24,9)"
-FRACTION = "DECIMAL(13,9)"
+# This type holds every digit of a double from 1 up to the limit.
+_DECIMAL, _DECIMAL_LIMIT = "DECIMAL(31,16)", 1e15
+_DOUBLE_DIGITS = 15
 
 _NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _GUARD_DIGITS = 6
 
 
-def _number_sql(text: str, data_type: str) -> str:
-    value = f"try_cast({text} AS {data_type})"
-    if data_type == "DOUBLE":
-        value = f"IF(abs({value}) < double('Infinity'), {value}, NULL)"
-    return f"IF({text} RLIKE r'{_NUMBER}', {value}, NULL)"
+def _number_sql(text: str) -> str:
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"IF({text} RLIKE r'{_NUMBER}' AND abs({value}) < double('Infinity'), {value}, NULL)"
 
 
-def number(column: str, data_type: str = "DOUBLE") -> Column:
-    """A text cell such as ' 7 ', '-2.5' or '1e3' as a number.
+def number(column: str) -> Column:
+    """A text cell such as ' 7 ', '-2.5' or '1e3' as a double.
 
-    Anything else ('NaN', '7 MT', '1.000,50', or a value too large for the type) is null.
+    Anything else ('NaN', '7 MT', '1.000,50', or a value beyond any double) is null.
     """
-    return F.expr(_number_sql(quoted(column), data_type))
+    return F.expr(_number_sql(quoted(column)))
 
 
-def number_or_zero(column: str, data_type: str = TONNES) -> Column:
+def number_or_zero(column: str) -> Column:
     """A text cell as a number, 0 if it is none."""
-    return F.expr(f"coalesce({_number_sql(quoted(column), data_type)}, CAST(0 AS {data_type}))")
+    return F.expr(f"coalesce({_number_sql(quoted(column))}, 0D)")
 
 
-def local_number(column: str, data_type: str = "DOUBLE") -> Column:
+def local_number(column: str) -> Column:
     """A text cell with '.' between thousands and a decimal comma ('1.000,50') as a number."""
-    return F.expr(_number_sql(f"replace(replace({quoted(column)}, '.'), ',', '.')", data_type))
+    return F.expr(_number_sql(f"replace(replace({quoted(column)}, '.'), ',', '.')"))
 
 
 def finite(column: str) -> Column:
@@ -49,10 +49,34 @@ def finite(column: str) -> Column:
     return F.expr(f"IF(abs({quoted(column)}) < double('Infinity'), {quoted(column)}, NULL)")
 
 
-def total(column: str, where: Column | None = None) -> Column:
-    """The sum of a column over the rows that meet `where`; 0 if there are none."""
-    value = F.col(column) if where is None else F.when(where, F.col(column))
-    return F.coalesce(F.sum(value), F.lit(0))
+def total(amount: str, where: str | None = None) -> Column:
+    """The exact sum of an amount over the rows that meet `where`; 0 if there are none.
+
+    Both are SQL expressions.
+    """
+    held = f"try_cast({amount} AS {_DECIMAL})"
+    rest = f"""CASE WHEN abs({amount}) >= {_DECIMAL_LIMIT:e} THEN {amount}
+                    WHEN abs({amount}) < 1 AND {amount} <> 0 THEN {amount} - double({held}) END"""
+    rows = f"FILTER (WHERE {where})" if where else ""
+    return F.expr(f"coalesce(double(sum({held}) {rows}), 0D) + coalesce(sum({rest}) {rows}, 0D)")
+
+
+def minus(left: Column, right: Column) -> Column:
+    """The exact difference of two amounts."""
+    held = (left.try_cast(_DECIMAL) - right.try_cast(_DECIMAL)).cast("double")
+    return F.coalesce(F.nullifzero(held), left - right)
+
+
+def plus(left: Column, right: Column) -> Column:
+    """The exact sum of two amounts."""
+    return minus(left, -right)
+
+
+def times(left: str, right: str) -> Column:
+    """The product of two amounts, given as SQL, without binary noise beyond its 15th digit."""
+    product = f"({left} * {right})"
+    places = f"least(greatest({_DOUBLE_DIGITS - 1} - floor(log10(abs({product}))), 0), 300)"
+    return F.expr(f"rint({product} * pow(10, {places})) / pow(10, {places})")
 
 
 def ratio(dividend: Column, divisor: Column) -> Column:

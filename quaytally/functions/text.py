@@ -18,6 +18,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as an SQL string literal, safe with quotes and backslashes."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def mentions_any(column: str, texts: Iterable[str]) -> Column:
     """Whether a text column contains one of `texts`. Unlike a parse, this test reaches the scan."""
     return reduce(or_, (F.col(quoted(column)).contains(text) for text in texts), F.lit(False))
@@ -38,6 +43,17 @@ def stripped(text: Column) -> Column:
     return F.regexp_replace(text, rf"^{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
+def comma_separated(line: Column) -> Column:
+    """A CSV line's cells, unquoted. A comma inside double quotes is text, wherever they open."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',((?:[^,"]++|"[^"]*+"?)*+)'), 1)
+
+    def unquoted(cell: Column) -> Column:
+        inside = F.regexp_replace(cell, '"((?:[^"]++|"")*+)"?', "$1")
+        return F.replace(inside, F.lit('""'), F.lit('"'))
+
+    return F.transform(cells, unquoted)
+
+
 def safe_file_name(text: Column) -> Column:
     """Text reduced to the letters, digits, spaces, '-' and '_' that any file system takes."""
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N} _-]", ""))

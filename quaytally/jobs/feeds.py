@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.operators.frames import latest_per_key, sums
+from quaytally.operators.frames import latest_per_key, sums, totals
 from quaytally.plans.crops import CROPS_TABLE, SEASON_KEY
 from quaytally.session import materialize, output_folder
 from quaytally.sinks.merge_table import MergeTable
@@ -76,7 +76,7 @@ def port_rain_daily_job(
     daily = (
         rain.counted_days(days)
         .groupBy("station", "rain_date")
-        .agg(*sums("readings"), F.sum("rain_mm").cast("double").alias("rain_mm"))
+        .agg(*sums("readings"), *totals("rain_mm"))
     )
     return publish_table(daily, f"{output_dir}/rain_daily")
 

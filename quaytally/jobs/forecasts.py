@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes
+from quaytally.functions.numbers import reported_tonnes, total
 from quaytally.operators.additive import fit_additive, fit_problems, fitted_points
-from quaytally.operators.frames import spread, sums
+from quaytally.operators.frames import spread, totals
 from quaytally.operators.resample import extend_calendar
 from quaytally.plans.forecasts import FORECAST_MONTHS, forecast_lines
 from quaytally.plans.series import SERIES, observed_months
@@ -46,10 +46,10 @@ def product_forecast_job(
     months = (
         read_lots(spark, data_dir)
         .groupBy("month_start", main_product.alias("product"))
-        .agg(*sums("tonnes"))
+        .agg(*totals("tonnes"))
         .withColumn("series", F.explode(F.array_compact(F.array(F.lit(OVERALL), "product"))))
         .groupBy("series", "month_start")
-        .agg(reported_tonnes(F.sum("tonnes")).alias("tonnes"))
+        .agg(reported_tonnes(total("tonnes")).alias("tonnes"))
     )
     fits = _fit_ahead(months, ["series"], horizon)
     problems = dict.fromkeys([OVERALL, *(name.upper() for name in products)], "no rows")

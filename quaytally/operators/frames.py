@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from quaytally.functions.numbers import reported_tonnes
+from quaytally.functions.numbers import reported_tonnes, total
 from quaytally.functions.text import clean_name, quoted
 from quaytally.session import materialize, task_count
 
@@ -50,10 +50,15 @@ def with_reported_tonnes(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def sums(*columns: str) -> list[Column]:
-    """For each column, the aggregate that sums it under its own name."""
+    """For each column of counts, the aggregate that sums it under its own name."""
     return [F.expr(f"sum({quoted(column)}) AS {quoted(column)}") for column in columns]
 
 
+def totals(*columns: str) -> list[Column]:
+    """For each column of amounts, the aggregate that gives its exact `total` under its own name."""
+    return [total(quoted(column)).alias(column) for column in columns]
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the columns that hold numbers."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]

@@ -54,6 +54,12 @@ def regression_coefficients(products: np.ndarray) -> np.ndarray:
     return solution - free @ np.linalg.lstsq(free, solution, rcond=None)[0]
 
 
+def linear_sql(coefficients: Sequence[float], terms: Sequence[str]) -> str:
+    """SQL for the sum of a constant and the SQL `terms`, each times its coefficient."""
+    parts = (f"{weight:.17e} * {term}" for weight, term in zip(coefficients, ["1", *terms]))
+    return " + ".join(parts)
+
+
 def best_mixture(error_products: np.ndarray) -> np.ndarray:
     """The non-negative weights, adding up to 1, that give a mix of forecasts the least error.
 

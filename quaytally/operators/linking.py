@@ -35,6 +35,35 @@ def link_events(
     No pairs are formed. Events shrink to days and days to runs, and each identifier points back to
     its first day. Only a key's runs, fewer than its days, are then merged in one place.
     """
+    spans = [F.min("run_start").alias("first_day"), F.max("run_end").alias("last_day")]
+    return (
+        _grouped_runs(events, keys, day, identifier, flags, max_days)
+        .groupBy(*keys, "group_no")
+        .agg(*spans, *sums("row_count"), F.bit_or(flags).alias(flags))
+        .drop("group_no")
+    )
+
+
+def linked_days(
+    events: DataFrame, keys: Sequence[str], day: str, identifier: str, max_days: int
+) -> DataFrame:
+    """For each key and `day` with events, the `first_day` of their group in `link_events`.
+
+    Groups may interleave, so a group's first and last day alone don't tell which events it has.
+    """
+    unflagged = events.withColumn("no_flags", F.lit(0))
+    days = "explode(transform(sequence(0, datediff(run_end, run_start)), n -> run_start + n))"
+    return (
+        _grouped_runs(unflagged, keys, day, identifier, "no_flags", max_days)
+        .withColumn("first_day", F.min("run_start").over(Window.partitionBy(*keys, "group_no")))
+        .select(*keys, "first_day", F.expr(days).alias(day))
+    )
+
+
+def _grouped_runs(
+    events: DataFrame, keys: Sequence[str], day: str, identifier: str, flags: str, max_days: int
+) -> DataFrame:
+    """Each key's runs of close days, with the `group_no` that the identifiers give them."""
     merged = [*sums("row_count"), F.bit_or(flags).alias(flags)]
     same_identifier = Window.partitionBy(*keys, identifier)
     first_seen = F.when(F.col(identifier).isNotNull(), F.min(day).over(same_identifier))
@@ -60,9 +89,6 @@ def link_events(
         .withColumn("group_no", group_no)
         .select(*keys, F.inline(F.arrays_zip("runs", "group_no")))
         .select(*keys, "group_no", "runs.*")
-        .groupBy(*keys, "group_no")
-        .agg(F.min("run_start").alias("first_day"), F.max("run_end").alias("last_day"), *merged)
-        .drop("group_no")
     )
 
 

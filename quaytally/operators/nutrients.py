@@ -7,14 +7,14 @@ is weighted by volume.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import month_label
-from quaytally.functions.numbers import ratio, total
-from quaytally.operators.frames import drop_incomplete, sums, union_all, with_clean_names
+from quaytally.functions.numbers import plus, ratio, times, total
+from quaytally.operators.frames import drop_incomplete, totals, union_all, with_clean_names
 
 NUTRIENTS = ("n", "p", "k")
 AMOUNTS = ("tonnes", "mass_n", "mass_p", "mass_k")
@@ -24,13 +24,13 @@ CONTENT_COLUMNS = {"n": "n", "p": "p2o5", "k": "k2o"}
 
 # Schedules state no contents. Each of these products feeds one nutrient, at its usual grade.
 PRODUCT_GRADES = {
-    "SAM": ("n", Decimal("0.21")),
-    "UREA": ("n", Decimal("0.46")),
-    "MAP": ("p", Decimal("0.52")),
-    "NP": ("p", Decimal("0.42")),
-    "SSP": ("p", Decimal("0.20")),
-    "TSP": ("p", Decimal("0.45")),
-    "MOP": ("k", Decimal("0.60")),
+    "SAM": ("n", 0.21),
+    "UREA": ("n", 0.46),
+    "MAP": ("p", 0.52),
+    "NP": ("p", 0.42),
+    "SSP": ("p", 0.20),
+    "TSP": ("p", 0.45),
+    "MOP": ("k", 0.60),
 }
 
 # How many of the latest official months the dashboard shows when it opens.
@@ -39,15 +39,13 @@ DEFAULT_MONTHS = 5
 
 def nutrient_sums(lots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the number of `lots`, their exact `tonnes` and the exact mass of each nutrient."""
-    masses = [
-        F.expr(f"sum(tonnes * {content}) AS mass_{nutrient}")
-        for nutrient, content in CONTENT_COLUMNS.items()
-    ]
-    return lots.groupBy(*keys).agg(F.count("*").alias("lots"), *sums("tonnes"), *masses)
+    masses = {f"mass_{each}": times("tonnes", content) for each, content in CONTENT_COLUMNS.items()}
+    groups = lots.withColumns(masses).groupBy(*keys)
+    return groups.agg(F.count("*").alias("lots"), *totals(*AMOUNTS))
 
 
 def official_masses(lots: DataFrame) -> DataFrame:
-    """Official amounts by month, port and product as written, as decimals with 2 places.
+    """Official amounts by month, port and product as written, rounded to 2 decimals.
 
     Groups in which everything cancels out are dropped.
     """
@@ -63,7 +61,7 @@ def scheduled_tonnes(lineups: DataFrame) -> DataFrame:
     """Exact scheduled tonnes by position, arrival month, port and product as written."""
     named = lineups.where("port IS NOT NULL AND product IS NOT NULL")
     dated = drop_incomplete(named, "position_date", "month_start")
-    return dated.groupBy("position_date", "month_start", "port", "product").agg(*sums("tonnes"))
+    return dated.groupBy("position_date", "month_start", "port", "product").agg(*totals("tonnes"))
 
 
 def shown_schedule(scheduled: DataFrame) -> DataFrame:
@@ -72,31 +70,36 @@ def shown_schedule(scheduled: DataFrame) -> DataFrame:
 
 
 def scheduled_masses(lineups: DataFrame) -> DataFrame:
-    """Scheduled amounts by position, arrival month and clean port, as decimals with 2 places.
+    """Scheduled amounts by position, arrival month and clean port, rounded to 2 decimals.
 
     Takes line-up rows, or their `scheduled_tonnes`. Products without a grade add to `tonnes` and
     `unrated_tonnes` only.
     """
     keys = ["position_date", "month_start", "port"]
     complete = drop_incomplete(with_clean_names(lineups, "port", "product"), *keys, "product")
-    grades = F.create_map(
-        *(
-            part
-            for product, (nutrient, grade) in PRODUCT_GRADES.items()
-            for part in (F.lit(product), F.expr(f"struct('{nutrient}' AS feeds, {grade} AS grade)"))
-        )
-    )
-    rated = complete.select("*", F.try_element_at(grades, "product").alias("rating")).selectExpr(
-        *keys, "tonnes", "rating.feeds", "tonnes * rating.grade AS mass"
-    )
     amounts = {
         "tonnes": total("tonnes"),
-        **{f"mass_{each}": total("mass", where=F.col("feeds") == each) for each in NUTRIENTS},
-        "unrated_tonnes": total("tonnes", where=F.col("feeds").isNull()),
+        **graded_masses(),
+        "unrated_tonnes": total("tonnes", where="feeds IS NULL"),
     }
-    return rated.groupBy(*keys).agg(
-        *(F.bround(amount, 2).alias(name) for name, amount in amounts.items())
+    rounded = (F.bround(amount, 2).alias(name) for name, amount in amounts.items())
+    return with_grades(complete).groupBy(*keys).agg(*rounded)
+
+
+def with_grades(rows: DataFrame) -> DataFrame:
+    """Add which nutrient a clean `product` `feeds`, and that `mass`; null without a grade."""
+    ratings = ", ".join(
+        f"'{product}', struct('{nutrient}' AS feeds, {grade}D AS grade)"
+        for product, (nutrient, grade) in PRODUCT_GRADES.items()
     )
+    rated = rows.withColumn("rating", F.expr(f"try_element_at(map({ratings}), product)"))
+    added = {"feeds": F.col("rating.feeds"), "mass": times("tonnes", "rating.grade")}
+    return rated.withColumns(added).drop("rating")
+
+
+def graded_masses() -> dict[str, Column]:
+    """The aggregates `mass_n`, `mass_p` and `mass_k` over rows of `with_grades`."""
+    return {f"mass_{each}": total("mass", where=f"feeds = '{each}'") for each in NUTRIENTS}
 
 
 def average_formula() -> dict[str, Column]:
@@ -106,7 +109,7 @@ def average_formula() -> dict[str, Column]:
 
 def nutrient_shares() -> dict[str, Column]:
     """`share_n`, `share_p` and `share_k`: each nutrient's mass over the three together."""
-    together = F.expr("mass_n + mass_p + mass_k")
+    together = reduce(plus, (F.col(f"mass_{each}") for each in NUTRIENTS))
     return {f"share_{each}": ratio(F.col(f"mass_{each}"), together) for each in NUTRIENTS}
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import ratio, reported_tonnes, rounded, total
-from quaytally.operators.frames import drop_incomplete, literal_frame, sums, union_all
+from quaytally.functions.numbers import minus, plus, ratio, reported_tonnes, rounded, total
+from quaytally.operators.frames import drop_incomplete, literal_frame, totals, union_all
 from quaytally.session import materialize
 
 TOTAL = "TOTAL"
@@ -39,19 +39,19 @@ def compare_agents(
     measure: str = "tonnes",
 ) -> DataFrame:
     """`side_by_side` for each `agent`: every agent is held against all official tonnes."""
-    official_totals = official.groupBy(*keys).agg(*sums(measure))
+    official_totals = official.groupBy(*keys).agg(*totals(measure))
     for_each_agent = official_totals.withColumn("agent", F.explode(F.lit(list(agents))))
     return side_by_side(lineups, for_each_agent, ["agent", *keys], measure)
 
 
 def volume_totals() -> list[Column]:
     """The aggregates that add up both sides of a comparison."""
-    return [total(side).alias(side) for side in ("volume_lineup", "volume_official")]
+    return totals("volume_lineup", "volume_official")
 
 
 def discrepancy() -> Column:
     """Announced minus official tonnes."""
-    return F.expr("volume_lineup - volume_official")
+    return minus(F.col("volume_lineup"), F.col("volume_official"))
 
 
 def share_of_official(tonnes: Column) -> Column:
@@ -109,7 +109,8 @@ def reconcile(
     named = F.col(key).isNotNull()
     cells = compare_agents(lineups.where(named), official.where(named), agents, [key], measure)
     every_agent = literal_frame(cells.sparkSession, [(name,) for name in agents], "agent string")
-    aggregates = [*volume_totals(), F.sum(F.abs(discrepancy())).alias("abs_error")]
+    cells = cells.withColumn("abs_error", F.abs(discrepancy()))
+    aggregates = [*volume_totals(), *totals("abs_error")]
     rows = with_total_rows(union_all([cells, every_agent]), ["agent"], key, aggregates)
     wape = share_of_official(F.col("abs_error"))
     pct_disc = F.when(F.col("is_total"), wape).otherwise(relative_discrepancy())
@@ -150,7 +151,7 @@ def score_positions(lineups: DataFrame, lots: DataFrame, leads: Sequence[int]) -
     by the whole official month; each product that it does list then corrects that error.
     """
     listed = lineups.groupBy("agent", "position_date", "month_start", "product").agg(
-        *sums("tonnes")
+        *totals("tonnes")
     )
     # Rows of other months lose their product but stay, as the sign that the position exists.
     target = F.add_months(F.trunc("position_date", "month"), F.col("lead_months"))
@@ -159,37 +160,39 @@ def score_positions(lineups: DataFrame, lots: DataFrame, leads: Sequence[int]) -
     )
     comparison = ["agent", "position_date", "lead_months", "month_start"]
     announced = aimed.groupBy(*comparison, "product").agg(
-        total("tonnes", where=F.col("product").isNotNull()).alias("announced")
+        total("tonnes", where="product IS NOT NULL").alias("announced")
     )
 
     official = materialize(
         lots.groupBy("month_start", "product").agg(
-            total("tonnes", where=F.col("product").isNotNull()).alias("cleared")
+            total("tonnes", where="product IS NOT NULL").alias("cleared")
         )
     )
     whole_months = official.groupBy("month_start").agg(
         F.count("product").alias("official_products"),
-        F.sum("cleared").alias("volume_official"),
-        F.sum(F.abs("cleared")).alias("error_if_silent"),
+        total("cleared").alias("volume_official"),
+        total("abs(cleared)").alias("error_if_silent"),
     )
     cleared = F.coalesce("cleared", F.lit(0))
     corrections = (
         announced.join(official, ["month_start", "product"], "left")
+        .withColumn("error", F.abs(minus(F.col("announced"), cleared)))
+        .withColumn("correction", minus(F.col("error"), F.abs(cleared)))
         .groupBy(*comparison)
         .agg(
             F.count_if(F.expr("product IS NOT NULL AND cleared IS NULL")).alias("own_products"),
-            F.sum("announced").alias("volume_lineup"),
-            F.sum(F.abs(F.col("announced") - cleared) - F.abs(cleared)).alias("correction"),
+            total("announced").alias("volume_lineup"),
+            *totals("correction"),
         )
     )
     # The broadcast side has one row per month.
     scored = drop_incomplete(corrections, "month_start").join(
         F.broadcast(whole_months), "month_start"
     )
-    return scored.selectExpr(
+    return scored.select(
         *comparison,
-        "official_products + own_products AS products",
+        F.expr("official_products + own_products AS products"),
         "volume_lineup",
         "volume_official",
-        "error_if_silent + correction AS abs_error",
+        plus(F.col("error_if_silent"), F.col("correction")).alias("abs_error"),
     )

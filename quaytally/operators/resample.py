@@ -48,6 +48,7 @@ WEEKLY = Frequency("week", days=7)
 MONTHLY = Frequency("month", months=1)
 QUARTERLY = Frequency("quarter", months=3)
 YEARLY = Frequency("year", months=12)
+FREQUENCIES = {each.unit: each for each in (DAILY, WEEKLY, MONTHLY, QUARTERLY, YEARLY)}
 
 
 def histories(periods: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -125,6 +126,18 @@ def fill_from_neighbours(
     )
 
 
+def over_periods(monthly: DataFrame, frequency: Frequency, first_month_only: Column) -> DataFrame:
+    """Repeat readings whose `day` is the first of a month for every period that touches the month.
+
+    Where `first_month_only` holds, they go only to the periods that begin in that month.
+    """
+    first, last = frequency.start("day"), frequency.start(F.last_day("day"))
+    steps = monthly.select("*", F.explode(F.sequence(F.lit(0), frequency.between(first, last))))
+    period = frequency.shift(first, F.col("col"))
+    kept = steps.where(~first_month_only | (period >= F.col("day")))
+    return kept.withColumn("day", period).drop("col")
+
+
 def align(
     base: DataFrame,
     readings: DataFrame,

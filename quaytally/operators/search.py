@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.functions.text import clean_name
@@ -16,6 +16,12 @@ from quaytally.operators.frames import drop_incomplete
 _MAX_PUSHED_YEARS = 10
 
 
+def is_one_of(column: str, names: Sequence[str]) -> Column:
+    """Whether a name is among `names`, whatever its case and padding; true if there are none."""
+    wanted = [name.strip(" ").upper() for name in names]
+    return clean_name(column).isin(wanted) if names else F.lit(True)
+
+
 @dataclass(frozen=True)
 class Search:
     """A range of berthing dates, both ends included, and lists of names.
@@ -42,8 +48,7 @@ class Search:
         chosen = {"product": self.products, "port": self.ports, "agent": self.agents}
         for column, names in chosen.items():
             if names:
-                wanted = [name.strip(" ").upper() for name in names]
-                lineups = lineups.where(clean_name(column).isin(wanted))
+                lineups = lineups.where(is_one_of(column, names))
         if self.first_etb or self.last_etb:
             lineups = drop_incomplete(lineups, "etb")
         if self.first_etb:

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import total
+from quaytally.functions.numbers import minus, plus, total
 from quaytally.operators.frames import drop_incomplete, with_clean_names, with_reported_tonnes
-from quaytally.operators.linking import link_events
+from quaytally.operators.linking import link_events, linked_days
 from quaytally.settings import AGENTS, MAIN_AGENT, Agent, names_of
 from quaytally.sources.lineups import position_calendar, read_lineups
 
+# Listings of one ship at one port with ETBs at most this many days apart are the same call.
+LINK_DAYS = 3
+
 
 def port_waiting_time(
     spark: SparkSession, data_dir: str, *, agent: Agent = MAIN_AGENT
@@ -58,23 +61,30 @@ def tonnes_in_transit(
         drop_incomplete(on_the_way, "position_date", "product")
         .groupBy("position_date", "product")
         .agg(
-            total("tonnes", where=F.col("stage") == "EXPECTED").alias("tonnes_at_sea"),
-            total("tonnes", where=F.col("stage") == "WAITING").alias("tonnes_waiting"),
+            total("tonnes", where="stage = 'EXPECTED'").alias("tonnes_at_sea"),
+            total("tonnes", where="stage = 'WAITING'").alias("tonnes_waiting"),
             F.count_distinct("vessel_id").alias("vessels"),
         )
     )
     by_position = Window.partitionBy("product").orderBy("position_date")
-    in_transit, previous = F.expr("tonnes_at_sea + tonnes_waiting"), F.col("previous_position")
+    in_transit = plus(F.col("tonnes_at_sea"), F.col("tonnes_waiting"))
+    previous = F.col("previous_position")
     was_listed = F.lag("position_date").over(by_position) == previous
     before = F.when(was_listed, F.lag(in_transit).over(by_position)).when(previous.isNotNull(), 0)
-    changes = totals.join(
-        F.broadcast(position_calendar(spark, data_dir, [agent])), "position_date"
-    ).select(*totals.columns, (in_transit - before).alias("tonnes_change"))
+    changes = (
+        totals.join(F.broadcast(position_calendar(spark, data_dir, [agent])), "position_date")
+        .withColumn("before", before)
+        .select(*totals.columns, minus(in_transit, F.col("before")).alias("tonnes_change"))
+    )
     return with_reported_tonnes(changes, "tonnes_at_sea", "tonnes_waiting", "tonnes_change")
 
 
 def cross_agent_call_linking(
-    spark: SparkSession, data_dir: str, *, max_days: int = 3, agents: Sequence[Agent] = AGENTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_days: int = LINK_DAYS,
+    agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
     """The real port calls behind the listings of all agents and weeks.
 
@@ -95,3 +105,11 @@ def cross_agent_call_linking(
         "row_count",
         F.filter(F.lit(names), lambda name, at: F.getbit("listed_by", at) == 1).alias("agents"),
     )
+
+
+def call_days(lineups: DataFrame, max_days: int) -> DataFrame:
+    """For each listed `vessel_id`, clean `port` and `etb`, the `first_etb` of that port call."""
+    named = with_clean_names(lineups.where("vessel_id IS NOT NULL"), "port")
+    listings = drop_incomplete(named, "port", "etb")
+    days = linked_days(listings, ["vessel_id", "port"], "etb", "call_id", max_days)
+    return days.withColumnRenamed("first_day", "first_etb")

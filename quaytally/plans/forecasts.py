@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes, rounded
+from quaytally.functions.numbers import reported_tonnes, rounded, total
 from quaytally.operators.additive import fit_additive, fitted_points
 from quaytally.operators.baselines import trend_and_season
 from quaytally.operators.frames import require_clean_names, spread
@@ -48,12 +48,13 @@ def port_market_forecast(spark: SparkSession, data_dir: str, *, horizon: int = 6
     """The multivariate model for each clean port: its trend, its season and the market drivers.
 
     A port's series runs to the last month of any port, with 0 for empty months, and needs two
-    months. The drivers are held at their last values in the `horizon` months after it.
+    months. The drivers are held at their last values in the `horizon` months after it, in which
+    predictions and bounds are raised to 0 if negative.
     """
     ports = (
         require_clean_names(read_lots(spark, data_dir), "port")
         .groupBy("port", "month_start")
-        .agg(reported_tonnes(F.sum("tonnes")).alias("tonnes"))
+        .agg(reported_tonnes(total("tonnes")).alias("tonnes"))
     )
     series = fill_gaps(ports, ["port"], "month_start", zero=["tonnes"], end_together=True)
     # The broadcast side has one row per month.
@@ -61,4 +62,10 @@ def port_market_forecast(spark: SparkSession, data_dir: str, *, horizon: int = 6
     known = series.join(F.broadcast(market), "month_start")
     months = extend_calendar(known, ["port"], "month_start", horizon, hold=ALIGNED_DRIVERS)
     fits = fit_additive(months, ["port"], "month_start", "tonnes", ALIGNED_DRIVERS)
-    return forecast_lines(fitted_points(fits, ["port"]), ["port"])
+    lines = forecast_lines(fitted_points(fits, ["port"]), ["port"])
+    return lines.withColumns(
+        {
+            name: F.expr(f"IF(actual IS NULL, greatest({name}, 0D), {name})")
+            for name in ("predicted", "lower_bound", "upper_bound")
+        }
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import rounded
 from quaytally.operators.features import LAGS, lag_feature_names
-from quaytally.operators.least_squares import product_sums, regression_coefficients
+from quaytally.operators.least_squares import linear_sql, product_sums, regression_coefficients
 from quaytally.operators.resample import histories
 from quaytally.operators.splits import exact_share
 from quaytally.plans.series import SERIES, series_lag_features, series_tonnes
 from quaytally.session import materialize
 from quaytally.settings import TRAIN_SHARE
 
+log = logging.getLogger(__name__)
+
 # In the pooled model, each calendar month's rows are mixed with this many rows' worth of all
 # months, so that a month with little data borrows from the others.
 _BORROWED_ROWS = 1000
@@ -34,7 +37,8 @@ def pooled_lag_model(
 
     The coefficients vary with the calendar month, which makes the season scale with the size of a
     series. The first share of the months is for training, in all series alike; the result holds
-    the later months, with last month's tonnes as the `naive` forecast to beat.
+    the later months, with last month's tonnes as the `naive` forecast to beat. Without a training
+    month that is also the prediction, and a warning says so.
     """
     features = lag_feature_names()
     rows = materialize(series_lag_features(spark, data_dir).na.drop("any"))
@@ -46,6 +50,8 @@ def pooled_lag_model(
     if training:
         predicted = _seasonal_regression({month: products[month,] for month in training}, features)
         rows = rows.where(F.col("month_start") > training[-1])
+    else:
+        log.warning("There is no month to train on; every prediction is the naive one.")
     return rows.select(
         *SERIES,
         "month_start",
@@ -77,7 +83,7 @@ def recursive_lag_forecast(spark: SparkSession, data_dir: str, *, horizon: int =
         series, products = series.limit(0), np.eye(len(LAGS) + 2)
 
     earlier = [f"element_at(so_far, -{lag})" for lag in LAGS]
-    step = _linear_sql(regression_coefficients(products), earlier)
+    step = linear_sql(regression_coefficients(products), earlier)
     path = f"""aggregate(sequence(1, {horizon}), slice(known, -{_YEAR}, {_YEAR}),
                          (so_far, ahead) -> array_append(so_far, greatest({step}, 0D)))"""
     future = series.selectExpr("*", f"posexplode(slice({path}, -{horizon}, {horizon})) AS (at, y)")
@@ -97,10 +103,5 @@ def _seasonal_regression(by_month: Mapping[date, np.ndarray], features: Sequence
     for month_no in range(1, 13):
         own = sum(products for month, products in by_month.items() if month.month == month_no)
         coefficients = regression_coefficients(own + borrowed).round(_COEFFICIENT_DECIMALS)
-        cases.append(f"WHEN {month_no} THEN {_linear_sql(coefficients, features)}")
+        cases.append(f"WHEN {month_no} THEN {linear_sql(coefficients, features)}")
     return F.expr(f"CASE month(month_start) {' '.join(cases)} END")
-
-
-def _linear_sql(coefficients: Sequence[float], terms: Sequence[str]) -> str:
-    parts = (f"{weight:.17e} * {term}" for weight, term in zip(coefficients, ["1", *terms]))
-    return " + ".join(parts)

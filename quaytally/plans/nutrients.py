@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.dates import month_label
 from quaytally.functions.numbers import ratio, reported_tonnes, total
-from quaytally.operators.frames import latest_per_key, sums, union_all, with_reported_tonnes
+from quaytally.operators.frames import latest_per_key, totals, union_all, with_reported_tonnes
 from quaytally.operators.nutrients import (
     AMOUNTS,
     DEFAULT_MONTHS,
@@ -76,7 +76,7 @@ def nutrient_period_kpis(
     """
     official = materialize(official_masses(read_lots(spark, data_dir)))
     scheduled = materialize(scheduled_tonnes(read_lineups(spark, data_dir, [agent])))
-    periods = _default_periods(filter_metadata(official, shown_schedule(scheduled)))
+    periods = _default_periods(official, shown_schedule(scheduled))
     amounts = union_all(
         [
             official.withColumn("base", F.lit("official")),
@@ -86,7 +86,7 @@ def nutrient_period_kpis(
     known_in_time = amounts.join(F.broadcast(periods), "base").where(
         "position_date IS NULL OR position_date <= last_day(last_month)"
     )
-    inside = F.expr("month_start BETWEEN first_month AND last_month")
+    inside = "month_start BETWEEN first_month AND last_month"
     # The periods themselves are stacked on, so that one without any rows still gets its line.
     by_position = (
         union_all([known_in_time, periods])
@@ -133,14 +133,14 @@ def nutrient_mix_by_port(
     masses = materialize(official_masses(read_lots(spark, data_dir)))
     latest = masses.select("month_start").distinct().orderBy(F.desc("month_start")).limit(months)
     recent = masses.join(F.broadcast(latest), "month_start", "left_semi")
-    products = materialize(recent.groupBy("port", "product").agg(*sums(*AMOUNTS)))
-    port_tonnes = products.groupBy("port").agg(F.sum("tonnes").alias("whole"))
+    products = materialize(recent.groupBy("port", "product").agg(*totals(*AMOUNTS)))
+    port_tonnes = products.groupBy("port").agg(total("tonnes").alias("whole"))
     subtotals = products.rollup("port").agg(
-        *sums(*AMOUNTS), F.expr("IF(grouping(port) = 0, 'port', 'all') AS grain")
+        *totals(*AMOUNTS), F.expr("IF(grouping(port) = 0, 'port', 'all') AS grain")
     )
     grains = [
         products.join(port_tonnes, "port").withColumn("grain", F.lit("product")),
-        subtotals.withColumn("whole", products.agg(F.sum("tonnes")).scalar()),
+        subtotals.withColumn("whole", products.agg(total("tonnes")).scalar()),
     ]
     return union_all(grains).select(
         "grain",
@@ -158,17 +158,20 @@ def as_records(df: DataFrame, *amounts: str) -> DataFrame:
     return with_reported_tonnes(labelled, *amounts).withColumnRenamed("month_start", "ym")
 
 
-def _default_periods(metadata: DataFrame) -> DataFrame:
+def _default_periods(official: DataFrame, schedule: DataFrame) -> DataFrame:
     """Four rows: each base's default range, and that range a year earlier."""
-    ranges = metadata.selectExpr(
-        """stack(2, 'official', official_from, official_to, 'schedule', schedule_from, schedule_to)
-           AS (base, from_ym, to_ym)"""
+    months = official.select("month_start").distinct()
+    latest = months.orderBy(F.desc("month_start")).limit(DEFAULT_MONTHS)
+    position_month = "trunc(max(position_date), 'month')"
+    ranges = latest.selectExpr("'official'", "min(month_start)", "max(month_start)").union(
+        schedule.selectExpr("'schedule'", f"add_months({position_month}, -1)", position_month)
     )
-    return ranges.withColumn("period_no", F.explode(F.lit([1, 2]))).selectExpr(
+    periods = ranges.toDF("base", "first", "last").withColumn("period_no", F.explode(F.lit([1, 2])))
+    return periods.selectExpr(
         "base",
         "period_no",
-        "add_months(date(from_ym), 12 - 12 * period_no) AS first_month",
-        "add_months(date(to_ym), 12 - 12 * period_no) AS last_month",
+        "add_months(first, 12 - 12 * period_no) AS first_month",
+        "add_months(last, 12 - 12 * period_no) AS last_month",
     )
 
 

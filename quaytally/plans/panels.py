@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import add_months, month_label
-from quaytally.functions.numbers import ratio, reported_tonnes, total
+from quaytally.functions.numbers import minus, ratio, reported_tonnes, total
 from quaytally.operators.frames import (
     drop_incomplete,
     literal_frame,
     sums,
+    totals,
     union_all,
     with_clean_names,
 )
@@ -63,22 +64,25 @@ def sop_grid(
     sides = [
         drop_incomplete(lineups, "month_start", "product")
         .where(F.array_contains(F.array(*in_period), True))
-        .selectExpr("product", "month_start", "agent", "tonnes AS scheduled"),
+        .selectExpr("product", "month_start", "tonnes AS lineup"),
         read_lots(spark, data_dir, months)
         .where("product IS NOT NULL")
-        .selectExpr("product", "month_start", "tonnes AS cleared"),
+        .selectExpr("product", "month_start", "tonnes AS official"),
         literal_frame(spark, [(None,)], "product string"),
     ]
+    periods = dict(enumerate(months, start=1))
+    sides_by_period = [
+        total(side, where=f"month_start = DATE '{month}'").alias(f"{side}_{number}")
+        for number, month in periods.items()
+        for side in ("lineup", "official")
+    ]
     columns = []
-    for period_no, (month, listed) in enumerate(zip(months, in_period), start=1):
-        scheduled = total("scheduled", where=listed)
-        cleared = total("cleared", where=F.col("month_start") == month)
-        columns += [
-            reported_tonnes(scheduled).alias(f"lineup_{period_no}"),
-            reported_tonnes(cleared).alias(f"official_{period_no}"),
-            reported_tonnes(scheduled - cleared).alias(f"diff_{period_no}"),
-        ]
-    return with_total_rows(union_all(sides), [], "product", columns)
+    for number in periods:
+        lineup, official = F.col(f"lineup_{number}"), F.col(f"official_{number}")
+        shown = {"lineup": lineup, "official": official, "diff": minus(lineup, official)}
+        columns += [reported_tonnes(of).alias(f"{name}_{number}") for name, of in shown.items()]
+    grid = with_total_rows(union_all(sides), [], "product", sides_by_period)
+    return grid.select("product", "is_total", *columns)
 
 
 def agent_volume_cards(
@@ -103,7 +107,7 @@ def agent_volume_cards(
         .agg(
             (sum(map(F.grouping, members)) == len(members)).alias("is_card"),
             F.count("*").alias("row_count"),
-            reported_tonnes(F.sum("tonnes")).alias("tonnes"),
+            reported_tonnes(total("tonnes")).alias("tonnes"),
         )
     )
     by_tonnes = Window.partitionBy("agent").orderBy(F.desc("tonnes"), "product")
@@ -141,7 +145,7 @@ def agent_monthly_volume(
     return (
         drop_incomplete(rows, "position_date", "month_start")
         .groupBy("agent", "position_date", "month_start")
-        .agg(F.count("*").alias("row_count"), reported_tonnes(F.sum("tonnes")).alias("tonnes"))
+        .agg(F.count("*").alias("row_count"), reported_tonnes(total("tonnes")).alias("tonnes"))
     )
 
 
@@ -160,7 +164,7 @@ def search_breakdowns(
     matches = with_clean_names(rows, "port", "product")
     # A cargo recurs under many positions, so the rows shrink before they fan out five ways.
     cargoes = matches.groupBy("port", "product", "month_start", "agent", "vessel_id").agg(
-        F.count("*").alias("row_count"), *sums("tonnes")
+        F.count("*").alias("row_count"), *totals("tonnes")
     )
     labelled = cargoes.withColumns(
         {"month": month_label(F.col("month_start")), "total": F.lit("ALL")}
@@ -172,7 +176,7 @@ def search_breakdowns(
     )
     lines = materialize(
         labelled.groupBy("breakdown", F.expr("coalesce(label, '(none)') AS label")).agg(
-            *sums("row_count"), F.count_distinct("vessel_id").alias("vessels"), *sums("tonnes")
+            *sums("row_count"), F.count_distinct("vessel_id").alias("vessels"), *totals("tonnes")
         )
     )
     all_tonnes = lines.where("breakdown = 'total'").select("tonnes").scalar()
@@ -188,7 +192,7 @@ def agent_time_overlap(
     daily = (
         drop_incomplete(read_lineups(spark, data_dir, agents), "etb")
         .groupBy("agent", "etb")
-        .agg(*sums("tonnes"))
+        .agg(*totals("tonnes"))
     )
     # The pairs come from the settings, not from the data; each holds two rows per day at most.
     memberships = literal_frame(
@@ -203,11 +207,10 @@ def agent_time_overlap(
         for end, pick in (("first", "min"), ("last", "max"))
     }
     start, end = F.greatest("first_a", "first_b"), F.least("last_a", "last_b")
+    shared = "etb BETWEEN greatest(first_a, first_b) AND least(last_a, last_b)"
     shared_tonnes = [
-        reported_tonnes(
-            total("tonnes", F.col("etb").between(start, end) & F.expr(f"agent = agent_{side}"))
-        ).alias(f"tonnes_{side}")
-        for side in "ab"
+        reported_tonnes(total("tonnes", f"{shared} AND agent = agent_{of}")).alias(f"tonnes_{of}")
+        for of in "ab"
     ]
     return (
         daily.join(F.broadcast(memberships), "agent")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import TONNES
 from quaytally.functions.text import clean_name
 from quaytally.operators.cell_tables import audit_documents
-from quaytally.operators.frames import drop_incomplete, require_clean_names
+from quaytally.operators.frames import drop_incomplete, require_clean_names, totals
 from quaytally.operators.reconcile import comparison_columns, side_by_side
+from quaytally.session import materialize
 from quaytally.sources.documents import ROWS_TABLE, statistics_rows, statistics_table
 from quaytally.sources.official import read_lots
 from quaytally.sources.pages import LINEUP_TARGETS, PAGES_TABLE, harvest_links
@@ -44,18 +44,21 @@ def report_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def port_statistics_vs_official(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tonnes that ports publish by product against the official tonnes, under clean names.
 
-    Only the ports and months that have such a publication are compared.
+    Only the ports and months that have such a publication are compared, and only those months
+    of the official base are read.
     """
     products = statistics_rows(read_table(spark, data_dir, ROWS_TABLE), kind="product")
-    published = statistics_table(products, TONNES).select(
+    published = statistics_table(products).select(
         clean_name("port").alias("port"),
         F.trunc("report_month", "month").alias("month_start"),
         clean_name("row_label").alias("product"),
         "tonnes",
     )
     keys = ["port", "month_start", "product"]
-    lots = require_clean_names(read_lots(spark, data_dir), "port", "product")
-    cells = side_by_side(drop_incomplete(published, *keys), lots, keys)
+    published = materialize(drop_incomplete(published, *keys).groupBy(*keys).agg(*totals("tonnes")))
+    months = [month for (month,) in published.select("month_start").distinct().collect()]
+    lots = read_lots(spark, data_dir, sorted(months)).where(F.lit(bool(months)))
+    cells = side_by_side(published, require_clean_names(lots, "port", "product"), keys)
     covered = F.bool_or("is_announced").over(Window.partitionBy("port", "month_start"))
     compared = cells.withColumn("covered", covered).where("covered")
     return compared.select(*keys, *comparison_columns()).withColumnsRenamed(

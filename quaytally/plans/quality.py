@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import mixed_date, readable_date
-from quaytally.functions.numbers import TONNES, local_number, number, reported_tonnes, total
+from quaytally.functions.numbers import local_number, number, reported_tonnes, total
 from quaytally.functions.text import clean_name, quoted
 from quaytally.operators.frames import union_all
 from quaytally.settings import AGENTS, Agent
 from quaytally.sources.lineups import agent_schema
-from quaytally.sources.official import OFFICIAL, OFFICIAL_TABLE, read_lots
+from quaytally.sources.official import OFFICIAL, OFFICIAL_TABLE, type_lots
 from quaytally.sources.tables import read_table
 
 
@@ -43,16 +43,16 @@ def volume_locale_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     stays 1.
     """
     volumes = (
-        read_lots(spark, data_dir)
-        .withColumn("plain", number("volume", TONNES))
-        .withColumn("repaired", F.when(F.col("plain").isNull(), local_number("volume", TONNES)))
+        type_lots(read_table(spark, data_dir, OFFICIAL_TABLE))
+        .withColumn("plain", number("volume"))
+        .withColumn("repaired", F.when(F.col("plain").isNull(), local_number("volume")))
     )
     return volumes.groupBy("month_start").agg(
         F.count("plain").alias("plain_rows"),
         F.count("repaired").alias("repaired_rows"),
         F.expr("count_if(plain IS NULL AND repaired IS NULL) AS unreadable_rows"),
         reported_tonnes(total("plain")).alias("tonnes_before"),
-        reported_tonnes(total("plain") + total("repaired")).alias("tonnes_after"),
+        reported_tonnes(total("coalesce(plain, repaired)")).alias("tonnes_after"),
     )
 
 
@@ -65,18 +65,22 @@ def _profile(
     faults = {
         "bad_dates": F.col("_day").isNull(),
         "bad_positions": readable_date(position).isNull() if position else None,
-        "bad_tonnes": number(quantity, TONNES).isNull(),
+        "bad_tonnes": number(quantity).isNull(),
         "null_products": written.isNull(),
         "unclean_products": ~written.eqNullSafe(clean_name(product)),
     }
+
+    def rows(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("_copies"))), F.lit(0))
+
     counts = [
-        (F.lit(None).cast("bigint") if fault is None else total("_copies", fault)).alias(column)
+        (F.lit(None).cast("bigint") if fault is None else rows(fault)).alias(column)
         for column, fault in faults.items()
     ]
     return distinct_rows.withColumn("_day", day).agg(
         F.lit(name).alias("source_name"),
-        total("_copies").alias("row_count"),
-        (total("_copies") - F.count("*")).alias("repeated_rows"),
+        rows(F.lit(True)).alias("row_count"),
+        (rows(F.lit(True)) - F.count("*")).alias("repeated_rows"),
         *counts,
         F.min("_day").alias("first_date"),
         F.max("_day").alias("last_date"),

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes
-from quaytally.operators.frames import require_clean_names, with_reported_tonnes
+from quaytally.functions.numbers import reported_tonnes, total
+from quaytally.operators.frames import require_clean_names, totals, with_reported_tonnes
 from quaytally.operators.reconcile import (
     compare_agents,
     discrepancy,
@@ -89,7 +89,7 @@ def official_product_totals(
         read_lots(spark, data_dir, [date(year, month, 1)])
         .where("product IS NOT NULL")
         .groupBy("product")
-        .agg(reported_tonnes(F.sum("tonnes")).alias("volume_official"))
+        .agg(reported_tonnes(total("tonnes")).alias("volume_official"))
     )
 
 
@@ -110,8 +110,9 @@ def port_reconciliation(
     lots = require_clean_names(read_lots(spark, data_dir, [official_month]), *keys)
     ports = (
         compare_agents(lineups, lots, names_of(agents), keys)
+        .withColumn("abs_error", F.abs(discrepancy()))
         .groupBy("agent", "port")
-        .agg(*volume_totals(), F.sum(F.abs(discrepancy())).alias("abs_error"))
+        .agg(*volume_totals(), *totals("abs_error"))
         .withColumn("wape", share_of_official(F.col("abs_error")))
     )
     reported = with_reported_tonnes(ports, "volume_lineup", "volume_official", "abs_error")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import add_months
-from quaytally.functions.numbers import reported_tonnes, total
+from quaytally.functions.numbers import minus, reported_tonnes, total
+from quaytally.functions.text import literal, quoted
 from quaytally.operators.frames import (
     drop_incomplete,
     literal_frame,
     require_clean_names,
-    sums,
+    totals,
     union_all,
     with_clean_names,
 )
@@ -72,7 +73,7 @@ def reliability_by_lead_time(
     return (
         score_positions(lineups, lots, leads)
         .groupBy("agent", "lead_months")
-        .agg(F.count("*").alias("positions"), *volume_totals(), *sums("abs_error"))
+        .agg(F.count("*").alias("positions"), *volume_totals(), *totals("abs_error"))
         .select(
             "agent",
             "lead_months",
@@ -98,7 +99,7 @@ def schedule_revisions(
     groups = (
         require_clean_names(dated.where(upcoming), "port", "product")
         .groupBy("agent", "position_date", *_CELL)
-        .agg(F.bround(F.sum("tonnes"), 2).alias("tonnes"))
+        .agg(reported_tonnes(total("tonnes")).alias("tonnes"))
         .join(F.broadcast(position_calendar(spark, data_dir, agents)), ["agent", "position_date"])
     )
     # A group is the "after" of its own position and the "before" of the next one, so one more
@@ -114,16 +115,16 @@ def schedule_revisions(
     return (
         roles.where(f"previous_position IS NOT NULL AND {upcoming}")
         .groupBy(*keys)
-        .agg(*sums("before", "after"))
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .where("coalesce(before, 0) <> coalesce(after, 0)")
         .selectExpr(
             *keys,
-            "double(coalesce(before, 0)) AS tonnes_before",
-            "double(coalesce(after, 0)) AS tonnes_after",
-            "double(coalesce(after, 0) - coalesce(before, 0)) AS tonnes_change",
+            "coalesce(before, 0) AS tonnes_before",
+            "coalesce(after, 0) AS tonnes_after",
+            "bround(coalesce(after, 0) - coalesce(before, 0), 2) AS tonnes_change",
             """CASE WHEN before IS NULL THEN 'added'
                     WHEN after IS NULL THEN 'dropped' ELSE 'changed' END AS change_kind""",
         )
-        .where("tonnes_change <> 0")
     )
 
 
@@ -182,9 +183,10 @@ def _outlook_errors(
         announced.select(*_CELL, "tonnes", "agent"),
         cleared.select(*_CELL, "tonnes", F.lit(OFFICIAL).alias("agent")),
     ]
-    official = total("tonnes", where=F.col("agent") == OFFICIAL)
-    errors = [
-        (total("tonnes", where=F.col("agent") == name) - official).alias(name)
-        for name in names_of(agents)
-    ]
-    return require_clean_names(union_all(sides), "port", "product").groupBy(*_CELL).agg(*errors)
+    names = names_of(agents)
+    cells = (
+        require_clean_names(union_all(sides), "port", "product")
+        .groupBy(*_CELL)
+        .agg(*(total("tonnes", f"agent = {literal(of)}").alias(of) for of in (*names, OFFICIAL)))
+    )
+    return cells.select(*(minus(F.col(quoted(of)), F.col(OFFICIAL)).alias(of) for of in names))

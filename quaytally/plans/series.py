@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes, rounded
+from quaytally.functions.numbers import reported_tonnes, rounded, total
 from quaytally.operators.features import MEAN_SPANS, seasonal_profile, with_lag_features
 from quaytally.operators.frames import require_clean_names
 from quaytally.operators.resample import fill_gaps
@@ -28,7 +28,7 @@ def observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         require_clean_names(read_lots(spark, data_dir), *SERIES)
         .groupBy(*SERIES, "month_start")
-        .agg(F.count("*").alias("lots"), reported_tonnes(F.sum("tonnes")).alias("tonnes"))
+        .agg(F.count("*").alias("lots"), reported_tonnes(total("tonnes")).alias("tonnes"))
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import month_label
-from quaytally.functions.numbers import number
 from quaytally.operators.frames import drop_incomplete, sums, with_clean_names
 from quaytally.settings import AGENTS, Agent
 from quaytally.sources.lineups import read_lineups
@@ -60,7 +59,7 @@ def approx_lot_size_quantiles(
     Reversals and lots without tonnes are left out. The count, minimum and maximum are exact.
     """
     lots = with_clean_names(read_lots(spark, data_dir), "product")
-    sized = drop_incomplete(lots.withColumn("tonnes", number("volume")), "product", "tonnes")
+    sized = drop_incomplete(lots, "product", "tonnes")
     shares = [percentile / 100 for percentile in percentiles]
     return (
         sized.where("tonnes > 0")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.dates import date_pieces
 from quaytally.functions.numbers import ratio, reported_tonnes
-from quaytally.operators.frames import require_clean_names, sums
+from quaytally.operators.frames import require_clean_names, totals
 from quaytally.sources.official import read_lots
 from quaytally.sources.rain import DAY_FIELD, RAIN_TABLE, counted_days, response_days
 from quaytally.sources.responses import unpack_responses
@@ -67,11 +67,11 @@ def port_rain_vs_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     rainy_days = "bit_count(bit_or(IF(peak_mm > 0, shiftleft(1L, day(rain_date)), 0L)))"
     rain = located.groupBy("port", F.trunc("rain_date", "month").alias("month_start")).agg(
         F.count_distinct("station").alias("stations"),
-        *sums("rain_mm"),
+        *totals("rain_mm"),
         F.expr(f"bigint({rainy_days}) AS rainy_days"),
     )
     lots = require_clean_names(read_lots(spark, data_dir), "port")
-    return rain.join(lots.groupBy(*keys).agg(*sums("tonnes")), keys, "left").withColumns(
+    return rain.join(lots.groupBy(*keys).agg(*totals("tonnes")), keys, "left").withColumns(
         {
             "rain_mm": ratio(F.col("rain_mm"), F.col("stations")),
             "tonnes": F.coalesce(reported_tonnes("tonnes"), F.lit(0.0)),

@@ -49,7 +49,7 @@ def statistics_cells(statistics: DataFrame) -> DataFrame:
     )
 
 
-def statistics_table(statistics: DataFrame, figure_type: str = "DOUBLE") -> DataFrame:
+def statistics_table(statistics: DataFrame) -> DataFrame:
     """The named rows of `statistics_rows`, with each figure in a column of its own."""
     # The first column holds the names, whatever its header says.
     figures = [
@@ -66,7 +66,7 @@ def statistics_table(statistics: DataFrame, figure_type: str = "DOUBLE") -> Data
         cell_under(SHARE_HEADER).alias("share_text"),
     )
     named = texts.where("upper(row_label) NOT IN ('', 'TOTAL')")
-    return named.withColumns({name: local_number(name, figure_type) for name in FIGURE_HEADERS})
+    return named.withColumns({name: local_number(name) for name in FIGURE_HEADERS})
 
 
 def linked_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
@@ -74,8 +74,13 @@ def linked_rows(links: DataFrame, rows: DataFrame) -> DataFrame:
 
     Nothing is trimmed or dropped: blank rows and the headers of later pages are data too.
     """
-    documents = rows.select(F.col("url").alias("pdf_url"), *_ROW, "cells")
-    addresses = broadcast_if_small(links.select("pdf_url").distinct())
-    wanted = documents.join(addresses, "pdf_url", "left_semi").distinct()
+    wanted = linked_documents(links, rows)
     linked = links.join(under_header(wanted, ["pdf_url", "doc_id"], one_line_cells), "pdf_url")
     return linked.select("page_id", "target", *_ROW, "safe_name", "header", "cells")
+
+
+def linked_documents(links: DataFrame, rows: DataFrame, *more: str) -> DataFrame:
+    """The distinct rows of the documents at any link's `pdf_url`, with `cells` and `more`."""
+    documents = rows.select(F.col("url").alias("pdf_url"), *_ROW, "cells", *more)
+    addresses = broadcast_if_small(links.select("pdf_url").distinct())
+    return documents.join(addresses, "pdf_url", "left_semi").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import readable_date
-from quaytally.functions.numbers import number_or_zero
+from quaytally.functions.numbers import number_or_zero, total
 from quaytally.sources.responses import unpack_responses
 
 RAIN_TABLE = "rain_responses"
@@ -14,12 +14,10 @@ RAIN_TABLE = "rain_responses"
 # The service's names for a record's day, its hour and its rain in millimetres.
 DAY_FIELD, HOUR_FIELD, RAIN_FIELD = "DT_MEDICAO", "HR_MEDICAO", "CHUVA"
 
-MILLIMETRES = "DECIMAL(18,9)"
-
 _RESPONSE = ["response_id", "station", "port", "start_day", "end_day", "fetched_at", "http_status"]
 
 
-def rain_records(responses: DataFrame, rain_type: str = MILLIMETRES) -> DataFrame:
+def rain_records(responses: DataFrame) -> DataFrame:
     """Each record's `rain_date` and `hour_no`, null if unreadable, and its `rain_mm`, or 0.
 
     An unusable response gives one row, with its `problem`.
@@ -30,7 +28,7 @@ def rain_records(responses: DataFrame, rain_type: str = MILLIMETRES) -> DataFram
     typed = {
         "rain_date": readable_date(DAY_FIELD),
         "hour_no": F.when(hour.isin(whole_hours), hour.substr(1, 2).try_cast("int")),
-        "rain_mm": number_or_zero(RAIN_FIELD, rain_type),
+        "rain_mm": number_or_zero(RAIN_FIELD),
     }
     return unpack_responses(responses, fields).withColumns(typed).drop(*fields)
 
@@ -45,7 +43,7 @@ def response_days(responses: DataFrame) -> DataFrame:
         .groupBy(*_RESPONSE, "problem", "excerpt", "rain_date")
         .agg(
             F.count("*").alias("readings"),
-            F.sum("rain_mm").alias("rain_mm"),
+            total("rain_mm").alias("rain_mm"),
             F.max("rain_mm").alias("peak_mm"),
         )
     )

@@ -34,8 +34,32 @@ def test_number(check):
     check(numbers.number, good | dict.fromkeys(bad))
 
 
-def test_number_or_zero_is_exact(check):
-    check(numbers.number_or_zero, {"0.1": Decimal("0.1"), "TBC": 0, None: 0})
+def test_number_or_zero(check):
+    check(numbers.number_or_zero, {"0.1": 0.1, "1e300": 1e300, "1e-30": 1e-30, "TBC": 0, None: 0})
+
+
+def test_totals_are_exact_and_lose_no_number(spark):
+    cases = {
+        (0.1, 0.2, -0.3): 0.0,
+        (1e-10, 2e-10, -3e-10): 0.0,
+        (123456789012.34, 0.01, -123456789012.35): 0.0,
+        (1e15, 0.1, -1e15): 0.1,
+        (1e15, 2.5): 1000000000000002.5,
+        (1e300, 1.0): 1e300,
+        (1e-30, 1e-30): 2e-30,
+        (None,): 0.0,
+    }
+    rows = [(case, amount) for case, amounts in enumerate(cases) for amount in amounts]
+    amounts = literal_frame(spark, rows, "case int, amount double")
+    found = sorted(amounts.groupBy("case").agg(numbers.total("amount")).collect())
+    assert [value for _, value in found] == list(cases.values())
+
+
+def test_differences_and_products_are_free_of_binary_noise(spark):
+    rows = [(100.005, 50.0), (0.1, 0.3), (2e20, 1e20), (3e-30, 0.0)]
+    pairs = literal_frame(spark, rows, "a double, b double")
+    found = pairs.select(numbers.minus(F.col("a"), F.col("b")), numbers.times("a", "b")).collect()
+    assert found == [(50.005, 5000.25), (-0.2, 0.03), (1e20, 2e40), (3e-30, 0.0)]
 
 
 def test_local_number(check):
