@@ -1,4 +1,7 @@
-"""Typing the two big raw feeds once, for everything that comes after."""
+"""Typing the two big raw feeds once, for everything that comes after.
+
+Give the output folder to any other query or job as its data folder (see `sources.landed`).
+"""
 
 from __future__ import annotations
 
@@ -14,6 +17,7 @@ from quaytally.operators.nutrients import CONTENT_COLUMNS
 from quaytally.session import output_folder
 from quaytally.settings import AGENTS, Agent
 from quaytally.sinks.outputs import publish_table, set_aside
+from quaytally.sources.landed import LANDED_LINEUPS, LANDED_OFFICIAL, record_origin
 from quaytally.sources.lineups import raw_lineups, type_lineups
 from quaytally.sources.official import OFFICIAL_TABLE
 from quaytally.sources.tables import read_table
@@ -38,11 +42,12 @@ def official_imports_landing(
         "product",
         "importer_id",
         F.expr("coalesce(volume, 0D) AS volume"),
-        *(number_or_zero(content, "DOUBLE").alias(content) for content in CONTENT_COLUMNS.values()),
+        *(number_or_zero(content).alias(content) for content in CONTENT_COLUMNS.values()),
         F.expr("volume IS NULL AS volume_defaulted"),
     )
     set_aside(raw.where(day.isNull()), f"{output_dir}/official_quarantine", "undated official rows")
-    return publish_table(typed.hint("rebalance", "ym"), f"{output_dir}/official", "ym")
+    record_origin(spark, output_dir, data_dir)
+    return publish_table(typed.hint("rebalance", "ym"), f"{output_dir}/{LANDED_OFFICIAL}", "ym")
 
 
 def lineups_landing(
@@ -52,7 +57,12 @@ def lineups_landing(
     *,
     agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
-    """Write all agents' line-ups as one typed table, in one folder per agent; no row is dropped."""
-    typed = type_lineups(raw_lineups(spark, data_dir, agents), tonnes_type="DOUBLE")
-    # Each task reads one agent's rows, so they reach their folder without a shuffle.
-    return publish_table(typed, f"{output_folder(spark, output_dir)}/lineups", "agent")
+    """Write all agents' line-ups as one typed table, in one folder per agent and position.
+
+    No row is dropped.
+    """
+    output_dir = output_folder(spark, output_dir)
+    folders = ["agent", "position_date"]
+    typed = type_lineups(raw_lineups(spark, data_dir, agents)).hint("rebalance", *folders)
+    record_origin(spark, output_dir, data_dir)
+    return publish_table(typed, f"{output_dir}/{LANDED_LINEUPS}", *folders)

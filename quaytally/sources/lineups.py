@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import mixed_date, readable_date
-from quaytally.functions.numbers import TONNES, number_or_zero
-from quaytally.functions.text import mentions_any, quoted
+from quaytally.functions.numbers import number_or_zero
+from quaytally.functions.text import quoted
 from quaytally.operators.frames import drop_incomplete
-from quaytally.settings import AGENTS, Agent
+from quaytally.settings import AGENTS, Agent, names_of
+from quaytally.sources.landed import LANDED_LINEUPS, landed_table
 from quaytally.sources.tables import read_table, stream_table
 
 # The standard line-up columns, with the types in which they land.
@@ -46,8 +47,12 @@ def raw_lineups(
     data_dir: str,
     agents: Sequence[Agent] = AGENTS,
     reader: Callable[..., DataFrame] = read_table,
+    mentions: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """All agents' rows under the standard column names, stamped with `agent`, cells as text."""
+    """All agents' rows under the standard column names, stamped with `agent`, cells as text.
+
+    `mentions` is as in `read_table`, by those standard names.
+    """
 
     def standard_rows(agent: Agent) -> DataFrame:
         own = {name: quoted(column) for name, column in agent.columns.items()}
@@ -55,19 +60,21 @@ def raw_lineups(
             f"CAST({own.get(name, 'NULL')} AS {data_type}) AS {name}"
             for name, data_type in LINEUP_COLUMNS.items()
         ]
-        table = reader(spark, data_dir, agent.table, agent_schema(agent))
+        wanted = {agent.columns[name]: texts for name, texts in (mentions or {}).items()}
+        read = partial(reader, mentions=wanted) if wanted else reader
+        table = read(spark, data_dir, agent.table, agent_schema(agent))
         return table.selectExpr(*columns).select(F.lit(agent.name).alias("agent"), "*")
 
     return reduce(DataFrame.union, map(standard_rows, agents))
 
 
-def type_lineups(raw: DataFrame, tonnes_type: str = TONNES) -> DataFrame:
+def type_lineups(raw: DataFrame) -> DataFrame:
     """Read the dates of raw line-up rows, null if unreadable, and the quantity as `tonnes`."""
     typed = {
         "position_date": readable_date("position_date"),
         "etb": mixed_date("etb"),
         "eta": mixed_date("eta"),
-        "quantity": number_or_zero("quantity", tonnes_type),
+        "quantity": number_or_zero("quantity"),
     }
     return raw.withColumns(typed).withColumnRenamed("quantity", "tonnes")
 
@@ -79,20 +86,22 @@ def read_lineups(
     positions: Sequence[date] = (),
     etb_years: Sequence[int] = (),
 ) -> DataFrame:
-    """The typed line-up rows; `month_start` is the month of the ETB.
+    """The typed line-up rows, raw or landed; `month_start` is the month of the ETB.
 
     `positions` and `etb_years`, if given, keep only such rows. They are first tested on the raw
     text, so the scan skips the row groups that don't mention them, and other rows aren't parsed.
     """
-    raw = raw_lineups(spark, data_dir, agents)
-    if positions:
-        raw = raw.where(mentions_any("position_date", map(date.isoformat, positions)))
-    if etb_years:
-        raw = raw.where(mentions_any("etb", (f"{year:04d}" for year in etb_years)))
+    if landed := _landed(spark, data_dir, agents):
+        if positions:
+            landed = landed.where(F.col("position_date").isin(*positions))
+        if etb_years:
+            landed = landed.where(F.year("etb").isin(*etb_years))
+        return _with_arrival_month(landed)
+    texts = {"position_date": list(map(str, positions)), "etb": [f"{y:04d}" for y in etb_years]}
     # A cell that mentions a day or a year, and is readable at all, can mean no other.
-    tested = [name for name, wanted in (("position_date", positions), ("etb", etb_years)) if wanted]
-    typed = type_lineups(raw)
-    return _with_arrival_month(drop_incomplete(typed, *tested) if tested else typed)
+    mentions = {column: wanted for column, wanted in texts.items() if wanted}
+    typed = type_lineups(raw_lineups(spark, data_dir, agents, mentions=mentions))
+    return _with_arrival_month(drop_incomplete(typed, *mentions) if mentions else typed)
 
 
 def stream_lineups(
@@ -114,8 +123,11 @@ def position_calendar(
     It has at most one row per agent and day, whatever the size of the tables, so it is safe to
     broadcast. Only one column is scanned, and each distinct cell is parsed once.
     """
-    cells = raw_lineups(spark, data_dir, agents).select("agent", "position_date").distinct()
-    positions = cells.withColumn("position_date", readable_date("position_date"))
+    if landed := _landed(spark, data_dir, agents):
+        positions = landed.select("agent", "position_date")
+    else:
+        cells = raw_lineups(spark, data_dir, agents).select("agent", "position_date").distinct()
+        positions = cells.withColumn("position_date", readable_date("position_date"))
     in_order = Window.partitionBy("agent").orderBy("position_date")
     return (
         drop_incomplete(positions, "position_date")
@@ -129,5 +141,11 @@ def position_calendar(
     )
 
 
+def _landed(spark: SparkSession, data_dir: str, agents: Sequence[Agent]) -> DataFrame | None:
+    names = tuple(names_of(agents))
+    landed = landed_table(spark, data_dir, LANDED_LINEUPS, agents[0].table, names)
+    return landed and landed.where(F.col("agent").isin(*names))
+
+
 def _with_arrival_month(lineups: DataFrame) -> DataFrame:
     return lineups.withColumn("month_start", F.trunc("etb", "month"))

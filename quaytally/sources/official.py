@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import readable_date
-from quaytally.functions.numbers import FRACTION, number_or_zero
-from quaytally.functions.text import mentions_any
+from quaytally.functions.numbers import number_or_zero
 from quaytally.operators.frames import drop_incomplete
 from quaytally.operators.nutrients import CONTENT_COLUMNS
+from quaytally.sources.landed import LANDED_OFFICIAL, landed_table
 from quaytally.sources.tables import read_table
 
 OFFICIAL_TABLE = "official_imports"
@@ -20,31 +20,31 @@ OFFICIAL = "OFFICIAL"
 
 
 def type_lots(raw: DataFrame) -> DataFrame:
-    """Give raw official rows a `month_start`, exact `tonnes` and exact contents.
+    """Give raw official rows a real `period_date`, its `month_start`, `tonnes` and contents.
 
     Rows without a readable date belong to no month and are dropped. Names stay as written.
     """
-    typed = raw.withColumns(
+    dated = raw.withColumn("period_date", readable_date("period_date"))
+    return drop_incomplete(dated, "period_date").withColumns(
         {
-            "month_start": F.trunc(readable_date("period_date"), "month"),
+            "month_start": F.trunc("period_date", "month"),
             "tonnes": number_or_zero("volume"),
-            **{column: number_or_zero(column, FRACTION) for column in CONTENT_COLUMNS.values()},
+            **{column: number_or_zero(column) for column in CONTENT_COLUMNS.values()},
         }
     )
-    return drop_incomplete(typed, "month_start")
 
 
 def read_lots(spark: SparkSession, data_dir: str, months: Sequence[date] = ()) -> DataFrame:
-    """The typed official lots of the given months, or of all months."""
-    raw = read_table(spark, data_dir, OFFICIAL_TABLE)
-    if months:
-        # A readable date holds the text of its own month, and of no other.
-        raw = raw.where(mentions_any("period_date", (month.isoformat()[:8] for month in months)))
-    return type_lots(raw)
+    """The typed official lots of the given months, or of all months, raw or landed."""
+    labels = [month.isoformat()[:7] for month in months]
+    if landed := landed_table(spark, data_dir, LANDED_OFFICIAL, OFFICIAL_TABLE):
+        lots = landed.where(F.col("ym").isin(labels)) if months else landed
+        return lots.withColumn("month_start", F.to_date("ym")).withColumnRenamed("volume", "tonnes")
+    # A readable date holds the text of its own month, and of no other.
+    mentions = {"period_date": [f"{label}-" for label in labels]} if months else None
+    return type_lots(read_table(spark, data_dir, OFFICIAL_TABLE, mentions=mentions))
 
 
 def official_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct `month_start` of the official base. Each distinct cell is parsed only once."""
-    cells = read_table(spark, data_dir, OFFICIAL_TABLE).select("period_date").distinct()
-    months = cells.select(F.trunc(readable_date("period_date"), "month").alias("month_start"))
-    return drop_incomplete(months, "month_start").distinct()
+    """The distinct `month_start` of the official base. Only its dates are scanned."""
+    return read_lots(spark, data_dir).select("month_start").distinct()

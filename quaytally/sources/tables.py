@@ -1,18 +1,24 @@
 """The raw tables: their declared schemas, and batch and streaming readers.
 
 A table called `name` is the Parquet file, or folder of Parquet files, `<data_dir>/name.parquet`.
+A folder of landed tables stands in for the raw folder that they were made from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from quaytally.files import is_folder, modified_at
+from quaytally.functions.text import literal, mentions_any, quoted
 from quaytally.session import task_count
+from quaytally.sources.landed import raw_folder
 
 SCHEMAS = {
     "official_imports": """port string, period_date string, product string, volume string,
@@ -33,29 +39,47 @@ SCHEMAS = {
 }
 _BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
+# By type, what a column reads as in a file that lacks it. No real cell has these values.
+_ABSENT = {
+    "string": "'\uffff(absent)'",
+    "array<string>": "array('\uffff(absent)')",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.797693134862E308D",
+    "date": "DATE '1583-01-02'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1583-01-02 03:04:05'",
+}
+
 
 class SourceError(ValueError):
     """An input is missing, or lacks something that a job can't do without."""
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str | None = None,
+    mentions: Mapping[str, Sequence[str]] | None = None,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a raw table with its declared schema.
+    """Read a raw table, or only some of its `files`, with its declared schema.
 
-    Parquet reads a declared column that the files lack as nulls, which would silently turn every
-    quantity into 0, so a missing column is an error here.
+    Parquet reads a declared column that a file lacks as nulls, which would silently turn its
+    quantities into 0. Here that is an error: at once if the table's first file lacks a column, and
+    else from the task that meets a file without a column that the query uses.
+
+    `mentions` keeps the rows in which each of its columns contains one of the given texts. Unlike
+    a filter on the result, it always reaches the scan.
     """
-    path = f"{data_dir}/{name}.parquet"
-    version = modified_at(spark, path)
-    if version is None:
-        raise SourceError(f"Table {name} was not found at {path}.")
-    table = spark.read.schema(schema or SCHEMAS[name]).parquet(path)
-    stored = _stored_columns(spark, path, version)
-    missing = [column for column in table.columns if column.lower() not in stored]
-    if missing:
-        raise SourceError(f"Table {name} lacks the columns {missing}; it has {sorted(stored)}.")
-    return table
+    table = _Table(spark, data_dir, name, schema)
+    reader = spark.read.schema(table.schema)
+    if files is not None and table.is_folder:
+        reader = reader.option("basePath", table.path)
+    rows = reader.parquet(*([table.path] if files is None else files))
+    for column, texts in (mentions or {}).items():
+        rows = rows.where(mentions_any(column, texts) | F.expr(table.is_absent(column)))
+    return table.guarded(rows)
 
 
 def stream_table(
@@ -65,27 +89,91 @@ def stream_table(
     schema: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a raw table as a stream of the files that land in it.
+    """Read a raw table as a stream of the files that land in it, checked as in `read_table`.
 
     A backlog is cut into micro-batches of `files_per_batch` files, or else of a size that suits
     the cluster.
     """
-    reader = spark.readStream.schema(read_table(spark, data_dir, name, schema).schema)
-    # By default, a file that lands with a time stamp over a week old would be ignored.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
-    # A file stream takes a folder or a pattern; braces make a lone file a pattern.
-    path = f"{data_dir}/{name}.parquet"
-    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+    table = _Table(spark, data_dir, name, schema)
+    return table.guarded(table.stream(files_per_batch))
+
+
+def stream_files(
+    spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of `stream_table` as only their `table` and the URI of their `file`."""
+    rows = _Table(spark, data_dir, name, schema).stream(files_per_batch)
+    return rows.select(F.lit(name).alias("table"), F.col("_metadata.file_path").alias("file"))
+
+
+class _Table:
+    """A raw table that exists, and whose first file has the declared columns."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, schema: str | None) -> None:
+        self._spark, self._name, self._folder = spark, name, data_dir
+        version = modified_at(spark, self.path)
+        if version is None:
+            self._folder = raw_folder(spark, data_dir)
+            version = modified_at(spark, self.path)
+        if version is None:
+            raise SourceError(f"Table {name} was not found at {self.path}.")
+        self.schema = StructType.fromDDL(schema or SCHEMAS[name])
+        self.is_folder, stored, first_file = _layout(spark, self.path, version)
+        if missing := [column for column in self.schema.names if column.lower() not in stored]:
+            raise SourceError(f"Table {name} lacks the columns {missing}; it has {sorted(stored)}.")
+        self._absent, self._binary = {}, set()
+        for field in self.schema if self.is_folder else ():
+            if field.dataType == BinaryType():
+                # The reader takes no default for bytes, but it reads them unchanged as text.
+                self._binary.add(field.name)
+                field.dataType = StringType()
+            if f"/{field.name}=" not in first_file:
+                self._absent[field.name] = _ABSENT[field.dataType.simpleString()]
+                field.metadata = {"EXISTS_DEFAULT": self._absent[field.name]}
+
+    @property
+    def path(self) -> str:
+        return f"{self._folder}/{self._name}.parquet"
+
+    def is_absent(self, column: str) -> str:
+        """SQL that tells whether a row's file lacks this column."""
+        return f"{quoted(column)} = {self._absent[column]}" if column in self._absent else "false"
+
+    def guarded(self, rows: DataFrame) -> DataFrame:
+        """The scanned rows, with columns that raise where they are absent."""
+
+        def checked(column: str) -> str:
+            message = literal(f"Table {self._name} lacks the column {column} in ")
+            failure = f"raise_error({message} || _metadata.file_path)"
+            value = f"binary({quoted(column)})" if column in self._binary else quoted(column)
+            return f"IF({self.is_absent(column)}, {failure}, {value}) AS {quoted(column)}"
+
+        return rows.selectExpr(*map(checked, self.schema.names)) if self.is_folder else rows
+
+    def stream(self, files_per_batch: int | None) -> DataFrame:
+        # Columns that are folder names come last in a scan, and a stream must declare them so.
+        fields = sorted(self.schema, key=lambda field: field.name not in self._absent)
+        # By default, a file that lands with a time stamp over a week old would be ignored.
+        reader = self._spark.readStream.schema(StructType(fields)).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            most = task_count(self._spark) * _BATCH_BYTES_PER_TASK
+            reader = reader.option("maxBytesPerTrigger", most)
+        # A file stream takes a folder or a pattern; braces make a lone file a pattern.
+        pattern = f"{self._folder}/{{{self._name}.parquet}}"
+        return reader.parquet(self.path if self.is_folder else pattern)
 
 
 @lru_cache(maxsize=64)
-def _stored_columns(spark: SparkSession, path: str, version: int) -> frozenset[str]:
-    """The column names in a table's footer, looked up again whenever `version` changes."""
+def _layout(spark: SparkSession, path: str, version: int) -> tuple[bool, frozenset[str], str]:
+    """Whether a table is a folder, its first file's columns, and that file's path within it.
+
+    They are looked up again whenever `version` changes.
+    """
     try:
-        return frozenset(column.lower() for column in spark.read.parquet(path).columns)
+        table = spark.read.parquet(path)
     except (AnalysisException, Py4JJavaError) as error:
         raise SourceError(f"{path} holds no readable Parquet files.") from error
+    first_file = table._jdf.inputFiles()[0].partition(path.rpartition("/")[2])[2]
+    return is_folder(spark, path), frozenset(map(str.lower, table.columns)), first_file
