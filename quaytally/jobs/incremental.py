@@ -1,13 +1,13 @@
 """Stored tables that are kept current one batch of deliveries at a time.
 
 A run takes the files that have landed since the last one, as a file stream finds them, so earlier
-deliveries are never read again and one that lands out of order isn't missed. Their rows are loaded
-in batches by time of receipt. The table records each batch, so a stopped run resumes after it.
+deliveries are never read again and one that lands out of order isn't missed. Each set of files is
+merged once. The table records each batch, so a stopped run resumes after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +20,20 @@ from quaytally.operators.frames import (
     drop_incomplete,
     require_clean_names,
     sums,
+    totals,
     with_clean_names,
     with_reported_tonnes,
 )
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, Agent
-from quaytally.sinks.merge_table import MergeTable
-from quaytally.sources.lineups import raw_lineups, type_lineups
+from quaytally.sinks.merge_table import BatchId, MergeTable
+from quaytally.sources.lineups import agent_schema, raw_lineups, type_lineups
 from quaytally.sources.official import OFFICIAL_TABLE, type_lots
-from quaytally.sources.tables import stream_table
-from quaytally.streaming.runner import run_batches
+from quaytally.sources.tables import SCHEMAS
+from quaytally.streaming.runner import run_on_new_files
 
-BATCHES = 3
+# In how many spans of time of receipt a replay loads the history.
+REPLAY_BATCHES = 3
 
 _SLOT = ["agent", "position_date", "port"]
 _DELIVERY = [*_SLOT, "received_at"]
@@ -49,19 +51,19 @@ class LineupHistory:
         self.rows = MergeTable(spark, f"{output_dir}/lineup_history", "position_date")
         self.quarantine = MergeTable(spark, f"{output_dir}/lineup_quarantine", "batch_no")
 
-    def load(self, raw: DataFrame, batch_id: str) -> None:
+    def load(self, raw: DataFrame, batch_id: BatchId) -> None:
         """Take in one batch of `raw_lineups` rows. Batches may come in any order, or twice."""
         self.set_aside(raw, batch_id)
         self.merge(raw, batch_id)
 
-    def set_aside(self, raw: DataFrame, batch_id: str) -> None:
+    def set_aside(self, raw: DataFrame, batch_id: BatchId) -> None:
         """Quarantine a batch's rows that have no readable position or no port."""
         slotless = raw.where(readable_date("position_date").isNull() | clean_name("port").isNull())
         self.quarantine.append(slotless, batch_id)
 
-    def merge(self, raw: DataFrame, batch_id: str | None) -> None:
+    def merge(self, raw: DataFrame, batch_id: BatchId) -> None:
         """Merge a batch's other rows into the positions that they belong to."""
-        if batch_id in self.rows.applied_batches():
+        if self.rows.has_batch(batch_id):
             return
         # Which deliveries are superseded is settled on one narrow row per delivery. The wide rows
         # are then shuffled only to be written, and no slot is ever sorted in one task.
@@ -81,7 +83,7 @@ class LineupHistory:
         """Each slot's time of delivery, number of rows and tonnes."""
         deliveries = self.rows.read().groupBy(*_DELIVERY)
         return deliveries.agg(
-            F.count("*").alias("row_count"), reported_tonnes(F.sum("tonnes")).alias("tonnes")
+            F.count("*").alias("row_count"), reported_tonnes(total("tonnes")).alias("tonnes")
         )
 
 
@@ -89,29 +91,29 @@ class MonthlyTotals:
     """Official totals by month, clean port and clean product, which late lots correct."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.rows = MergeTable(spark, f"{output_dir}/official_monthly", "year_no", ["month_start"])
+        self.rows = MergeTable(spark, f"{output_dir}/official_monthly", "month_start")
 
-    def load(self, raw: DataFrame, batch_id: str | None) -> None:
+    def load(self, raw: DataFrame, batch_id: BatchId) -> None:
         """Add one batch of raw official rows, unless a batch with this id is in already."""
-        if batch_id in self.rows.applied_batches():
+        if self.rows.has_batch(batch_id):
             return
         months_late = month_index(F.to_date("received_at")) - month_index("month_start")
         batch = (
             require_clean_names(type_lots(raw), "port", "product")
+            .withColumn("months_late", months_late)
             .groupBy(*_MONTHLY_KEY)
             .agg(
                 F.count("*").alias("lots"),
-                *sums("tonnes"),
-                total("tonnes", where=months_late >= 2).alias("late_tonnes"),
+                *totals("tonnes"),
+                total("tonnes", where="months_late >= 2").alias("late_tonnes"),
                 F.max("received_at").alias("last_received"),
-                F.year("month_start").alias("year_no"),
             )
         )
         self.rows.merge(materialize(batch), _added_totals, batch_id)
 
     def totals(self) -> DataFrame:
         """The stored totals; `late_tonnes` came two or more calendar months after their month."""
-        return with_reported_tonnes(self.rows.read(), "tonnes", "late_tonnes").drop("year_no")
+        return with_reported_tonnes(self.rows.read(), "tonnes", "late_tonnes")
 
 
 def lineup_delivery_upsert(
@@ -119,55 +121,82 @@ def lineup_delivery_upsert(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    batches: int = BATCHES,
+    files_per_batch: int | None = None,
+    batches: int = 1,
     agents: Sequence[Agent] = AGENTS,
 ) -> DataFrame:
-    """Load the new line-up deliveries into the `LineupHistory`, and return its slots."""
+    """Load the new line-up deliveries into the `LineupHistory`, and return its slots.
+
+    Where a few files hold a long history, `batches` cuts each set of files by time of receipt, so
+    that a stop loses less work.
+    """
     history = LineupHistory(spark, output_folder(spark, output_dir))
 
-    def load_files(raw: DataFrame, files_id: str) -> None:
-        history.set_aside(raw, files_id)
-        for batch_id, batch in _pending_batches(raw, files_id, history.rows, batches):
+    def load_files(reader: Callable[..., DataFrame], batch_no: int) -> None:
+        raw = raw_lineups(spark, data_dir, agents, reader)
+        history.set_aside(raw, batch_no)
+        for batch_id, batch in _pending_batches(raw, batch_no, history.rows, batches):
             history.merge(batch, batch_id)
 
-    run_batches(raw_lineups(spark, data_dir, agents, stream_table), history.rows.path, load_files)
+    schemas = {agent.table: agent_schema(agent) for agent in agents}
+    run_on_new_files(spark, data_dir, schemas, history.rows.path, load_files, files_per_batch)
     return history.slots()
 
 
 def official_monthly_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    batches: int = 1,
 ) -> DataFrame:
-    """Fold the new official deliveries into the `MonthlyTotals`, and return those."""
+    """Fold the new official deliveries into the `MonthlyTotals`, and return those.
+
+    `batches` cuts each set of files by time of receipt, as in `lineup_delivery_upsert`.
+    """
     monthly = MonthlyTotals(spark, output_folder(spark, output_dir))
+    schemas = {OFFICIAL_TABLE: SCHEMAS[OFFICIAL_TABLE]}
 
-    def load_files(raw: DataFrame, files_id: str) -> None:
-        for batch_id, batch in _pending_batches(raw, files_id, monthly.rows, batches):
+    def load_files(reader: Callable[..., DataFrame], batch_no: int) -> None:
+        raw = reader(spark, data_dir, OFFICIAL_TABLE, schemas[OFFICIAL_TABLE])
+        for batch_id, batch in _pending_batches(raw, batch_no, monthly.rows, batches):
             monthly.load(batch, batch_id)
 
-    run_batches(stream_table(spark, data_dir, OFFICIAL_TABLE), monthly.rows.path, load_files)
+    run_on_new_files(spark, data_dir, schemas, monthly.rows.path, load_files, files_per_batch)
     return monthly.totals()
 
 
+def replay_lineup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the line-up history in a new folder, in the order in which it was received."""
+    return lineup_delivery_upsert(spark, data_dir, batches=REPLAY_BATCHES)
+
+
+def replay_official_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the monthly totals in a new folder, in the order in which the lots were received."""
+    return official_monthly_merge(spark, data_dir, batches=REPLAY_BATCHES)
+
+
 def _pending_batches(
-    raw: DataFrame, files_id: str, table: MergeTable, count: int
-) -> Iterator[tuple[str | None, DataFrame]]:
+    raw: DataFrame, batch_no: int, table: MergeTable, count: int
+) -> Iterator[tuple[BatchId, DataFrame]]:
     """What `table` still lacks of one set of files, in up to `count` equal spans of time.
 
-    A batch's id names the set of files and the moment of receipt up to which it reaches. Files
-    without rows give a new table one empty batch, which creates it.
+    The last span completes the set and has its number. An earlier one is named by that number and
+    the moment of receipt up to which it reaches.
     """
-    applied = (batch_id.partition("/") for batch_id in table.applied_batches())
-    after = max((until for files, _, until in applied if files == files_id), default=None)
-    pending = raw.where(_received_after(after))
-    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
-    if first is None:
-        if not table.exists():
-            yield None, pending
+    if table.has_batch(batch_no):
         return
-    for end in sorted({last, *(last - (last - first) * step / count for step in range(count))}):
-        until = end.isoformat(sep=" ", timespec="microseconds")
-        yield f"{files_id}/{until}", raw.where(_received_after(after) & ~_received_after(until))
-        after = until
+    applied = (name.partition("/") for name in table.applied_batches())
+    after = max((until for number, _, until in applied if number == str(batch_no)), default=None)
+    if count > 1:
+        pending = raw.where(_received_after(after))
+        first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
+        for step in range(1, count if first != last else 1):
+            until = (first + (last - first) * step / count).isoformat(" ", "microseconds")
+            yield f"{batch_no}/{until}", raw.where(_received_after(after) & ~_received_after(until))
+            after = until
+    yield batch_no, raw.where(_received_after(after))
 
 
 def _received_after(moment: str | None) -> Column:
@@ -175,6 +204,8 @@ def _received_after(moment: str | None) -> Column:
 
 
 def _added_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_MONTHLY_KEY, "year_no").agg(
-        *sums("lots", "tonnes", "late_tonnes"), F.max("last_received").alias("last_received")
+    return rows.groupBy(*_MONTHLY_KEY).agg(
+        *sums("lots"),
+        *totals("tonnes", "late_tonnes"),
+        F.max("last_received").alias("last_received"),
     )

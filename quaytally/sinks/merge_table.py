@@ -16,12 +16,16 @@ from pyspark.sql.types import StructType
 from quaytally import files
 from quaytally.sinks.outputs import Output
 
+# Numbered batches, like a stream's, come in order, so only the last number is kept. Named ones may
+# come in any order and are listed. A batch without an id is always applied.
+BatchId = int | str | None
+
 
 class MergeTable:
     """A stored table with one partition column.
 
     That column must be a date or a whole number, never null, and have a bounded set of values:
-    a day, a month, a year or a hash bucket. `sort_by` orders the rows within each file.
+    a day, a month or a year. `sort_by` orders the rows within each file.
     """
 
     def __init__(
@@ -38,9 +42,15 @@ class MergeTable:
         return self._output.last_run() is not None
 
     def applied_batches(self) -> list[str]:
-        """The ids of the batches that are in the table, in the order of their arrival."""
+        """The names of the named batches that are in the table, in the order of their arrival."""
         return self._state()["batches"]
 
+    def has_batch(self, batch_id: BatchId) -> bool:
+        """Whether this batch is in the table."""
+        if isinstance(batch_id, int):
+            return batch_id <= self._state()["last_batch"]
+        return batch_id is not None and batch_id in self.applied_batches()
+
     def partitions(self) -> dict[str, str]:
         """For each partition's value, as text, the run that last wrote it."""
         return self._state()["partitions"]
@@ -71,29 +81,28 @@ class MergeTable:
         self,
         changes: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
-        batch_id: str | None = None,
+        batch_id: BatchId = None,
     ) -> None:
         """Merge `changes` in, unless the batch with this id is in already.
 
         `resolve` gets them together with the stored rows of the partitions that they touch, and
         gives the new content of those partitions. `changes` may be computed twice.
         """
-        if batch_id in self.applied_batches():
+        if self.has_batch(batch_id):
             return
         touched = self.touched_by(changes)
         if touched:
             changes = changes.unionByName(self.read(touched).select(changes.columns))
         self.replace_partitions(resolve(changes), touched, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         """Add `rows` as a new partition, numbered in order, unless their batch is in already."""
-        state = self._state()
-        if batch_id not in state["batches"]:
-            numbered = rows.withColumn(self.partition_by, F.lit(len(state["partitions"]) + 1))
+        if not self.has_batch(batch_id):
+            numbered = rows.withColumn(self.partition_by, F.lit(len(self.partitions()) + 1))
             self.replace_partitions(numbered, (), batch_id)
 
     def replace_partitions(
-        self, rows: DataFrame, replaced: Collection[str] = (), batch_id: str | None = None
+        self, rows: DataFrame, replaced: Collection[str] = (), batch_id: BatchId = None
     ) -> None:
         """Make `rows` the content of their partitions, and of those in `replaced`."""
         state = self._state()
@@ -108,9 +117,10 @@ class MergeTable:
             run.details = {
                 "schema": rows.schema.jsonValue(),
                 "partitions": kept | {name.removeprefix(prefix): run.name for name in written},
-                "batches": state["batches"] + ([] if batch_id is None else [batch_id]),
+                "batches": state["batches"] + ([batch_id] if isinstance(batch_id, str) else []),
+                "last_batch": batch_id if isinstance(batch_id, int) else state["last_batch"],
             }
 
     def _state(self) -> dict:
         run = self._output.last_run()
-        return run.details if run else {"partitions": {}, "batches": []}
+        return {"partitions": {}, "batches": [], "last_batch": -1} | (run.details if run else {})

@@ -68,7 +68,8 @@ class Output:
     def superseded_folders(self) -> list[str]:
         """The earlier runs that the current content doesn't use, for a retention policy to take."""
         current = self.current()
-        in_use = set(current.details.get("partitions", {}).values())
+        details = current.details
+        in_use = {*details.get("partitions", {}).values(), *details.get("sizes", ())}
         runs = map(self._run, sorted(self._run_numbers()))
         earlier = takewhile(lambda run: run.name != current.name, runs)
         return [run.folder for run in earlier if run.name not in in_use]

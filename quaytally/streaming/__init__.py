@@ -4,5 +4,5 @@ Each job takes a session, a data folder and an output folder, works off the file
 since its last run, and returns its table. Deliveries can be months late and must still count, so
 there are no watermarks. Totals over calendar periods, of which there are few, live in Spark's
 state store. Where the keys grow with the data (calls, hours, moves), the stored table is the only
-state, and each batch is merged into the partitions that it touches.
+state: a batch rewrites the months that it touches, or appends its changes to a `ChangeLog`.
 """

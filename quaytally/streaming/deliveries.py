@@ -7,22 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes, rounded
-from quaytally.operators.frames import drop_incomplete, require_clean_names, sums
+from quaytally.functions.numbers import reported_tonnes, rounded, total
+from quaytally.operators.frames import (
+    drop_incomplete,
+    latest_per_key,
+    require_clean_names,
+    union_all,
+)
 from quaytally.operators.nutrients import average_formula, nutrient_sums
 from quaytally.operators.reconcile import comparison_columns
 from quaytally.session import output_folder
 from quaytally.settings import AGENTS, MAIN_AGENT, Agent
+from quaytally.sinks.change_log import ChangeLog
 from quaytally.sinks.merge_table import MergeTable
-from quaytally.sinks.outputs import publish_table
 from quaytally.sources.lineups import stream_lineups
 from quaytally.sources.official import OFFICIAL_TABLE, read_lots, type_lots
 from quaytally.sources.tables import stream_table
 from quaytally.streaming.runner import run_batches, upsert_totals
 
-# Calls are numbered in order, so a week's calls share a few blocks and leave most buckets alone.
-_CALL_BUCKET = "int(pmod(call_id DIV 4096, 128))"
-
 
 def stream_lineup_reconciliation(
     spark: SparkSession,
@@ -34,27 +36,39 @@ def stream_lineup_reconciliation(
 ) -> DataFrame:
     """Keep each position's tonnes for the month before it beside that month's official tonnes.
 
-    There is one row per agent, position and product that the agent lists. The stream upserts the
-    scheduled tonnes that each delivery changes. They are compared with the official base as it
-    stands at the end of the run, since a month often lands after the positions that list it.
+    There is one row per agent, position and product that the agent lists. Each batch reads only the
+    official months that its deliveries are about, and upserts their comparisons. A month's lots
+    often land after the positions that list it, so new official files also mark their months.
     """
-    output_dir = output_folder(spark, output_dir)
-    rows = stream_lineups(spark, data_dir, agents, files_per_batch).where("product IS NOT NULL")
     keys = ["agent", "position_date", "product"]
-    totals = (
-        drop_incomplete(rows, "position_date", "month_start")
+    path = f"{output_folder(spark, output_dir)}/live_reconciliation"
+    table = MergeTable(spark, path, "month_start", sort_by=keys)
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        marked = changed.groupBy("month_start").agg(F.count("agent")).collect()
+        stored = table.partitions()
+        months = [month for month, listings in marked if listings or str(month) in stored]
+        scheduled = changed.where("agent IS NOT NULL").withColumn("batch_no", F.lit(batch_no))
+        if touched := stored.keys() & map(str, months):
+            earlier = table.read(touched).select(scheduled.columns)
+            scheduled = latest_per_key(scheduled.union(earlier), keys, ["batch_no"])
+        lots = read_lots(spark, data_dir, months).where(F.lit(bool(months)))
+        official = lots.groupBy("month_start", "product").agg(total("tonnes").alias("cleared"))
+        sides = {"volume_lineup": F.col("listed"), "volume_official": F.zeroifnull("cleared")}
+        compared = scheduled.join(official, ["month_start", "product"], "left").withColumns(sides)
+        rows = compared.select(*keys, *comparison_columns(), "month_start", "listed", "batch_no")
+        table.replace_partitions(rows)
+
+    lineups = stream_lineups(spark, data_dir, agents, files_per_batch).where("product IS NOT NULL")
+    listings = (
+        drop_incomplete(lineups, "position_date", "month_start")
         .where("add_months(month_start, 1) = trunc(position_date, 'month')")
-        .groupBy(*keys, "month_start")
-        .agg(F.sum("tonnes").alias("volume_lineup"))
-    )
-    scheduled = upsert_totals(totals, f"{output_dir}/live_schedule", keys, "position_date")
-    official = read_lots(spark, data_dir).groupBy("month_start", "product").agg(*sums("tonnes"))
-    compared = (
-        scheduled.join(official, ["month_start", "product"], "left")
-        .withColumn("volume_official", F.expr("coalesce(tonnes, 0)"))
-        .select(*keys, *comparison_columns())
+        .select(*keys, "month_start", "tonnes")
     )
-    return publish_table(compared, f"{output_dir}/live_reconciliation")
+    marks = type_lots(stream_table(spark, data_dir, OFFICIAL_TABLE)).select("month_start")
+    groups = union_all([listings, marks]).groupBy(*keys, "month_start")
+    run_batches(groups.agg(total("tonnes").alias("listed")), path, store)
+    return table.read().drop("month_start", "listed", "batch_no")
 
 
 def stream_nutrient_formula(
@@ -119,12 +133,12 @@ def stream_call_tracker(
     """
     rows = stream_lineups(spark, data_dir, [agent], files_per_batch).where("call_id IS NOT NULL")
     listings = drop_incomplete(rows, "position_date", "etb").selectExpr(
-        "call_id", f"{_CALL_BUCKET} AS bucket", "array(struct(position_date, etb)) AS history"
+        "call_id", "array(struct(position_date, etb)) AS history"
     )
     path = f"{output_folder(spark, output_dir)}/calls"
-    calls = MergeTable(spark, path, "bucket", sort_by=["call_id"])
-    run_batches(listings, path, lambda batch, batch_id: calls.merge(batch, _tracked, batch_id))
-    return calls.read().drop("bucket", "history")
+    calls = ChangeLog(spark, path, _tracked)
+    run_batches(listings, path, calls.upsert, cache=False)
+    return calls.read().drop("history")
 
 
 def _tracked(calls: DataFrame) -> DataFrame:
@@ -132,10 +146,10 @@ def _tracked(calls: DataFrame) -> DataFrame:
     history = F.sort_array(F.collect_list(F.struct("position_date", "etb")))
     changed = "(entry, at) -> entry.etb <> get(history, at - 1).etb"
     return (
-        calls.select("call_id", "bucket", F.inline("history"))
-        .groupBy("call_id", "bucket", "position_date")
+        calls.select("call_id", F.inline("history"))
+        .groupBy("call_id", "position_date")
         .agg(F.max("etb").alias("etb"))
-        .groupBy("call_id", "bucket")
+        .groupBy("call_id")
         .agg(history.alias("history"))
         .selectExpr(
             "*",

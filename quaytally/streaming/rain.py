@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaytally.functions.numbers import total
 from quaytally.operators.frames import drop_incomplete, latest_per_key
 from quaytally.operators.linking import with_run_start
 from quaytally.session import output_folder
@@ -36,13 +37,13 @@ def stream_rain_hourly_upsert(
     hours = MergeTable(spark, path, "month_start", sort_by=_HOUR)
     unusable = MergeTable(spark, f"{output_dir}/rain_unusable", "batch_no")
 
-    def store(responses: DataFrame, batch_id: str) -> None:
-        records = rain_records(responses, rain_type="DOUBLE")
-        unusable.append(skipped_responses(records), batch_id)
+    def store(responses: DataFrame, batch_no: int) -> None:
+        records = rain_records(responses)
+        unusable.append(skipped_responses(records), batch_no)
         readings = drop_incomplete(records, "rain_date", "hour_no").select(
             *_HOUR, *FETCH_ORDER, "rain_mm", F.trunc("rain_date", "month").alias("month_start")
         )
-        hours.merge(readings, lambda rows: latest_per_key(rows, _HOUR, FETCH_ORDER), batch_id)
+        hours.merge(readings, lambda rows: latest_per_key(rows, _HOUR, FETCH_ORDER), batch_no)
 
     stream = stream_table(spark, data_dir, RAIN_TABLE, files_per_batch=files_per_batch)
     run_batches(stream, path, store)
@@ -64,7 +65,7 @@ def stream_rain_spells(
     path = f"{output_folder(spark, output_dir)}/rain_spells"
     spells = MergeTable(spark, path, "month_start", sort_by=["station", "first_hour"])
 
-    def store(wet: DataFrame, batch_id: str) -> None:
+    def store(wet: DataFrame, batch_no: int) -> None:
         # Hours are merged by their maximum, so a batch that comes twice changes nothing.
         affected = _months_in_reach(spells, wet)
         if affected:
@@ -91,7 +92,7 @@ def _wet_spells(wet: DataFrame) -> DataFrame:
         .agg(
             F.max("hour").alias("last_hour"),
             F.count("*").alias("wet_hours"),
-            F.sum("rain_mm").cast("double").alias("rain_mm"),
+            total("rain_mm").alias("rain_mm"),
             F.collect_list(F.struct("hour", "rain_mm")).alias("hours"),
         )
         .withColumn("month_start", F.trunc(F.to_date("first_hour"), "month"))

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,10 +18,15 @@ from quaytally.jobs.incremental import (
     lineup_delivery_upsert,
     official_monthly_merge,
 )
+from quaytally.sinks.change_log import ChangeLog
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sources.lineups import raw_lineups
 from quaytally.sources.tables import read_table
-from quaytally.streaming.deliveries import stream_nutrient_formula
+from quaytally.streaming.deliveries import (
+    stream_call_tracker,
+    stream_lineup_reconciliation,
+    stream_nutrient_formula,
+)
 from quaytally.streaming.manoeuvres import stream_manoeuvre_board
 from quaytally.streaming.rain import stream_rain_hourly_upsert, stream_rain_spells
 from tests.awkward import awkward_rows
@@ -39,14 +45,17 @@ from tests.support import (
 @pytest.fixture
 def stop_after_next_write(monkeypatch):
     """Make the next write to a stored table succeed, and the job die right after it."""
-    write = MergeTable.replace_partitions
 
-    def write_and_stop(*arguments, **settings):
+    def write_and_stop(table, method, *arguments, **settings):
         monkeypatch.undo()
-        write(*arguments, **settings)
+        getattr(table, method)(*arguments, **settings)
         raise InterruptedError("stopped by the test")
 
-    return lambda: monkeypatch.setattr(MergeTable, "replace_partitions", write_and_stop)
+    def arm():
+        for kind, method in ((MergeTable, "replace_partitions"), (ChangeLog, "upsert")):
+            monkeypatch.setattr(kind, method, partialmethod(write_and_stop, method))
+
+    return arm
 
 
 @pytest.mark.parametrize("stream", [each for each in STREAMS if has_sql_definition(each.__name__)])
@@ -70,7 +79,7 @@ def test_a_stopped_stream_loses_and_doubles_nothing(
 def test_a_stopped_load_resumes(spark, awkward_dir, out, job, stop_after_next_write):
     stop_after_next_write()
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(spark, awkward_dir, out)
+        job(spark, awkward_dir, out, batches=3)
     job(spark, awkward_dir, out, batches=2)
     assert_matches_definition(job(spark, awkward_dir, out).toArrow(), awkward_dir, job.__name__)
 
@@ -170,3 +179,37 @@ def test_earlier_files_are_not_reread_and_stragglers_are_not_missed(spark, tmp_p
     os.utime(straggler, (a_year_before, a_year_before))
     totals = official_monthly_merge(spark, data_dir, out)
     assert rows_of(totals, "lots", "tonnes", "late_tonnes") == [(2, 70.0, 100.0)]
+
+
+def moves_page(page_id, ships):
+    rows = "".join(f"<tr><td>{ship}<td>Atracação" for ship in ships)
+    html = f"<table></table><table><tr><th>Navio<th>Manobra{rows}</table>"
+    return page(page_id, "pilotage", html)
+
+
+@pytest.mark.parametrize(
+    "job, most_rows",
+    [
+        (stream_call_tracker, 1),
+        (stream_manoeuvre_board, 1),
+        (stream_lineup_reconciliation, 20),
+        (stream_nutrient_formula, 20),
+        (official_monthly_merge, 20),
+        (lineup_delivery_upsert, 21),
+    ],
+)
+def test_a_small_batch_rewrites_little_of_a_large_table(spark, tables, out, job, most_rows):
+    cargoes = [(f"P{n}", n, f"{year}-05-10") for year in range(2000, 2025) for n in range(20)]
+    lots = [lot(*cargo, port=cargo[0]) for cargo in cargoes]
+    rows = [
+        listing(*cargo, f"{cargo[2][:4]}-06-11", port=cargo[0], call_id=at * 10**9)
+        for at, cargo in enumerate(cargoes)
+    ]
+    data_dir = tables(official_imports=lots, lineup_atol=rows, port_pages=[moves_page(1, range(500))])
+    assert job(spark, data_dir, out).count() == 500
+    earlier = set(Path(out).rglob("*.parquet"))
+
+    land(data_dir, official_imports=lots[:1], lineup_atol=rows[:1], port_pages=[moves_page(2, [7])])
+    assert job(spark, data_dir, out).count() == 500
+    written = set(Path(out).rglob("*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) <= most_rows

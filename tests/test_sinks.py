@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quaytally.operators.frames import broadcast_if_small, literal_frame, sums
 from quaytally.session import shared_folder
 from quaytally.sinks import formats
+from quaytally.sinks.change_log import ChangeLog
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sinks.outputs import MissingOutputError, Output, publish_table, read_published
 from tests.support import rows_of
@@ -89,3 +90,23 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf.get.return_value = "hdfs:///shared/"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+def test_numbered_batches_are_remembered_by_the_last_one(spark, counts, out):
+    table = MergeTable(spark, out, "part")
+    for batch_no in (0, 1, 1, 0, 2):
+        table.merge(counts((1, 1)), added, batch_no)
+    assert rows_of(table.read()) == [(1, 3)] and table.applied_batches() == []
+
+
+def test_a_change_log_applies_each_batch_once_and_keeps_few_runs(spark, counts, out):
+    log = ChangeLog(spark, out, added)
+    log.upsert(counts(), 0)
+    assert log.read().isEmpty()
+    log.upsert(counts(*((part, 1) for part in range(100))), 1)
+    for batch_no in (2, 2, 3, 4, 5, 6, 7, 1):
+        log.upsert(counts((batch_no, 10)), batch_no)
+    assert rows_of(log.read()) == [(part, 11 if 2 <= part <= 7 else 1) for part in range(100)]
+    sizes = Output(spark, out).current().details["sizes"]
+    assert list(sizes.values()) == [100, 4, 2] and "run=000002" in sizes
+    assert not {f"{out}/{run}" for run in sizes} & set(Output(spark, out).superseded_folders())
