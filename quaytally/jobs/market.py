@@ -68,11 +68,12 @@ def forecast_chart_job(
 ) -> DataFrame:
     """Write the market forecast as two chart series that meet at the last actual month.
 
-    A card beside the chart names the best model and the leading drivers. The forecast is made
-    first if the output folder has none.
+    A card beside the chart names the best model and the leading drivers. It reads what
+    `market_forecast_job` wrote to the output folder, and fails if that is missing. Only if no
+    folder is named does it make a forecast first, in a new one.
     """
-    output_dir = output_folder(spark, output_dir)
-    if Output(spark, f"{output_dir}/{MARKET_FORECAST}").last_run() is None:
+    if not output_dir:
+        output_dir = output_folder(spark, None)
         market_forecast_job(spark, data_dir, output_dir)
     aligned, forecast, results = read_market_forecast(spark, output_dir)
     publish_table(_chart_card(results), f"{output_dir}/chart_card")

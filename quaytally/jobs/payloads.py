@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from quaytally import files
 from quaytally.functions.dates import week_stamp
-from quaytally.functions.numbers import number_or_zero, reported_tonnes
+from quaytally.functions.numbers import number_or_zero, reported_tonnes, total
 from quaytally.functions.text import quoted
 from quaytally.jobs.reports import (
     OFFICIAL_BASE,
-    REPORTS,
     read_reports,
     reconciliation_report_job,
     report_names,
@@ -70,11 +69,12 @@ def dashboard_payload_job(
     """Write the main dashboard's JSON datasets, and return their records and tonnes per agent.
 
     They are the stored reports without their totals, the raw official base, and the raw line-ups
-    stamped with their agent. The reports are made first if the output folder has none. The
-    planning setup names each period's agents, which are all agents if none are given.
+    stamped with their agent. A report that the output folder lacks gives an empty dataset; only
+    if no folder is named are the reports made first, in a new one. The planning setup names each
+    period's agents, which are all agents if none are given.
     """
-    output_dir = output_folder(spark, output_dir)
-    if Output(spark, f"{output_dir}/{REPORTS}").last_run() is None:
+    if not output_dir:
+        output_dir = output_folder(spark, None)
         reconciliation_report_job(spark, data_dir, output_dir, agents=agents)
     reports = read_reports(spark, output_dir, *report_names(agents))
     datasets = [
@@ -121,11 +121,12 @@ def payload_summary(
     agent = F.when(dataset.isin(OFFICIAL_BASE, OFFICIAL_RAW), OFFICIAL).otherwise(F.col("agent"))
     return (
         records.withColumns({"agent": agent, "tonnes": quantity})
+        .withColumn("tonnes", number_or_zero("tonnes"))
         .groupBy("dataset", "agent")
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.coalesce(*map(quoted, products)) == "0").alias("zero_products"),
-            reported_tonnes(F.sum(number_or_zero("tonnes"))).alias("tonnes"),
+            reported_tonnes(total("tonnes")).alias("tonnes"),
         )
     )
 
@@ -146,7 +147,7 @@ def nutrient_payload_job(
     official = materialize(nutrients.official_masses(read_lots(spark, data_dir)))
     scheduled = nutrients.scheduled_tonnes(read_lineups(spark, data_dir, [agent]))
     schedule = materialize(nutrients.shown_schedule(scheduled))
-    grades = [(product, float(grade)) for product, (_, grade) in nutrients.PRODUCT_GRADES.items()]
+    grades = [(product, grade) for product, (_, grade) in nutrients.PRODUCT_GRADES.items()]
     sections = {
         "official": as_records(official, *nutrients.AMOUNTS),
         "schedule": as_records(schedule, "tonnes"),

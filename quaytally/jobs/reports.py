@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.operators.frames import union_all
+from quaytally.operators.frames import literal_frame, union_all
 from quaytally.operators.reconcile import largest_discrepancies
 from quaytally.plans.reconciliation import (
     SUMMARY_LINES,
@@ -19,12 +20,16 @@ from quaytally.plans.reliability import position_reliability
 from quaytally.session import materialize, output_folder
 from quaytally.settings import AGENTS, ARRIVAL_MONTH, OFFICIAL_YEAR, POSITION, Agent
 from quaytally.sinks.merge_table import MergeTable
-from quaytally.sinks.outputs import publish_table, read_published
+from quaytally.sinks.outputs import Output, publish_table, read_run
+
+log = logging.getLogger(__name__)
 
 REPORTS = "reports"
 SUMMARY = "summary"
 OFFICIAL_BASE = "official_base"
 _COMPARISON = "comp_"
+_LINE = """report string, line_no int, agent string, product string, volume_lineup double,
+    volume_official double, discrepancy double, pct_disc double, is_total boolean"""
 
 
 def report_names(agents: Sequence[Agent] = AGENTS) -> list[str]:
@@ -75,8 +80,11 @@ def reconciliation_report_job(
 
 
 def read_reports(spark: SparkSession, output_dir: str, *names: str) -> DataFrame:
-    """The stored reports with these names, without total rows; an unknown name gives no rows."""
-    reports = read_published(spark, f"{output_dir}/{REPORTS}")
+    """The stored reports with these names, without total rows; a missing one gives no rows."""
+    run = Output(spark, f"{output_dir}/{REPORTS}").last_run()
+    if run is None:
+        log.warning("There are no reports in %s.", output_dir)
+    reports = read_run(spark, run) if run else literal_frame(spark, [], _LINE)
     return reports.where(F.col("report").isin(*names) & ~F.col("is_total")).drop("is_total")
 
 

@@ -85,12 +85,20 @@ def week_inventory(spark: SparkSession, output_dir: str, run_date: date) -> Data
 def weekly_refresh_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Bring a week up to date, and return its inventory.
+    """Publish a week's unfinished stages, and return its inventory."""
+    output_dir = output_folder(spark, output_dir)
+    refresh_week(spark, data_dir, output_dir, run_date=run_date)
+    return week_inventory(spark, output_dir, run_date)
+
 
-    The reports go out in a run of their own, since people wait for them. A second run resumes with
-    the other stages, and a third confirms that nothing is left to do.
+def rehearse_weekly_refresh(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Show in a new folder that the weekly run survives a stop, and return its inventory.
+
+    A first run stops after the reports, a second resumes, and a third must find nothing to do.
     """
-    output_dir = output_folder(spark, output_dir)
+    output_dir = output_folder(spark, None)
     refresh = partial(refresh_week, spark, data_dir, output_dir, run_date=run_date)
     refresh(stop_after=REPORTS)
     refresh()

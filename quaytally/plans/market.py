@@ -7,19 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.dates import readable_date
-from quaytally.functions.numbers import rounded
+from quaytally.functions.numbers import rounded, total
 from quaytally.operators.features import (
     lag_feature_names,
     with_calendar_features,
     with_high_season,
     with_lag_features,
 )
-from quaytally.operators.resample import MONTHLY, WEEKLY, Frequency, align, resample
+from quaytally.operators.resample import MONTHLY, WEEKLY, Frequency, align, over_periods, resample
 from quaytally.sources.market import MARKET_DRIVERS, PRICE_HEADERS, market_readings
 from quaytally.sources.official import read_lots
 
 TARGET = "volume_total"
+# The other market series have one value for a whole month.
+DAILY_DRIVERS = ("freight", "fx_rate")
 RELATIVE_PRICES = {f"{price}_rel": (price, "fx_rate") for price in PRICE_HEADERS}
 ALIGNED_DRIVERS = (*MARKET_DRIVERS, *RELATIVE_PRICES)
 
@@ -41,16 +42,16 @@ def aligned_market_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     and one that starts late takes its first, so that no month is lost to the models.
     """
     lots, readings = read_lots(spark, data_dir), market_readings(spark, data_dir)
-    return _aligned(lots, readings, "month_start", MONTHLY)
+    return aligned_periods(lots, readings, "month_start", MONTHLY)
 
 
 def weekly_market_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """`aligned_market_drivers` by Monday-to-Sunday week, the rhythm in which agents report.
 
-    A monthly series enters in the week that holds the first of its month, and is carried on.
+    A week has the mean prices of the months that it touches, and the ocean index of the first.
     """
-    lots = read_lots(spark, data_dir).withColumn("week_start", readable_date("period_date"))
-    return _aligned(lots, market_readings(spark, data_dir), "week_start", WEEKLY)
+    lots = read_lots(spark, data_dir).withColumn("week_start", F.col("period_date"))
+    return aligned_periods(lots, market_readings(spark, data_dir), "week_start", WEEKLY)
 
 
 def market_feature_table(
@@ -76,7 +77,13 @@ def market_feature_names() -> list[str]:
     return [*lagged, "year_no", "quarter_no", "month_sin", "month_cos", "high_season"]
 
 
-def _aligned(lots: DataFrame, readings: DataFrame, time: str, frequency: Frequency) -> DataFrame:
-    volume = {TARGET: F.sum("tonnes").cast("double")}
-    base = resample(lots, [], time, volume, [TARGET], frequency)
+def aligned_periods(
+    lots: DataFrame, readings: DataFrame, time: str, frequency: Frequency
+) -> DataFrame:
+    """The `tonnes` of lots by period of their day `time`, beside the `market_readings`."""
+    base = resample(lots, [], time, {TARGET: total("tonnes")}, [TARGET], frequency)
+    if frequency != MONTHLY:
+        is_daily, is_index = F.col("driver").isin(*DAILY_DRIVERS), F.col("driver") == "enso"
+        monthly = over_periods(readings.where(~is_daily), frequency, first_month_only=is_index)
+        readings = readings.where(is_daily).unionByName(monthly)
     return align(base, readings, time, MARKET_DRIVERS, RELATIVE_PRICES, frequency)

@@ -15,7 +15,10 @@ WITH lots AS (
            avg(value) FILTER (driver = 'dap') AS dap,
            avg(value) FILTER (driver = 'tsp') AS tsp,
            avg(value) FILTER (driver = 'potash') AS potash
-    FROM weeks LEFT JOIN market_readings ON date_trunc('week', read_on) = week_start
+    FROM weeks LEFT JOIN market_readings ON CASE
+        WHEN driver IN ('freight', 'fx_rate') THEN date_trunc('week', read_on) = week_start
+        WHEN driver = 'enso' THEN read_on = date_trunc('month', week_start)
+        ELSE read_on BETWEEN date_trunc('month', week_start) AND week_start + 6 END
     GROUP BY week_start
 ), unfilled AS (
     SELECT *,

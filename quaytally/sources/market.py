@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.dates import day_first_date, period_code_month, season_month, wall_time
 from quaytally.functions.numbers import finite, number
-from quaytally.functions.text import quoted
+from quaytally.functions.text import comma_separated, quoted
 from quaytally.operators.frames import (
     computed_once,
     drop_incomplete,
@@ -102,19 +101,18 @@ def fertilizer_prices(lines: DataFrame, headers: Mapping[str, str] = PRICE_HEADE
     Only the header line is fetched, to find the columns by name. One that is missing is null.
     """
     sheet = lines.where(F.col("file_name") == PRICE_FILE)
+    sheet = sheet.select("line_no", comma_separated(F.col("line_text")).alias("cells"))
     header = sheet.where(F.col("line_no") == PRICE_HEADER_LINE).first()
     if header is None and not sheet.isEmpty():
         raise SourceError(f"{PRICE_FILE} has no header in line {PRICE_HEADER_LINE}.")
-    names = [name.strip() for name in next(csv.reader([header.line_text if header else ","]))]
+    names = [name.strip() for name in header.cells] if header else [""]
     date_at = _date_column(names)
     if missing := [name for name in headers.values() if name not in names]:
         log.warning("%s lacks the columns %s; their prices are null.", PRICE_FILE, missing)
 
-    schema = ", ".join(f"cell_{at} string" for at in range(len(names)))
-    cells = (
-        sheet.where(F.col("line_no") > PRICE_HEADER_LINE + 1)
-        .select("line_no", F.from_csv("line_text", schema, {"escape": '"'}).alias("cells"))
-        .select("line_no", "cells.*", F.lit(None).cast("string").alias("no_cell"))
+    wanted = {date_at, *(names.index(name) for name in headers.values() if name in names)}
+    cells = sheet.where(F.col("line_no") > PRICE_HEADER_LINE + 1).selectExpr(
+        "line_no", "string(NULL) AS no_cell", *(f"get(cells, {at}) AS cell_{at}" for at in wanted)
     )
     prices = cells.select(
         "line_no",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,10 @@ FETCH_ORDER = ("fetched_at", "response_id", "record_no")
 EXCERPT_LENGTH = 200
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_PROBLEM = """CASE
+_PROBLEM = r"""CASE
     WHEN http_status IS DISTINCT FROM 200 THEN 'request failed'
-    WHEN body.complete IS NOT TRUE THEN 'not valid JSON'
+    WHEN map_keys(body) IS DISTINCT FROM array('records', '{end}') THEN
+        IF(payload RLIKE r'^\s*[{{]', 'not an array of objects', 'not valid JSON')
     WHEN body.records IS NULL OR exists(body.records, record -> record IS NULL)
         THEN 'not an array of objects'
     WHEN size(body.records) = 0 THEN 'no records'
@@ -34,11 +36,14 @@ def unpack_responses(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     record = ", ".join(f"{quoted(field)}: string" for field in fields)
     # On its own, the parser takes a lone object for an array and ignores whatever follows the
-    # first value. Inside an envelope whose last field must be reached, both are errors.
-    envelope = F.concat(F.lit('{"records":'), "payload", F.lit(',"complete":true}'))
-    body = F.from_json(envelope, f"records array<struct<{record}>>, complete boolean", _STRICT_JSON)
+    # first value. So the body goes into an envelope that must come out with exactly its two keys,
+    # the last of which no body can know.
+    end = uuid.uuid4().hex
+    envelope = F.concat(F.lit('{"records":'), "payload", F.lit(f',"{end}":null}}'))
+    body = F.from_json(envelope, f"map<string, array<struct<{record}>>>", _STRICT_JSON)
     kept = [column for column in responses.columns if column != "payload"]
-    checked = responses.withColumn("body", body).withColumn("problem", F.expr(_PROBLEM))
+    problem = F.expr(_PROBLEM.format(end=end))
+    checked = responses.withColumn("body", body).withColumn("problem", problem)
     excerpt = F.expr(f"IF(problem IS NULL, NULL, left(payload, {EXCERPT_LENGTH}))")
     return (
         computed_once(checked, "problem")

@@ -9,15 +9,16 @@ import pytest
 
 from quaytally.cli import main
 from quaytally.jobs import feeds
+from quaytally.jobs.incremental import replay_lineup_deliveries, replay_official_deliveries
 from quaytally.jobs.landing import lineups_landing, official_imports_landing
 from quaytally.jobs.payloads import dashboard_payload_job, dataset_names, nutrient_payload_job
 from quaytally.jobs.reports import read_reports, reconciliation_report_job, reliability_backfill
-from quaytally.jobs.weekly import refresh_week, week_inventory
+from quaytally.jobs.weekly import refresh_week, rehearse_weekly_refresh, week_inventory
 from quaytally.plans.weather import rain_request_plan
 from quaytally.settings import AGENTS
 from quaytally.sinks.outputs import Output, read_published
 from quaytally.sources.tables import SourceError
-from tests.support import file_lines, listing, lot, rain_answer, rows_of
+from tests.support import assert_matches_definition, file_lines, listing, lot, rain_answer, rows_of
 
 
 def current(spark, path):
@@ -200,3 +201,22 @@ def test_the_command_line_passes_settings_on(spark, tables, out, capsys, monkeyp
     assert rows_of(cards, "agent", "top_products") == [("ATOL", '["TSP"]')]
     with pytest.raises(SystemExit, match="was not found"):
         main(["nutrient_timeline", "--data", out])
+
+
+def test_a_named_folder_without_reports_gives_empty_datasets(spark, tables, out):
+    data_dir = tables(official_imports=[lot()], lineup_atol=[listing(tonnes=5)])
+    found = rows_of(dashboard_payload_job(spark, data_dir, out), "dataset")
+    assert found == [("lineup_raw",), ("official_raw",)]
+    assert Output(spark, f"{out}/reports").last_run() is None
+
+
+@pytest.mark.parametrize(
+    "rebuild, job",
+    [
+        (rehearse_weekly_refresh, "weekly_refresh_job"),
+        (replay_lineup_deliveries, "lineup_delivery_upsert"),
+        (replay_official_deliveries, "official_monthly_merge"),
+    ],
+)
+def test_a_run_in_several_steps_ends_like_one_in_a_single_pass(spark, awkward_dir, rebuild, job):
+    assert_matches_definition(rebuild(spark, awkward_dir).toArrow(), awkward_dir, job)

@@ -139,3 +139,8 @@ def test_the_chart_names_the_files_it_misses(spark, empty_dir, out):
         Path(run.folder, "aligned").mkdir()
     with pytest.raises(MissingOutputError, match=r"/forecast', '.*results\.json"):
         forecast_chart_job(spark, empty_dir, out)
+
+
+def test_the_chart_trains_no_model_for_a_named_folder_without_one(spark, sample_dir, out):
+    with pytest.raises(MissingOutputError, match="market_forecast"):
+        forecast_chart_job(spark, sample_dir, out)
