@@ -8,6 +8,8 @@ import pytest
 from quaytally.operators.search import Search
 from quaytally.plans import backtests, calls, publications, reconciliation, series, weather
 from quaytally.sources.lineups import read_lineups
+from quaytally.sources.pages import harvest_links, pilotage_tables
+from quaytally.sources.tables import read_table
 
 
 @pytest.fixture
@@ -55,3 +57,10 @@ def test_rank_limits_apply_before_the_shuffle(spark, tiny_dir, plan_of, query):
 
 def test_links_are_harvested_without_a_shuffle(spark, tiny_dir, plan_of):
     assert "Exchange" not in plan_of(publications.report_link_harvest(spark, tiny_dir))
+
+
+def test_only_texts_with_an_ampersand_are_sent_to_python(spark, tiny_dir, plan_of):
+    pages = read_table(spark, tiny_dir, "port_pages")
+    for rows in (harvest_links(pages), pilotage_tables(pages)):
+        [call] = re.findall(r"ArrowEvalPython \[_unescaped\((.*)", plan_of(rows))
+        assert re.match(r"array_distinct\(filter\(.*Contains\(lambda \S+, &\)", call)
