@@ -113,12 +113,14 @@ def extract_pdf_tables(files: DataFrame, output_dir: str | None = None) -> DataF
     """Write the ruled and unruled tables of PDF files as the raw table of report rows.
 
     `files` has a `doc_id`, `file_name`, `url`, `port`, `report_month` and binary `content`. A file
-    that can't be read is set aside whole.
+    that can't be read in full, or shows no text, like a scan, is set aside whole.
     """
     output_dir = output_folder(files.sparkSession, output_dir)
     documents = files.drop("content")
     marks = materialize(page_marks(files))
-    rejected = broadcast_if_small(marks.where("problem IS NOT NULL").select("doc_id", "problem"))
+    problem = F.expr("coalesce(max(problem), IF(count(text) = 0, 'no text', NULL)) AS problem")
+    outcomes = union_all([marks, documents.select("doc_id")]).groupBy("doc_id").agg(problem)
+    rejected = broadcast_if_small(outcomes.where("problem IS NOT NULL"))
     set_aside(documents.join(rejected, "doc_id"), f"{output_dir}/rejected_pdfs", "unreadable PDFs")
     rows = table_rows(marks.join(rejected, "doc_id", "left_anti")).join(documents, "doc_id")
     return _publish_raw(rows, f"{output_dir}/pdf_tables", ROWS_TABLE)

@@ -108,6 +108,9 @@ class _Document:
         for kid in self.get(node, "/Kids", []):
             yield from self.pages(self.objects[kid], resources)
         if node["/Type"] == "/Page":
+            embedded = self.get(resources, "/XObject", {})
+            if any(self.get(embedded, name)["/Subtype"] == "/Form" for name in embedded):
+                raise ValueError("a page has a form object, whose content would be missed")
             contents, named = self.get(node, "/Contents", []), self.get(resources, "/Font", {})
             parts = contents if isinstance(contents, list) else [node["/Contents"]]
             fonts = {name: self.font(self.get(named, name)) for name in named}

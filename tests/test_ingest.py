@@ -137,6 +137,19 @@ def test_tables_are_found_with_a_grid_with_rules_and_without_lines(spark, tmp_pa
     ]
 
 
+def test_a_pdf_that_cannot_be_read_in_full_is_set_aside(spark, tmp_path, out):
+    table = shown((0, 70, "A"), (100, 70, "B"), (0, 50, "1"), (100, 50, "2"))
+    for name, kind in (("form", b"Form"), ("logo", b"Image")):
+        write_pdf(path := tmp_path / "in" / "SUL" / f"{name}.pdf", f"{table} /X Do")
+        embedded = b"/Resources<</XObject<</X<</Subtype/%b>>>>" % kind
+        path.write_bytes(path.read_bytes().replace(b"/Resources<<", embedded))
+    write_pdf(tmp_path / "in" / "SUL" / "scan.pdf", "")
+    rows = pdf_folder_job(spark, f"{tmp_path}/in", out)
+    assert set(rows_of(rows, "file_name")) == {("logo.pdf",)}
+    rejected = rows_of(read_published(spark, f"{out}/rejected_pdfs"), "file_name")
+    assert rejected == [("form.pdf",), ("scan.pdf",)]
+
+
 def test_text_files_become_numbered_lines(spark, tmp_path, out):
     (tmp_path / "prices.csv").write_bytes("a,é\r\n\r\nb\r\n".encode("utf-8-sig"))
     assert rows_of(market_folder_job(spark, str(tmp_path), out)) == [
