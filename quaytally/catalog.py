@@ -6,18 +6,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quaytally.jobs import feeds, incremental, ingest, landing, payloads, reports, weekly
+from quaytally.jobs import (
+    consolidation,
+    features,
+    feeds,
+    incremental,
+    ingest,
+    landing,
+    payloads,
+    reports,
+    weekly,
+)
 from quaytally.jobs import forecasts as forecast_jobs
 from quaytally.jobs import market as market_jobs
 from quaytally.jobs import publications as publication_jobs
+from quaytally.jobs import signals as signal_jobs
 from quaytally.plans import (
     backtests,
+    berths,
     calls,
+    clearance,
     crops,
     forecasts,
     lag_models,
     market,
     market_model,
+    nutrient_choices,
     nutrients,
     panels,
     publications,
@@ -25,6 +39,7 @@ from quaytally.plans import (
     reconciliation,
     reliability,
     series,
+    signals,
     sketches,
     weather,
 )
@@ -36,6 +51,8 @@ QUERIES = (
     reconciliation.agent_reliability_ranking,
     reconciliation.official_product_totals,
     reconciliation.port_reconciliation,
+    clearance.cargo_clearance_matching,
+    berths.berth_lineup_vs_schedule,
     reliability.reliability_by_lead_time,
     reliability.schedule_revisions,
     reliability.agent_blend_weights,
@@ -48,6 +65,8 @@ QUERIES = (
     nutrients.nutrient_period_kpis,
     nutrients.nutrient_timeline,
     nutrients.nutrient_mix_by_port,
+    nutrient_choices.nutrient_period_kpis_filtered,
+    nutrient_choices.schedule_product_mix,
     panels.sop_grid,
     panels.agent_volume_cards,
     panels.agent_monthly_volume,
@@ -72,6 +91,7 @@ QUERIES = (
     series.chronological_split,
     series.expanding_folds,
     series.series_driver_correlation,
+    signals.import_signal_features,
     forecasts.trend_season_forecast,
     forecasts.port_market_forecast,
     backtests.forecast_backtest,
@@ -99,6 +119,10 @@ JOBS = (
     forecast_jobs.series_additive_forecast,
     market_jobs.market_forecast_job,
     market_jobs.forecast_chart_job,
+    features.market_features_job,
+    features.market_features_by_frequency,
+    signal_jobs.import_signal_forecast_job,
+    consolidation.consolidated_lineup_job,
     ingest.workbook_folder_job,
     ingest.pdf_folder_job,
     ingest.market_folder_job,

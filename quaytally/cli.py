@@ -73,12 +73,14 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, default) -> None:
     readers = {
         "bool": {"action": argparse.BooleanOptionalAction},
+        "str": {},
         "int": {"type": int},
         "float": {"type": float},
         "date": {"type": date.fromisoformat},
         "Agent": {"type": _agent},
         "Sequence[str]": {"nargs": "*"},
         "Sequence[int]": {"type": int, "nargs": "+"},
+        "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
         "Sequence[Agent]": {"type": _agent, "nargs": "+"},
         "Sequence[Sequence[Agent]]": {"type": _agent_list, "nargs": "*", "metavar": "AGENT,..."},
     }
