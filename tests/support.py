@@ -79,6 +79,26 @@ def page(page_id, kind, html, url="https://port.example/ops/notices", fetched_da
     }
 
 
+def document(doc_id, *rows, file_name="lineup.pdf", port="A", **more):
+    """The rows of `report_rows` for a document of one page."""
+    own = {"doc_id": doc_id, "file_name": file_name, "url": f"https://port.example/{file_name}"}
+    return [
+        own | {"page_no": 0, "row_no": at, "cells": list(cells), "port": port} | more
+        for at, cells in enumerate(rows)
+    ]
+
+
+def fx_answer(*rates):
+    """An exchange-rate response with (day, rate) records."""
+    payload = json.dumps([{"data": day, "valor": str(rate)} for day, rate in rates])
+    return {"response_id": 1, "fetched_at": RECEIVED, "http_status": 200, "payload": payload}
+
+
+def price_sheet(header, *lines):
+    """The rows of `market_lines` for a price sheet with this header and these data lines."""
+    return file_lines("prices.csv", "", "", "", "", header, "", *lines)
+
+
 def file_lines(name, *lines):
     """The rows of `market_lines` for one file."""
     return [
