@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each reads what the one before wrote to the shared folder."""
+    """Apply the stages to `documents`; each reads the Parquet table that the last one wrote."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
