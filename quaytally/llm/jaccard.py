@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from quaytally.llm.batches import map_slices
 from quaytally.llm.columns import named, text_of
 from quaytally.llm.components import connected_components
+from quaytally.llm.phases import finish_phase
 from quaytally.llm.prefix_tree import PrefixTree
 from quaytally.llm.shingles import Similarity, ordered_candidates, summarize
 from quaytally.operators.frames import broadcast_if_small, spread, union_all
-from quaytally.session import materialize
 
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1_000_000
@@ -54,14 +54,14 @@ def jaccard_components(
     # A family's most central set joins every block of it; all that connect with it are the core.
     everywhere = F.when(F.col("leads"), F.sequence(F.lit(0), F.col("slices") - 1))
     seats = join.placed.withColumn("slice", F.explode(F.coalesce(everywhere, F.array("slice"))))
-    near = materialize(join.search(seats, None, _spanning_links, _SPANNING))
+    near = finish_phase(join.search(seats, None, _spanning_links, _SPANNING))
     core = near.where("a_with_leader").selectExpr("a AS id", "version", "true AS core").distinct()
     placed = join.placed.drop("core").join(core, ["id", "version"], "left").fillna(False, "core")
-    placed = materialize(placed)
+    placed = finish_phase(placed)
     far = join.search(placed, join.visitors(placed), _spanning_links, _SPANNING, own_sets=False)
 
     copies = join.membership().selectExpr("doc_id AS a", "representative AS b")
-    components = connected_components(union_all([near, far, copies]))
+    components = connected_components(union_all([near, finish_phase(far), copies]))
     return join.summaries.join(components, F.expr("id = node"), "left").selectExpr(
         "id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id"
     )
@@ -115,15 +115,15 @@ class _Join:
         )
         self.summaries = summarize(texts, similarity)
         linkable = self.summaries.where("id IS NOT NULL AND size > 0")
-        self._classes = materialize(linkable.groupBy("digest").agg(F.min("id").alias("id")))
-        candidates = materialize(ordered_candidates(texts, linkable, self._classes, similarity))
+        self._classes = finish_phase(linkable.groupBy("digest").agg(F.min("id").alias("id")))
+        candidates = ordered_candidates(texts, linkable, self._classes, similarity)
         load = F.greatest(F.count("*") / block_sets, F.sum(F.size("shingles")) / _BLOCK_SHINGLES)
         # The most central set has the fewest shingles of its own, and the commonest rarest one.
-        centrality = F.expr("struct(size(shingles) - size, holders[0], id, version)")
+        centrality = F.expr("struct(size(shingles) - size, frequency[0], id, version)")
         families = candidates.groupBy("anchor").agg(
             F.ceil(load).cast("int").alias("slices"), F.max(centrality).alias("leader")
         )
-        self.placed = candidates.join(materialize(families), "anchor").select(
+        self.placed = candidates.join(finish_phase(families), "anchor").select(
             *candidates.columns,
             "slices",
             F.expr("int(pmod(xxhash64(id, version), slices)) AS slice"),
@@ -157,7 +157,7 @@ class _Join:
             # The largest partner that can still be linked if this is the first common shingle.
             f"({p + q} * bigint(stored - at) - {p} * size) div {p} AS reach",
         )
-        hosts = materialize(
+        hosts = finish_phase(
             leading.groupBy("shingle", F.col("party").alias("host")).agg(
                 F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
             )
@@ -184,7 +184,7 @@ class _Join:
         own_sets: bool = True,
     ) -> DataFrame:
         """What `report` makes of each block's tree and the sets that search it."""
-        rows = residents.select(*_BLOCK, F.lit(False).alias("visits"), *_SET, "holders", "leads")
+        rows = residents.select(*_BLOCK, F.lit(False).alias("visits"), *_SET, "frequency", "leads")
         if visitors is not None:
             rows = union_all([rows, visitors.select(*_BLOCK, F.lit(True).alias("visits"), *_SET)])
         ratio = self._similarity.ratio
@@ -205,8 +205,8 @@ class _Block:
         self.stored = stored
         self.ids, self.sizes = stored["id"].to_numpy(), stored["size"].to_numpy()
         self._known, first = np.unique(stored["shingles"].flatten().to_numpy(), return_index=True)
-        holders = stored["holders"].flatten().to_numpy()[first]
-        self._ranks = np.argsort(np.argsort(holders, kind="stable"))
+        frequency = stored["frequency"].flatten().to_numpy()[first]
+        self._ranks = np.argsort(np.argsort(frequency, kind="stable"))
         self._tree = PrefixTree(self._ranked(stored), self.sizes, len(self._known), ratio)
 
     def search(self, sets: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

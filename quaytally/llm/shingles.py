@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.llm.batches import slice_function
+from quaytally.llm.phases import finish_phase
 from quaytally.operators.frames import broadcast_if_small, union_all
-from quaytally.session import materialize
+from quaytally.session import materialize, materialize_as_table
 
 # A screening prefix has one shingle more than it must for every so many in the set.
 _SHINGLES_PER_EXTRA = 25
@@ -75,27 +76,30 @@ def ordered_candidates(
 ) -> DataFrame:
     """The sets of those `representatives` (ids) that may link with another set, in global order.
 
-    Gives `id`, `size`, the `shingles` that other candidates have too, rarest first, the `holders`
-    of each, and an `anchor`: the smallest id that has one of the set's leading shingles. Near
-    copies tend to have the same anchor. Shingles that many texts share come last, so a common line
-    or passage makes no candidates.
+    Gives `id`, `version` (which tells apart the texts of an id that repeats), `size`, and the
+    `shingles` that other candidates have too. They are ordered by their `frequency`, on a log
+    scale, so a common line or passage comes last and makes no candidates. A partner must have one
+    of the `leading` ones. `anchor` is the smallest id that does, the same for most near copies.
     """
-    suspects = broadcast_if_small(_screened(summaries, representatives).toDF("suspect"))
-    hashes = _of_each_text(similarity.shingles, "array<long>")
-    sets = texts.join(suspects, F.expr("id = suspect"), "left_semi").select("id", hashes.alias("all"))
-    # `version` tells apart the different texts of an id that repeats.
-    sets = materialize(sets.selectExpr("id", "xxhash64(all) AS version", "size(all) AS size", "all"))
+    suspects = broadcast_if_small(finish_phase(_screened(summaries, representatives)))
+    hashes = _of_each_text(similarity.shingles, "array<long>").alias("all")
+    sets = materialize(
+        texts.join(suspects, "id", "left_semi")
+        .select("id", hashes)
+        .selectExpr("id", "xxhash64(all) AS version", "bigint(size(all)) AS size", "all")
+    )
     postings = sets.select("id", "version", "size", F.explode("all").alias("shingle"))
-    shared = materialize(
+    # Narrow rows take a fifth of the room as Parquet that they would as a checkpoint.
+    shared = materialize_as_table(
         postings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"))
-        .where("holders > 1")
+        .agg(F.expr("tinyint(2 * log2(count(*))) AS frequency"), F.min("id").alias("first_holder"))
+        .where("frequency > 0")
     )
     p, q = similarity.ratio.as_integer_ratio()
-    return (
+    return finish_phase(
         postings.join(shared, "shingle")
-        .groupBy("id", "version", F.col("size").cast("long").alias("size"))
-        .agg(F.expr("sort_array(collect_set(struct(holders, shingle, first_holder))) AS ordered"))
+        .groupBy("id", "version", "size")
+        .agg(F.expr("sort_array(collect_set(struct(frequency, shingle, first_holder))) AS ordered"))
         .withColumn("leading", F.expr(f"int(size(ordered) - ({p} * size + {q - 1}) div {q} + 1)"))
         .where("leading > 0")
         .selectExpr(
@@ -104,7 +108,7 @@ def ordered_candidates(
             "size",
             "leading",
             "ordered.shingle AS shingles",
-            "ordered.holders AS holders",
+            "ordered.frequency AS frequency",
             "array_min(slice(ordered.first_holder, 1, leading)) AS anchor",
         )
     )
