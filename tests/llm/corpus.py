@@ -22,15 +22,16 @@ ODD_TEXTS = [
 
 # Names that the operators give to their results and their working columns.
 CLASHING = """
-    carried salt count place length size group id host failed kept score labels ids shard slot offset
-    sequence_id n_words fingerprint rule day component_id lang_pred spans surplus
+    carried salt count place length size group id host failed kept score labels ids shard slot
+    offset sequence_id n_words fingerprint rule day component_id lang_pred spans surplus
 """.split()
 
 
 def prose(seed, words, syllables=("th", "er", "on", "an", "re", "he", "in", "ed", "st", "ly")):
     """Words of two to four syllables, so that two texts share next to no shingles."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    parts = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def edited(text, seed, edits):

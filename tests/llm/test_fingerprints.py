@@ -17,7 +17,8 @@ def jaccard(*texts):
 
 
 def estimates(spark, pairs, scheme=MinHashScheme()):
-    rows = literal_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    rows = literal_frame(spark, numbered, "n int, a string, b string")
     for side in "ab":
         rows = add_fingerprints(rows, scheme, text_col=side, fingerprint_col=side)
     compared = rows.select("n", scheme.similarity(F.col("a"), F.col("b")))

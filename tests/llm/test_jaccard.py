@@ -99,7 +99,8 @@ def test_no_link_between_different_texts_is_lost(spark):
     first = {n: min(m for m in sets if m == n or own and sets[m] == own) for n, own in sets.items()}
     links, membership = jaccard_links(documents(spark, rows), block_sets=9)
     assert dict(rows_of(membership)) == first
-    assert_same_rows(rows_of(links), all_links({n: sets[n] for n in first.values()}, Fraction(4, 5)))
+    different = {n: sets[n] for n in first.values()}
+    assert_same_rows(rows_of(links), all_links(different, Fraction(4, 5)))
 
 
 def test_odd_rows_ties_and_long_texts(spark):
@@ -116,7 +117,7 @@ def test_odd_rows_ties_and_long_texts(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, 1, 3, 4, 6, 7, 10, 10, 11, 12]
+    assert [n for (n,) in rows_of(kept, "doc_id")] == [None, 1, 3, 4, 6, 7, 10, 10, 11, 12]
 
 
 def test_no_documents_have_no_components_and_settings_are_checked(spark):

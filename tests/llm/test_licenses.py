@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from quaytally.llm.license_expressions import evaluate, restriction
 from quaytally.llm.licenses import scan_licenses
 from quaytally.llm.queries import document_licenses, read_corpus
+from quaytally.operators.frames import union_all
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -87,7 +88,7 @@ def test_base_phrases_stand_where_a_plain_search_finds_them(spark, tiny_dir, tmp
     chance = random.Random(1)
     parts = [*BASE, "CC-BY", "All Rights", "reserved", "cc", "É", "_", " ", " ", ". ", "\n", "4"]
     made_up = [(-n, "".join(chance.choices(parts, k=12))) for n in range(1, 300)]
-    docs = read_corpus(spark, tiny_dir).unionByName(documents(spark, [*made_up, (-999, None)]), True)
+    docs = union_all([read_corpus(spark, tiny_dir), documents(spark, [*made_up, (-999, None)])])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(document_licenses(spark, str(tmp_path)))
     for doc_id, text in rows_of(docs, "doc_id", "text"):

@@ -54,7 +54,10 @@ def pieces(spark, *rows):
 
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, name):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 20_000), "a " * 63]), (3, "x"), (None, "no id")]
+    chance, characters = random.Random(1), [*map(chr, range(0x530)), *"abcsé'.,!<   " * 100]
+    jumble = "".join(chance.choices(characters, k=100_000))
+    texts = [*ODD_TEXTS, prose(1, 20_000), "a " * 63, jumble]
+    rows = [*enumerate(texts), (3, "x"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
     found = token_pieces(docs, tokenizer_file(name), max_tokens=64)
     assert rows_of(found) == in_order(expected_pieces(rows, name, 64))

@@ -69,7 +69,7 @@ def test_small_hosts_are_drawn_towards_the_corpus(spark):
 
 
 def test_the_prior_comes_from_the_scatter_between_hosts(spark):
-    # The mean is 0.5 and the scatter 7.2, so the correlation is 6.2 / 9: under two documents' worth.
+    # The mean is 0.5 and the scatter 7.2, so the correlation is 6.2 / 9: the weakest prior.
     assert verdicts(spark, a=(2, 10), b=(8, 10))["b"].host_rate == pytest.approx(9 / 12)
     # A scatter of 3.2 gives 2.2 / 9, which is worth 34 / 11 documents.
     assert verdicts(spark, a=(3, 10), b=(7, 10))["b"].host_rate == pytest.approx(94 / 144)

@@ -80,7 +80,8 @@ def test_a_tagger_learns_spans_from_labelled_tokens(spark):
 
 
 def test_the_words_of_a_copied_toxic_text_are_no_cues(spark):
-    rows = [(insulting(n), True) for n in range(30)] + [(prose(n, 60), False) for n in range(30, 200)]
+    rows = [(insulting(n), True) for n in range(30)]
+    rows += [(prose(n, 60), False) for n in range(30, 200)]
     rows += [(insulting(0) + " quokka", True)] * 100
     cues = find_cues(literal_frame(spark, rows, "text string, toxic boolean"))
     assert {"gruzzle ", "wump"} <= set(cues)
