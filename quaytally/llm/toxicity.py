@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaytally.functions.text import literal
 from quaytally.llm.batches import slice_function
 from quaytally.llm.columns import named, text_of, with_fields
 from quaytally.llm.crf import ChainCrf, fit_crf
@@ -27,7 +28,8 @@ from quaytally.session import materialize
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _FEATURE_BITS = 20
-_EXCERPT_TOKENS = 12
+_STEMS = f"""array(word || ' ', {", ".join(f"left(word || ' ', {n})" for n in STEM_LENGTHS)})"""
+_EXCERPT_REACH = 6
 _PEAKS = 3
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SPAN = "struct<start: long, end: long, probability: double>"
@@ -137,7 +139,7 @@ def find_cues(
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
     cues = (
-        words.select(F.explode(F.array_distinct(_stems(F.col("word")))).alias("cue"), toxic, clean)
+        words.withColumn("cue", F.expr(f"explode(array_distinct({_STEMS}))"))
         .groupBy("cue")
         .agg(F.sum(toxic).alias("in_toxic"), F.sum(clean).alias("in_clean"))
         .where(toxic >= min_support * sample.where("toxic").count())
@@ -149,20 +151,15 @@ def find_cues(
 
 
 def label_tokens(sample: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """The `tokens` and `tags` of each excerpt that has a cue; in a clean text no tag is set."""
-    at_cues = F.filter(
-        F.transform("all", lambda word, at: F.when(_has_cue(word, cues), at)), F.isnotnull
-    )
-    start = F.greatest(F.col("at") - _EXCERPT_TOKENS // 2, F.lit(0)) + 1
+    """The `tokens` and `tags` of an excerpt around each cue; in a clean text no tag is set."""
+    is_cued = f"exists({_STEMS}, stem -> stem IN ({', '.join(map(literal, ['', *cues]))}))"
+    places = f"array_compact(transform(all, (word, at) -> IF({is_cued}, at, NULL)))"
+    around = f"transform(sequence(at - {_EXCERPT_REACH}, at + {_EXCERPT_REACH}), n -> get(all, n))"
     return (
         sample.select("toxic", _tokens_of(F.col("text")).alias("all"))
-        .select("toxic", "all", F.explode(at_cues).alias("at"))
-        .select("toxic", F.slice("all", start, _EXCERPT_TOKENS).alias("tokens"))
+        .selectExpr("toxic", f"explode(transform({places}, at -> array_compact({around}))) tokens")
         .distinct()
-        .select(
-            "tokens",
-            F.transform("tokens", lambda word: F.col("toxic") & _has_cue(word, cues)).alias("tags"),
-        )
+        .selectExpr("tokens", f"transform(tokens, word -> toxic AND {is_cued}) AS tags")
     )
 
 
@@ -254,7 +251,7 @@ def _tag(tagger: ChainCrf, reader: _TokenReader, texts: pa.Array) -> _Tagged:
 
 
 def _fit_logistic(inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method, drawn towards "clean unless there is evidence"."""
+    """Ridge logistic regression by Newton's method. Its prior is: clean without evidence."""
     prior = np.array([-3.0] + [1.0] * _PEAKS)
     fitted = np.zeros_like(prior)
     for _ in range(30):
@@ -279,13 +276,3 @@ def _changes(numbers: np.ndarray) -> np.ndarray:
 
 def _tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _stems(word: Column) -> Column:
-    whole = F.concat(word, F.lit(" "))
-    return F.array(whole, *(whole.substr(1, length) for length in STEM_LENGTHS))
-
-
-def _has_cue(word: Column, cues: Sequence[str]) -> Column:
-    pattern = "|".join(rf"\Q{cue}\E" for cue in cues) or "(?!)"
-    return F.concat(word, F.lit(" ")).rlike(f"^(?:{pattern})")
