@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each step hooks nodes to the smallest node two links away, so long chains take few steps. A hub
     meets only aggregates and a join that adaptive execution can split.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     for step in cycle((_large_star, _small_star)):
         edges = materialize_as_table(edges.distinct())
         ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")

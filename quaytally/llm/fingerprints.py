@@ -48,7 +48,8 @@ class MinHashScheme:
                 any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(differences, shift))
             return F.bit_count(any_bit.bitwiseAND(F.lit(lowest_bits).cast("long")))
 
-        differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_long = F.zip_with(left, right, differing_bins)
+        differing = F.aggregate(per_long, F.lit(0), lambda a, b: a + b)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
@@ -72,7 +73,7 @@ class MinHashScheme:
         return bind(lookup, lambda of: F.transform(_range(self.bins), lambda number: of[number]))
 
     def _densified(self, bins: Column, number: Column) -> Column:
-        """A bin's own value, or the first on its probe sequence, whose odd stride meets all bins."""
+        """A bin's own value, or the first that it probes; an odd stride meets all bins."""
 
         def first_filled(seed: Column) -> Column:
             def probe(attempt: Column | int) -> Column:

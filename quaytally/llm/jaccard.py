@@ -145,9 +145,9 @@ class _Join:
         blocks only one visits the other: the one from the smaller family, or from outside the core.
         """
         p, q = self._similarity.ratio.as_integer_ratio()
-        leading = placed.selectExpr(
-            "*", "size(shingles) AS stored", "posexplode(slice(shingles, 1, leading)) AS (at, shingle)"
-        ).selectExpr(
+        each_leading = "posexplode(slice(shingles, 1, leading)) AS (at, shingle)"
+        leading = placed.selectExpr("*", "size(shingles) AS stored").selectExpr("*", each_leading)
+        leading = leading.selectExpr(
             "id",
             "version",
             "size",
@@ -195,7 +195,8 @@ class _Join:
                 if (first := next(searching, None)) is not None:
                     yield from report(_Block(stored, ratio), chain([first], searching))
 
-        return map_slices(spread(rows, _BLOCK).sortWithinPartitions(*_BLOCK, "visits"), on_partition, schema)
+        by_block = spread(rows, _BLOCK).sortWithinPartitions(*_BLOCK, "visits")
+        return map_slices(by_block, on_partition, schema)
 
 
 class _Block:
@@ -236,7 +237,7 @@ def _all_links(block: _Block, searching: Iterator[pa.RecordBatch]) -> Iterator[t
 
 
 def _spanning_links(block: _Block, searching: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """One link for each visitor that has any, and one from each stored set to its lowest relative."""
+    """One link per visitor that has any, and one from each stored set to its lowest relative."""
     groups = np.arange(len(block.ids))
     for sets in searching:
         is_own = sets is block.stored

@@ -42,7 +42,7 @@ class PrefixTree:
     def search(
         self, probes: Sequence[np.ndarray], sizes: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield a stored set's number, the numbers of probes that link with it, and the overlaps."""
+        """Yield a stored set's number, those of the probes that link with it, and the overlaps."""
         at_once = max(1, _MEMBERSHIP_CELLS // self._universe)
         for start in range(0, len(probes), at_once):
             chosen = slice(start, start + at_once)

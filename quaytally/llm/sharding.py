@@ -24,7 +24,7 @@ _RUNS = "planned long, run_start long, run_stop long, first_shard int, per_shard
 
 
 class Run(NamedTuple):
-    """The groups `start` to before `stop` of one size go to consecutive shards, equally many each."""
+    """The groups `start` to before `stop` of one size go to consecutive shards in equal parts."""
 
     size: int
     start: int
