@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from quaytally.operators.least_squares import linear_sql, product_sums, regression_coefficients
 from quaytally.operators.resample import extend_calendar
 from quaytally.operators.splits import exact_share
-from quaytally.plans.market import aligned_market_drivers
-from quaytally.plans.series import SERIES, series_tonnes
+from quaytally.plans.series import SERIES, series_and_market
 from quaytally.plans.signals import MONTH_SIGNALS, PLANTING_DAY, with_signals
 from quaytally.session import materialize, output_folder
 from quaytally.settings import MAIN_AGENT, TRAIN_SHARE, Agent
@@ -83,10 +82,9 @@ def _training_table(
         "year_before": F.coalesce(F.lag("tonnes", 12).over(history), level),
         "level": level,
     }
-    months = extend_calendar(series_tonnes(spark, data_dir), SERIES, "month_start", 1)
-    market = aligned_market_drivers(spark, data_dir).selectExpr(
-        "add_months(month_start, 1) AS month_start", *_DRIVERS
-    )
+    series, aligned = series_and_market(spark, data_dir)
+    months = extend_calendar(series, SERIES, "month_start", 1)
+    market = aligned.selectExpr("add_months(month_start, 1) AS month_start", *_DRIVERS)
     signals = with_signals(months.withColumns(earlier), data_dir, planting_day, agent)
     # The broadcast side has one row per month.
     return signals.join(F.broadcast(market), "month_start", "left")

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes, rounded, total
+from quaytally.functions.numbers import rounded
 from quaytally.operators.additive import fit_additive, fitted_points
 from quaytally.operators.baselines import trend_and_season
-from quaytally.operators.frames import require_clean_names, spread
-from quaytally.operators.resample import extend_calendar, fill_gaps
-from quaytally.plans.market import ALIGNED_DRIVERS, aligned_market_drivers
-from quaytally.plans.series import SERIES, observed_months
-from quaytally.sources.official import read_lots
+from quaytally.operators.frames import spread
+from quaytally.operators.resample import extend_calendar
+from quaytally.plans.market import ALIGNED_DRIVERS
+from quaytally.plans.series import SERIES, observed_months, series_and_market
 
 FORECAST_MONTHS = 7
 
@@ -51,14 +50,9 @@ def port_market_forecast(spark: SparkSession, data_dir: str, *, horizon: int = 6
     months. The drivers are held at their last values in the `horizon` months after it, in which
     predictions and bounds are raised to 0 if negative.
     """
-    ports = (
-        require_clean_names(read_lots(spark, data_dir), "port")
-        .groupBy("port", "month_start")
-        .agg(reported_tonnes(total("tonnes")).alias("tonnes"))
-    )
-    series = fill_gaps(ports, ["port"], "month_start", zero=["tonnes"], end_together=True)
+    series, aligned = series_and_market(spark, data_dir, ["port"])
     # The broadcast side has one row per month.
-    market = aligned_market_drivers(spark, data_dir).select("month_start", *ALIGNED_DRIVERS)
+    market = aligned.select("month_start", *ALIGNED_DRIVERS)
     known = series.join(F.broadcast(market), "month_start")
     months = extend_calendar(known, ["port"], "month_start", horizon, hold=ALIGNED_DRIVERS)
     fits = fit_additive(months, ["port"], "month_start", "tonnes", ALIGNED_DRIVERS)

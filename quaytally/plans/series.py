@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from quaytally.functions.numbers import reported_tonnes, rounded, total
 from quaytally.operators.features import MEAN_SPANS, seasonal_profile, with_lag_features
-from quaytally.operators.frames import require_clean_names
-from quaytally.operators.resample import fill_gaps
+from quaytally.operators.frames import (
+    require_clean_names,
+    totals,
+    with_clean_names,
+    with_reported_tonnes,
+)
+from quaytally.operators.resample import MONTHLY, fill_gaps
 from quaytally.operators.splits import FOLDS, fold_bounds, with_split
-from quaytally.plans.market import aligned_market_drivers
+from quaytally.plans.market import aligned_periods
+from quaytally.session import materialize
 from quaytally.settings import TRAIN_SHARE
+from quaytally.sources.market import market_readings
 from quaytally.sources.official import read_lots
 
 SERIES = ("port", "product")
@@ -43,6 +50,19 @@ def series_tonnes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_monthly_volume(spark, data_dir).drop("lots")
 
 
+def series_and_market(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = SERIES
+) -> tuple[DataFrame, DataFrame]:
+    """`series_tonnes` by the clean names `keys`, and `aligned_market_drivers`, from one scan."""
+    lots = with_clean_names(read_lots(spark, data_dir), *keys)
+    months = materialize(lots.groupBy(*keys, "month_start").agg(*totals("tonnes")))
+    named = with_reported_tonnes(months.dropna(subset=list(keys)), "tonnes")
+    return (
+        fill_gaps(named, keys, "month_start", zero=["tonnes"], end_together=True),
+        aligned_periods(months, market_readings(spark, data_dir), "month_start", MONTHLY),
+    )
+
+
 def series_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' tonnes 1, 2 and 12 months earlier, and its means over 3, 6 and 12 before."""
     features = with_lag_features(series_tonnes(spark, data_dir), SERIES, "month_start", "tonnes")
@@ -93,17 +113,12 @@ def series_driver_correlation(
         for name in drivers
         for lag in lags
     ]
+    series, aligned = series_and_market(spark, data_dir)
+    readings = aligned.selectExpr("month_start", f"array({', '.join(lagged)}) AS readings")
     # One row per month, driver and lag, so it is safe to broadcast.
-    market = (
-        aligned_market_drivers(spark, data_dir)
-        .selectExpr("month_start", f"array({', '.join(lagged)}) AS readings")
-        .select("month_start", F.inline("readings"))
-    )
-    paired = (
-        series_tonnes(spark, data_dir)
-        .join(F.broadcast(market), "month_start")
-        .withColumn("tonnes", F.expr("IF(value IS NULL, NULL, tonnes)"))
-    )
+    market = F.broadcast(readings.select("month_start", F.inline("readings")))
+    paired = series.join(market, "month_start")
+    paired = paired.withColumn("tonnes", F.expr("IF(value IS NULL, NULL, tonnes)"))
     # The built-in `corr` raises on a constant side in ANSI mode, even behind a condition.
     pearson = """IF(min(tonnes) < max(tonnes) AND min(value) < max(value),
         try_divide(covar_pop(tonnes, value), stddev_pop(tonnes) * stddev_pop(value)), NULL)"""

@@ -73,7 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_as_table(df: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that later plans know its true size.
 
-    A checkpoint keeps the optimizer's size estimate, which a loop of joins squares every round.
+    A checkpoint keeps the optimizer's size estimate, which a loop of joins squares at every step.
     """
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
