@@ -1,12 +1,19 @@
 import os
 from itertools import count
 
+import hypothesis
 import pytest
 
 from quaytally.session import build_session
 from tests.awkward import awkward_rows
 from tests.support import RAW_SCHEMAS, land
 
+# A Spark session runs beside these tests, so how long an example takes says nothing.
+hypothesis.settings.register_profile(
+    "beside-spark", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("beside-spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

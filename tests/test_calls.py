@@ -7,12 +7,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quaytally.jobs.consolidation import consolidated_lineup_job
 from quaytally.plans.calls import cross_agent_call_linking
 from quaytally.plans.sketches import approx_distinct_vessels, approx_lot_size_quantiles
 from tests.support import defined_rows, in_order, listing, lot, rows_of
 
 
-def brute_force_calls(data_dir):
+def brute_force_groups(data_dir):
     columns = "vessel_id, clean_port, etb, call_id, agent"
     complete = "vessel_id IS NOT NULL AND clean_port IS NOT NULL AND etb IS NOT NULL"
     visits = defaultdict(list)
@@ -27,7 +28,36 @@ def brute_force_calls(data_dir):
         visits[vessel, port] = [*apart, joined]
     for key, groups in visits.items():
         for days, _, agents in (zip(*group) for group in groups):
-            yield *key, min(days), max(days), len(days), sorted(set(agents))
+            yield key, days, agents
+
+
+def brute_force_calls(data_dir):
+    for key, days, agents in brute_force_groups(data_dir):
+        yield *key, min(days), max(days), len(days), sorted(set(agents))
+
+
+def brute_force_lineup(data_dir):
+    first = {(*key, d): min(days) for key, days, _ in brute_force_groups(data_dir) for d in days}
+    columns = "clean_port, agent, position_date, received_at, vessel_id, clean_product, etb, tonnes"
+    slotted = "clean_port IS NOT NULL AND position_date IS NOT NULL"
+    lists = defaultdict(lambda: defaultdict(list))
+    for port, agent, day, moment, *row in defined_rows(data_dir, "lineup_rows", columns, slotted):
+        lists[port, agent][day, moment].append(row)
+
+    offers = defaultdict(lambda: defaultdict(list))
+    for position in {day for deliveries in lists.values() for day, _ in deliveries}:
+        for (port, agent), deliveries in lists.items():
+            recent = [sent for sent in deliveries if 0 <= (position - sent[0]).days <= 13]
+            for vessel, product, etb, tonnes in deliveries[max(recent)] if recent else ():
+                if None not in (vessel, product, etb):
+                    call = position, port, vessel, first[vessel, port, etb]
+                    offers[call][position - max(recent)[0], agent].append((product, etb, tonnes))
+    for call, by_list in offers.items():
+        (age, agent), rows = min(by_list.items())
+        for product in {row[0] for row in rows}:
+            _, days, tonnes = zip(*(row for row in rows if row[0] == product))
+            details = agent, call[0] - age, max(days), float(round(sum(tonnes), 2))
+            yield *call, product, *details, sorted(name for _, name in by_list)
 
 
 def on_day(number, **more):
@@ -41,6 +71,13 @@ def test_linked_calls_equal_brute_force(spark, request, folder):
     assert found == in_order(brute_force_calls(data_dir))
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir"])
+def test_the_consolidated_lineup_equals_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = rows_of(consolidated_lineup_job(spark, data_dir))
+    assert found and found == in_order(brute_force_lineup(data_dir))
+
+
 def test_links_chain_without_limit_and_may_interleave(spark, tables):
     chance = random.Random(4)
     slots = chance.sample(range(600), 600)

@@ -205,7 +205,8 @@ def test_a_small_batch_rewrites_little_of_a_large_table(spark, tables, out, job,
         listing(*cargo, f"{cargo[2][:4]}-06-11", port=cargo[0], call_id=at * 10**9)
         for at, cargo in enumerate(cargoes)
     ]
-    data_dir = tables(official_imports=lots, lineup_atol=rows, port_pages=[moves_page(1, range(500))])
+    pages = [moves_page(1, range(500))]
+    data_dir = tables(official_imports=lots, lineup_atol=rows, port_pages=pages)
     assert job(spark, data_dir, out).count() == 500
     earlier = set(Path(out).rglob("*.parquet"))
 

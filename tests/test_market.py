@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quaytally.functions.dates import add_months
+from quaytally.jobs.features import market_features_by_frequency
 from quaytally.jobs.market import forecast_chart_job, market_forecast_job, read_market_forecast
 from quaytally.plans.market import ALIGNED_DRIVERS, aligned_market_drivers
 from quaytally.plans.market_model import model_comparison_card, train_market_model
@@ -16,7 +17,7 @@ from quaytally.session import materialize
 from quaytally.sinks.outputs import MissingOutputError, Output, read_published
 from quaytally.sources.market import fertilizer_prices
 from quaytally.sources.tables import SourceError, read_table
-from tests.support import assert_same_rows, file_lines, land, monthly_lots, rows_of
+from tests.support import assert_same_rows, defined_rows, file_lines, land, monthly_lots, rows_of
 
 TITLE = ["title"] * 4
 
@@ -144,3 +145,10 @@ def test_the_chart_names_the_files_it_misses(spark, empty_dir, out):
 def test_the_chart_trains_no_model_for_a_named_folder_without_one(spark, sample_dir, out):
     with pytest.raises(MissingOutputError, match="market_forecast"):
         forecast_chart_job(spark, sample_dir, out)
+
+
+def test_features_at_every_frequency_equal_their_definition_to_six_decimals(spark, tiny_dir):
+    found = rows_of(market_features_by_frequency(spark, tiny_dir))
+    expected = defined_rows(tiny_dir, "period_feature_values")
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], abs=6e-7)

@@ -3,21 +3,24 @@
 import logging
 import re
 from collections import defaultdict
+from datetime import date
 from html.parser import HTMLParser
 from pathlib import Path
 from urllib.parse import urljoin
 
+from quaytally.functions.dates import position_of_week
 from quaytally.jobs.publications import (
     find_lineup_document,
     pilot_manoeuvres_job,
     port_lineup_reports_job,
     port_statistics_job,
 )
+from quaytally.plans.berths import berth_lineup_vs_schedule
 from quaytally.plans.publications import report_link_harvest
 from quaytally.sinks.outputs import Output, read_published, read_run
 from quaytally.sources.pages import LINEUP_TARGETS
 from quaytally.streaming.manoeuvres import stream_manoeuvre_board
-from tests.support import in_order, page, rows_of, run_sql
+from tests.support import assert_same_rows, defined_rows, in_order, page, rows_of, run_sql
 
 BULK, GENERAL = LINEUP_TARGETS
 BANNER = "<table><tr><td>Praticagem</td></tr></table>"
@@ -63,6 +66,34 @@ def brute_force_links(data_dir):
                 yield row["page_id"], target, text, urljoin(row["url"], href), name
 
 
+def brute_force_berths(data_dir):
+    """By port and week: the document's id, its days, and its tonnes by product."""
+    fetched = dict(sql_rows(data_dir, "SELECT page_id, fetched_at FROM port_pages"))
+    documents, weeks = defaultdict(list), {}
+    columns = "url, doc_id, page_no, row_no, upper(trim(port)), cells"
+    for url, doc_id, *row in sql_rows(data_dir, f"SELECT DISTINCT {columns} FROM report_rows"):
+        documents[url, doc_id].append(row[2:])
+    links = [(fetched[link[0]], link[3]) for link in brute_force_links(data_dir) if link[1] == BULK]
+    linked = ((moment, n, url) for moment, target in links for url, n in documents if url == target)
+    for moment, doc_id, url in sorted(linked):
+        (port, header), *rows = documents[url, doc_id]
+        days, tonnes = [], defaultdict(float)
+        for _, cells in rows:
+            row = defaultdict(str, {" ".join(h.split()): c or "" for h, c in zip(header, cells)})
+            if day := re.match(r"\s*(\d\d)/(\d\d)/(\d{4})", row["CHEGADA PREVISTA"]):
+                days.append(date(*map(int, day.groups()[::-1])))
+                lines = [" ".join(x.upper().split()) for x in row["MERCADORIA"].split("\n")]
+                amount = re.fullmatch(r"\s*([\d.]+),?(\d*)\s*", row["TONELADAS"]) or ("", "0", "")
+                for name in (names := list(filter(None, lines))):
+                    tonnes[name] += float(f"{amount[1].replace('.', '')}.{amount[2]}") / len(names)
+        weeks[port, position_of_week(moment.date())] = doc_id, days, tonnes
+    return {week: found for week, found in weeks.items() if week[0] and found[1]}
+
+
+def sql_rows(data_dir, query):
+    return in_order(zip(*(column.to_pylist() for column in run_sql(data_dir, query).columns)))
+
+
 def document(doc_id, url, *rows, file_name="lineup.pdf"):
     about = {"doc_id": doc_id, "url": url, "file_name": file_name}
     return [about | dict(zip(("page_no", "row_no", "cells"), row)) for row in rows]
@@ -106,6 +137,26 @@ def test_linked_documents_equal_brute_force(spark, sample_dir):
     assert rows_of(port_lineup_reports_job(spark, sample_dir)) == in_order(expected)
 
 
+def test_berth_lineups_against_the_schedules_equal_brute_force(spark, sample_dir):
+    columns = "position_date, agent, clean_port, clean_product, etb, tonnes::DOUBLE"
+    lists, expected = defaultdict(lambda: defaultdict(list)), []
+    for position, agent, *row in defined_rows(sample_dir, "lineup_rows", columns):
+        lists[position][agent].append(row)
+    for (port, position), (doc_id, days, at_port) in brute_force_berths(sample_dir).items():
+        for agent, rows in lists[position].items():
+            listed = defaultdict(float)
+            for own_port, product, etb, tonnes in rows:
+                if own_port == port and product and etb and min(days) <= etb <= max(days):
+                    listed[product] += tonnes
+            expected += [
+                (port, position, agent, product, doc_id, listed[product], at_port.get(product, 0.0))
+                for product in {*listed, *at_port}
+            ]
+    found = berth_lineup_vs_schedule(spark, sample_dir).drop("discrepancy", "pct_disc")
+    assert expected
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_documents_are_found_by_name_and_dead_links_set_aside(spark, tables, out):
     links = f"<a href=/1.pdf>{GENERAL} 1/6</a><a href=/gone.pdf>{BULK}</a>"
     rows = document(1, "https://port.example/1.pdf", (1, 0, ["A\nB", None]), (1, 1, [" x "]))
