@@ -30,6 +30,12 @@ def test_each_stage_drops_its_own_kind_of_document(spark):
     assert ids_of(packing(spark, docs, "").where("piece = 0")) == survivors
 
 
+def test_a_text_that_is_half_of_two_languages_goes(spark):
+    north, south = "aba cab " * 50, "xyx zxy " * 50
+    docs = documents(spark, [(1, north, "north"), (2, south, "south"), (3, north + south)])
+    assert ids_of(corpus_pipeline.keep_known_languages(spark, docs, "")) == [1, 2]
+
+
 def test_without_stated_languages_every_text_with_a_letter_stays(spark):
     docs = documents(spark, ["word", "42", None])
     assert ids_of(corpus_pipeline.keep_known_languages(spark, docs, "")) == [0]
