@@ -6,6 +6,7 @@ This package's code travels with the tasks, so executors don't need the library
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1024 * 1024
-_WORDS_AT_ONCE = 100
+_WORDS_AT_ONCE = 5_000
 
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
@@ -63,6 +64,7 @@ def map_slices(
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(part for batch in batches for part in slices(batch)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(on_partition, spark_schema)
 
@@ -72,18 +74,27 @@ def encode_by_word(
 ) -> Iterator[pa.Array]:
     """For each slice of word lists, every text's encoded words end to end.
 
-    `encode` sees each distinct word of all the slices once, in sorted order.
+    `encode` sees each distinct word of all the slices once, sorted by its first 16 bytes.
     """
     split_texts = list(split_texts)
     flat = pa.chunked_array([texts.values for texts in split_texts])
     coded = flat.dictionary_encode().combine_chunks()
-    order = pc.sort_indices(coded.dictionary)
+    order = _order_by_beginning(coded.dictionary)
     words = coded.dictionary.take(order)
     groups = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
     encoded = [pa.array(encode(group.to_pylist()), pa.binary()) for group in groups]
-    encoded = pa.chunked_array(encoded, pa.binary()).combine_chunks().take(pc.sort_indices(order))
+    encoded = pa.chunked_array(encoded, pa.binary()).combine_chunks().take(np.argsort(order))
     done = 0
     for texts in split_texts:
         own = encoded.take(coded.indices[done : done + len(texts.values)])
         yield pc.binary_join(pa.ListArray.from_arrays(texts.offsets, own), b"")
         done += len(texts.values)
+
+
+def _order_by_beginning(words: pa.Array) -> np.ndarray:
+    """Two numbers per word sort several times as fast as the words themselves."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    beginnings = pc.binary_slice(pc.ascii_rpad(words, 16).cast(pa.binary()), 0, 16)
+    numbers = np.frombuffer(beginnings.buffers()[2], ">u8", 2 * len(words)).astype(np.uint64)
+    return np.lexsort((numbers[1::2], numbers[::2]))

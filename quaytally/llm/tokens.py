@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import re
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,8 +17,12 @@ from tokenizers import Tokenizer
 from quaytally.llm.batches import encode_by_word, slice_function
 from quaytally.llm.columns import named, text_of
 
-ID_TYPE = np.dtype("<u4")
-_MARK = " ^ "
+ID_BYTES = 4
+_END_OF_CYRILLIC = 0x500
+# ASCII punctuation, but for the apostrophe and the brackets that special tokens begin with.
+_CLOSING_MARKS = re.escape('!"#$%&()*+,-./:;=>?@\\]^_`{|}~')
+_REMEMBERED_ENDINGS = 4096
+_PROBE = " One, two\t3\n\nfour's  (five) \r\x0b\x0c SIX?! seven_ "
 
 
 def token_pieces(
@@ -40,7 +44,7 @@ def token_pieces(
     needs. Every row is tokenized, also one that repeats or has no id. Other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    ending, piece_bytes = _as_bytes([end_id]), max_tokens * ID_TYPE.itemsize
+    ending, piece_bytes = _as_bytes([end_id]), max_tokens * ID_BYTES
 
     def cut(ids: bytes) -> list[bytes]:
         ids += ending
@@ -58,27 +62,40 @@ def token_pieces(
             "doc_id",
             "piece",
             (F.col("piece").cast("long") * max_tokens).alias("start"),
-            (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
+            (F.length("ids") / ID_BYTES).cast("long").alias("length"),
             "ids",
         )
     )
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Encodes texts, with two short cuts where a probe shows that the tokenizer allows them.
+
+    If it drops white space, each distinct word is encoded once. If it also treats letters one by
+    one and parts them from punctuation, a plain word skips normalizing and splitting, which take
+    two thirds of the library's time, and goes straight to its model.
+    """
 
     def __init__(self, definition: str):
-        # Spark's tasks already use all cores.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark = self._whole(_MARK)
-        probe = " One, two\t3\n\nfour's  (five) \r\x0b\x0c six "
-        self._by_word = self._whole(probe) == b"".join(map(self._whole, probe.split()))
-        if self._by_word and hasattr(self._tokenizer.model, "_resize_cache"):
+        self._model = self._tokenizer.model
+        self._ending = lru_cache(_REMEMBERED_ENDINGS)(self._whole)
+        self._letters = {}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            if len(self._units(f"a{letter}a")) == 1:
+                self._letters[ord(letter)] = "".join(self._units(letter))
+        letters = "".join(map(chr, self._letters))
+        self._plain = re.compile(f"([{letters} ]+)([{_CLOSING_MARKS}]*)").fullmatch
+        added = (f"a{token}" for token in self._tokenizer.get_added_tokens_decoder().values())
+        words = [*_PROBE.split(), f"{letters}.", *added]
+        if self._words(words) != list(map(self._whole, words)):
+            self._plain = lambda word: None
+        self._by_word = self._whole(_PROBE) == b"".join(self._words(_PROBE.split()))
+        if self._by_word and hasattr(self._model, "_resize_cache"):
             # No word comes twice, so the library's own cache would only cost time.
-            self._tokenizer.model._resize_cache(0)
+            self._model._resize_cache(0)
 
     def encode(self, parts: Iterable[pa.Array]) -> Iterator[list[bytes]]:
         if not self._by_word:
@@ -90,12 +107,23 @@ class _Encoder:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """One call for many words is much cheaper; their ids are parted again at a mark's."""
-        [encoded] = self._tokenizer.encode_batch_fast([_MARK.join(words)], add_special_tokens=False)
-        parted = _as_bytes(encoded.ids).split(self._mark)
-        is_sound = len(parted) == len(words) and not any(len(x) % ID_TYPE.itemsize for x in parted)
-        return parted if is_sound else list(map(self._whole, words))
+        """Sorted words that differ only in their closing marks follow each other."""
+        encoded, stem, ids = [], None, b""
+        for word in words:
+            plain = self._plain(word)
+            if plain and plain[1] != stem:
+                stem = plain[1]
+                tokens = self._model.tokenize(stem.translate(self._letters))
+                ids = _as_bytes([token.id for token in tokens])
+            encoded.append(ids + self._ending(plain[2]) if plain else self._whole(word))
+        return encoded
+
+    def _units(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [unit for unit, _ in splitter.pre_tokenize_str(text)]
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
