@@ -55,9 +55,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_toxic` documents labelled 1 and `max_clean` 0.
 
-    They are chosen by a hash of their ids. Rows with a null id or label teach nothing, and a
-    document labelled both ways is toxic. If no cue is found, as without labels or with only one
-    kind, nothing is tagged and the score stays near the share of toxic labels.
+    They are chosen by a hash of their ids. Rows with a null id or label teach nothing, an id that
+    repeats counts once, and one labelled both ways is toxic. If no cue is found, as without labels
+    or with only one kind, nothing is tagged and the score stays near the share of toxic labels.
     """
     verdicts = labels.where(named(id_col).isNotNull()).groupBy(named(id_col).alias("id"))
     verdicts = materialize(verdicts.agg(F.max(named(label_col).cast("int") == 1).alias("toxic")))
@@ -67,7 +67,8 @@ def train_toxicity(
         for toxic, limit in limits.items()
     ]
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
-    sample = materialize(texts.join(F.broadcast(union_all(chosen)), "id"))
+    sample = texts.join(F.broadcast(union_all(chosen)), "id").groupBy("id", "toxic")
+    sample = materialize(sample.agg(F.max("text").alias("text")))
     tagger = fit_tagger(label_tokens(sample, find_cues(sample)))
 
     def start():
