@@ -17,7 +17,7 @@ from quaytally.llm.language import identify_language, learn_profiles
 from quaytally.llm.licenses import scan_licenses
 from quaytally.llm.packing import pack
 from quaytally.llm.quality import apply_rules, measure
-from quaytally.llm.sentence_pieces import decode_pieces, encode_pieces
+from quaytally.llm.sentence_pieces import round_trip
 from quaytally.llm.sharding import assign_shards
 from quaytally.llm.shingles import Similarity
 from quaytally.llm.tokens import token_pieces
@@ -94,9 +94,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 shards of nearly equal bytes, with equal texts in one shard."""
     checksum = F.crc32(text_of("text").cast("binary"))
     docs = read_corpus(spark, data_dir).withColumn("text_crc32", checksum)
-    return assign_shards(docs, shards=SHARDS, keep=["doc_id", "text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    assigned = assign_shards(docs, shards=SHARDS, keep=["doc_id", "text_crc32"])
+    law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return assigned.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def piece_round_trip(
@@ -104,8 +104,7 @@ def piece_round_trip(
 ) -> DataFrame:
     """Every text encoded to SentencePiece ids and decoded again, with digests of both."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    encoded = encode_pieces(read_corpus(spark, data_dir), model).select("doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    return round_trip(read_corpus(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -114,8 +113,9 @@ def piece_round_trip(
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures, the rules it breaks, its source's verdict, and whether it stays."""
-    return apply_rules(measure(read_corpus(spark, data_dir)).drop("text", "lang", "n_chars")).select(
+    """Every document's measures, broken rules and source's verdict, and whether it stays."""
+    measured = measure(read_corpus(spark, data_dir)).drop("text", "lang", "n_chars")
+    return apply_rules(measured).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from quaytally.llm.batches import encode_by_word, slice_function
-from quaytally.llm.columns import named, text_of
+from quaytally.llm.columns import named, text_of, with_fields
 
 SPACE = "▁"
 _MEMO_ENTRIES = 400_000
@@ -55,6 +55,23 @@ def decode_pieces(
     return encoded.withColumn(text_col, decode(named(ids_col)))
 
 
+def round_trip(docs: DataFrame, model_file: str, *, text_col: str = "text") -> DataFrame:
+    """Add the `ids` of `encode_pieces` and their `decoded` text, which shows what a model loses.
+
+    Both steps share one Python worker, where calling them in turn would keep two busy per task.
+    """
+    model = _read_model(model_file)
+
+    def start():
+        encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+        return lambda parts: (
+            [(ids, decoder.text_of(ids)) for ids in encoded] for encoded in encoder.encode(parts)
+        )
+
+    both = slice_function(start, "ids array<int>, decoded string")
+    return with_fields(docs, both(text_of(text_col)))
+
+
 class PieceEncoder:
     """Turns texts into ids by the table of each prefix's last piece."""
 
@@ -190,11 +207,13 @@ class PieceDecoder:
     def decode(self, parts: Iterable[pa.ListArray]) -> Iterator[list[str]]:
         """For each array of id lists, their texts."""
         for lists in parts:
-            yield [self._text(ids.values) if ids.is_valid else "" for ids in lists]
+            yield [
+                self.text_of(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else ""
+                for ids in lists
+            ]
 
-    def _text(self, numbers: pa.Array) -> str:
-        """Each byte that is no part of a character becomes U+FFFD."""
-        ids = (numbers.fill_null(-1) if numbers.null_count else numbers).to_numpy()
+    def text_of(self, ids: np.ndarray) -> str:
+        """The text of one list of ids. Each byte that is no part of a character becomes U+FFFD."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         parts = self._surfaces[ids].tolist()
         for at, number in enumerate(ids if self._strips else ()):
