@@ -7,7 +7,7 @@ A document belongs to the language in whose profile its n-grams are least out of
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from quaytally.llm.batches import map_slices, slice_function
 from quaytally.llm.columns import named, text_of, with_fields
+from quaytally.operators.frames import literal_frame
+from quaytally.session import materialize
 
 UNDETERMINED = "und"
 _BLANK = ord(" ")
@@ -68,11 +70,9 @@ def learn_profiles(
     lang = named(lang_col).cast("string")
     known = docs.where(lang.isNotNull()).select(lang.alias("lang"), text_of(text_col).alias("text"))
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    # The limit on the rank is applied in every task before the shuffle by language.
+    counts = map_slices(known, count, "lang string, gram long, n long").groupBy("lang", "gram")
     leaders = (
-        map_slices(known, count, "lang string, gram long, n long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
+        _frequent_enough(materialize(counts.agg(F.sum("n").alias("n"))), size)
         .select("lang", F.row_number().over(by_frequency).alias("rank"), "gram")
         .where(F.col("rank") <= size)
     )
@@ -149,6 +149,21 @@ class _Matcher:
         return self._languages[distances.argmin()], best, best - second
 
 
+def _frequent_enough(counts: DataFrame, size: int) -> DataFrame:
+    """Each language's `size` commonest n-grams and a few more, so that ranking them is no work.
+
+    The cut comes from a histogram of the counts on a log scale, of about 1000 steps at most.
+    """
+    graded = counts.withColumn("step", F.floor(16 * F.log2("n")))
+    histogram, taken, lowest = graded.groupBy("lang", "step").count().collect(), Counter(), {}
+    for language, step, grams in sorted(histogram, reverse=True):
+        if taken[language] < size:
+            taken[language] += grams
+            lowest[language] = step
+    cuts = literal_frame(counts.sparkSession, list(lowest.items()), "lang string, lowest long")
+    return graded.join(F.broadcast(cuts), "lang").where("step >= lowest")
+
+
 def _added_up(tables: list[pa.Table]) -> list[pa.Array]:
     groups = pa.concat_tables(tables).group_by(["lang", "gram"], use_threads=False)
     totals = groups.aggregate([("n", "sum")])
