@@ -6,6 +6,7 @@ rate is first shrunk towards a beta prior that is estimated from all hosts (empi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -185,21 +186,36 @@ def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorts the text's windows, so that equal ones are neighbours, and counts what those cover."""
+    """Sorts the text's windows, so that equal ones are neighbours, and counts what those cover.
 
-    def window(at: Column) -> Column:
-        text = F.concat_ws(" ", *(words[at + step] for step in range(_WINDOW)))
-        return F.struct(F.xxhash64(text).alias("hash"), text.alias("text"), at.alias("at"))
+    All windows are sorted as plain numbers: a hash, with the position in the lower half. Only those
+    with an equal hash, in most texts a handful, are sorted again by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(_WINDOW)]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32) + at
+
+    def spelled_out(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
+    likely = _recurring(F.transform(starts, hashed), lambda number: F.shiftright(number, 32))
+    repeated = _recurring(F.transform(likely, spelled_out), lambda spelled: spelled["text"])
+    spans = F.transform(repeated["at"], lambda at: F.sequence(at, at + (_WINDOW - 1)))
+    return F.when(F.size(words) > _WINDOW, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
+
+
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key`, by which they must sort, another item has too."""
 
-    def covered(ordered: Column) -> Column:
-        def repeats(this: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (before["text"] == this["text"]) | (after["text"] == this["text"])
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def recurs(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        spans = F.transform(
-            F.filter(ordered, repeats), lambda w: F.sequence(w["at"], w["at"] + (_WINDOW - 1))
-        )
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, recurs)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), window)
-    return F.when(F.size(words) > _WINDOW, bind(F.sort_array(windows), covered)).otherwise(0)
+    return bind(F.sort_array(items), with_equal_neighbour)
