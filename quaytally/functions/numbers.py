@@ -22,8 +22,9 @@ _GUARD_DIGITS = 6
 
 
 def _number_sql(text: str) -> str:
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{_NUMBER}' AND abs({value}) < double('Infinity'), {value}, NULL)"
+    value = f"try_cast(IF({text} RLIKE r'{_NUMBER}', {text}, NULL) AS DOUBLE)"
+    # An infinity becomes NaN here. Unlike a condition, this lets Spark parse the cell only once.
+    return f"nanvl({value} + 0 * {value}, NULL)"
 
 
 def number(column: str) -> Column:
