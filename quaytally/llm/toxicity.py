@@ -118,8 +118,9 @@ def find_cues(
     """The words (with a blank after them) and stems that mark the `toxic` rows' `text`.
 
     A word counts once for each pair of neighbours that it is seen with, so copies and repeated
-    passages add nothing. A cue is `min_lift` times as common in toxic texts, by more than chance,
-    and counts at least `min_support` per toxic document. The `max_cues` surest are kept.
+    passages add nothing. A cue is `min_lift` times as common in toxic texts, by more than chance.
+    Both its count and the toxic documents that have it reach the share `min_support` of those, and
+    two at least, so the subject of one long text is no cue. The `max_cues` surest are considered.
     """
     tokens = sample.select("toxic", _tokens_of(F.col("text")).alias("tokens"))
     in_context = """inline(transform(tokens, (word, at) -> struct(
@@ -134,6 +135,7 @@ def find_cues(
     if not all_toxic or not all_clean:
         return []
     share = all_toxic / (all_toxic + all_clean)
+    support = max(2, min_support * sample.where("toxic").count())
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     surprise = sum(
         seen * F.log(F.greatest(seen, F.lit(1)) / ((toxic + clean) * expected))
@@ -143,12 +145,15 @@ def find_cues(
         words.withColumn("cue", F.expr(f"explode(array_distinct({_STEMS}))"))
         .groupBy("cue")
         .agg(F.sum(toxic).alias("in_toxic"), F.sum(clean).alias("in_clean"))
-        .where(toxic >= min_support * sample.where("toxic").count())
+        .where(toxic >= support)
         .where(toxic / all_toxic >= min_lift * clean / all_clean)
         .where(surprise >= math.log(all_toxic))
         .orderBy(surprise.desc(), "cue")
     )
-    return [row.cue for row in cues.limit(max_cues).collect()]
+    stems = f"explode(array_distinct(flatten(transform(array_distinct(tokens), word -> {_STEMS}))))"
+    uses = tokens.where("toxic").selectExpr(f"{stems} AS cue")
+    documents = uses.join(F.broadcast(cues.limit(max_cues)), "cue").groupBy("cue").count()
+    return sorted(cue for cue, count in documents.collect() if count >= support)
 
 
 def label_tokens(sample: DataFrame, cues: Sequence[str]) -> DataFrame:

@@ -79,10 +79,11 @@ def test_a_tagger_learns_spans_from_labelled_tokens(spark):
     assert row.toxic_tokens == pytest.approx(2, abs=0.3)
 
 
-def test_the_words_of_a_copied_toxic_text_are_no_cues(spark):
+def test_the_words_of_one_copied_or_long_toxic_text_are_no_cues(spark):
     rows = [(insulting(n), True) for n in range(30)]
     rows += [(prose(n, 60), False) for n in range(30, 200)]
     rows += [(insulting(0) + " quokka", True)] * 100
+    rows += [(prose(999, 40).replace(" ", " numbat "), True)]
     cues = find_cues(literal_frame(spark, rows, "text string, toxic boolean"))
     assert {"gruzzle ", "wump"} <= set(cues)
     assert all(any(f"{word} ".startswith(cue) for word in INSULTS) for cue in cues)
