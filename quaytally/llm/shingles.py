@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quaytally.llm.batches import slice_function
 from quaytally.llm.phases import finish_phase
 from quaytally.operators.frames import broadcast_if_small, union_all
-from quaytally.session import materialize, materialize_as_table
+from quaytally.session import materialize
 
 # A screening prefix has one shingle more than it must for every so many in the set.
 _SHINGLES_PER_EXTRA = 25
@@ -83,14 +83,13 @@ def ordered_candidates(
     """
     suspects = broadcast_if_small(finish_phase(_screened(summaries, representatives)))
     hashes = _of_each_text(similarity.shingles, "array<long>").alias("all")
-    sets = materialize(
+    sets = finish_phase(
         texts.join(suspects, "id", "left_semi")
         .select("id", hashes)
         .selectExpr("id", "xxhash64(all) AS version", "bigint(size(all)) AS size", "all")
     )
     postings = sets.select("id", "version", "size", F.explode("all").alias("shingle"))
-    # Narrow rows take a fifth of the room as Parquet that they would as a checkpoint.
-    shared = materialize_as_table(
+    shared = finish_phase(
         postings.groupBy("shingle")
         .agg(F.expr("tinyint(2 * log2(count(*))) AS frequency"), F.min("id").alias("first_holder"))
         .where("frequency > 0")
