@@ -87,6 +87,7 @@ class _Encoder:
             if len(self._units(f"a{letter}a")) == 1:
                 self._letters[ord(letter)] = "".join(self._units(letter))
         letters = "".join(map(chr, self._letters))
+        # No word has a blank; it only keeps the class from being empty.
         self._plain = re.compile(f"([{letters} ]+)([{_CLOSING_MARKS}]*)").fullmatch
         added = (f"a{token}" for token in self._tokenizer.get_added_tokens_decoder().values())
         words = [*_PROBE.split(), f"{letters}.", *added]

@@ -120,6 +120,16 @@ def test_odd_rows_ties_and_long_texts(spark):
     assert [n for (n,) in rows_of(kept, "doc_id")] == [None, 1, 3, 4, 6, 7, 10, 10, 11, 12]
 
 
+def test_rows_without_an_id_or_a_word_and_ids_with_two_texts(spark):
+    rows = [(None, "a"), (1, "a"), (2, "b c"), (3, "A"), (3, "b  c"), (4, None), (5, " ")]
+    assert rows_of(jaccard_components(with_clashing_columns(documents(spark, rows)))) == [
+        (None, 1, None),
+        *((doc_id, 1, 1) for doc_id in (1, 2, 3, 3)),
+        (4, 0, 4),
+        (5, 0, 5),
+    ]
+
+
 def test_no_documents_have_no_components_and_settings_are_checked(spark):
     assert jaccard_components(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):

@@ -23,7 +23,7 @@ TRAINING = [
 def ranked_grams(texts, count):
     grams = Counter()
     for text in texts:
-        padded = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        padded = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), ""])
         grams.update(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:count]

@@ -12,7 +12,13 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from quaytally.llm.queries import piece_round_trip, read_corpus, tokenizer_file
-from quaytally.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from quaytally.llm.sentence_pieces import (
+    PieceDecoder,
+    PieceEncoder,
+    decode_pieces,
+    encode_pieces,
+    round_trip,
+)
 from quaytally.operators.frames import literal_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of
@@ -92,15 +98,19 @@ def test_other_kinds_of_model_are_refused(spark, tmp_path):
         encode_pieces(documents(spark, []), str(tmp_path / "unigram.model"))
 
 
-def test_odd_rows_make_the_round_trip(spark, model_file, codec):
+def encode_then_decode(docs, model_file):
+    return decode_pieces(encode_pieces(docs, model_file), model_file)
+
+
+@pytest.mark.parametrize("both_ways", [encode_then_decode, round_trip])
+def test_odd_rows_make_the_round_trip(spark, model_file, codec, both_ways):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 200_000), "ab" * 50_000]), (3, "x"), (None, "no id")]
-    encoded = encode_pieces(with_clashing_columns(documents(spark, rows)), model_file)
-    found = decode_pieces(encoded, model_file).collect()
+    found = both_ways(with_clashing_columns(documents(spark, rows)), model_file).collect()
     assert len(found) == len(rows)
     for row in found:
         assert row.ids == codec.library.encode(row.text or "")
         assert row.decoded == codec.library.decode(row.ids)
-    assert decode_pieces(encode_pieces(documents(spark, []), model_file), model_file).isEmpty()
+    assert both_ways(documents(spark, []), model_file).isEmpty()
 
 
 def test_missing_and_foreign_ids_decode(spark, model_file, codec):
