@@ -64,3 +64,12 @@ def test_only_texts_with_an_ampersand_are_sent_to_python(spark, tiny_dir, plan_o
     for rows in (harvest_links(pages), pilotage_tables(pages)):
         [call] = re.findall(r"ArrowEvalPython \[_unescaped\((.*)", plan_of(rows))
         assert re.match(r"array_distinct\(filter\(.*Contains\(lambda \S+, &\)", call)
+
+
+@pytest.mark.parametrize(
+    "query", [publications.port_statistics_wide, publications.report_extraction_audit]
+)
+def test_headers_and_their_rows_share_one_scan(spark, tiny_dir, plan_of, query):
+    rows = query(spark, tiny_dir)
+    rows.collect()
+    assert plan_of(rows).partition("== Initial Plan ==")[0].count("FileScan") == 1
