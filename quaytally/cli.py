@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, fields
 from datetime import date
 
@@ -21,12 +21,16 @@ from quaytally.sinks.outputs import MissingOutputError, publish_table
 from quaytally.sources.tables import SourceError
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run what the command line names, and show the first rows of its result."""
-    settings = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    catalog: Mapping[str, Callable] = CATALOG,
+    program: str = "quaytally",
+) -> None:
+    """Run the entry of `catalog` that the command line names, and show its first rows."""
+    settings = vars(_parser(catalog, program).parse_args(arguments))
     name, data_dir, output_dir = map(settings.pop, ("name", "data", "output"))
     csv_dir, shown = settings.pop("csv"), settings.pop("show")
-    entry = CATALOG[name]
+    entry = catalog[name]
     if "search" in inspect.signature(entry).parameters:
         chosen = {field.name: settings.pop(f"search_{field.name}") for field in fields(Search)}
         settings["search"] = Search(**chosen)
@@ -48,10 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quaytally", description=__doc__)
+def _parser(catalog: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name, entry in CATALOG.items():
+    for name, entry in catalog.items():
         about = inspect.getdoc(entry)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

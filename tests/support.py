@@ -125,9 +125,9 @@ def in_order(rows):
 def run_sql(data_dir, sql):
     """The result, as an Arrow table, of DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as database:
-        for table in RAW_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
