@@ -60,10 +60,15 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a training sequence."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return token_pieces(docs, tokenizer, max_tokens=SEQUENCE_TOKENS)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Which tokens of which document go where in the training sequences, with their checksum."""
-    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, max_tokens=SEQUENCE_TOKENS)
+    pieces = sequence_pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
