@@ -8,17 +8,20 @@ keep, with every column unchanged, whatever its name. No documents give no rows.
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally.llm.columns import carried, restore_carried
+from quaytally.llm.exports import training_sequences
 from quaytally.llm.jaccard import drop_near_duplicates
 from quaytally.llm.language import identify_language, learn_profiles
 from quaytally.llm.quality import drop_rejected
 from quaytally.llm.queries import packing_manifest, read_corpus
 from quaytally.session import build_session, materialize_as_table
+from quaytally.sinks.outputs import Output, publish_table, read_published
 
 MIN_LANGUAGE_SCORE = 0.1
 MIN_LANGUAGE_MARGIN = 0.05
@@ -78,6 +81,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keep each filter's table, and end with the token ids as `sequences`.
+
+    Tables that are finished in `output_dir` aren't made again, so a stopped job continues where it
+    was, and another corpus needs another folder.
+    """
+    *filters, _ = STAGES
+    docs = read_corpus(spark, data_dir)
+    for name, stage in [*filters, ("sequences", lambda spark, docs, _: training_sequences(docs))]:
+        path = f"{output_dir}/{name}"
+        if Output(spark, path).last_run() is None:
+            publish_table(stage(spark, docs, data_dir), path)
+        docs = read_published(spark, path)
+    return docs
+
+
 if __name__ == "__main__":
-    data_dir, output_dir = sys.argv[1:]
-    run(build_session(), data_dir).write.parquet(output_dir)
+    if len(sys.argv) != 3:
+        raise SystemExit(__doc__)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quaytally").setLevel(logging.INFO)
+    publish(build_session(), *sys.argv[1:])

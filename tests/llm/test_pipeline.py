@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from quaytally.llm.queries import read_corpus
 from quaytally.session import materialize_as_table
+from quaytally.sinks.outputs import read_published
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -52,3 +53,17 @@ def test_the_sample_corpus_is_packed_without_junk_or_copies(spark, tiny_dir):
     junk = set(ids_of(read_corpus(spark, tiny_dir, "labels").where("quality = 0")))
     assert junk and not packed & junk
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.7 * len(texts)
+
+
+def test_a_stopped_job_continues_after_its_last_finished_stage(spark, tiny_dir, out, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    language, quality, _, packing = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [language, (quality[0], stop), packing])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, tiny_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(language[0], stop), quality, packing])
+    sequences = corpus_pipeline.publish(spark, tiny_dir, out)
+    packed = sequences.selectExpr("explode(doc_ids) AS doc_id").distinct()
+    assert ids_of(packed) == ids_of(read_published(spark, f"{out}/quality_rules")) != []
