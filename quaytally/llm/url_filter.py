@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaytally.llm.columns import bind, named
-from quaytally.operators.frames import BROADCAST_BYTES, size_as_text
+from quaytally.llm.columns import bind, carried, named, restore_carried
+from quaytally.operators.frames import BROADCAST_BYTES, broadcast_if_small, size_as_text
 from quaytally.session import materialize
 
 # Of entries for one pattern on one day, the action that stands last here wins.
@@ -98,6 +98,26 @@ def filter_captures(
     )
 
 
+def drop_blocked(
+    captures: DataFrame,
+    intervals: DataFrame,
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    time_col: str = "fetched_at",
+) -> DataFrame:
+    """The rows of `captures` that `filter_captures` doesn't block, with all their columns.
+
+    Repeated rows share their fate, and those without an address or a time stay. Only ids, addresses
+    and times meet the list, never the pages' contents.
+    """
+    capture = F.struct(*map(named, (id_col, url_col, time_col))).alias("capture")
+    judged = filter_captures(captures, intervals, id_col=id_col, url_col=url_col, time_col=time_col)
+    blocked = broadcast_if_small(judged.where("blocked").select(capture))
+    rows = captures.select(capture, carried(captures.columns))
+    return restore_carried(rows.join(blocked, "capture", "left_anti"))
+
+
 def host_of(url: Column) -> Column:
     """The host of an address in lower case, without a closing dot; empty if it has none."""
     return F.lower(F.btrim(F.regexp_extract(url, _ADDRESS, 1), F.lit(".")))
