@@ -3,35 +3,36 @@
 1. Equal sets are reduced to one representative, and sets that can't link are screened out. The
    rest are put in one global order, rarest shingle first (see `shingles`).
 2. Sets with one anchor are a family. A family is cut into blocks of bounded size, and each block
-   is stored in a prefix tree, by one task.
+   is stored in a prefix tree, by one task (see `set_blocks`).
 3. A block's own sets search its tree. So do visitors: sets of other blocks that share a leading
    shingle with the family, at a position from which the threshold can still be reached.
 
-For components, sets that are already known to be connected don't visit each other, so a huge
-family of near copies costs about its size, not its square.
+Components take two passes. In the first, a visitor tries only one block of each family. That is all
+there is of most families, and it is enough to connect a large group of near copies. The second pass
+tries every block of the other families, but sets of a large component no longer visit each other.
+So a huge group costs about its size, not its square, however it falls into families.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from collections.abc import Callable
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.llm.batches import map_slices
 from quaytally.llm.columns import named, text_of
 from quaytally.llm.components import connected_components
 from quaytally.llm.phases import finish_phase
-from quaytally.llm.prefix_tree import PrefixTree
+from quaytally.llm.set_blocks import BLOCK, all_links, search_blocks, spanning_links
 from quaytally.llm.shingles import Similarity, ordered_candidates, summarize
-from quaytally.operators.frames import broadcast_if_small, spread, union_all
+from quaytally.operators.frames import broadcast_if_small, union_all
+from quaytally.session import task_count
 
 BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1_000_000
-_BLOCK = ("anchor", "core", "slice")
+_FAMILY = ["anchor", "connected"]
 _SET = ("id", "version", "size", "shingles")
 
 
@@ -51,17 +52,16 @@ def jaccard_components(
     nothing. Other columns are ignored, and no rows give no rows. `block_sets` only tunes the tasks.
     """
     join = _Join(docs, similarity, id_col, text_col, block_sets)
-    # A family's most central set joins every block of it; all that connect with it are the core.
-    everywhere = F.when(F.col("leads"), F.sequence(F.lit(0), F.col("slices") - 1))
-    seats = join.placed.withColumn("slice", F.explode(F.coalesce(everywhere, F.array("slice"))))
-    near = finish_phase(join.search(seats, None, _spanning_links, _SPANNING))
-    core = near.where("a_with_leader").selectExpr("a AS id", "version", "true AS core").distinct()
-    placed = join.placed.drop("core").join(core, ["id", "version"], "left").fillna(False, "core")
-    placed = finish_phase(placed)
-    far = join.search(placed, join.visitors(placed), _spanning_links, _SPANNING, own_sets=False)
-
-    copies = join.membership().selectExpr("doc_id AS a", "representative AS b")
-    components = connected_components(union_all([near, finish_phase(far), copies]))
+    placed = join.place(join.candidates)
+    visits = join.visits(placed)
+    components = join.connect(join.membership(), placed, _to_one_block(visits))
+
+    unfinished = visits.where("host.slices > 1")
+    if not unfinished.isEmpty():
+        involved = unfinished.select("id").union(placed.where("slices > 1").select("id"))
+        sets = join.candidates.join(broadcast_if_small(involved.distinct()), "id", "left_semi")
+        placed = join.place(join.regroup(sets, components))
+        components = join.connect(components, placed, _to_every_block(join.visits(placed)))
     return join.summaries.join(components, F.expr("id = node"), "left").selectExpr(
         "id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id"
     )
@@ -82,7 +82,9 @@ def jaccard_links(
     in `jaccard_components`, which should be preferred where groups of near copies can be large.
     """
     join = _Join(docs, similarity, id_col, text_col, block_sets)
-    links = join.search(join.placed, join.visitors(join.placed), _all_links, _LINKS)
+    placed = join.place(join.candidates)
+    visits = _to_every_block(join.visits(placed))
+    links = join.search(placed, visits, all_links, "a long, b long, similarity double")
     return links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), join.membership()
 
 
@@ -104,12 +106,16 @@ def drop_near_duplicates(
 
 
 class _Join:
-    """The steps that both kinds of result share."""
+    """The steps that both kinds of result share.
+
+    A family is named by `anchor` and `connected`, which says that its sets are known to be in one
+    component. It has `slices` blocks, and `slice` is the number of one.
+    """
 
     def __init__(
         self, docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, block_sets: int
     ):
-        self._similarity = similarity
+        self._ratio, self._block_sets = similarity.ratio, block_sets
         texts = docs.select(
             named(id_col).cast("long").alias("id"), text_of(text_col).cast("binary").alias("text")
         )
@@ -117,19 +123,7 @@ class _Join:
         linkable = self.summaries.where("id IS NOT NULL AND size > 0")
         self._classes = finish_phase(linkable.groupBy("digest").agg(F.min("id").alias("id")))
         candidates = ordered_candidates(texts, linkable, self._classes, similarity)
-        load = F.greatest(F.count("*") / block_sets, F.sum(F.size("shingles")) / _BLOCK_SHINGLES)
-        # The most central set has the fewest shingles of its own, and the commonest rarest one.
-        centrality = F.expr("struct(size(shingles) - size, frequency[0], id, version)")
-        families = candidates.groupBy("anchor").agg(
-            F.ceil(load).cast("int").alias("slices"), F.max(centrality).alias("leader")
-        )
-        self.placed = candidates.join(finish_phase(families), "anchor").select(
-            *candidates.columns,
-            "slices",
-            F.expr("int(pmod(xxhash64(id, version), slices)) AS slice"),
-            F.expr("id = leader.id AND version = leader.version AS leads"),
-            F.lit(False).alias("core"),
-        )
+        self.candidates = candidates.withColumn("connected", F.lit(False))
 
     def membership(self) -> DataFrame:
         """Adaptive execution splits this join where one text has very many copies."""
@@ -138,143 +132,91 @@ class _Join:
             "id AS doc_id", "IF(id IS NULL, NULL, coalesce(first, id)) AS representative"
         )
 
-    def visitors(self, placed: DataFrame) -> DataFrame:
-        """Each set, once for every other block in which it may find a partner.
+    def place(self, sets: DataFrame) -> DataFrame:
+        """Cut each family into blocks, by a hash of its sets."""
+        families = sets.groupBy(_FAMILY).agg(self._blocks_needed().alias("slices"))
+        sized = sets.join(broadcast_if_small(families.where("slices > 1")), _FAMILY, "left")
+        own_slice = F.expr("int(pmod(xxhash64(id, version), slices))")
+        return sized.fillna(1, "slices").withColumn("slice", own_slice)
+
+    def regroup(self, sets: DataFrame, components: DataFrame) -> DataFrame:
+        """Make each component that fills more than a block a `connected` family of its own."""
+        members = sets.join(components, F.expr("id = node"), "left").selectExpr(
+            "id", "stored", "coalesce(component, id) AS component"
+        )
+        sizes = members.groupBy("component").agg(self._blocks_needed().alias("slices"))
+        large = broadcast_if_small(sizes.where("slices > 1"))
+        homes = members.join(large, "component").select("id", "component").distinct()
+        return finish_phase(
+            sets.join(broadcast_if_small(homes), "id", "left")
+            .withColumn("connected", F.col("component").isNotNull())
+            .withColumn("anchor", F.coalesce("component", "anchor"))
+            .drop("component")
+        )
+
+    def visits(self, placed: DataFrame) -> DataFrame:
+        """Each set with every `host` family in whose other blocks it may find a partner.
 
         Two sets that link have their first common shingle among the leading ones of both. Of two
-        blocks only one visits the other: the one from the smaller family, or from outside the core.
+        families only the smaller visits the other. In its own family, a set has a `home` slice.
         """
-        p, q = self._similarity.ratio.as_integer_ratio()
+        p, q = self._ratio.as_integer_ratio()
         each_leading = "posexplode(slice(shingles, 1, leading)) AS (at, shingle)"
-        leading = placed.selectExpr("*", "size(shingles) AS stored").selectExpr("*", each_leading)
-        leading = leading.selectExpr(
+        leading = placed.selectExpr("*", each_leading).selectExpr(
             "id",
             "version",
             "size",
             "shingle",
             "slice",
-            "struct(slices, anchor, core) AS party",
+            "struct(slices, anchor, connected) AS family",
             # The largest partner that can still be linked if this is the first common shingle.
             f"({p + q} * bigint(stored - at) - {p} * size) div {p} AS reach",
         )
         hosts = finish_phase(
-            leading.groupBy("shingle", F.col("party").alias("host")).agg(
+            leading.groupBy("shingle", F.col("family").alias("host")).agg(
                 F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
             )
         )
-        visits = (
+        return finish_phase(
             leading.join(hosts, "shingle")
             .where("reach >= host_size AND host_reach >= size")
-            .where("party < host OR (party = host AND NOT party.core)")
-            .where("party.anchor <> host.anchor OR host.slices > 1")
-            .select("id", "version", "party", F.col("slice").alias("own"), "host")
+            .where("family < host OR (family = host AND host.slices > 1 AND NOT host.connected)")
+            .selectExpr("id", "version", "host", "IF(family = host, slice, NULL) AS home")
             .distinct()
-            .selectExpr("*", "explode(sequence(0, host.slices - 1)) AS slice")
-            .where("party.anchor <> host.anchor OR IF(party = host, slice > own, slice <> own)")
-            .select("id", "version", "host.anchor", "host.core", "slice")
         )
-        return visits.join(placed.select(*_SET), ["id", "version"])
 
     def search(
-        self,
-        residents: DataFrame,
-        visitors: DataFrame | None,
-        report: Callable,
-        schema: str,
-        own_sets: bool = True,
+        self, placed: DataFrame, visits: DataFrame, report: Callable, schema: str
     ) -> DataFrame:
         """What `report` makes of each block's tree and the sets that search it."""
-        rows = residents.select(*_BLOCK, F.lit(False).alias("visits"), *_SET, "frequency", "leads")
-        if visitors is not None:
-            rows = union_all([rows, visitors.select(*_BLOCK, F.lit(True).alias("visits"), *_SET)])
-        ratio = self._similarity.ratio
-
-        def on_partition(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            for stored, visiting in _blocks(parts):
-                searching = chain([stored], visiting) if own_sets else visiting
-                if (first := next(searching, None)) is not None:
-                    yield from report(_Block(stored, ratio), chain([first], searching))
-
-        by_block = spread(rows, _BLOCK).sortWithinPartitions(*_BLOCK, "visits")
-        return map_slices(by_block, on_partition, schema)
-
-
-class _Block:
-    """The prefix tree of one block. Shingles are numbered within it, in their global order."""
-
-    def __init__(self, stored: pa.RecordBatch, ratio):
-        self.stored = stored
-        self.ids, self.sizes = stored["id"].to_numpy(), stored["size"].to_numpy()
-        self._known, first = np.unique(stored["shingles"].flatten().to_numpy(), return_index=True)
-        frequency = stored["frequency"].flatten().to_numpy()[first]
-        self._ranks = np.argsort(np.argsort(frequency, kind="stable"))
-        self._tree = PrefixTree(self._ranked(stored), self.sizes, len(self._known), ratio)
-
-    def search(self, sets: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        return self._tree.search(self._ranked(sets), sets["size"].to_numpy())
-
-    def _ranked(self, sets: pa.RecordBatch) -> list[np.ndarray]:
-        ranked = []
-        for shingles in sets["shingles"]:
-            hashes = shingles.values.to_numpy()
-            at = np.searchsorted(self._known, hashes) % len(self._known)
-            ranked.append(self._ranks[at[self._known[at] == hashes]])
-        return ranked
-
-
-_LINKS = "a long, b long, similarity double"
-_SPANNING = "a long, b long, version long, a_with_leader boolean"
-
-
-def _all_links(block: _Block, searching: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for sets in searching:
-        ids, sizes = sets["id"].to_numpy(), sets["size"].to_numpy()
-        for number, linked, overlaps in block.search(sets):
-            own, others = block.ids[number], ids[linked]
-            similarity = overlaps / (block.sizes[number] + sizes[linked] - overlaps)
-            columns = np.minimum(own, others), np.maximum(own, others), similarity
-            yield tuple(column[others != own] for column in columns)
-
-
-def _spanning_links(block: _Block, searching: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """One link per visitor that has any, and one from each stored set to its lowest relative."""
-    groups = np.arange(len(block.ids))
-    for sets in searching:
-        is_own = sets is block.stored
-        partners = np.arange(len(sets)) if is_own else np.full(len(sets), -1)
-        for number, linked, _ in block.search(sets):
-            earlier = partners[linked]
-            joined = groups[earlier[earlier >= 0]]
-            if (joined != groups[number]).any():
-                groups[np.isin(groups, joined)] = groups[number]
-            partners[linked] = number
-        if not is_own:
-            found = partners >= 0
-            ids, versions = (sets[name].to_numpy()[found] for name in ("id", "version"))
-            yield ids, block.ids[partners[found]], versions, np.zeros(len(ids), bool)
-    lowest = np.full(len(groups), block.ids.max())
-    np.minimum.at(lowest, groups, block.ids)
-    leads = block.stored["leads"].to_numpy(zero_copy_only=False)
-    yield block.ids, lowest[groups], block.stored["version"], np.isin(groups, groups[leads])
-
-
-def _blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator]]:
-    """From rows sorted by block: its stored sets whole, and its visitors as a stream of slices."""
-    for _, runs in groupby(_runs(parts), key=lambda run: run[0][:-1]):
-        stored, visiting = [], iter(())
-        for (*_, visits), rows in runs:
-            if visits:
-                visiting = chain([rows], (later for _, later in runs))
-                break
-            stored.append(rows)
-        if stored:
-            yield pa.concat_batches(stored), visiting
-
-
-def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for part in parts:
-        start = 0
-        for key, rows in groupby(zip(*(part[name].to_pylist() for name in (*_BLOCK, "visits")))):
-            count = sum(1 for _ in rows)
-            yield key, part[start : start + count]
-            start += count
+        residents = placed.select(*BLOCK, F.lit(False).alias("visits"), *_SET, "frequency")
+        visitors = visits.join(placed.select(*_SET), ["id", "version"]).select(
+            "host.anchor", "host.connected", "slice", F.lit(True).alias("visits"), *_SET
+        )
+        # A family's blocks go to consecutive tasks; hashing them would give some tasks several.
+        tasks = task_count(placed.sparkSession)
+        task = F.expr(f"pmod(hash(anchor, connected), {tasks}) + slice")
+        by_block = union_all([residents, visitors]).repartitionById(tasks, task % tasks)
+        work = partial(search_blocks, threshold=self._ratio, report=report)
+        return map_slices(by_block.sortWithinPartitions(*BLOCK, "visits"), work, schema)
+
+    def connect(self, known: DataFrame, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        """The components of the `known` pairs of ids and the links that a search finds."""
+        found = finish_phase(self.search(placed, visits, spanning_links, "a long, b long"))
+        return connected_components(found.union(known))
+
+    def _blocks_needed(self) -> Column:
+        load = F.greatest(F.count("*") / self._block_sets, F.sum("stored") / _BLOCK_SHINGLES)
+        return F.ceil(load).cast("int")
+
+
+def _to_one_block(visits: DataFrame) -> DataFrame:
+    """Send each visitor to one `slice` of its host, chosen by a hash."""
+    chosen = F.expr("int(pmod(xxhash64(id, version, host), host.slices))")
+    return visits.withColumn("slice", chosen).where("slice IS DISTINCT FROM home")
+
+
+def _to_every_block(visits: DataFrame) -> DataFrame:
+    """Send each visitor to every `slice` of its host; within a family, only to the later ones."""
+    each = F.expr("explode(sequence(0, host.slices - 1))")
+    return visits.withColumn("slice", each).where("home IS NULL OR slice > home")

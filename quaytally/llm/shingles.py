@@ -77,7 +77,7 @@ def ordered_candidates(
     """The sets of those `representatives` (ids) that may link with another set, in global order.
 
     Gives `id`, `version` (which tells apart the texts of an id that repeats), `size`, and the
-    `shingles` that other candidates have too. They are ordered by their `frequency`, on a log
+    `stored` `shingles` that other candidates have too. They are ordered by `frequency`, on a log
     scale, so a common line or passage comes last and makes no candidates. A partner must have one
     of the `leading` ones. `anchor` is the smallest id that does, the same for most near copies.
     """
@@ -106,6 +106,7 @@ def ordered_candidates(
             "version",
             "size",
             "leading",
+            "size(ordered) AS stored",
             "ordered.shingle AS shingles",
             "ordered.frequency AS frequency",
             "array_min(slice(ordered.first_holder, 1, leading)) AS anchor",

@@ -10,8 +10,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quaytally.llm import jaccard
 from quaytally.llm.components import connected_components
-from quaytally.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
+from quaytally.llm.jaccard import (
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+)
 from quaytally.llm.prefix_tree import PrefixTree
 from quaytally.llm.queries import near_duplicate_components, read_corpus
 from quaytally.llm.shingles import Similarity
@@ -103,6 +108,37 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert_same_rows(rows_of(links), all_links(different, Fraction(4, 5)))
 
 
+def quoted_group(copies):
+    """Near copies after quotations from all over their text, which give them many anchors."""
+    words = prose(1, 150).split()
+    quotes = [f"{' '.join(words[at : at + 5])} {prose(1_000 + at, 30)}" for at in range(145)]
+    group = [edited(" ".join(words), n, 1 + n % 2) for n in range(copies)]
+    return [*quotes, *(f"{quote} more" for quote in quotes), *group], len(quotes) + 1
+
+
+def two_groups_with_one_anchor(copies):
+    """Near copies of two texts, after a document that holds both."""
+    texts = prose(1, 150), prose(2, 150)
+    groups = [edited(texts[n % 2], n, 1) for n in range(copies)]
+    return [" ".join(texts), " ".join([*texts, "more"]), *groups], 3
+
+
+@pytest.mark.parametrize("corpus", [quoted_group, two_groups_with_one_anchor])
+def test_large_groups_cost_a_few_visits_for_each_copy(spark, monkeypatch, corpus):
+    search, visits = jaccard._Join.search, []
+
+    def counted_search(join, placed, sent, *report):
+        visits.append(sent.count())
+        return search(join, placed, sent, *report)
+
+    monkeypatch.setattr(jaccard._Join, "search", counted_search)
+    texts, groups = corpus(3_000)
+    found = jaccard_components(documents(spark, texts), block_sets=32)
+    assert found.select("component_id").distinct().count() == groups
+    # Visiting every other block would take over 40 visits for each copy.
+    assert sum(visits) < 5 * len(texts)
+
+
 def test_odd_rows_ties_and_long_texts(spark):
     long, tied = prose(1, 150_000), prose(2, 24).split()
     rows = [
