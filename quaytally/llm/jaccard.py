@@ -27,6 +27,7 @@ from quaytally.llm.components import connected_components
 from quaytally.llm.phases import finish_phase
 from quaytally.llm.set_blocks import BLOCK, all_links, search_blocks, spanning_links
 from quaytally.llm.shingles import Similarity, ordered_candidates, summarize
+from quaytally.llm.skew import salted_join
 from quaytally.operators.frames import broadcast_if_small, union_all
 from quaytally.session import task_count
 
@@ -88,6 +89,23 @@ def jaccard_links(
     return links.groupBy("a", "b").agg(F.max("similarity").alias("similarity")), join.membership()
 
 
+def count_links(links: DataFrame, membership: DataFrame) -> DataFrame:
+    """From the frames of `jaccard_links`: each row of `membership` with its `n_links`.
+
+    That is the number of other rows that it links with, its own copies included; copies are counted
+    without being paired. A row without an id or a word has none.
+    """
+    classes = membership.groupBy("representative").agg(F.count("*").alias("copies"))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (representative, partner)")
+    tallies = [
+        classes.withColumn("copies", F.col("copies") - 1),
+        ends.join(classes.toDF("partner", "copies"), "partner"),
+    ]
+    counts = union_all(tallies).groupBy("representative").agg(F.sum("copies").alias("n_links"))
+    counted = salted_join(membership, counts, "representative", F.col("doc_id"), "left")
+    return counted.selectExpr("doc_id", "representative", "coalesce(n_links, 0) AS n_links")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),

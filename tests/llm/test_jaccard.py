@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from quaytally.llm import jaccard
 from quaytally.llm.components import connected_components
 from quaytally.llm.jaccard import (
+    count_links,
     drop_near_duplicates,
     jaccard_components,
     jaccard_links,
@@ -106,6 +108,16 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert dict(rows_of(membership)) == first
     different = {n: sets[n] for n in first.values()}
     assert_same_rows(rows_of(links), all_links(different, Fraction(4, 5)))
+    degrees = Counter(end for *ends, _ in all_links(sets, Fraction(4, 5)) for end in ends)
+    counted = rows_of(count_links(links, membership), "doc_id", "n_links")
+    assert counted == [(doc_id, degrees[doc_id]) for doc_id in sorted(sets)]
+
+
+def test_rows_without_an_id_or_a_word_count_no_links(spark):
+    rows = [(None, "a"), (1, "a"), (2, "A"), (2, "A"), (3, None), (4, "")]
+    counted = count_links(*jaccard_links(documents(spark, rows)))
+    expected = [(None, 0), (1, 2), (2, 2), (2, 2), (3, 0), (4, 0)]
+    assert rows_of(counted, "doc_id", "n_links") == expected
 
 
 def quoted_group(copies):
