@@ -1,6 +1,6 @@
 """Run a query, job or stream by name.
 
-Every setting of its function is an option: `--position 2026-06-11`, `--products MOP UREA`.
+Every setting of its function is an option; `NAME --help` lists them.
 """
 
 from __future__ import annotations
