@@ -24,21 +24,20 @@ from quaytally.session import build_session, materialize_as_table
 from quaytally.sinks.outputs import Output, publish_table, read_published
 
 MIN_LANGUAGE_SCORE = 0.1
-MIN_LANGUAGE_MARGIN = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, resemble none of the languages, or two alike.
+    """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
 
     The profiles come from the documents that state a language; one that doesn't is judged by its
-    text like any other. If none does, every text with a letter stays.
+    text like any other. If none does, every text with a letter stays. So does a text that fits
+    several profiles alike: two labels may name one language, and a text may quote another.
     """
     profiles = learn_profiles(docs)
     if not profiles.ranked:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs.select(carried(docs.columns), "text"), profiles)
-    is_clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("margin") >= MIN_LANGUAGE_MARGIN)
-    return restore_carried(judged.where(is_clear))
+    return restore_carried(judged.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,10 +31,27 @@ def test_each_stage_drops_its_own_kind_of_document(spark):
     assert ids_of(packing(spark, docs, "").where("piece = 0")) == survivors
 
 
-def test_a_text_that_is_half_of_two_languages_goes(spark):
+def test_a_text_that_is_half_of_two_languages_stays_and_one_of_neither_goes(spark):
     north, south = "aba cab " * 50, "xyx zxy " * 50
-    docs = documents(spark, [(1, north, "north"), (2, south, "south"), (3, north + south)])
-    assert ids_of(corpus_pipeline.keep_known_languages(spark, docs, "")) == [1, 2]
+    rows = [(1, north, "north"), (2, south, "south"), (3, north + south), (4, "mnm omn " * 50)]
+    docs = documents(spark, rows)
+    assert ids_of(corpus_pipeline.keep_known_languages(spark, docs, "")) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("stray", ["EN", "en-US", "xx"])
+def test_a_few_rows_with_a_stray_label_cost_no_document(spark, stray):
+    docs = documents(spark, [(n, prose(n, 200), "en" if n < 40 else stray) for n in range(45)])
+    assert ids_of(corpus_pipeline.keep_known_languages(spark, docs, "")) == list(range(45))
+
+
+def test_a_text_that_quotes_a_foreign_passage_stays(spark):
+    south = ("ci", "ón", "ma", "do", "la", "as", "qu", "os", "pa", "ba")
+    rows = [(n, prose(n, 200), "en") for n in range(10)]
+    rows += [(n, prose(n, 200, south), "south") for n in range(10, 20)]
+    rows += [(n, f'{prose(n, 120)} "{prose(n, n, south)}"', "en") for n in (30, 60, 100)]
+    rows += [(n, f'{prose(n, 120)} "{prose(n, n, south)}"') for n in (110, 120, 130)]
+    docs = documents(spark, rows)
+    assert ids_of(corpus_pipeline.keep_known_languages(spark, docs, "")) == ids_of(docs)
 
 
 def test_without_stated_languages_every_text_with_a_letter_stays(spark):
