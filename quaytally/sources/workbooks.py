@@ -1,6 +1,7 @@
 """Spreadsheet workbooks (.xlsx), in which the agents and the customs office send their rows.
 
-Each workbook is unzipped by one task, row by row. The format caps a sheet at about a million rows.
+A task only unzips a workbook and lists its cells, strings and styles as they are stored. Spark then
+looks up the strings, reads the dates and matches the headers.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Iterator, Sequence
 from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -20,9 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.functions.python import expand_rows
+from quaytally.operators.frames import broadcast_if_small, union_all
+from quaytally.session import materialize
 
 # The ids of the built-in number formats that show a date or a time.
-_DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+_DATE_FORMATS = [*range(14, 23), *range(45, 48)]
+# In seconds from 1970: the two days from which workbooks count, and the years 1 to 9999.
+_ZERO_1900, _ZERO_1904 = -2_209_161_600, -2_082_844_800
+_CALENDAR = (-62_135_596_800, 253_402_300_799)
 # What a damaged archive, or one that is no workbook, raises while it is read.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -32,7 +37,8 @@ _DAMAGE = (
     ValueError,
     OverflowError,
 )
-_SHEET_ROW = "path string, file_time string, cells array<string>, row_count bigint, problem string"
+_ITEM = """path string, kind string, number bigint, col_no bigint, type string, style string,
+    value string"""
 
 
 def sheet_rows(files: DataFrame, wanted: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
@@ -43,85 +49,134 @@ def sheet_rows(files: DataFrame, wanted: Sequence[str], optional: Sequence[str]
     and `file_time` in UTC. A workbook ends with a row without cells, which has its `row_count`, or
     its `problem` if it is damaged or lacks a column that isn't optional.
     """
+    items = materialize(stored_items(files))
+    cells = materialize(_cell_texts(items))
+    tops = broadcast_if_small(cells.groupBy("path").agg(F.min("number").alias("number")))
+    name = F.regexp_replace("text", r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z", "").alias("name")
+    headers = cells.join(tops, ["path", "number"]).groupBy("path", name)
+    headers = broadcast_if_small(headers.agg(F.min("col_no").alias("col_no")))
+    picked = [F.max(F.when(F.col("name") == header, F.col("text"))) for header in wanted]
+    rows = materialize(
+        cells.join(tops, ["path", "number"], "left_anti")
+        .join(headers, ["path", "col_no"], "left")
+        .groupBy("path", "number")
+        .agg(F.array(*picked).alias("cells"))
+    )
+    ends = _outcomes(items, cells, headers, rows, [n for n in wanted if n not in optional])
     local_time = F.col("modificationTime").cast("timestamp_ntz")
-    inputs = files.select(
-        "path",
-        F.convert_timezone(None, F.lit("UTC"), local_time).cast("string").alias("file_time"),
-        "content",
-        F.lit(list(wanted)).alias("wanted"),
-        F.lit(list(optional)).cast("array<string>").alias("optional"),
+    file_time = F.convert_timezone(None, F.lit("UTC"), local_time).cast("string")
+    times = broadcast_if_small(files.select("path", file_time.alias("file_time")))
+    dated = union_all([rows, ends]).join(times, "path")
+    return dated.select("path", "file_time", "cells", "row_count", "problem")
+
+
+def stored_items(files: DataFrame) -> DataFrame:
+    """What the workbooks (`path`, `content`) hold, each item with its `kind` and stored `value`.
+
+    A `cell` of the first sheet has its row's `number`, its `col_no`, `type` and `style`. A shared
+    `string`, a `style` and a `format` have their own `number`. `date1904` is the calendar option,
+    and a `problem` ends a workbook that can't be unpacked.
+    """
+    return expand_rows(files.select("path", "content"), _items, _ITEM)
+
+
+def _of_kind(items: DataFrame, kind: str, *columns: str) -> DataFrame:
+    return items.where(F.col("kind") == kind).selectExpr("path", *columns)
+
+
+def _cell_texts(items: DataFrame) -> DataFrame:
+    """The cells that have a value, each with its `text` or else its `problem`."""
+    cells = _of_kind(items, "cell", "number", "col_no", "type", "style", "value").where(
+        "type != 'e' AND value IS NOT NULL AND (value != '' OR type = 'inlineStr')"
     )
-    return expand_rows(inputs, _wanted_cells, _SHEET_ROW)
+    strings = _of_kind(items, "string", "number AS string_no", "value AS text")
+    shared = cells.where("type = 's'").withColumn("string_no", F.col("value").try_cast("long"))
+    shared = shared.join(strings, ["path", "string_no"], "left")
+
+    seconds = F.rint(F.col("value").try_cast("double") * 86400) + F.col("day_zero")
+    moment = F.expr("string(TIMESTAMP_NTZ '1970-01-01' + bigint(seconds) * INTERVAL '1' SECOND)")
+    is_plain = (F.col("type") != "n") | F.col("day_zero").isNull()
+    text = F.when(is_plain, F.col("value")).when(F.col("seconds").between(*_CALENDAR), moment)
+    own = cells.where("type != 's'").join(_date_styles(items), ["path", "style"], "left")
+    own = own.withColumn("seconds", seconds).withColumn("text", text)
+
+    problem = """CASE WHEN text IS NOT NULL THEN NULL
+        WHEN type = 's' THEN 'IndexError: no shared string ' || value
+        ELSE 'ValueError: not a date ' || value END AS problem"""
+    return union_all([shared, own]).selectExpr("path", "number", "col_no", "text", problem)
+
+
+def _date_styles(items: DataFrame) -> DataFrame:
+    """The styles that show a date, and their `day_zero`. Nothing else tells dates from numbers."""
+    styles = _of_kind(items, "style", "string(number) AS style", "try_cast(value AS long) AS id")
+    formats = _of_kind(items, "format", "number AS id", "value AS code")
+    options = _of_kind(items, "date1904", "value IN ('1', 'true') AS since_1904")
+    shows_date = F.regexp_replace("code", r'"[^"]*"|\[.*?]|\\.', "").rlike("(?i)[ydhs]")
+    day_zero = F.when(F.col("since_1904"), _ZERO_1904).otherwise(_ZERO_1900)
+    return broadcast_if_small(
+        styles.join(formats, ["path", "id"], "left")
+        .where(F.col("id").isin(_DATE_FORMATS) | shows_date)
+        .join(options.where("since_1904"), "path", "left")
+        .select("path", "style", day_zero.alias("day_zero"))
+        .distinct()
+    )
+
 
+def _outcomes(
+    items: DataFrame, cells: DataFrame, headers: DataFrame, rows: DataFrame, required: list[str]
+) -> DataFrame:
+    """Each workbook's `row_count`, or else its `problem`."""
+    facts = [
+        items.selectExpr("path", "IF(kind = 'problem', value, NULL) AS damage"),
+        cells.select("path", "problem").dropna(),
+        headers.select("path", "name"),
+        rows.select("path", "number"),
+    ]
+    missing = F.array_except(F.lit(required).cast("array<string>"), F.collect_set("name"))
+    lack = F.concat(F.lit("LookupError: no columns "), missing.cast("string"))
+    problem = F.coalesce(F.min("damage"), F.min("problem"), F.when(F.size(missing) > 0, lack))
+    ends = union_all(facts).groupBy("path")
+    ends = ends.agg(F.count("number").alias("row_count"), problem.alias("problem"))
+    return ends.withColumn("row_count", F.expr("IF(problem IS NULL, row_count, NULL)"))
+
+
+def _items(path: str, content: bytes) -> Iterator[tuple]:
+    def item(kind: str, number: int | None, value: str | None) -> tuple:
+        return path, kind, number, None, None, None, value
 
-def _wanted_cells(
-    path: str, file_time: str, content: bytes, wanted: list[str], optional: list[str]
-) -> Iterator[tuple]:
-    count = 0
     try:
-        rows = _first_sheet(zipfile.ZipFile(io.BytesIO(content)))
-        places = {name.strip(): place for place, name in reversed(next(rows, {}).items())}
-        if missing := [name for name in wanted if name not in places and name not in optional]:
-            raise LookupError(f"no columns {missing}")
-        columns = [places.get(name) for name in wanted]
-        for count, row in enumerate(rows, start=1):
-            yield path, file_time, list(map(row.get, columns)), None, None
+        book = zipfile.ZipFile(io.BytesIO(content))
+        options = _elements(book, "workbook.xml", "{*}workbookPr[@date1904]")
+        for value in [option.get("date1904") for option in options] or [None]:
+            yield item("date1904", None, value)
+        for number, string in enumerate(_elements(book, "sharedStrings.xml", "{*}si")):
+            yield item("string", number, _rich_text(string))
+        for custom in _elements(book, "styles.xml", "{*}numFmts/*"):
+            yield item("format", int(custom.attrib["numFmtId"]), custom.attrib["formatCode"])
+        for number, style in enumerate(_elements(book, "styles.xml", "{*}cellXfs/*")):
+            yield item("style", number, str(int(style.get("numFmtId", 0))))
+        for cell in _first_sheet(book):
+            yield path, "cell", *cell
     except _DAMAGE as error:
-        yield path, file_time, None, None, f"{type(error).__name__}: {error}"
-    else:
-        yield path, file_time, None, count, None
+        yield item("problem", None, f"{type(error).__name__}: {error}")
 
 
-def _first_sheet(book: zipfile.ZipFile) -> Iterator[dict[int, str]]:
-    """The rows that have any value, each as its texts by column number."""
+def _first_sheet(book: zipfile.ZipFile) -> Iterator[tuple]:
+    """Each cell's row, column, type, style and value."""
     first = _elements(book, "workbook.xml", "{*}sheets/*")[0]
     link = {name.rpartition("}")[2]: value for name, value in first.items()}["id"]
     target = _elements(book, "_rels/workbook.xml.rels", f"*[@Id='{link}']")[0].attrib["Target"]
-    cell_text = _cell_reader(book)
     with book.open(posixpath.join("/xl", target).lstrip("/")) as sheet:
-        for _, element in ElementTree.iterparse(sheet):
-            if element.tag.endswith("}row"):
-                row, column = {}, 0
-                for cell in element:
-                    column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
-                    if (text := cell_text(cell)) is not None:
-                        row[column] = text
-                element.clear()
-                if row:
-                    yield row
-
-
-def _cell_reader(book: zipfile.ZipFile) -> Callable[[Element], str | None]:
-    """A function from a cell to its text. Only a cell's style tells that its number is a date."""
-    shared = [_rich_text(item) for item in _elements(book, "sharedStrings.xml", "{*}si")]
-    date_formats = _DATE_FORMATS | {
-        int(custom.attrib["numFmtId"])
-        for custom in _elements(book, "styles.xml", "{*}numFmts/*")
-        if re.search("(?i)[ydhs]", re.sub(r'"[^"]*"|\[.*?]|\\.', "", custom.attrib["formatCode"]))
-    }
-    date_styles = {
-        str(number)
-        for number, style in enumerate(_elements(book, "styles.xml", "{*}cellXfs/*"))
-        if int(style.get("numFmtId", 0)) in date_formats
-    }
-    options = _elements(book, "workbook.xml", "{*}workbookPr")
-    since_1904 = any(option.get("date1904") in ("1", "true") for option in options)
-    day_zero = datetime(1904, 1, 1) if since_1904 else datetime(1899, 12, 30)
-
-    def cell_text(cell: Element) -> str | None:
-        kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            return _rich_text(cell[-1]) if len(cell) else None
-        value = cell.findtext(cell.tag[:-1] + "v")
-        if not value or kind == "e":
-            return None
-        if kind == "s":
-            return shared[int(value)]
-        if kind == "n" and cell.get("s", "0") in date_styles:
-            return str(day_zero + timedelta(seconds=round(float(value) * 86400)))
-        return value
-
-    return cell_text
+        rows = (node for _, node in ElementTree.iterparse(sheet) if node.tag.endswith("}row"))
+        for number, row in enumerate(rows):
+            column = 0
+            for cell in row:
+                column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
+                kind = cell.get("t", "n")
+                is_inline = kind == "inlineStr" and len(cell)
+                value = _rich_text(cell[-1]) if is_inline else cell.findtext(cell.tag[:-1] + "v")
+                yield number, column, kind, cell.get("s", "0"), value
+            row.clear()
 
 
 def _elements(book: zipfile.ZipFile, part: str, path: str) -> list[Element]:

@@ -10,6 +10,7 @@ from quaytally.plans.publications import port_statistics_wide
 from quaytally.plans.reconciliation import lineup_reconciliation
 from quaytally.settings import Agent
 from quaytally.sinks.outputs import Output, read_published
+from quaytally.sources.workbooks import sheet_rows, stored_items
 from tests.support import rows_of
 
 AGENT = Agent("NEW", "lineup_new", quantity="Qtd. (t)")
@@ -100,6 +101,27 @@ def test_workbooks_become_raw_tables(spark, tmp_path, out):
     assert rows_of(reconciled)[0] == ("NEW", "MOP", False, 12.5, 10.0, 2.5, 0.25)
 
 
+def test_cells_are_unpacked_as_stored_and_decoded_afterwards(spark, tmp_path):
+    header, string, day = texts("port", "etb"), '<c t="s"><v>{}</v></c>', '<c s="1"><v>{}</v></c>'
+    write_workbook(tmp_path / "a.xlsx", header, string.format(0) + day.format(45200))
+    write_workbook(tmp_path / "b.xlsx", header, string.format(7))
+    write_workbook(tmp_path / "c.xlsx", header, day.format("1e300"))
+    write_workbook(tmp_path / "d.xlsx")
+    write_workbook(tmp_path / "e.xlsx", header)
+    files = spark.read.format("binaryFile").load(str(tmp_path))
+    stored = stored_items(files).where("path LIKE '%/a.xlsx' AND kind = 'cell' AND number = 1")
+    assert rows_of(stored, "col_no", "type", "value") == [(1, "s", "0"), (2, "n", "45200")]
+    rows = sorted(sheet_rows(files, ["etb", "port"]).collect(), key=lambda row: row.path)
+    assert next(row.cells for row in rows if row.cells) == ["2023-10-01 00:00:00", "São\r B"]
+    assert [(row.row_count, row.problem) for row in rows if row.cells is None] == [
+        (1, None),
+        (None, "IndexError: no shared string 7"),
+        (None, "ValueError: not a date 1e300"),
+        (None, "LookupError: no columns [etb, port]"),
+        (0, None),
+    ]
+
+
 def test_tables_are_found_with_a_grid_with_rules_and_without_lines(spark, tmp_path, out):
     grid = "".join(f"{x} {y} 100 30 re " for x in (0, 100) for y in (200, 170, 140, 50)) + "S "
     gridded = (
