@@ -1,8 +1,8 @@
 """Shards of bounded size that never split a group of documents, by best-fit decreasing.
 
 Groups of one size are interchangeable, so the packing is planned on the count of each size, and
-Spark deals the groups out to that plan. For planning, sizes are rounded up to `SIZE_BITS`
-significant bits: that wastes 0.013% at most, and leaves under 420,000 sizes for any corpus.
+Spark deals the groups out to that plan. Sizes are exact. It takes over n * n / 2 bytes to make n
+different ones, so a terabyte has fewer than 1.5 million.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaytally.llm.balanced_tree import BalancedTree
@@ -19,7 +19,6 @@ from quaytally.llm.skew import deal_out, number_within, salted_join
 from quaytally.operators.frames import literal_frame
 from quaytally.session import materialize
 
-SIZE_BITS = 14
 _RUNS = "planned long, run_start long, run_stop long, first_shard int, per_shard long"
 
 
@@ -67,7 +66,7 @@ def assign_shards(
         (F.octet_length(text_of(text_col)).cast("long") + 1).alias("size"),
     )
     rows = materialize(rows)
-    groups = materialize(rows.groupBy("group").agg(_rounded_up(F.sum("size")).alias("planned")))
+    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("planned")))
     counts = dict(groups.groupBy("planned").count().collect())
     plan = best_fit_decreasing(counts, capacity) if capacity else plan_for_shards(counts, shards)
     runs = F.broadcast(literal_frame(docs.sparkSession, plan, _RUNS))
@@ -106,17 +105,16 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> list[Run]:
 
 
 def plan_for_shards(counts: Mapping[int, int], shards: int) -> list[Run]:
-    """The plan at the smallest capacity, to `SIZE_BITS` bits, that needs at most `shards`."""
+    """The plan at the smallest capacity, bisected to the byte, that needs at most `shards`."""
 
     def attempt(capacity: int) -> list[Run] | None:
         plan = best_fit_decreasing(counts, capacity)
         return plan if all(run.next_shard <= shards for run in plan) else None
 
-    too_small = _even_share(counts, shards) - 1
-    precision = step = max(1, too_small >> SIZE_BITS)
+    too_small, step = _even_share(counts, shards) - 1, 1
     while (plan := attempt(too_small + step)) is None:
         too_small, step = too_small + step, 2 * step
-    while step > precision:
+    while step > 1:
         step //= 2
         if tighter := attempt(too_small + step):
             plan = tighter
@@ -133,8 +131,3 @@ def _even_share(counts: Mapping[int, int], shards: int) -> int:
             break
         total, shards = total - size * count, shards - count
     return max(1, -(-total // shards))
-
-
-def _rounded_up(size: Column) -> Column:
-    dropped_bits = F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))
-    return size + F.pmod(-size, F.pow(2, dropped_bits).cast("long"))

@@ -89,6 +89,12 @@ def test_groups_by_source_fill_the_fewest_shards_and_can_be_written(spark, out):
     assert homes == {("a", 0), ("d", 0), (None, 0), ("b", 1), ("c", 1)}
 
 
+def test_large_groups_that_fit_exactly_share_a_shard(spark):
+    docs = documents(spark, ["a" * 50_000, "b" * 49_998])
+    assert loads(assign_shards(docs, capacity=100_000)) == [100_000]
+    assert loads(assign_shards(docs, capacity=99_999)) == [50_001, 49_999]
+
+
 def test_odd_rows_all_get_a_slot(spark):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "x" * 3_000_000)]
     assigned = assign_shards(with_clashing_columns(documents(spark, rows)), shards=16)
