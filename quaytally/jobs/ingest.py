@@ -1,4 +1,4 @@
-"""Turning folders of workbooks, PDF files and text files into the raw tables.
+"""Turning workbooks, text files and the words of PDF pages into the raw tables.
 
 A run's folder holds its tables as `<name>.parquet`, so it can be given to any job as `data_dir`.
 """
@@ -23,12 +23,14 @@ from quaytally.sinks.outputs import Output, set_aside
 from quaytally.sources.documents import ROWS_TABLE
 from quaytally.sources.lineups import agent_schema
 from quaytally.sources.official import OFFICIAL_TABLE
-from quaytally.sources.pdf import page_marks
 from quaytally.sources.tables import SCHEMAS, read_table
 from quaytally.sources.workbooks import sheet_rows
 
 log = logging.getLogger(__name__)
 
+MARKS_TABLE = "pdf_marks"
+MARKS_SCHEMA = """path string, page_no int, left double, right double, bottom double, top double,
+    text string, problem string"""
 _WORKBOOK = "table_name string, path string, row_count bigint, problem string"
 
 
@@ -50,20 +52,24 @@ def workbook_folder_job(
 
 
 def pdf_folder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract the table rows of the files `<data_dir>/<port>/*.pdf`.
+    """Find the table rows among the words and ruling lines in `<data_dir>/pdf_marks.parquet`.
 
-    A month like 2026-05 in a file's name is its report month.
+    A mark has its file's `path`, which ends in `<port>/<name>.pdf`, its `page_no` from 0 and its
+    box in points, upwards; a line has no `text`. A file that wasn't extracted in full has a row
+    with its `problem`. A month like 2026-05 in a file's name is its report month.
     """
+    marks = read_table(spark, data_dir, MARKS_TABLE, MARKS_SCHEMA)
+    marks = marks.withColumn("doc_id", F.xxhash64("path"))
+    files = marks.select("doc_id", "path").distinct()
     month = F.regexp_extract("path", r"(\d{4}-\d\d)[^/]*$", 1)
-    files = _files(spark, data_dir, "*.[pP][dD][fF]").select(
-        F.xxhash64("path").alias("doc_id"),
+    documents = files.select(
+        "doc_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("path").alias("url"),
         F.expr("split_part(path, '/', -2) AS port"),
         month.try_cast("date").alias("report_month"),
-        "content",
     )
-    return extract_pdf_tables(files, output_dir)
+    return extract_pdf_tables(documents, marks.drop("path"), output_dir)
 
 
 def market_folder_job(
@@ -109,15 +115,15 @@ def ingest_workbooks(
     return read.where("problem IS NULL").drop("problem")
 
 
-def extract_pdf_tables(files: DataFrame, output_dir: str | None = None) -> DataFrame:
+def extract_pdf_tables(
+    documents: DataFrame, marks: DataFrame, output_dir: str | None = None
+) -> DataFrame:
     """Write the ruled and unruled tables of PDF files as the raw table of report rows.
 
-    `files` has a `doc_id`, `file_name`, `url`, `port`, `report_month` and binary `content`. A file
-    that can't be read in full, or shows no text, like a scan, is set aside whole.
+    `documents` has each file's `doc_id`, `file_name`, `url`, `port` and `report_month`. A file
+    whose `marks` have a `problem`, or no text, like those of a scan, is set aside whole.
     """
-    output_dir = output_folder(files.sparkSession, output_dir)
-    documents = files.drop("content")
-    marks = materialize(page_marks(files))
+    output_dir = output_folder(marks.sparkSession, output_dir)
     problem = F.expr("coalesce(max(problem), IF(count(text) = 0, 'no text', NULL)) AS problem")
     outcomes = union_all([marks, documents.select("doc_id")]).groupBy("doc_id").agg(problem)
     rejected = broadcast_if_small(outcomes.where("problem IS NOT NULL"))

@@ -1,11 +1,16 @@
-"""Reading workbooks and PDF files. All files, including the damaged ones, are made up here."""
+"""Reading workbooks and PDF pages. All files, including the damaged ones, are made up here."""
 
 import os
 import zipfile
-import zlib
 from datetime import date, datetime
 
-from quaytally.jobs.ingest import market_folder_job, pdf_folder_job, workbook_folder_job
+from quaytally.jobs.ingest import (
+    MARKS_SCHEMA,
+    market_folder_job,
+    pdf_folder_job,
+    workbook_folder_job,
+)
+from quaytally.operators.frames import literal_frame
 from quaytally.plans.publications import port_statistics_wide
 from quaytally.plans.reconciliation import lineup_reconciliation
 from quaytally.settings import Agent
@@ -40,26 +45,24 @@ def texts(*values):
     return "".join(f'<c t="inlineStr"><is><t>{value}</t></is></c>' for value in values)
 
 
-def write_pdf(path, *programs):
-    unicode_map = b"beginbfchar <0001> <00C7> endbfchar beginbfrange <0002><0003><0041> endbfrange"
-    pages = b" ".join(b"%d 0 R" % (4 + 2 * at) for at in range(len(programs)))
-    fonts = b"/F<</Subtype/Type1>>/U<</Subtype/Type0/ToUnicode 3 0 R>>"
-    objects = [
-        b"<</Pages 2 0 R>>",
-        b"<</Type/Pages/Kids[%b]/Resources<</Font<<%b>>>>>>" % (pages, fonts),
-        b"<<>>stream\n%b\nendstream" % unicode_map,
+def write_marks(spark, folder, files, problems):
+    rows = [
+        (path, page_no, *map(float, box), text, None)
+        for path, pages in files.items()
+        for page_no, marks in enumerate(pages)
+        for *box, text in marks
     ]
-    for program in programs:
-        objects.append(b"<</Type/Page/Contents[%d 0 R]>>" % (len(objects) + 2))
-        packed = zlib.compress(f"/F 10 Tf {program}".encode("cp1252"))
-        objects.append(b"<</Filter/FlateDecode>>stream\n%b\nendstream" % packed)
-    body = b"".join(b"%d 0 obj %b endobj\n" % item for item in enumerate(objects, start=1))
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(b"%PDF-1.4\n" + body + b"trailer<</Root 1 0 R>>")
+    rows += [(path, *[None] * 6, problem) for path, problem in problems.items()]
+    literal_frame(spark, rows, MARKS_SCHEMA).write.parquet(f"{folder}/pdf_marks.parquet")
 
 
 def shown(*placed):
-    return "".join(f"BT {x} {y} Td ({text}) Tj ET " for x, y, text in placed)
+    return [(x, x + 5 * len(text), y, y + 10, text) for x, y, text in placed]
+
+
+def frame(left, right, bottom, top):
+    levels = [(left, right, y, y, None) for y in (bottom, top)]
+    return levels + [(x, x, bottom, top, None) for x in (left, right)]
 
 
 def test_workbooks_become_raw_tables(spark, tmp_path, out):
@@ -123,24 +126,25 @@ def test_cells_are_unpacked_as_stored_and_decoded_afterwards(spark, tmp_path):
 
 
 def test_tables_are_found_with_a_grid_with_rules_and_without_lines(spark, tmp_path, out):
-    grid = "".join(f"{x} {y} 100 30 re " for x in (0, 100) for y in (200, 170, 140, 50)) + "S "
+    boxes = [frame(x, x + 100, y, y + 30) for x in (0, 100) for y in (200, 170, 140, 50)]
     gridded = (
-        f"{grid} 0 0 500 500 re W n "
+        sum(boxes, [])
         + shown((0, 260, "Title"), (5, 210, "NAVIO"), (105, 210, "CARGA"), (5, 110, "between"))
-        + r"BT 12 TL 5 186 Td (two) Tj (lines \(\351\)) ' ET "
-        + "q 1 0 0 1 100 50 cm BT /U 10 Tf 5 10 Td [<0001> 20 <0002> -400 <0003>] TJ ET Q"
+        + shown((5, 186, "two"), (5, 174, "lines (é)"))
+        + shown((105, 60, "Ç"), (109.8, 60, "A"), (118.8, 60, "B"))
     )
     ruled = (
-        "".join(f"0 {y} m 300 {y} l S " for y in (100, 70, 50))
+        [(0, 300, y, y, None) for y in (100, 70, 50)]
         + shown((0, 120, "Title"), (0, 86, "PRODUTO"), (150, 86, "DIAS"), (150, 74, "ATRACADO"))
         + shown((0, 55, "MOP"), (175, 55, "1,5"))
     )
     bare = shown((0, 90, "A title that spans both columns"), (0, 70, "A"), (100, 70, "B"))
     bare += shown((100, 55, "2"), (0, 40, "x"), (8, 40, "y"), (100, 40, "3"), (0, 9, "page 3"))
-    folder = tmp_path / "in" / "PORTO SUL"
-    write_pdf(folder / "lineup.pdf", gridded, "", bare)
-    write_pdf(folder / "por produto 2026-05.PDF", ruled)
-    (folder / "cut.pdf").write_bytes(b"%PDF-1.4\n1 0 obj")
+    files = {
+        "in/PORTO SUL/lineup.pdf": [gridded, [], bare],
+        "in/PORTO SUL/por produto 2026-05.PDF": [ruled],
+    }
+    write_marks(spark, tmp_path / "in", files, {"in/PORTO SUL/cut.pdf": "cut short"})
 
     rows = pdf_folder_job(spark, str(tmp_path / "in"), out)
     assert rows_of(rows.where("file_name = 'lineup.pdf'"), "page_no", "row_no", "cells") == [
@@ -161,11 +165,8 @@ def test_tables_are_found_with_a_grid_with_rules_and_without_lines(spark, tmp_pa
 
 def test_a_pdf_that_cannot_be_read_in_full_is_set_aside(spark, tmp_path, out):
     table = shown((0, 70, "A"), (100, 70, "B"), (0, 50, "1"), (100, 50, "2"))
-    for name, kind in (("form", b"Form"), ("logo", b"Image")):
-        write_pdf(path := tmp_path / "in" / "SUL" / f"{name}.pdf", f"{table} /X Do")
-        embedded = b"/Resources<</XObject<</X<</Subtype/%b>>>>" % kind
-        path.write_bytes(path.read_bytes().replace(b"/Resources<<", embedded))
-    write_pdf(tmp_path / "in" / "SUL" / "scan.pdf", "")
+    files = {"SUL/form.pdf": [table], "SUL/logo.pdf": [table], "SUL/scan.pdf": [frame(0, 9, 0, 9)]}
+    write_marks(spark, tmp_path / "in", files, {"SUL/form.pdf": "a form object was skipped"})
     rows = pdf_folder_job(spark, f"{tmp_path}/in", out)
     assert set(rows_of(rows, "file_name")) == {("logo.pdf",)}
     rejected = rows_of(read_published(spark, f"{out}/rejected_pdfs"), "file_name")
