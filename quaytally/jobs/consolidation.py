@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quaytally.functions.numbers import reported_tonnes, total
+from quaytally.functions.numbers import reported_tonnes
 from quaytally.operators.frames import (
     broadcast_if_small,
     drop_incomplete,
@@ -15,12 +16,14 @@ from quaytally.operators.frames import (
     with_clean_names,
 )
 from quaytally.plans.calls import LINK_DAYS, call_days
-from quaytally.session import materialize, output_folder
+from quaytally.session import materialize, output_folder, task_count
 from quaytally.settings import AGENTS, Agent
 from quaytally.sinks.outputs import publish_table, set_aside
 from quaytally.sources.lineups import read_lineups
 
 _SLOT = ["agent", "position_date", "port"]
+_DELIVERY = [*_SLOT, "received_at"]
+_CALL_DAY = ["vessel_id", "port", "etb"]
 _CALL = ["port", "vessel_id", "first_etb"]
 _REASON = """CASE WHEN vessel_id IS NULL THEN 'no ship' WHEN product IS NULL THEN 'no product'
                   WHEN etb IS NULL THEN 'no ETB' END"""
@@ -33,6 +36,7 @@ def consolidated_lineup_job(
     *,
     max_age_days: int = 13,
     agents: Sequence[Agent] = AGENTS,
+    rows_per_task: int = 400_000,
 ) -> DataFrame:
     """Merge the agents' schedules into one line-up of named ships, in one folder per position.
 
@@ -40,53 +44,69 @@ def consolidated_lineup_job(
     a port through its latest list there, if that is at most `max_age_days` old. A call is taken
     whole from the agent with the newest list that has it, the first by name of several, and
     `listed_by` names them all. Rows without ship, product or ETB are set aside with the reason.
+
+    Nearly every row is a cargo of its own, so adding up early would fill memory and save nothing.
+    The rows are dealt into as many tasks as give each about `rows_per_task`, and added up last.
     """
     output_dir = output_folder(spark, output_dir)
     lineups = read_lineups(spark, data_dir, agents)
     slotted = drop_incomplete(with_clean_names(lineups, "port", "product"), "position_date", "port")
-    deliveries = materialize(slotted.groupBy(*_SLOT).agg(F.max("received_at").alias("received_at")))
+    latest = F.max("received_at").alias("received_at")
+    deliveries = materialize(slotted.groupBy(*_SLOT).agg(latest, F.count("*").alias("row_count")))
+    row_count = deliveries.agg(F.sum("row_count")).first()[0] or 0
+    tasks = max(task_count(spark), math.ceil(row_count / rows_per_task))
+
+    # If the lists are too many to broadcast, the join deals the rows into as many tasks as them.
+    lists = broadcast_if_small(_with_last_age(deliveries, max_age_days))
     listed = (
-        slotted.join(broadcast_if_small(deliveries), deliveries.columns, "left_semi")
-        .select(*deliveries.columns, "vessel_id", "product", "etb", "tonnes")
+        slotted.select(*_DELIVERY, "vessel_id", "product", "etb", "tonnes")
+        .join(lists.repartition(tasks, *_DELIVERY), _DELIVERY)
         .withColumn("reason", F.expr(_REASON))
     )
-    unusable = listed.where("reason IS NOT NULL")
+    unusable = listed.where("reason IS NOT NULL").drop("last_age")
     set_aside(unusable, f"{output_dir}/unconsolidated", "listed rows without ship, product or ETB")
 
     cargoes = (
         listed.where("reason IS NULL")
-        .groupBy(*_SLOT, "vessel_id", "product", "etb")
-        .agg(*totals("tonnes"))
-        .join(call_days(lineups, LINK_DAYS), ["vessel_id", "port", "etb"])
-        .groupBy("agent", F.col("position_date").alias("source_position"), *_CALL, "product")
-        .agg(F.max("etb").alias("etb"), reported_tonnes(total("tonnes")).alias("tonnes"))
+        .withColumnRenamed("position_date", "source_position")
+        .repartition(tasks, *_CALL_DAY)
+        .join(call_days(lineups, LINK_DAYS), _CALL_DAY)
+        .join(F.broadcast(_later_positions(deliveries, max_age_days)), "source_position")
+        .where("age <= last_age")
     )
-    # A window holds one call's products, once per agent.
+    # A window holds one call's rows, from one list per agent.
     offers = Window.partitionBy("position_date", *_CALL)
     newest = F.min(F.struct(-F.unix_date("source_position"), "agent")).over(offers)["agent"]
     agents_of_call = F.sort_array(F.collect_set("agent").over(offers))
-    in_force = _lists_in_force(deliveries, max_age_days)
-    details = ["product", "agent", "source_position", "etb", "tonnes", "listed_by"]
+    line = ["position_date", *_CALL, "product", "agent", "source_position"]
     lineup = (
-        cargoes.join(in_force, ["agent", "port", "source_position"])
+        cargoes.repartition(tasks, "position_date", *_CALL)
         .withColumns({"chosen": newest, "listed_by": agents_of_call})
         .where("agent = chosen")
-        .select("position_date", *_CALL, *details)
+        .groupBy(*line, "listed_by")
+        .agg(F.max("etb").alias("etb"), *totals("tonnes"))
+        .select(*line, "etb", reported_tonnes("tonnes").alias("tonnes"), "listed_by")
     )
     path = f"{output_dir}/consolidated_lineup"
     return publish_table(lineup.hint("rebalance", "position_date"), path, "position_date")
 
 
-def _lists_in_force(deliveries: DataFrame, max_age_days: int) -> DataFrame:
-    """For each `position_date`, `agent` and `port`, the `source_position` of the list in force."""
+def _with_last_age(deliveries: DataFrame, max_age_days: int) -> DataFrame:
+    """Each list with its `last_age`: for how many days after its position it stays in force."""
     following = "lead(position_date) OVER (PARTITION BY agent, port ORDER BY position_date)"
-    spans = deliveries.selectExpr(
-        "agent",
-        "port",
-        "position_date AS source_position",
-        f"least(datediff({following}, position_date) - 1, {max_age_days}) AS last_age",
+    last_age = f"least(datediff({following}, position_date) - 1, {max_age_days}) AS last_age"
+    return deliveries.selectExpr(*_DELIVERY, last_age)
+
+
+def _later_positions(deliveries: DataFrame, max_age_days: int) -> DataFrame:
+    """Each `source_position` with every `position_date` at most `max_age_days` on, and that `age`.
+
+    It has at most one row per day and age, whatever the size of the tables.
+    """
+    positions = deliveries.select("position_date").distinct()
+    ages = f"explode(sequence(0, {max_age_days})) AS age"
+    return (
+        positions.selectExpr("position_date AS source_position", ages)
+        .withColumn("position_date", F.date_add("source_position", "age"))
+        .join(F.broadcast(positions), "position_date")
     )
-    days = "explode(transform(sequence(0, last_age), age -> date_add(source_position, age)))"
-    # The broadcast side has one row per day at most.
-    positions = F.broadcast(deliveries.select("position_date").distinct())
-    return spans.withColumn("position_date", F.expr(days)).join(positions, "position_date")

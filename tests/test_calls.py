@@ -78,6 +78,30 @@ def test_the_consolidated_lineup_equals_brute_force(spark, request, folder):
     assert found and found == in_order(brute_force_lineup(data_dir))
 
 
+@pytest.mark.parametrize("ships, join", [(10, "broadcast"), (30, "merge")])
+def test_more_listings_are_consolidated_in_more_tasks(spark, tables, monkeypatch, ships, join):
+    monkeypatch.setattr("quaytally.jobs.consolidation.broadcast_if_small", lambda df: df.hint(join))
+    rows = [
+        listing(product, position=f"2026-06-{day:02d}", vessel_id=ship)
+        for ship in range(ships)
+        for product in ("MOP", "MOP", "SAM")
+        for day in (4, 11)
+    ]
+    data_dir = tables(lineup_atol=rows[::2], lineup_brisa=rows)
+    context, group = spark.sparkContext, f"consolidation of {ships} ships"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        lineup = consolidated_lineup_job(spark, data_dir, rows_per_task=9)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(lineup) == in_order(brute_force_lineup(data_dir))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    # The lists, the join with the calls, and the choice of an agent.
+    assert [stage.numCompletedTasks for stage in stages if stage].count(ships) >= 3
+
+
 def test_links_chain_without_limit_and_may_interleave(spark, tables):
     chance = random.Random(4)
     slots = chance.sample(range(600), 600)
