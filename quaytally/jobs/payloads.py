@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytally import files
@@ -65,13 +65,15 @@ def dashboard_payload_job(
     *,
     period_agents: Sequence[Sequence[Agent]] = PLANNING_AGENTS,
     agents: Sequence[Agent] = AGENTS,
+    max_plain_records: int = formats.MAX_PLAIN_RECORDS,
 ) -> DataFrame:
     """Write the main dashboard's JSON datasets, and return their records and tonnes per agent.
 
     They are the stored reports without their totals, the raw official base, and the raw line-ups
     stamped with their agent. A report that the output folder lacks gives an empty dataset; only
     if no folder is named are the reports made first, in a new one. The planning setup names each
-    period's agents, which are all agents if none are given.
+    period's agents, which are all agents if none are given. A dataset of more than
+    `max_plain_records` is compressed with gzip.
     """
     if not output_dir:
         output_dir = output_folder(spark, None)
@@ -91,7 +93,9 @@ def dashboard_payload_job(
     periods = planning_periods(period_agents, agents)
     planning = {number: names_of(chosen) for number, chosen in enumerate(periods, start=1)}
     with Output(spark, f"{output_dir}/{PAYLOAD}").new_run() as run:
-        formats.write_json_datasets(records, f"{run.folder}/data", "dataset", dataset_names(agents))
+        formats.write_json_datasets(
+            records, f"{run.folder}/data", "dataset", dataset_names(agents), max_plain_records
+        )
         files.create_text(spark, f"{run.folder}/planning.json", json.dumps(planning))
     return payload_summary(spark, output_dir, agents)
 
@@ -153,18 +157,17 @@ def nutrient_payload_job(
         "schedule": as_records(schedule, "tonnes"),
         "coefficients": literal_frame(spark, grades, "product string, coefficient double"),
     }
-    written = Observation()
     records = union_all(
         [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
-    ).observe(written, *(F.count_if(F.col("section") == name).alias(name) for name in sections))
+    )
 
     stamp = week_stamp(run_date)
     output = Output(spark, f"{output_folder(spark, output_dir)}/week={stamp}/nutrients")
     with output.new_run() as run:
-        formats.write_json_datasets(records, f"{run.folder}/data", "section", list(sections))
+        written = formats.write_json_datasets(records, f"{run.folder}/data", "section", [*sections])
         meta = nutrients.filter_metadata(official, schedule)
         meta.write.json(f"{run.folder}/meta", ignoreNullFields=False)
-    log.info("Nutrient records written for week %s: %s.", stamp, written.get)
+    log.info("Nutrient records written for week %s: %s.", stamp, written)
     stored = formats.read_json(spark, f"{run.folder}/data", _NUTRIENT_RECORD)
     return stored.select(F.lit(stamp).alias("week_stamp"), "*")
 

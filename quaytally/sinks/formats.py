@@ -25,6 +25,11 @@ _CSV_OPTIONS = {
 # A file with line breaks inside its cells can't be split for reading, so none may grow large.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# JSON repeats the field names in every record, so it takes many times the space of its tables.
+MAX_PLAIN_RECORDS = 100_000
+# A gzip file can't be split for reading either.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 1_000_000}
+
 
 def without_nulls(df: DataFrame) -> DataFrame:
     """Rows as a dashboard takes them: dates and times as text, and nulls as 0 or '0'."""
@@ -37,15 +42,30 @@ def without_nulls(df: DataFrame) -> DataFrame:
     return df.withColumns(as_text).na.fill(0).na.fill("0")
 
 
-def write_json_datasets(df: DataFrame, folder: str, by: str, names: Sequence[str]) -> None:
+def write_json_datasets(
+    df: DataFrame,
+    folder: str,
+    by: str,
+    names: Sequence[str],
+    max_plain_records: int = MAX_PLAIN_RECORDS,
+) -> dict[str, int]:
     """Write the rows as UTF-8 JSON lines, in one dataset `<by>=<name>` per value of `by`.
 
     A record leaves out its null fields, so datasets of different shapes can share one write.
-    Each of `names` gets its folder even if it has no rows.
+    Each of `names` gets its folder even if it has no rows. A dataset of more than
+    `max_plain_records` is written as `.json.gz` files. Returns each dataset's number of records.
     """
-    df.write.mode("append").partitionBy(by).json(folder, ignoreNullFields=True)
+    counts = dict.fromkeys(names, 0) | dict(df.groupBy(by).count().collect())
+    large = [name for name, count in counts.items() if count > max_plain_records]
+    small = df.where(~F.col(by).isin(large))
+    small.write.mode("append").partitionBy(by).json(folder, ignoreNullFields=True)
+    # The shared write sorts whole records by dataset, which would spill the large ones to disk.
+    for name in large:
+        writer = df.where(F.col(by) == name).drop(by).write.mode("append").options(**_GZIP_OPTIONS)
+        writer.json(f"{folder}/{by}={name}", ignoreNullFields=True)
     for name in names:
         files.make_folder(df.sparkSession, f"{folder}/{by}={name}")
+    return counts
 
 
 def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs leave in their output folders, and what a rerun does to it."""
 
+import gzip
 import json
 import logging
 from datetime import date, datetime
@@ -71,6 +72,22 @@ def test_the_payload_has_every_dataset_and_each_agents_own_columns(spark, tables
     assert planning == dict.fromkeys("123", ["ATOL", "BRISA", "CORAL", "DUNA"])
 
 
+def test_a_large_dataset_is_compressed_and_keeps_every_record(spark, tables, out):
+    rows = [listing('É "x"\ny', vessel_id=number) for number in range(500)]
+    data_dir = tables(official_imports=[lot()], lineup_atol=rows, lineup_coral=[listing(None)])
+    summary = rows_of(dashboard_payload_job(spark, data_dir, out, max_plain_records=501))
+    plain = list(current(spark, f"{out}/payload").glob("data/dataset=lineup_raw/part-*"))
+    assert rows_of(dashboard_payload_job(spark, data_dir, out, max_plain_records=500)) == summary
+    folder = current(spark, f"{out}/payload")
+    packed = [path.read_bytes() for path in folder.glob("data/dataset=lineup_raw/part-*")]
+    lines = b"".join(path.read_bytes() for path in plain).splitlines()
+    assert len(lines) == 501
+    assert sorted(b"".join(map(gzip.decompress, packed)).splitlines()) == sorted(lines)
+    assert sum(map(len, packed)) < sum(map(len, lines)) / 5
+    assert len(json_records(folder / "data/dataset=official_raw")) == 1
+    assert len(list(folder.glob("data/dataset=*"))) == 8
+
+
 def test_the_nutrient_payload_replaces_its_own_week_only(spark, tables, out, caplog):
     caplog.set_level(logging.INFO, "quaytally")
     first, second = (tables(official_imports=[lot(port=port)]) for port in ("OLD", " São "))
