@@ -122,6 +122,15 @@ def test_a_week_resumes_at_the_stage_that_failed(spark, tables, out):
     assert (records["forecast", "MOP"], records["forecast", "SAM"]) == (9, 0)
 
 
+def test_a_large_week_takes_little_space_and_counts_every_record(spark, tables, out):
+    run_date, lots = date(2026, 6, 13), [lot(), lot(day="2026-04-01")]
+    rows = [listing(vessel_id=number) for number in range(120_000)]
+    refresh_week(spark, tables(official_imports=lots, lineup_duna=rows), out, run_date=run_date)
+    records = {row[1:3]: row.records for row in week_inventory(spark, out, run_date).collect()}
+    assert (records["payload", "lineup_raw"], records["payload", "official_raw"]) == (120_000, 2)
+    assert sum(path.stat().st_size for path in Path(out).rglob("part-*")) < 20 * len(rows)
+
+
 def test_one_position_of_the_history_can_be_recomputed_alone(spark, tables, out):
     def data(tonnes):
         rows = [listing(tonnes=tonnes, position=day) for day in ("2026-06-04", "2026-06-11")]
