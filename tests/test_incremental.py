@@ -91,6 +91,25 @@ def test_a_stream_reads_a_table_that_is_partitioned_into_folders(spark, tables,
     assert rows_of(formula, "port", "tonnes") == [("SUL", 100.0)]
 
 
+def test_streamed_totals_take_one_file_per_month(spark, tmp_path, out):
+    lots = [lot(day=f"2026-0{month}-10", port=f"P{n}") for month in (3, 4, 5) for n in range(20)]
+    for run, landed, months in ((1, lots, 3), (2, lots[:30], 2)):
+        formula = stream_nutrient_formula(spark, land(tmp_path, official_imports=landed), out)
+        assert len(list(Path(out).glob(f"live_formula/run={run:06d}/*/*.parquet"))) == months
+    assert rows_of(formula.groupBy("lots", "tonnes").count()) == [(1, 100.0, 30), (2, 200.0, 30)]
+
+
+def test_the_streamed_formula_takes_odd_repeated_and_no_lots(spark, tmp_path, out):
+    dropped = [lot(port=None), lot(port=" "), lot(day=None), lot(day="s/d")]
+    kept = [lot(n="0.5"), lot(port=" a", k2o="x"), lot(volume=None, port="B", n="0.5")]
+    for landed in ([], dropped, kept * 2, [], [lot(volume=-200), *dropped]):
+        formula = stream_nutrient_formula(spark, land(tmp_path, official_imports=landed), out)
+    assert rows_of(formula) == [
+        (date(2026, 5, 1), "A", 5, 200.0, 0.5, 0.0, 0.0),
+        (date(2026, 5, 1), "B", 2, 0.0, None, None, None),
+    ]
+
+
 def test_a_late_answer_joins_spells_across_months(spark, tmp_path, out):
     def spells_after(number, *hours):
         answer = rain_answer(number, [(day, hour, "1.5") for day, hour in hours])
