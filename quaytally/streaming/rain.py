@@ -30,23 +30,27 @@ def stream_rain_hourly_upsert(
 ) -> DataFrame:
     """Keep one rain reading per station and hour: the one fetched last, whenever it arrives.
 
-    Unusable answers are set aside in a table of their own, and the stream goes on.
+    Unusable answers are set aside in a table of their own, and the stream goes on. Each answer is
+    parsed once for both tables.
     """
     output_dir = output_folder(spark, output_dir)
     path = f"{output_dir}/rain_hourly"
     hours = MergeTable(spark, path, "month_start", sort_by=_HOUR)
     unusable = MergeTable(spark, f"{output_dir}/rain_unusable", "batch_no")
 
-    def store(responses: DataFrame, batch_no: int) -> None:
-        records = rain_records(responses)
-        unusable.append(skipped_responses(records), batch_no)
-        readings = drop_incomplete(records, "rain_date", "hour_no").select(
+    def store(records: DataFrame, batch_no: int) -> None:
+        unusable.append(skipped_responses(records.select("skipped.*")), batch_no)
+        readings = drop_incomplete(records.select("reading.*"), "rain_date", "hour_no").select(
             *_HOUR, *FETCH_ORDER, "rain_mm", F.trunc("rain_date", "month").alias("month_start")
         )
         hours.merge(readings, lambda rows: latest_per_key(rows, _HOUR, FETCH_ORDER), batch_no)
 
     stream = stream_table(spark, data_dir, RAIN_TABLE, files_per_batch=files_per_batch)
-    run_batches(stream, path, store)
+    # The batch is cached with one struct per table: encoding each column by itself for the cache
+    # costs more than parsing the answers again.
+    reading = F.struct(*_HOUR, *FETCH_ORDER, "rain_mm").alias("reading")
+    skipped = F.expr("IF(problem IS NULL, NULL, struct(*)) AS skipped")
+    run_batches(rain_records(stream).select(reading, skipped), path, store)
     return hours.read().select(*_HOUR, "rain_mm", "response_id")
 
 

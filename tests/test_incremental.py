@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quaytally.catalog import STREAMS
 from quaytally.definitions import has_sql_definition
@@ -21,6 +22,7 @@ from quaytally.jobs.incremental import (
 from quaytally.sinks.change_log import ChangeLog
 from quaytally.sinks.merge_table import MergeTable
 from quaytally.sources.lineups import raw_lineups
+from quaytally.sources.rain import rain_records
 from quaytally.sources.tables import read_table
 from quaytally.streaming.deliveries import (
     stream_call_tracker,
@@ -134,6 +136,48 @@ def test_unusable_answers_are_set_aside_by_the_stream(spark, tables, out):
     assert rows_of(unusable, "response_id", "reason") == [(1, "request failed")]
 
 
+def test_a_streamed_answer_is_parsed_once(spark, tmp_path, out, monkeypatch):
+    parses = spark.sparkContext.accumulator(0)
+
+    def counted(payload):
+        parses.add(1)
+        return payload
+
+    def counted_records(responses):
+        payload = F.udf(counted).asNondeterministic()("payload")
+        return rain_records(responses.withColumn("payload", payload))
+
+    monkeypatch.setattr("quaytally.streaming.rain.rain_records", counted_records)
+    for number in (1, 2):
+        answer = rain_answer(number, [("2026-01-01", "0300", str(number))])
+        hours = stream_rain_hourly_upsert(spark, land(tmp_path, rain_responses=[answer]), out)
+        assert parses.value == number
+    assert rows_of(hours) == [("S", date(2026, 1, 1), 3, 2.0, 2)]
+
+
+def test_the_rain_stream_takes_odd_repeated_and_no_answers(spark, tmp_path, out):
+    day = "2026-01-01"
+    readings = [(day, "0300", "1"), (day, "0300", None), (None, "0400", "1"), (day, "2400", "1")]
+    usable = [rain_answer(1, readings), rain_answer(2, readings[:1], station=None)]
+    # These broken answers are made up for the test.
+    broken = [
+        rain_answer(3, [], payload=None),
+        rain_answer(4, [], payload='[{"CHUVA"', port=None),
+        rain_answer(5, [], http_status=None),
+        rain_answer(6, []),
+    ]
+    for landed in ([], usable * 2, broken * 2):
+        hours = stream_rain_hourly_upsert(spark, land(tmp_path, rain_responses=landed), out)
+    assert rows_of(hours.drop("rain_date")) == [(None, 3, 1.0, 2), ("S", 3, 0.0, 1)]
+    unusable = MergeTable(spark, f"{out}/rain_unusable", "batch_no").read()
+    assert rows_of(unusable.groupBy("response_id", "port", "reason", "excerpt").count()) == [
+        (3, "A", "not valid JSON", None, 2),
+        (4, None, "not valid JSON", '[{"CHUVA"', 2),
+        (5, "A", "request failed", "[]", 2),
+        (6, "A", "no records", "[]", 2),
+    ]
+
+
 def test_the_board_keeps_each_move_as_last_fetched(spark, tmp_path, out, stop_after_next_write):
     def board(page_id, day, *moves):
         rows = "".join(f"<tr><td>{ship}<td>Atracação<td>{state}" for ship, state in moves)
